@@ -1,0 +1,51 @@
+"""The frame of a streaming job that holds rows back until it is sure of them."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from frayscan.sources.endpoints import no_rows
+from frayscan.streaming.runs import Run
+
+
+class HoldingJob(ABC):
+    """Hands the rows that are still undecided, of `schema`, from each micro-batch to the next.
+
+    When the input has ended for good, `finish` settles them. Micro-batch n is step 2n and a finish after it is
+    step 2n + 1, so that each has its own place in the sinks and the stream can be started again afterwards.
+    """
+
+    def __init__(self, run: Run, schema: str) -> None:
+        self._run, self._schema = run, schema
+        self._held = run.carried("held")
+
+    @abstractmethod
+    def advance(self, batch: DataFrame, held: DataFrame, step: int) -> DataFrame:
+        """Write what `batch` settles, and return the rows to hold from now on."""
+
+    @abstractmethod
+    def release(self, held: DataFrame, step: int) -> None:
+        """Write the outcome of rows that need wait no longer."""
+
+    def start(self, stream: DataFrame) -> StreamingQuery:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            step = 2 * batch_id
+            held = self._held.read(batch.sparkSession, self._schema, before=step)
+            self._held.save(self.advance(batch, held, step), step)
+
+        return self._run.start(stream, handle)
+
+    def finish(self, spark: SparkSession) -> None:
+        """Release all that is held. Call it once the query has stopped; calling it again does nothing."""
+        last_step = self._held.latest_id(spark)
+        if last_step is not None and last_step % 2 == 0:
+            self.release(self._held.read(spark, self._schema), last_step + 1)
+            self._held.save(no_rows(spark, self._schema), last_step + 1)
+
+    def work_off(self, backlog: DataFrame) -> None:
+        """Handle a stream that ends, to its last row."""
+        self.start(backlog).awaitTermination()
+        self.finish(backlog.sparkSession)
