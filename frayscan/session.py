@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming jobs build their plans anew for every batch, and recording call sites doubles that time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
