@@ -50,13 +50,13 @@ def hog_descriptor(image: Column, clip: bool = False) -> Column:
     return apply_to_images(describe, image, "array<float>", clip)
 
 
-def normalized(image: Column, clip: bool = False) -> Column:
+def normalized(image: Column) -> Column:
     """The image network's 3 by 112 by 112 input, ordered by channel, row and column."""
 
     def normalize(stack: np.ndarray) -> np.ndarray:
         return network_input(stack).reshape(len(stack), -1)
 
-    return apply_to_images(normalize, image, "array<float>", clip)
+    return apply_to_images(normalize, image, "array<float>", slice_size=24)
 
 
 def normalized_checksums(image: Column) -> Column:
@@ -68,7 +68,8 @@ def embedding(image: Column, encoder: Broadcast[layers.Tensors], clip: bool = Fa
     """The image network's description of the image, one value per filter."""
 
     def embed(stack: np.ndarray) -> np.ndarray:
-        return layers.patch_embedding(encoder.value, network_input(stack))[0]
+        w, b = pixels.absorb_normalization(encoder.value["w"], encoder.value["b"], channels=stack.shape[1])
+        return layers.patch_embedding({"w": w, "b": b}, pixels.resize(stack, NETWORK_SIDE, NETWORK_SIDE))[0]
 
     return apply_to_images(embed, image, "array<float>", clip)
 

@@ -25,30 +25,14 @@ _LONGEST_HEADER = 27
 
 def is_readable(picture: Column) -> Column:
     """Whether the bytes are a PGM or PPM header followed by exactly the pixels it announces. Never null."""
-    n_bytes = picture_height(picture).cast("bigint") * picture_width(picture) * picture_channels(picture)
-    return F.coalesce(F.length(picture) == F.length(_header(picture, 0)) + n_bytes, F.lit(False))
-
-
-def picture_width(picture: Column) -> Column:
-    return _header(picture, 1).try_cast("int")
-
-
-def picture_height(picture: Column) -> Column:
-    return _header(picture, 2).try_cast("int")
-
-
-def picture_channels(picture: Column) -> Column:
-    return F.when(F.substring(picture, 2, 1) == F.lit(b"5"), 1).otherwise(3)
+    return _is_whole(picture, *_layout(picture))
 
 
 def decode_picture(picture: Column) -> Column:
-    image = F.struct(
-        picture_height(picture).alias("height"),
-        picture_width(picture).alias("width"),
-        picture_channels(picture).alias("n_channels"),
-        F.substr(picture, F.length(_header(picture, 0)) + 1).alias("pixels"),
-    )
-    return F.when(is_readable(picture), image)
+    n_header, height, width, channels = layout = _layout(picture)
+    pixels = F.substr(picture, n_header + 1)
+    image = F.struct(height.alias("height"), width.alias("width"), channels.alias("n_channels"), pixels.alias("pixels"))
+    return F.when(_is_whole(picture, *layout), image)
 
 
 def why_unreadable(picture: Column) -> Column:
@@ -85,5 +69,13 @@ def decode_with_opencv(picture: bytes) -> np.ndarray | None:
     return None if pixels is None else pixels[..., ::-1]
 
 
-def _header(picture: Column, group: int) -> Column:
-    return F.regexp_extract(F.substring(picture, 1, _LONGEST_HEADER).cast("string"), _HEADER, group)
+def _layout(picture: Column) -> tuple[Column, Column, Column, Column]:
+    """The header's length, and the height, width and channels that it announces."""
+    start = F.substring(picture, 1, _LONGEST_HEADER).cast("string")
+    header, width, height = (F.regexp_extract(start, _HEADER, group) for group in range(3))
+    channels = F.when(start.startswith("P5"), 1).otherwise(3)
+    return F.length(header), height.try_cast("int"), width.try_cast("int"), channels
+
+
+def _is_whole(picture: Column, n_header: Column, height: Column, width: Column, channels: Column) -> Column:
+    return F.coalesce(F.length(picture) == n_header + height.cast("bigint") * width * channels, F.lit(False))

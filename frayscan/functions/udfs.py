@@ -17,16 +17,18 @@ from pyspark.sql.types import DataType
 
 from frayscan.kernels.arrays import Kernel, map_images, map_tensors
 
-_IMAGES_PER_SLICE = 128
-_CLIPS_PER_SLICE = 16
+_IMAGES_PER_SLICE = 256
+_IMAGES_PER_CLIP = 16
 _TENSORS_PER_SLICE = 512
 
 
-def apply_to_images(kernel: Kernel, images: Column, returns: str, clip: bool = False) -> Column:
+def apply_to_images(
+    kernel: Kernel, images: Column, returns: str, clip: bool = False, slice_size: int = _IMAGES_PER_SLICE
+) -> Column:
     """`kernel`'s result for an image, or with `clip` the array of results for an array of images."""
     if clip:
-        return _sliced(map_images, kernel, f"array<{returns}>", _CLIPS_PER_SLICE)(images)
-    return _sliced(map_images, kernel, returns, _IMAGES_PER_SLICE)(images)
+        return _sliced(map_images, kernel, f"array<{returns}>", slice_size // _IMAGES_PER_CLIP)(images)
+    return _sliced(map_images, kernel, returns, slice_size)(images)
 
 
 def apply_to_tensors(kernel: Kernel, tensor: Column, returns: str) -> Column:

@@ -35,7 +35,7 @@ def export_incident_footage(
     frames = usable_frames(records, decoder).select(
         "camera_id", *FRAME_ORDER, F.col("ts_ms").alias("frame_ms"), F.col("msg_value").alias("part")
     )
-    written = write_files(join_footage(clips, frames, _INCIDENT_BUCKET_MS), folder, FRAME_ORDER)
+    written = write_files(join_footage(clips, frames, _INCIDENT_BUCKET_MS, with_pictures=True), folder, FRAME_ORDER)
     return clips.join(written, "path", "left").select(
         "camera_id",
         "first_ms",
@@ -60,7 +60,8 @@ def export_highlight_videos(
     frames = usable_frames(records, decoder).select(
         "camera_id", *FRAME_ORDER, F.col("ts_ms").alias("frame_ms"), sample.alias("part")
     )
-    written = write_files(join_footage(clips, frames, span.length_ms), folder, FRAME_ORDER, mp4.encode)
+    footage = join_footage(clips, frames, span.length_ms, with_pictures=True)
+    written = write_files(footage, folder, FRAME_ORDER, mp4.encode)
     return clips.join(written, "path").select(
         "camera_id",
         "ts_ms",

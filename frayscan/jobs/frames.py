@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from frayscan.functions.pictures import Decoder
 from frayscan.operators.frames import FRAME_ORDER, RECORD_COLUMNS, decode_frames
-from frayscan.session import default_settings
 from frayscan.sources import folders
 from frayscan.sources.endpoints import Files
 
@@ -31,5 +30,5 @@ def quarantine_unreadable(records: DataFrame, table: Files, decoder: Decoder | N
 def store_stills(spark: SparkSession, folder: str, table: Files) -> DataFrame:
     """Store `file_name` and the blue, green, red `image` of every file in `folder`, null for an empty or corrupt one."""
     empty = folders.list_files(spark, folder, depth=1).where("n_bytes = 0").select(F.col("path").alias("file_name"))
-    with default_settings(spark, folders.small_file_settings(spark)):
+    with folders.small_file_scans(spark):
         return table.create(folders.read_images(spark, folder).unionByName(empty, allowMissingColumns=True))

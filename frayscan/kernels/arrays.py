@@ -10,7 +10,7 @@ import pyarrow as pa
 Kernel = Callable[..., np.ndarray | pa.Array]
 
 # A stack and its intermediate results should stay in the processor's cache.
-_STACK_IMAGES = 32
+_STACK_IMAGES = 16
 _STACK_BYTES = 1 << 20
 
 
@@ -93,9 +93,14 @@ def _in_row_order(
     if isinstance(results[0], pa.Array):
         return pa.concat_arrays(results).take(pa.array(origin, mask=origin < 0))
     # NumPy moves wide rows whole, where Arrow would gather them value by value.
-    lists = to_lists(results[0] if len(results) == 1 else np.concatenate(results)[origin[origin >= 0]])
-    offsets = lists.offsets.to_numpy()[np.r_[0, np.cumsum(origin >= 0)]]
-    return pa.ListArray.from_arrays(offsets, lists.values, mask=pa.array(origin < 0))
+    filled_before = np.r_[0, np.cumsum(origin >= 0)]
+    values = results[0]
+    if len(results) > 1:
+        values = np.empty((len(rows), *values.shape[1:]), values.dtype)
+        for group, stack in zip(groups, results):
+            values[filled_before[group]] = stack
+    lists = to_lists(values)
+    return pa.ListArray.from_arrays(lists.offsets.to_numpy()[filled_before], lists.values, mask=pa.array(origin < 0))
 
 
 def _is_list(array: pa.Array) -> bool:

@@ -22,7 +22,7 @@ CELLS = BLOCK // CELL
 WIDTH = (BLOCKS * CELLS) ** 2 * BINS
 
 _GRADIENT_LEVELS = 511
-_IMAGES_IN_CACHE = 4
+_IMAGES_IN_CACHE = 2
 
 
 @cache
@@ -52,24 +52,26 @@ def _cell_weights() -> np.ndarray:
 
 def descriptors(images: np.ndarray) -> np.ndarray:
     """Describe (n, 64, 64) whole grey values, ordered by block column, block row, cell column, cell row, bin."""
-    count = len(images)
-    grey = images.astype(np.int32)
-    gradient = np.full(grey.shape, _GRADIENT_LEVELS**2 // 2, dtype=np.int32)
-    gradient[:, 1:-1] += (grey[:, 2:] - grey[:, :-2]) * _GRADIENT_LEVELS
-    gradient[:, :, 1:-1] += grey[:, :, 2:] - grey[:, :, :-2]
-
-    weights = _cell_weights()
+    count, weights = len(images), _cell_weights()
     cells = np.empty((count, len(weights), len(weights), BINS), dtype=np.float32)
     for start in range(0, count, _IMAGES_IN_CACHE):
         part = slice(start, start + _IMAGES_IN_CACHE)
-        votes = _votes_by_gradient().take(gradient[part], axis=0)
-        by_row = weights @ votes.reshape(-1, SIDE, SIDE * BINS)
-        cells[part] = weights @ by_row.reshape(-1, len(weights), SIDE, BINS)
-
+        by_row = weights @ _votes(images[part]).reshape(-1, SIDE, SIDE * BINS)
+        np.matmul(weights, by_row.reshape(-1, len(weights), SIDE, BINS), out=cells[part])
     blocks = cells.reshape(count, BLOCKS, CELLS, BLOCKS, CELLS, BINS).transpose(0, 3, 1, 4, 2, 5)
     return _l2_hys(blocks.reshape(count, BLOCKS * BLOCKS, -1)).reshape(count, WIDTH)
 
 
+def _votes(images: np.ndarray) -> np.ndarray:
+    """Each pixel's votes. Differences are taken along the flat array, and then zeroed where they cross an edge."""
+    flat = images.reshape(-1).astype(np.int32)
+    dx, dy = np.empty_like(flat), np.empty_like(flat)
+    np.subtract(flat[2:], flat[:-2], out=dx[1:-1])
+    np.subtract(flat[2 * SIDE :], flat[: -2 * SIDE], out=dy[SIDE:-SIDE])
+    dx.reshape(images.shape)[:, :, :: SIDE - 1] = dy.reshape(images.shape)[:, :: SIDE - 1] = 0
+    return _votes_by_gradient().take(dy * _GRADIENT_LEVELS + dx + _GRADIENT_LEVELS**2 // 2, axis=0)
+
+
 def _l2_hys(blocks: np.ndarray) -> np.ndarray:
     """Normalise each block, cap its values at 0.2 and normalise again."""
     capped = np.minimum(blocks / (_norms(blocks) + 0.1 * blocks.shape[-1]), 0.2)

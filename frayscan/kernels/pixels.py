@@ -16,7 +16,8 @@ CHANNEL_DEVIATIONS = np.array([0.229, 0.224, 0.225])
 
 def luma(images: np.ndarray) -> np.ndarray:
     """The unrounded grey value of each colour pixel, as a single channel."""
-    return np.einsum("nchw,c->nhw", images.astype(np.float32, copy=False), LUMA)[:, None] / 1000
+    planes = images.astype(np.float32, order="C", copy=False).reshape(len(images), 3, -1)
+    return (LUMA @ planes).reshape(len(images), 1, *images.shape[2:]) / 1000
 
 
 def to_grey(images: np.ndarray) -> np.ndarray:
@@ -63,6 +64,16 @@ def normalize(images: np.ndarray) -> np.ndarray:
     return scores
 
 
+def absorb_normalization(filters: np.ndarray, biases: np.ndarray, channels: int) -> tuple[np.ndarray, np.ndarray]:
+    """Filters and biases that answer raw pixels as the given ones answer normalised pixels.
+
+    For grey images the filters shrink to one channel, which cuts the work to a third.
+    """
+    scaled = filters * (1 / (255 * CHANNEL_DEVIATIONS)).astype(np.float32)[:, None, None]
+    shifted = biases - filters.sum(axis=(2, 3)) @ (CHANNEL_MEANS / CHANNEL_DEVIATIONS)
+    return scaled.sum(axis=1, keepdims=True) if channels == 1 else scaled, shifted.astype(np.float32)
+
+
 def flip(images: np.ndarray, flipped: np.ndarray) -> np.ndarray:
     """Mirror left and right in the images where `flipped` is true."""
     return np.where(flipped[:, None, None, None], images[..., ::-1], images)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 import numpy as np
@@ -170,7 +170,7 @@ class AttentionNetwork(Network):
         return self.tensors["wx"].shape[1]
 
     def frame_layers(self) -> list[Layer]:
-        return [layers.lstm_inputs]
+        return [partial(layers.lstm_inputs, is_first=True)]
 
     def clip_layers(self, random: np.random.Generator | None) -> list[Layer]:
         return [

@@ -97,13 +97,13 @@ def motion_gate(t: Tensors, x: np.ndarray) -> Step:
     return mask * x, backward
 
 
-def lstm_inputs(t: Tensors, x: np.ndarray) -> Step:
+def lstm_inputs(t: Tensors, x: np.ndarray, is_first: bool = False) -> Step:
     """The part of both directions' gates that depends on the frame alone, side by side."""
 
-    def backward(dy: np.ndarray, grads: Tensors) -> np.ndarray:
+    def backward(dy: np.ndarray, grads: Tensors) -> np.ndarray | None:
         halves = np.split(dy, 2, axis=-1)
         grads["wx"], grads["bh"] = np.stack([_outer(x, half) for half in halves]), _total(dy).reshape(2, -1)
-        return sum(_times(half, weights.T) for half, weights in zip(halves, t["wx"]))
+        return None if is_first else sum(_times(half, weights.T) for half, weights in zip(halves, t["wx"]))
 
     return np.concatenate([_times(x, weights) for weights in t["wx"]], axis=-1) + t["bh"].reshape(-1), backward
 

@@ -102,7 +102,7 @@ def _onnx_runtime(content: bytes):
 
 def _fetch(spark: SparkSession, table: Files, name: str) -> pa.Table:
     rows = table.read(spark, schemas.MODEL_WEIGHTS).where(F.col("tensor_name").startswith(f"{name}."))
-    n_bytes = rows.agg(F.sum(F.size("weights")) * 4).first()[0]
+    n_bytes = rows.coalesce(1).agg(F.sum(F.size("weights")) * 4).first()[0]
     if n_bytes is None:
         raise ValueError(f"{table.path} holds no model {name!r}")
     if n_bytes > MAX_MODEL_BYTES:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,24 +29,10 @@ def parse_alerts(messages: DataFrame) -> DataFrame:
     Missing texts become '' and missing numbers 0. The time is epoch ms or ISO 8601 text. The error is the first
     of 'bad_json', 'bad_time' and 'bad_confidence' that applies, and leaves the four fields null.
     """
-    # Filters are not pushed through a generator, so no later filter makes Spark parse a message again.
-    objects = messages.withColumn("_json", F.explode(F.array(_json_object(F.col("msg_value")))))
-    json = F.col("_json")
-    values = F.struct(
-        json.isNotNull().alias("_is_object"),
-        _text(json["camera_id"]).alias("camera_id"),
-        _epoch_ms(json["event_time"]).alias("ts_ms"),
-        _text(json["label"]).alias("label"),
-        _confidence(json["confidence"]).alias("confidence"),
-    )
-    fields = objects.select(*messages.columns, F.inline(F.array(values)))
-    error = (
-        F.when(~F.col("_is_object"), "bad_json")
-        .when(F.col("ts_ms").isNull() | ~F.col("ts_ms").between(0, MAX_EPOCH_MS), "bad_time")
-        .when(F.col("confidence").isNull(), "bad_confidence")
-    )
-    accepted = [F.when(error.isNull(), F.col(name)).alias(name) for name in ALERT_FIELDS]
-    return fields.select(*messages.columns, *accepted, error.alias("error"))
+    json, values, outcome = _parsing_steps()
+    # Filters are not pushed through generators, so no later filter makes Spark parse a message again.
+    objects = messages.withColumn("_json", F.explode(F.array(json)))
+    return objects.select(*messages.columns, F.inline(F.array(values))).select(*messages.columns, *outcome)
 
 
 def accepted(alerts: DataFrame) -> DataFrame:
@@ -78,6 +66,26 @@ def with_notices(alerts: DataFrame) -> DataFrame:
     return shown.withColumn("notice", F.format_string(_NOTICE, F.coalesce("camera_id", F.lit("")), "conf_text"))
 
 
+@cache
+def _parsing_steps() -> tuple[Column, Column, list[Column]]:
+    """Built once, since that takes hundreds of calls into the JVM."""
+    json = F.col("_json")
+    values = F.struct(
+        json.isNotNull().alias("_is_object"),
+        _text(json["camera_id"]).alias("camera_id"),
+        _epoch_ms(json["event_time"]).alias("ts_ms"),
+        _text(json["label"]).alias("label"),
+        _confidence(json["confidence"]).alias("confidence"),
+    )
+    error = (
+        F.when(~F.col("_is_object"), "bad_json")
+        .when(F.col("ts_ms").isNull() | ~F.col("ts_ms").between(0, MAX_EPOCH_MS), "bad_time")
+        .when(F.col("confidence").isNull(), "bad_confidence")
+    )
+    fields = [F.when(error.isNull(), F.col(name)).alias(name) for name in ALERT_FIELDS]
+    return _json_object(F.col("msg_value")), values, [*fields, error.alias("error")]
+
+
 def _json_object(text: Column) -> Column:
     """The fields of `text` if it is exactly one JSON object, else null.
 

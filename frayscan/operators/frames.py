@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +25,7 @@ def header(name: str) -> Column:
 
 def parse_frames(records: DataFrame) -> DataFrame:
     """Add `camera_id`, the time sent `ts_ms`, the time taken `capture_ms` and `frame_id`. No record is dropped."""
-    capture = header("ts").cast("string")
-    return records.withColumns(
-        {
-            "camera_id": F.make_valid_utf8(F.col("msg_key").cast("string")),
-            "ts_ms": F.unix_millis("msg_timestamp"),
-            "capture_ms": F.when(capture.rlike(r"^\d{1,18}\z"), capture.try_cast("bigint")),
-            "frame_id": F.make_valid_utf8(header("frame_id").cast("string")),
-        }
-    )
+    return records.withColumns(_parsed_columns())
 
 
 def decode_frames(records: DataFrame, decoder: Decoder | None = None) -> DataFrame:
@@ -39,10 +33,10 @@ def decode_frames(records: DataFrame, decoder: Decoder | None = None) -> DataFra
 
     Without a `decoder`, pictures are PGM or PPM and a query that needs no pixels only ever checks their headers.
     """
-    picture = F.col("msg_value")
-    decoded = parse_frames(records).withColumn("image", (decoder or decode_picture)(picture))
-    checked = decoded.withColumn("readable", F.col("image").isNotNull() if decoder else is_readable(picture))
-    return checked.withColumn("error", F.when(~F.col("readable"), why_unreadable(picture)))
+    image, readable, error = _decoded_columns()
+    if decoder:
+        image, readable = decoder(F.col("msg_value")), F.col("image").isNotNull()
+    return parse_frames(records).withColumn("image", image).withColumn("readable", readable).withColumn("error", error)
 
 
 def why_unusable() -> Column:
@@ -92,3 +86,20 @@ def to_frame_messages(frames: DataFrame) -> DataFrame:
         F.array(entry("ts", "ts_ms"), entry("frame_id", "frame_id")).alias("msg_headers"),
         F.timestamp_millis("ts_ms").alias("msg_timestamp"),
     )
+
+
+@cache
+def _parsed_columns() -> dict[str, Column]:
+    capture = header("ts").cast("string")
+    return {
+        "camera_id": F.make_valid_utf8(F.col("msg_key").cast("string")),
+        "ts_ms": F.unix_millis("msg_timestamp"),
+        "capture_ms": F.when(capture.rlike(r"^\d{1,18}\z"), capture.try_cast("bigint")),
+        "frame_id": F.make_valid_utf8(header("frame_id").cast("string")),
+    }
+
+
+@cache
+def _decoded_columns() -> tuple[Column, Column, Column]:
+    picture = F.col("msg_value")
+    return decode_picture(picture), is_readable(picture), F.when(~F.col("readable"), why_unreadable(picture))

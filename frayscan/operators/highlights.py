@@ -54,9 +54,10 @@ def distinct_clips(alerts: DataFrame, span: ClipSpan) -> DataFrame:
     return alerts.select("camera_id", "ts_ms").dropna().distinct().withColumns(span.bounds(F.col("ts_ms")))
 
 
-def join_footage(clips: DataFrame, frames: DataFrame, bucket_ms: int) -> DataFrame:
+def join_footage(clips: DataFrame, frames: DataFrame, bucket_ms: int, with_pictures: bool = False) -> DataFrame:
     """Pair clips with the rows of their camera whose `frame_ms` is within their bounds."""
-    return join_intervals(clips, frames, ["camera_id"], ("start_ms", "frame_ms", "end_ms"), bucket_ms)
+    between = ("start_ms", "frame_ms", "end_ms")
+    return join_intervals(clips, frames, ["camera_id"], between, bucket_ms, heavy_points=with_pictures)
 
 
 class FootageIndex:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 _BUCKET = "_bucket"
 _OVERSIZED = -(1 << 62)
-_BROADCAST_ROWS = 1_000_000
+_BROADCAST_BYTES = 32 << 20
 
 
 def join_intervals(
@@ -19,12 +19,14 @@ def join_intervals(
     between: tuple[str, str, str],
     bucket_size: int,
     max_buckets: int | None = None,
+    heavy_points: bool = False,
 ) -> DataFrame:
     """Pair rows with equal `keys` and `start <= point < end`; `between` names those three columns in that order.
 
     An interval is copied to each bucket of `bucket_size` that it touches, which makes this an equi-join and
     splits a hot key by bucket. With `max_buckets`, longer intervals share one extra bucket that every point
-    visits as well, so that a nonsensical length cannot blow up the copies.
+    visits as well, so that a nonsensical length cannot blow up the copies. With `heavy_points`, the copies are
+    measured first and broadcast if they are small, which leaves the points where they are.
     """
     start, point, end = map(F.col, between)
     first, last, own = F.floor(start / bucket_size), F.floor((end - 1) / bucket_size), F.floor(point / bucket_size)
@@ -33,10 +35,16 @@ def join_intervals(
         touched = F.when(last - first < max_buckets, touched).otherwise(F.array(F.lit(_OVERSIZED)))
         own = F.explode(F.array(own, F.lit(_OVERSIZED)))
     copies = intervals.where(start < end).withColumn(_BUCKET, F.explode(touched))
+    copies = broadcast_if_small(copies) if heavy_points else copies.hint("merge")
     pairs = copies.join(points.withColumn(_BUCKET, own), [*keys, _BUCKET])
     return pairs.where((start <= point) & (point < end)).drop(_BUCKET)
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark stored rows of a few fixed-width columns for broadcast if a count allows it; else leave it to Spark."""
-    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark stored rows of numbers and texts for broadcast if their measured size allows, else for a shuffle join.
+
+    Spark's own choice rests on file sizes. Pictures compress twenty to one, so it would broadcast those instead.
+    """
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    n_bytes = rows.agg(F.sum(sum(texts, F.lit(16 * len(rows.columns))))).first()[0] or 0
+    return rows.hint("broadcast" if n_bytes <= _BROADCAST_BYTES else "merge")

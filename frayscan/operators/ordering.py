@@ -27,8 +27,8 @@ def row_in_partition() -> Column:
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 0 along `order`, which must leave no ties. `rows` is read twice, right away."""
-    ordered = _sort_into_segments(rows, order)
-    sizes = dict(ordered.groupBy(_SEGMENT).count().collect())  # One row per shuffle partition.
+    ordered, is_split = _sort_into_segments(rows, order)
+    sizes = dict(ordered.groupBy(_SEGMENT).count().collect()) if is_split else {}  # One row per partition.
     starts = accumulate((sizes.get(segment, 0) for segment in range(max(sizes, default=0))), initial=0)
     start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col(_SEGMENT)]
     return ordered.withColumn(name, start + F.col(_ROW)).drop(_SEGMENT, _ROW)
@@ -39,18 +39,19 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Order, **folds:
 
     Each fold is `F.sum`, `F.min` or `F.max` and the value to fold. `rows` is read twice, right away.
     """
-    ordered = _sort_into_segments(rows, [*keys, *order])
+    ordered, is_split = _sort_into_segments(rows, [*keys, *order])
     values = ordered.withColumns({name: value for name, (_, value) in folds.items()})
 
     def over(window: Window) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
 
-    totals = values.groupBy(*keys, _SEGMENT).agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-    # What came before a segment joins it as one more row, which has no number and so sorts first.
-    carried = totals.withColumns(over(Window.partitionBy(*keys).orderBy(_SEGMENT)))
-    seeded = values.unionByName(carried, allowMissingColumns=True)
-    folded = seeded.withColumns(over(Window.partitionBy(*keys, _SEGMENT).orderBy(_ROW)))
+    if is_split:
+        totals = values.groupBy(*keys, _SEGMENT).agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
+        # What came before a segment joins it as one more row, which has no number and so sorts first.
+        carried = totals.withColumns(over(Window.partitionBy(*keys).orderBy(_SEGMENT)))
+        values = values.unionByName(carried, allowMissingColumns=True)
+    folded = values.withColumns(over(Window.partitionBy(*keys, _SEGMENT).orderBy(_ROW)))
     return folded.where(F.col(_ROW).isNotNull()).drop(_SEGMENT, _ROW)
 
 
@@ -60,7 +61,13 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
     return rows.withColumn(_ROW, F.row_number().over(from_the_end)).where(F.col(_ROW) <= count).drop(_ROW)
 
 
-def _sort_into_segments(rows: DataFrame, order: Order) -> DataFrame:
-    """The ranges come from a sample, so they are checkpointed: every later read must see the same segments."""
+def _sort_into_segments(rows: DataFrame, order: Order) -> tuple[DataFrame, bool]:
+    """The sorted rows, and whether Spark found them large enough for more than one segment.
+
+    The ranges come from a sample, so they are checkpointed: every later read must see the same segments.
+    """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumns({_SEGMENT: F.spark_partition_id(), _ROW: row_in_partition()}).checkpoint()
+    pinned = ordered.withColumns({_SEGMENT: F.spark_partition_id(), _ROW: row_in_partition()}).checkpoint()
+    if pinned.rdd.getNumPartitions() > 1:
+        return pinned, True
+    return pinned.coalesce(1), False  # Once Spark knows that there is one partition, it shuffles no further.

@@ -22,7 +22,7 @@ def parse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the messages that cannot be handled to a dead-letter sink, payload intact; one row per dead letter."""
     out = workspace(spark, "dead-letters")
-    messages = Tables(spark, data_dir).stream("alert_records")
+    messages = Tables(spark, data_dir).alert_stream()
     start_validation(messages, out / "accepted", out / "failed", run_in(out)).awaitTermination()
     failed = (out / "failed").read_written(spark, f"{schemas.ALERT_RECORDS}, error string")
     return failed.select(*RECORD_ID, F.col("msg_value").alias("payload"), "error")
@@ -50,7 +50,7 @@ def upsert_event_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, tables = workspace(spark, "event-upserts"), Tables(spark, data_dir)
     table = EventTable(out / "events", out / "keyless")
     table.create_from(tables.read("stored_events"))
-    table.start_merging(tables.stream("alert_records"), run_in(out)).awaitTermination()
+    table.start_merging(tables.alert_stream(), run_in(out)).awaitTermination()
     return (out / "events").read_written(spark, f"{schemas.STORED_EVENTS}, origin string")
 
 
@@ -63,7 +63,7 @@ def reconcile_alert_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_notices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log entry and notice text of every alert above the viewer's threshold."""
     out = workspace(spark, "notices")
-    start_notices(Tables(spark, data_dir).stream("alert_records"), out / "notices", run_in(out)).awaitTermination()
+    start_notices(Tables(spark, data_dir).alert_stream(), out / "notices", run_in(out)).awaitTermination()
     columns = "msg_partition int, msg_offset bigint, camera_id string, ts_ms bigint, conf_text string, notice string"
     return (out / "notices").read_written(spark, columns)
 
@@ -76,5 +76,5 @@ def merge_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same incidents from the alert stream, each reported once when it has closed."""
     out = workspace(spark, "incidents")
-    IncidentJob(out / "closed", run_in(out)).work_off(Tables(spark, data_dir).stream("alert_records"))
+    IncidentJob(out / "closed", run_in(out)).run_to_end(Tables(spark, data_dir).alert_stream())
     return (out / "closed").read_written(spark, incidents.INCIDENTS).drop("peak_ms")

@@ -15,7 +15,7 @@ def monitor_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dashboard's tables current from both streams; returns each camera's counters and status."""
     out, tables = workspace(spark, "monitor"), Tables(spark, data_dir)
     monitor = Monitor(out)
-    monitor.start(tables.stream("frame_records"), tables.stream("alert_records"), run_in(out)).awaitTermination()
+    monitor.start(tables.stream("frame_records"), tables.alert_stream(), run_in(out)).awaitTermination()
     return monitor.cameras(spark)
 
 
@@ -44,7 +44,7 @@ def alerts_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def camera_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable frames, unreadable frames and passing alerts per camera and five seconds, from both streams."""
     out, tables = workspace(spark, "activity"), Tables(spark, data_dir)
-    records, messages = tables.stream("frame_records"), tables.stream("alert_records")
+    records, messages = tables.stream("frame_records"), tables.alert_stream()
     start_activity(records, messages, out / "counts", run_in(out)).awaitTermination()
     return read_activity(spark, out / "counts")
 

@@ -19,7 +19,7 @@ def store_highlights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the alert consumer over the alert topic; one stored highlight document per accepted message."""
     out, tables = workspace(spark, "consumer"), Tables(spark, data_dir)
     sinks = highlights.HighlightSinks(out / "documents", out / "clip_frames", out / "dead_letters")
-    messages, archive = tables.stream("alert_records"), tables.source("frame_records")
+    messages, archive = tables.alert_stream(), tables.source("frame_records")
     highlights.start_highlights(messages, archive, sinks, run_in(out)).awaitTermination()
     return (out / "documents").read_written(spark, highlights.DOCUMENTS).withColumnRenamed("timestamp", "ts_ms")
 

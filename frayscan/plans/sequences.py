@@ -22,7 +22,7 @@ def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_sequences_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same windows from a stream, without the frames that are over five seconds behind their own camera."""
     out = workspace(spark, "sequences")
-    SequenceJob(out / "windows", run_in(out)).work_off(Tables(spark, data_dir).backlog("frame_features"))
+    SequenceJob(out / "windows", run_in(out)).run_to_end(Tables(spark, data_dir).backlog("frame_features"))
     return (out / "windows").read_written(spark, _WINDOWS)
 
 
@@ -43,7 +43,7 @@ def validate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix each vector with its neighbours: a quarter of the channels move forward in time and a quarter back."""
-    sound = clips.sound_clips(Tables(spark, data_dir).read("feature_clips"), width=None)
+    sound = clips.sound_clips(Tables(spark, data_dir).read("feature_clips", spread=True), width=None)
     return sound.select("clip_id", F.posexplode(vectors.shift_channels(F.col("seq"))).alias("pos", "features"))
 
 
@@ -51,13 +51,13 @@ def motion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each vector by the saved gate's mask of its differences to the next and the previous vector."""
     tables = Tables(spark, data_dir)
     gated = vectors.gate_motion(F.col("seq"), spark.sparkContext.broadcast(tables.tensors("gate")))
-    sound = clips.sound_clips(tables.read("feature_clips")).select("clip_id", gated.alias("seq"))
+    sound = clips.sound_clips(tables.read("feature_clips", spread=True)).select("clip_id", gated.alias("seq"))
     return sound.select("clip_id", F.posexplode("seq").alias("pos", "features"))
 
 
 def pool_clips_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clip's mean vector over time."""
-    sound = clips.sound_clips(Tables(spark, data_dir).read("feature_clips"), width=None)
+    sound = clips.sound_clips(Tables(spark, data_dir).read("feature_clips", spread=True), width=None)
     return sound.select(
         "clip_id", "label_idx", F.array_size("seq").alias("n_steps"), vectors.mean_vector(F.col("seq")).alias("pooled")
     )
@@ -67,11 +67,11 @@ def pool_clips_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clip as one vector, with its frames weighted by the saved attention model."""
     tables = Tables(spark, data_dir)
     pooling = vectors.attention_pool(F.col("seq"), tables.tensors("pool"))
-    return clips.sound_clips(tables.read("feature_clips")).select("clip_id", F.inline(F.array(pooling)))
+    return clips.sound_clips(tables.read("feature_clips", spread=True)).select("clip_id", F.inline(F.array(pooling)))
 
 
 def encode_motion_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each clip as one motion-aware vector: gaps filled, shifted, gated and pooled."""
     tables = Tables(spark, data_dir)
-    encoded = clips.encode_motion(tables.read("feature_clips"), tables.tensors("gate"), tables.tensors("pool"))
+    encoded = clips.encode_motion(tables.read("feature_clips", spread=True), tables.tensors("gate"), tables.tensors("pool"))
     return workspace(spark, "encoded-clips").create(encoded)

@@ -34,17 +34,21 @@ class Tables:
     def read(self, name: str, spread: bool = False) -> DataFrame:
         return self.source(name).read(self.spark, schemas.BY_TABLE[name], spread)
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, spread: bool = False) -> DataFrame:
         """The table in micro-batches sized to the cluster, for a job whose result is the same in any order."""
         limit = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return self.source(name).with_options(maxBytesPerTrigger=str(limit)).read_stream(self.spark, schemas.BY_TABLE[name])
+        source = self.source(name).with_options(maxBytesPerTrigger=str(limit))
+        return source.read_stream(self.spark, schemas.BY_TABLE[name], spread)
 
     def backlog(self, name: str, spread: bool = False) -> DataFrame:
         """The table as one micro-batch, for a job that puts rows in order: a table's files come in no order."""
         return self.source(name).read_stream(self.spark, schemas.BY_TABLE[name], spread)
 
     def alerts(self) -> DataFrame:
-        return parse_alerts(self.read("alert_records"))
+        return parse_alerts(self.read("alert_records", spread=True))
+
+    def alert_stream(self) -> DataFrame:
+        return self.stream("alert_records", spread=True)
 
     def tensors(self, model: str) -> Tensors:
         return load_tensors(self.spark, self.source("model_weights"), model)

@@ -7,15 +7,20 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import TypeVar
 
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from frayscan.sources import storage
 
+T = TypeVar("T")
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -51,11 +56,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side and wait for all of them. Small jobs mostly wait on scheduling."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def evaluate(rows: DataFrame) -> None:
+    """Run the plan for its side effects and discard the rows."""
+    rows.select(F.lit(0)).write.format("noop").mode("append").save()
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` once for all the actions inside the block."""
+def cached(rows: DataFrame, at_once: bool = False) -> Iterator[DataFrame]:
+    """Compute `rows` once for all the actions inside the block; `at_once` if those actions run side by side."""
     rows.persist()
     try:
+        if at_once:
+            evaluate(rows)
         yield rows
     finally:
         rows.unpersist()

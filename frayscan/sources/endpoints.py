@@ -8,18 +8,20 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
+from frayscan.session import evaluate
 from frayscan.sources import storage
 
 Schema = str | StructType
 
-# Spark counts this much for opening a file, and cuts no scan task smaller.
+# Spark cuts no scan task smaller than the first; the second is a thousand small compressed pictures.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 128 << 10
 
 # Producer settings: acknowledged by all replicas, idempotent, in order, compressed and batched.
 _PRODUCER_OPTIONS = {
@@ -79,7 +81,9 @@ class Files:
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write a micro-batch exactly once: each has a folder, and a finished folder is never written again."""
         folder = (self / f"batch_id={batch_id}").path
-        if not storage.is_complete(rows.sparkSession, folder):
+        if storage.is_complete(rows.sparkSession, folder):
+            evaluate(rows)  # Stateful operators upstream commit their state only when the batch is read.
+        else:
             self._writer(rows).mode("overwrite").save(folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -87,13 +91,16 @@ class Files:
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle only a table that is too small on disk to give every core a scan task."""
+        """Shuffle only a table that is too small on disk to give every core a scan task, yet worth more tasks."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        splits = (-(-size // _SMALLEST_SPLIT_BYTES) for size in storage.file_sizes(rows.sparkSession, self.path))
-        if any(total >= cores for total in accumulate(splits)):
-            return rows
+        scan_tasks = n_bytes = 0
+        for size in storage.file_sizes(rows.sparkSession, self.path):
+            scan_tasks, n_bytes = scan_tasks + ceil(size / _SMALLEST_SPLIT_BYTES), n_bytes + size
+            if scan_tasks >= cores:
+                return rows
+        tasks = min(ceil(n_bytes / _BYTES_WORTH_A_TASK), cores)
         ids = [column.name for column in rows.schema if isinstance(column.dataType, (IntegralType, StringType))]
-        return rows.repartition(cores, *ids)
+        return rows.repartition(tasks, *ids) if tasks > scan_tasks else rows
 
 
 @dataclass(frozen=True)
@@ -104,10 +111,12 @@ class Topic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_written(self, spark: SparkSession, schema: Schema) -> DataFrame:
+    def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The messages that the topic still retains."""
         return from_kafka(spark.read.format("kafka").options(**self._reader_options()).load(), schema)
 
+    read_written = read
+
     def read_stream(self, spark: SparkSession, schema: Schema, spread: bool = False) -> DataFrame:
         """Messages from the earliest on, unless `options` say otherwise. `spread` splits large partitions."""
         reader = spark.readStream.format("kafka")

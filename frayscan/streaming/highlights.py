@@ -18,13 +18,14 @@ from frayscan.operators.highlights import ClipSpan, FootageIndex, highlight_docu
 from frayscan.session import cached
 from frayscan.sources import schemas
 from frayscan.sources.endpoints import Files, Sink
-from frayscan.streaming.runs import Run
+from frayscan.streaming.runs import Run, write_all
 
 DOCUMENTS = (
     "msg_partition int, msg_offset bigint, camera_id string, event_time timestamp, timestamp bigint, "
     "label string, confidence double, clip_path string, n_frames bigint"
 )
 
+_CLIP_FRAME_COLUMNS = ("clip_path", "pos", "frame_ms", "frame_partition", "frame_offset")
 _MATCH_KEY = ("alert_partition", "alert_offset", "camera_id", "ts_ms")
 _MATCHES = (
     "alert_partition int, alert_offset bigint, camera_id string, ts_ms bigint, "
@@ -54,14 +55,16 @@ def start_highlights(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            sinks.dead_letters.write_batch(dead_letters(batch), batch_id)
             alerts = accepted(batch)
             records = around_alerts(archive.read(batch.sparkSession, schemas.FRAME_RECORDS), alerts, span)
             index = FootageIndex(usable_frames(records, decoder), span)
             located = index.locate(alerts).checkpoint()
-            frames = index.frames_of(located).select("clip_path", "pos", "frame_ms", "frame_partition", "frame_offset")
-            sinks.clip_frames.write_batch(frames, batch_id)
-            sinks.documents.write_batch(highlight_documents(alerts, located), batch_id)
+            write_all(
+                batch_id,
+                (sinks.documents, highlight_documents(alerts, located)),
+                (sinks.clip_frames, index.frames_of(located).select(*_CLIP_FRAME_COLUMNS)),
+                (sinks.dead_letters, dead_letters(batch)),
+            )
 
     return run.start(parse_alerts(messages), handle)
 
@@ -99,7 +102,12 @@ def consumer_ledger(spark: SparkSession, documents: Files, failures: Files) -> D
 
 
 def start_footage_matching(
-    messages: DataFrame, records: DataFrame, sink: Sink, run: Run, span: ClipSpan = ClipSpan()
+    messages: DataFrame,
+    records: DataFrame,
+    sink: Sink,
+    run: Run,
+    span: ClipSpan = ClipSpan(),
+    decoder: Decoder | None = None,
 ) -> StreamingQuery:
     """Join live alerts with live frames, whichever come first. Each batch writes what it adds to each alert.
 
@@ -113,7 +121,7 @@ def start_footage_matching(
     clips = alerts.withColumnsRenamed({"msg_partition": "alert_partition", "msg_offset": "alert_offset"}).select(
         *_MATCH_KEY, "start_ms", "end_ms", F.timestamp_millis(due_ms).alias("clip_due")
     )
-    frames = usable_frames(records).select(
+    frames = usable_frames(records, decoder).select(
         "camera_id",
         F.col("ts_ms").alias("frame_ms"),
         F.length("msg_value").alias("n_bytes"),

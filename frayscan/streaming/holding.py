@@ -45,7 +45,8 @@ class HoldingJob(ABC):
             self.release(self._held.read(spark, self._schema), last_step + 1)
             self._held.save(no_rows(spark, self._schema), last_step + 1)
 
-    def work_off(self, backlog: DataFrame) -> None:
-        """Handle a stream that ends, to its last row."""
-        self.start(backlog).awaitTermination()
-        self.finish(backlog.sparkSession)
+    def run_to_end(self, stream: DataFrame) -> None:
+        """Run until the query stops. A backlog has then ended; a live feed keeps what it holds for its restart."""
+        self.start(stream).awaitTermination()
+        if self._run.trigger is None:
+            self.finish(stream.sparkSession)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from frayscan.defaults import LATENESS_MS, TRIGGER_INTERVAL
-from frayscan.session import cached, default_settings
+from frayscan.session import cached, default_settings, together
 from frayscan.sources.endpoints import Files, Sink
 from frayscan.streaming.tables import Snapshots
 
@@ -82,13 +83,18 @@ class Run:
         return held.agg(F.first(F.struct(*stream.columns)).alias("_row")).select("_row.*")
 
 
+def write_all(batch_id: int, *outputs: tuple[Sink | None, DataFrame]) -> None:
+    """Write several views of a micro-batch side by side, skipping those that have no sink."""
+    writes = [partial(sink.write_batch, rows, batch_id) for sink, rows in outputs if sink is not None]
+    together(outputs[0][1].sparkSession, *writes)
+
+
 def fan_out(*routes: Route) -> BatchHandler:
     """Write each route's view of a micro-batch to its sink, computing the batch only once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for sink, view in routes:
-                sink.write_batch(view(batch), batch_id)
+        with cached(batch, at_once=True):
+            write_all(batch_id, *((sink, view(batch)) for sink, view in routes))
 
     return handle
 

@@ -7,7 +7,7 @@ operators, which split a hot camera, on each micro-batch, and carry only each ca
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from frayscan.defaults import LATENESS_MS, WINDOW_FRAMES
 from frayscan.functions.times import floor_to
 from frayscan.operators.ordering import last_rows, with_preceding
 from frayscan.operators.windows import FEATURE_ORDER, distinct_features, sliding_sequences, usable_features
-from frayscan.session import cached
+from frayscan.session import cached, together
 from frayscan.sources import schemas
 from frayscan.sources.endpoints import Sink
 from frayscan.streaming.holding import HoldingJob
@@ -38,15 +38,15 @@ class Tails:
         self._length = length
         self._table = run.carried("tails")
 
-    def lead_in(self, frames: DataFrame, batch_id: int) -> DataFrame:
-        """A batch's frames after the tails of earlier batches, to be windowed by `order`; saves the new tails.
+    def advance(self, frames: DataFrame, batch_id: int, emit: Callable[[DataFrame], None]) -> None:
+        """Give `emit` a batch's frames after the tails of earlier ones, to be windowed by `order`; saves the new tails.
 
-        A tail is one frame short of a window, so every window of the result ends in this batch.
+        A tail is one frame short of a window, so every window of those rows ends in this batch.
         """
-        current = frames.withColumn(ARRIVAL, F.lit(batch_id).cast("bigint"))
-        joined = current.unionByName(self._table.read(frames.sparkSession, current.schema, before=batch_id))
-        self._table.save(last_rows(joined, ["camera_id"], self.order, self._length - 1), batch_id)
-        return joined
+        spark, current = frames.sparkSession, frames.withColumn(ARRIVAL, F.lit(batch_id).cast("bigint"))
+        joined = current.unionByName(self._table.read(spark, current.schema, before=batch_id))
+        tails = last_rows(joined, ["camera_id"], self.order, self._length - 1)
+        together(spark, lambda: emit(joined), lambda: self._table.save(tails, batch_id))
 
 
 class SequenceJob(HoldingJob):
@@ -84,8 +84,10 @@ class SequenceJob(HoldingJob):
         return frames.where("NOT is_due").drop("is_due")
 
     def release(self, held: DataFrame, step: int) -> None:
-        windows = sliding_sequences(self._tails.lead_in(held, step), self._length, order=self._tails.order)
-        self._sink.write_batch(windows, step)
+        def emit(frames: DataFrame) -> None:
+            self._sink.write_batch(sliding_sequences(frames, self._length, order=self._tails.order), step)
+
+        self._tails.advance(held, step, emit)
 
     def _on_time(self, fresh: DataFrame) -> DataFrame:
         own_us = F.unix_micros("ts")
