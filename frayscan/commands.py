@@ -23,7 +23,8 @@ from frayscan.streaming import alerts as alert_streams
 from frayscan.streaming import frames as frame_streams
 from frayscan.streaming.dashboard import Monitor, start_activity
 from frayscan.streaming.detector import Detector, DetectorSinks
-from frayscan.streaming.highlights import HighlightSinks, start_footage_matching, start_highlights
+from frayscan.streaming.highlights import HighlightSinks, start_highlights
+from frayscan.streaming.matching import FootageMatcher, arrivals
 from frayscan.streaming.runs import Run
 from frayscan.streaming.sequences import SequenceJob
 from frayscan.training import recipes
@@ -243,8 +244,8 @@ def match(
     decoder: Decoder | None = None,
 ) -> None:
     """Match live alerts with live frames. The delay must cover the time that the detector takes."""
-    streams = _alert_stream(spark, alerts), _frame_stream(spark, frames)
-    start_footage_matching(*streams, sink, run, span, decoder).awaitTermination()
+    both = arrivals(_alert_stream(spark, alerts), _frame_stream(spark, frames), decoder)
+    FootageMatcher(sink, run, span).run_to_end(both)
 
 
 def export_videos(
@@ -302,5 +303,5 @@ def _alert_stream(spark: SparkSession, alerts: Source) -> DataFrame:
 
 
 def _delay_ms(run: Run) -> int:
-    """For the jobs whose very purpose is to judge lateness, on a backlog too."""
+    """For the jobs whose very purpose is to find late rows, on a backlog too."""
     return LATENESS_MS if run.lateness_ms is None else run.lateness_ms

@@ -60,7 +60,7 @@ def normalized(image: Column) -> Column:
 
 
 def normalized_checksums(image: Column) -> Column:
-    """`checksums` of `normalized`. Its values are above -3, so lifting them by 3 keeps the weighted sum from cancelling."""
+    """`checksums` of `normalized`. Lifted by 3 all its values are positive, so the weighted sum cannot cancel."""
     return checksums(normalized(image), lift=3.0)
 
 

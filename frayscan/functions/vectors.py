@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -35,7 +34,7 @@ def is_sound_clip(clip: Column, width: int | None = EDGE_WIDTH, length: int | No
     """Whether the clip has `length` sound vectors. None allows any common width, or any length from 1."""
     common = F.array_size(F.get(clip, 0)) if width is None else width
     long_enough = F.array_size(clip) > 0 if length is None else F.array_size(clip) == length
-    return long_enough & F.forall(clip, lambda vector: is_sound(vector, common))
+    return long_enough & F.forall(clip, lambda vector: F.array_size(vector) == common) & is_finite(F.flatten(clip))
 
 
 def shape_error(clip: Column, length: int = WINDOW_FRAMES) -> Column:
@@ -58,7 +57,7 @@ def fill_forward(values: Column) -> Column:
     def append(filled: Column, value: Column) -> Column:
         return F.concat(filled, F.array(F.coalesce(value, F.try_element_at(filled, F.lit(-1)))))
 
-    return _once(values, lambda array: F.aggregate(array, F.slice(array, 1, 0), append))
+    return F.aggregate(values, F.slice(values, 1, 0), append)
 
 
 def shift_channels(clip: Column, parts: int = 4) -> Column:
@@ -90,12 +89,12 @@ def gate_motion(clip: Column, gate: Broadcast[layers.Tensors]) -> Column:
 
 def mean_vector(clip: Column) -> Column:
     """The mean of each channel over a sound clip."""
-
-    def mean(vectors: Column, channel: Column) -> Column:
-        total = F.aggregate(vectors, F.lit(0.0), lambda so_far, vector: so_far + vector[channel])
-        return total / F.array_size(vectors)
-
-    return _once(clip, lambda vectors: F.transform(vectors[0], lambda _, channel: mean(vectors, channel)))
+    return F.aggregate(
+        clip,
+        F.array_repeat(F.lit(0.0), F.array_size(clip[0])),
+        lambda totals, vector: F.zip_with(totals, vector, lambda total, value: total + value),
+        lambda totals: F.transform(totals, lambda total: total / F.array_size(clip)),
+    )
 
 
 def mean_of_wide_clip(clip: Column) -> Column:
@@ -108,25 +107,15 @@ def mean_of_wide_clip(clip: Column) -> Column:
 
 
 def attention_pool(clip: Column, pool: layers.Tensors) -> Column:
-    """`attention`, the softmax over time of `tanh(w·x + b)`, and `pooled`, the clip summed with those weights."""
-    weights, bias = F.lit(pool["w"].tolist()), F.lit(pool["b"].item())
-
-    def power(vector: Column) -> Column:
-        return F.exp(F.tanh(_dot(vector, weights) + bias))
-
-    def shares(powers: Column) -> Column:
-        return _once(_sum(powers), lambda total: F.transform(powers, lambda value: value / total))
-
-    def pooled(vectors: Column, attention: Column) -> Column:
-        def mix(_: Column, channel: Column) -> Column:
-            return _sum(F.zip_with(vectors, attention, lambda vector, share: vector[channel] * share))
-
-        return F.struct(attention.alias("attention"), F.transform(vectors[0], mix).alias("pooled"))
+    """`attention`, the softmax over time of `tanh(w·x + b)`, and `pooled`, the sound clip summed with those weights."""
 
-    def attend(vectors: Column) -> Column:
-        return _once(_once(F.transform(vectors, power), shares), lambda attention: pooled(vectors, attention))
+    def attend(clips: np.ndarray) -> pa.Array:
+        clips = clips.astype(np.float64)
+        attention = layers.softmax(np.tanh(clips @ pool["w"] + pool["b"]))
+        pooled = np.einsum("nt,ntc->nc", attention, clips)
+        return pa.StructArray.from_arrays([to_lists(attention), to_lists(pooled)], ["attention", "pooled"])
 
-    return _once(clip, attend)
+    return apply_to_tensors(attend, clip, "struct<attention: array<double>, pooled: array<double>>")
 
 
 def checksums(tensor: Column, lift: float = 0.0) -> Column:
@@ -143,16 +132,3 @@ def checksums(tensor: Column, lift: float = 0.0) -> Column:
         return pa.StructArray.from_arrays([sizes, *sums], ["n_values", "value_sum", "square_sum", "weighted_sum"])
 
     return apply_to_tensors(summarize, tensor, _CHECKSUMS)
-
-
-def _dot(left: Column, right: Column) -> Column:
-    return _sum(F.zip_with(left, right, lambda a, b: a * b))
-
-
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Name `value` for `use`. Spark would otherwise compute it anew for every element of every lambda."""
-    return F.transform(F.array(value), lambda named: use(named))[0]

@@ -28,7 +28,7 @@ def quarantine_unreadable(records: DataFrame, table: Files, decoder: Decoder | N
 
 
 def store_stills(spark: SparkSession, folder: str, table: Files) -> DataFrame:
-    """Store `file_name` and the blue, green, red `image` of every file in `folder`, null for an empty or corrupt one."""
+    """Store `file_name` and the blue, green, red `image` of every file in `folder`; null if empty or corrupt."""
     empty = folders.list_files(spark, folder, depth=1).where("n_bytes = 0").select(F.col("path").alias("file_name"))
     with folders.small_file_scans(spark):
         return table.create(folders.read_images(spark, folder).unionByName(empty, allowMissingColumns=True))

@@ -109,16 +109,18 @@ def _text(field: Column) -> Column:
 def _epoch_ms(field: Column) -> Column:
     text = field.try_cast("string")
     from_text = F.when(text.rlike(r"^\d+\z"), text.try_cast("bigint")).otherwise(parse_iso_time(text))
-    return _by_json_type(field, field.try_cast("bigint"), from_text)
+    return _number(field, from_text, "bigint")
 
 
 def _confidence(field: Column) -> Column:
     text = field.try_cast("string")
-    return _by_json_type(field, text.try_cast("double"), F.when(text.rlike(_DECIMAL_OR_NAN), text.try_cast("double")))
+    return _number(field, F.when(text.rlike(_DECIMAL_OR_NAN), text.try_cast("double")), "double")
 
 
-def _by_json_type(field: Column, from_number: Column, from_text: Column) -> Column:
-    """0 for a missing field, and null for one that is neither a number nor a string."""
-    kind = F.schema_of_variant(field)
-    is_number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(field.isNull(), 0).when(is_number, from_number).when(kind == "STRING", from_text)
+def _number(field: Column, from_text: Column, kind: str) -> Column:
+    """0 for a missing field, else the value of its text, else that of any other JSON number, else null.
+
+    Asking for a field's JSON type is slow, so that comes last.
+    """
+    is_number = F.schema_of_variant(field).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(field.isNull(), 0).otherwise(F.coalesce(from_text, F.when(is_number, field.try_cast(kind))))

@@ -69,7 +69,9 @@ def distinct_counts(records: DataFrame) -> DataFrame:
     """Records, and estimated distinct cameras and frame ids, per day and for 'all' days, from one scan."""
     counted = {"n_cameras": F.col("msg_key"), "n_frame_ids": header("frame_id")}
     # The sketch would skip empty bytes, which are a value like any other.
-    sketches = [F.hll_sketch_agg(F.concat(F.lit(b"."), value), _SKETCH_BITS).alias(name) for name, value in counted.items()]
+    sketches = [
+        F.hll_sketch_agg(F.concat(F.lit(b"."), value), _SKETCH_BITS).alias(name) for name, value in counted.items()
+    ]
     day = utc_date(F.unix_millis("msg_timestamp")).cast("string").alias("period")
     days = records.groupBy(day).agg(F.count("*").alias("n_records"), *sketches)
     overall = days.agg(
@@ -84,8 +86,8 @@ def _gap_counts(records: DataFrame) -> DataFrame:
     """How often each camera has each gap. Records that share a millisecond are counted before they are sorted."""
     moments = records.groupBy("camera_id", "ts_ms").count()
     steps = with_preceding(moments, ["camera_id"], ["ts_ms"], previous=(F.max, F.col("ts_ms")))
-    kinds = F.stack(F.lit(2), F.col("ts_ms") - F.col("previous"), F.lit(1).cast("bigint"), F.lit(0).cast("bigint"), F.col("count") - 1)
-    gaps = steps.select("camera_id", kinds.alias("gap_ms", "n_gaps")).where("gap_ms IS NOT NULL AND n_gaps > 0")
+    kinds = steps.selectExpr("camera_id", "stack(2, ts_ms - previous, 1L, 0L, count - 1) AS (gap_ms, n_gaps)")
+    gaps = kinds.where("gap_ms IS NOT NULL AND n_gaps > 0")
     return gaps.groupBy("camera_id", "gap_ms").agg(F.sum("n_gaps").alias("n_gaps"))
 
 
@@ -94,5 +96,7 @@ def _restore_huge_delays(summary: DataFrame, delays: DataFrame) -> DataFrame:
     if summary.where(F.greatest(*map(F.abs, DELAY_QUANTILES)) >= 1 << 53).isEmpty():
         return summary
     blurred = F.col("delay").cast("double")
-    exact = [F.min(F.when(blurred == F.col(name).cast("double"), F.col("delay"))).alias(name) for name in DELAY_QUANTILES]
+    exact = [
+        F.min(F.when(blurred == F.col(name).cast("double"), F.col("delay"))).alias(name) for name in DELAY_QUANTILES
+    ]
     return delays.join(summary, ["stage", "msg_date"]).groupBy("stage", "msg_date", "n_delays").agg(*exact)

@@ -47,7 +47,8 @@ def merge_incidents(incidents: DataFrame, gap_ms: int = INCIDENT_GAP_MS) -> Data
 def _chain(incidents: DataFrame, gap_ms: int) -> DataFrame:
     in_order = Window.partitionBy("camera_id", _HOUR).orderBy("first_ms")
     reach = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = incidents.withColumn("_start", F.when(reach.isNull() | (F.col("first_ms") > reach + gap_ms), F.col("first_ms")))
+    is_start = reach.isNull() | (F.col("first_ms") > reach + gap_ms)
+    starts = incidents.withColumn("_start", F.when(is_start, F.col("first_ms")))
     return _combine(starts.withColumn("_start", F.max("_start").over(in_order)), _HOUR, "_start")
 
 

@@ -114,24 +114,25 @@ def score_with_each(scorers: Sequence[Scorer], clip: Column) -> Column:
     models = [scorer.model for scorer in scorers]
 
     def classify(clips: np.ndarray) -> np.ndarray:
-        return np.stack([model.value.classify(model.value.project(clips)) for model in models], axis=1, dtype=np.float64)
+        scores = [model.value.classify(model.value.project(clips)) for model in models]
+        return np.stack(scores, axis=1, dtype=np.float64)
 
     return apply_to_tensors(classify, clip, "array<array<double>>")
 
 
-def screen_recordings(recordings: DataFrame, scorer: Scorer, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def screen_videos(videos: DataFrame, key: str, scorer: Scorer, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Whether and where each file shows a fight. Windows slide over one file's readable frames."""
-    frames = explode_frames(recordings.select("recording_id", "content")).where("readable")
-    projected = frames.select("recording_id", "frame_idx", scorer.project_image(decode_picture(F.col("picture"))))
-    windows = frame_windows(projected, "recording_id", PROJECTION, scorer.length)
-    scored = windows.select("recording_id", "frame_idx", scorer.score(F.col("window"), projected=True))
+    frames = explode_frames(videos.select(key, "content")).where("readable")
+    projected = frames.select(key, "frame_idx", scorer.project_image(decode_picture(F.col("picture"))))
+    windows = frame_windows(projected, key, PROJECTION, scorer.length)
+    scored = windows.select(key, "frame_idx", scorer.score(F.col("window"), projected=True))
     is_alert = passes(scorer.p_fight, threshold)
-    findings = scored.groupBy("recording_id").agg(
+    findings = scored.groupBy(key).agg(
         F.count("*").cast("int").alias("n_readable"),
         F.count("scores").cast("int").alias("n_windows"),
         F.count_if(is_alert).cast("int").alias("n_alerts"),
         F.min(F.when(is_alert, F.col("frame_idx"))).alias("first_alert_idx"),
         F.max(scorer.p_fight).alias("max_p_fight"),
     )
-    all_files = recordings.select("recording_id").join(findings, "recording_id", "left")
+    all_files = videos.select(key).join(findings, key, "left")
     return all_files.fillna(0, ["n_readable", "n_windows", "n_alerts"])

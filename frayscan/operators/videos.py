@@ -63,11 +63,11 @@ def whole_clips(videos: DataFrame, sampler: Sampler, length: int, repair: bool =
 
     With `repair`, an unreadable frame repeats the one before it, and only an unreadable first frame is fatal.
     """
-    images = F.transform("pictures", decode_picture)
     sampled = _sample(videos, sampler).where(F.array_size("indexes") == length)
     needed = F.slice("pictures", 1, 1 if repair else length)
     whole = sampled.where(F.forall(needed, is_readable))
-    return whole.withColumn("clip", fill_forward(images) if repair else images).drop("pictures")
+    decoded = whole.withColumn("clip", F.transform("pictures", decode_picture)).drop("pictures")
+    return decoded.withColumn("clip", fill_forward(F.col("clip"))) if repair else decoded
 
 
 def strided_clips(videos: DataFrame, length: int = WINDOW_FRAMES) -> DataFrame:

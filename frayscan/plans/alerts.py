@@ -31,7 +31,8 @@ def dead_letter_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the confident fight predictions as uniform JSON keyed by camera; one row per message."""
     alerts = fights(Tables(spark, data_dir).alerts()).withColumn("event_time_text", iso_text(F.col("ts_ms")))
-    published = workspace(spark, "alert-topic").create(to_alert_messages(alerts).select(*MESSAGE_COLUMNS, "event_time_text"))
+    messages = to_alert_messages(alerts).select(*MESSAGE_COLUMNS, "event_time_text")
+    published = workspace(spark, "alert-topic").create(messages)
     return published.select(
         *RECORD_ID, F.col("msg_key").alias("alert_key"), "event_time_text", F.col("msg_value").alias("alert_value")
     )

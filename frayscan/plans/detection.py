@@ -12,7 +12,7 @@ from frayscan.jobs import backfill
 from frayscan.operators import frames, videos
 from frayscan.operators.clips import sound_clips
 from frayscan.operators.frames import RECORD_ID
-from frayscan.operators.scoring import screen_recordings
+from frayscan.operators.scoring import screen_videos
 from frayscan.operators.windows import FEATURE_ORDER, distinct_features
 from frayscan.plans.tables import Tables, run_in, workspace
 from frayscan.session import cached
@@ -24,7 +24,8 @@ _SCORED_WINDOWS = "camera_id string, ts_ms bigint, p_fight double, msg_partition
 def detect_fights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live detector with the linear descriptor model over the frame topic; one row per alert."""
     alerts = _run_detector(spark, data_dir, "hog_linear").where(passes(F.col("p_fight")))
-    return alerts.select("camera_id", "event_time", F.lit(FIGHT).alias("label"), _confidence(F.col("p_fight")), *RECORD_ID)
+    label = F.lit(FIGHT).alias("label")
+    return alerts.select("camera_id", "event_time", label, _confidence(F.col("p_fight")), *RECORD_ID)
 
 
 def score_windows_attention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +59,14 @@ def detect_from_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = distinct_features(tables.read("frame_features"))
     with cached(features.select("camera_id", *FEATURE_ORDER, scorer.project_features(F.col("features")))) as projected:
         alerts = scorer.score_windows(projected, FEATURE_ORDER).where(passes(scorer.p_fight))
-    return alerts.select("camera_id", "seq_no", F.unix_millis("ts").alias("ts_ms"), scorer.label, _confidence(scorer.p_fight))
+    ts_ms = F.unix_millis("ts").alias("ts_ms")
+    return alerts.select("camera_id", "seq_no", ts_ms, scorer.label, _confidence(scorer.p_fight))
 
 
 def score_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen uploaded files one by one: whether and where each shows a fight."""
     tables = Tables(spark, data_dir)
-    return screen_recordings(tables.read("recordings", spread=True), tables.scorer("hog_linear"))
+    return screen_videos(tables.read("recordings", spread=True), "recording_id", tables.scorer("hog_linear"))
 
 
 def score_feature_clips(spark: SparkSession, data_dir: str) -> DataFrame:

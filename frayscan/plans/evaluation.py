@@ -1,4 +1,4 @@
-"""Queries that judge models, mostly from the scores that training runs gave their held-out clips."""
+"""Queries that evaluate models, mostly from the scores that training runs gave their held-out clips."""
 
 from __future__ import annotations
 
@@ -11,14 +11,18 @@ from frayscan.operators.metrics import EPOCH
 from frayscan.plans.tables import Tables, run_in, workspace
 from frayscan.streaming.metrics import AREAS, start_roc_area
 from frayscan.streaming.tables import Snapshots
-from frayscan.training.reports import compare_models
+from frayscan.training.reports import alert_rates, compare_models
 
 
 def top_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored pair of scores as a predicted class and its confidence; a tie is 'NonFight'."""
     y_pred = top_index(F.col("scores"))
     classes = metrics.scored(Tables(spark, data_dir).read("clip_scores")).select(
-        *EPOCH, "clip_id", y_pred.alias("y_pred"), class_name(y_pred).alias("label"), F.array_max("scores").alias("confidence")
+        *EPOCH,
+        "clip_id",
+        y_pred.alias("y_pred"),
+        class_name(y_pred).alias("label"),
+        F.array_max("scores").alias("confidence"),
     )
     return classes.distinct()
 
@@ -74,5 +78,11 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(labelled, scorers, workspace(spark, "model-scores"))
 
 
+def evaluate_live_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split and class, the share of labelled videos on which the live detector would raise an alert."""
+    tables = Tables(spark, data_dir)
+    return alert_rates(labels.labeled_videos(tables.read("video_files", spread=True)), tables.scorer("hog_linear"))
+
+
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.judged(Tables(spark, data_dir).read("clip_scores")).distinct()
+    return metrics.labelled(Tables(spark, data_dir).read("clip_scores")).distinct()

@@ -5,7 +5,7 @@ scored AS (
     SELECT DISTINCT *, CAST(scores[2] > scores[1] AS INT) AS y_pred
     FROM clip_scores
     WHERE len(scores) = 2 AND isfinite(scores[1]) AND isfinite(scores[2])
-), judged AS (
+), labelled AS (
     SELECT * FROM scored WHERE y_true IN (0, 1)
 )"""
 
@@ -20,14 +20,14 @@ EPOCH_METRICS = f"""
 WITH {_PREDICTIONS}
 SELECT run_name, epoch_no, count(*) AS n_clips, avg(CAST(y_pred = y_true AS INT)) AS accuracy,
        avg(-ln(greatest(CAST(scores[y_true + 1] AS DOUBLE), 1e-7)) ORDER BY scores[y_true + 1]) AS log_loss
-FROM judged
+FROM labelled
 GROUP BY ALL
 """
 
 CONFUSION_MATRIX = f"""
 WITH {_PREDICTIONS}
 SELECT run_name, epoch_no, cell // 2 AS y_true, cell % 2 AS y_pred, count(*) FILTER (cell = own_cell) AS n_clips
-FROM (SELECT run_name, epoch_no, 2 * y_true + y_pred AS own_cell, unnest([0, 1, 2, 3]) AS cell FROM judged)
+FROM (SELECT run_name, epoch_no, 2 * y_true + y_pred AS own_cell, unnest([0, 1, 2, 3]) AS cell FROM labelled)
 GROUP BY run_name, epoch_no, cell
 """
 
@@ -35,7 +35,7 @@ CLASS_REPORT = f"""
 WITH {_PREDICTIONS}, counts AS (
     SELECT run_name, epoch_no, k, count(*) FILTER (y_true = k) AS n_true, count(*) FILTER (y_pred = k) AS n_predicted,
            count(*) FILTER (y_true = k AND y_pred = k) AS n_right
-    FROM (SELECT *, unnest([0, 1]) AS k FROM judged)
+    FROM (SELECT *, unnest([0, 1]) AS k FROM labelled)
     GROUP BY ALL
 ), rates AS (
     SELECT *, if(n_right = 0, 0, n_right / n_predicted) AS p, if(n_right = 0, 0, n_right / n_true) AS r,
@@ -57,10 +57,10 @@ GROUP BY 1, 2
 ROC_POINTS = f"""
 WITH {_PREDICTIONS}, steps AS (
     SELECT run_name, epoch_no, scores[2] AS threshold, sum(y_true) AS positives, sum(1 - y_true) AS negatives
-    FROM judged
+    FROM labelled
     GROUP BY ALL
     UNION ALL
-    SELECT DISTINCT run_name, epoch_no, NULL, 0, 0 FROM judged
+    SELECT DISTINCT run_name, epoch_no, NULL, 0, 0 FROM labelled
 )
 SELECT run_name, epoch_no, row_number() OVER downwards - 1 AS point_no, threshold,
        sum(negatives) OVER downwards / nullif(sum(negatives) OVER whole, 0) AS fpr,
@@ -73,7 +73,7 @@ WINDOW whole AS (PARTITION BY run_name, epoch_no),
 ROC_AREAS = f"""
 WITH {_PREDICTIONS}, ranked AS (
     SELECT *, (rank() OVER upwards + count(*) OVER upwards) / 2 AS mid_rank
-    FROM judged
+    FROM labelled
     WINDOW upwards AS (PARTITION BY run_name, epoch_no ORDER BY scores[2])
 )
 SELECT run_name, epoch_no, count(*) FILTER (y_true = 1) AS n_positive, count(*) FILTER (y_true = 0) AS n_negative,
@@ -86,7 +86,7 @@ GROUP BY run_name, epoch_no
 THRESHOLD_OUTCOMES = f"""
 WITH {_PREDICTIONS}, trials AS (
     SELECT *, y_pred = 1 AND CAST(scores[2] AS DOUBLE) >= CAST(threshold_pct AS DOUBLE) / 100 AS is_alert
-    FROM (SELECT *, CAST(unnest(range(50, 101, 5)) AS INT) AS threshold_pct FROM judged)
+    FROM (SELECT *, CAST(unnest(range(50, 101, 5)) AS INT) AS threshold_pct FROM labelled)
 )
 SELECT run_name, epoch_no, threshold_pct, count(*) FILTER (is_alert AND y_true = 1) AS n_caught,
        count(*) FILTER (is_alert AND y_true = 0) AS n_false_alarms,

@@ -24,7 +24,7 @@ _POSITION = "msg_partition int, msg_offset bigint"
 def publish_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every readable frame of the recordings as a keyed, time-stamped message; one row per message."""
     topic = workspace(spark, "frame-topic")
-    publisher.publish_recordings(Tables(spark, data_dir).read("recordings"), topic)
+    publisher.publish_recordings(Tables(spark, data_dir).read("recordings", spread=True), topic)
     messages = frames.parse_frames(topic.read_written(spark, schemas.FRAME_RECORDS))
     return messages.select(
         F.substring_index("frame_id", ":", 1).cast("bigint").alias("recording_id"),

@@ -12,7 +12,7 @@ from frayscan.operators.frames import usable_frames
 from frayscan.operators.highlights import FootageIndex, cut_list
 from frayscan.plans.alerts import merge_incidents
 from frayscan.plans.tables import Tables, run_in, workspace
-from frayscan.streaming import highlights
+from frayscan.streaming import highlights, matching
 
 
 def store_highlights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +28,10 @@ def recordings_to_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run publisher, detector and alert consumer on the recordings; one row per highlight document."""
     tables = Tables(spark, data_dir)
     documents = system.recordings_to_highlights(
-        tables.read("recordings"), tables.scorer("hog_linear"), workspace(spark, "system")
+        tables.read("recordings", spread=True), tables.scorer("hog_linear"), workspace(spark, "system")
     )
-    return documents.select("camera_id", F.col("timestamp").alias("ts_ms"), "label", "confidence", "clip_path", "n_frames")
+    ts_ms = F.col("timestamp").alias("ts_ms")
+    return documents.select("camera_id", ts_ms, "label", "confidence", "clip_path", "n_frames")
 
 
 def highlight_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +50,12 @@ def highlight_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def highlight_frames_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the alert stream with the frame stream; one row per alert that has frames.
 
-    The backlog is one micro-batch, so no row is late; the watermark that follows it clears the join's state.
+    The backlog is one micro-batch, so no row is late, and only its last seconds are still held after it.
     """
     out, tables = workspace(spark, "matches"), Tables(spark, data_dir)
-    messages, records = tables.backlog("alert_records"), tables.backlog("frame_records")
-    highlights.start_footage_matching(messages, records, out / "matches", run_in(out, LATENESS_MS)).awaitTermination()
-    return highlights.read_footage_matches(spark, out / "matches")
+    both = matching.arrivals(tables.backlog("alert_records", spread=True), tables.backlog("frame_records"))
+    matching.FootageMatcher(out / "matches", run_in(out, LATENESS_MS)).run_to_end(both)
+    return (out / "matches").read_written(spark, matching.MATCHES)
 
 
 def highlight_cut_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +74,6 @@ def export_incident_footage(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_highlight_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four seconds around each alert as a playable MP4 at its clip path; one row per file."""
     tables, folder = Tables(spark, data_dir), workspace(spark, "highlight-videos").path
-    files = exports.export_highlight_videos(accepted(tables.alerts()), tables.read("frame_records", spread=True), folder)
+    records = tables.read("frame_records", spread=True)
+    files = exports.export_highlight_videos(accepted(tables.alerts()), records, folder)
     return files.withColumn("path", F.concat(F.lit(f"{folder}/"), "path"))

@@ -55,7 +55,8 @@ WITH {ALERTS}, files AS (
 )
 SELECT msg_partition, msg_offset, recording_id, printf('%d.%03d', cut_ms // 1000, cut_ms % 1000) AS start_text,
        4 AS duration_s,
-       CAST(len(list_filter(range(n), lambda i: floor(i * 1000 / rate) - cut_ms BETWEEN 0 AND 3999)) AS INT) AS n_frames,
+       CAST(len(list_filter(range(n), lambda i: floor(i * 1000 / rate) - cut_ms BETWEEN 0 AND 3999)) AS INT)
+           AS n_frames,
        {_CLIP_PATH} AS clip_path
 FROM cuts
 """

@@ -52,7 +52,8 @@ def motion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     gated = vectors.gate_motion(F.col("seq"), spark.sparkContext.broadcast(tables.tensors("gate")))
     sound = clips.sound_clips(tables.read("feature_clips", spread=True)).select("clip_id", gated.alias("seq"))
-    return sound.select("clip_id", F.posexplode("seq").alias("pos", "features"))
+    # No clip is empty, but the plain form would make Spark run the gate a second time to check that.
+    return sound.select("clip_id", F.posexplode_outer("seq").alias("pos", "features"))
 
 
 def pool_clips_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +68,13 @@ def pool_clips_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clip as one vector, with its frames weighted by the saved attention model."""
     tables = Tables(spark, data_dir)
     pooling = vectors.attention_pool(F.col("seq"), tables.tensors("pool"))
-    return clips.sound_clips(tables.read("feature_clips", spread=True)).select("clip_id", F.inline(F.array(pooling)))
+    sound = clips.sound_clips(tables.read("feature_clips", spread=True))
+    return sound.withColumn("pooling", pooling).select("clip_id", "pooling.*")
 
 
 def encode_motion_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each clip as one motion-aware vector: gaps filled, shifted, gated and pooled."""
     tables = Tables(spark, data_dir)
-    encoded = clips.encode_motion(tables.read("feature_clips", spread=True), tables.tensors("gate"), tables.tensors("pool"))
+    stored = tables.read("feature_clips", spread=True)
+    encoded = clips.encode_motion(stored, tables.tensors("gate"), tables.tensors("pool"))
     return workspace(spark, "encoded-clips").create(encoded)

@@ -3,7 +3,8 @@
 CLIP_SUMMARY = """
 WITH shapes AS (
     SELECT clip_id, len(seq) AS steps, list_transform(seq, lambda v: len(v)) AS widths,
-           unnest([CASE label_idx WHEN 0 THEN 'NonFight' WHEN 1 THEN 'Fight' ELSE 'unlabelled' END, 'all']) AS class_name
+           unnest([CASE label_idx WHEN 0 THEN 'NonFight' WHEN 1 THEN 'Fight' ELSE 'unlabelled' END, 'all'])
+               AS class_name
     FROM feature_clips
 )
 SELECT class_name, count(clip_id) AS n_clips,

@@ -101,9 +101,8 @@ def build_pixel_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     clips = datasets.pixel_clips(
         labelled.select("path", "split", F.col("sorted_idx").alias("label_idx"), "content"), images.normalized_checksums
     )
-    return clips.select(
-        "path", "pos", "split", "label_idx", "frame_idx", "source_idx", "is_complete", "pixels.square_sum", "pixels.weighted_sum"
-    )
+    places = ("path", "pos", "split", "label_idx", "frame_idx", "source_idx", "is_complete")
+    return clips.select(*places, "pixels.square_sum", "pixels.weighted_sum")
 
 
 def build_window_clips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
-import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_prepared: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_SHIPPING = threading.Lock()
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,9 +45,12 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Make any session ready for this library: give it a checkpoint folder and its executors this package."""
-    if spark.sparkContext not in _prepared:
-        _ship_package(spark, scratch_folder(spark, "package"))
-        _prepared.add(spark.sparkContext)
+    _checkpoint_folder(spark)
+    package = Path(__file__).parent
+    with _SHIPPING:
+        # A package that was imported from an archive has already been distributed by spark-submit.
+        if package.is_dir() and not any(f.endswith(f"/{package.name}.zip") for f in spark.sparkContext.listFiles):
+            _ship(spark, package)
     return spark
 
 
@@ -94,22 +97,22 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`. Only a local session may do without that setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="frayscan-"))
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared and not (current and storage.to_uri(spark, current).startswith(storage.to_uri(spark, shared))):
+        context.setCheckpointDir(shared)
+    elif not current and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="frayscan-"))
+    elif not current:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return context.getCheckpointDir()
 
 
-def _ship_package(spark: SparkSession, folder: str) -> None:
-    package = Path(__file__).parent
-    if not package.is_dir():
-        return  # Imported from an archive, which spark-submit has already distributed.
-    content = io.BytesIO()
+def _ship(spark: SparkSession, package: Path) -> None:
+    content, path = io.BytesIO(), f"{scratch_folder(spark, 'package')}/{package.name}.zip"
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    storage.write_bytes(spark, f"{folder}/{package.name}.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{package.name}.zip")
+    storage.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)

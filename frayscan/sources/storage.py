@@ -40,6 +40,11 @@ def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
             yield files.next().getLen()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create the file `path`, which must not exist yet."""
     system, location = _locate(spark, path)

@@ -17,7 +17,10 @@ from frayscan.streaming.runs import Run
 from frayscan.streaming.tables import Snapshots, read_change_log
 
 _COUNTERS = "n_frames bigint, n_alerts bigint"
-_LOG = "row_no int, msg_partition int, msg_offset bigint, camera_id string, ts_ms bigint, confidence double, conf_text string"
+_LOG = (
+    "row_no int, msg_partition int, msg_offset bigint, "
+    "camera_id string, ts_ms bigint, confidence double, conf_text string"
+)
 _CAMERAS = (
     f"camera_id string, {_COUNTERS}, n_recent bigint, "
     "last_alert struct<ts_ms: bigint, confidence: double>, status string, confidence double"

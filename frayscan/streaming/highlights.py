@@ -1,8 +1,9 @@
-"""The alert consumer, and the live match of alerts with frames."""
+"""The alert consumer: a highlight document for every alert, from the footage in the frame archive."""
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,7 +15,7 @@ from frayscan.functions.pictures import Decoder
 from frayscan.functions.times import utc_date
 from frayscan.operators.alerts import accepted, dead_letters, parse_alerts
 from frayscan.operators.frames import usable_frames
-from frayscan.operators.highlights import ClipSpan, FootageIndex, highlight_documents, join_footage
+from frayscan.operators.highlights import ClipSpan, FootageIndex, highlight_documents
 from frayscan.session import cached
 from frayscan.sources import schemas
 from frayscan.sources.endpoints import Files, Sink
@@ -26,11 +27,6 @@ DOCUMENTS = (
 )
 
 _CLIP_FRAME_COLUMNS = ("clip_path", "pos", "frame_ms", "frame_partition", "frame_offset")
-_MATCH_KEY = ("alert_partition", "alert_offset", "camera_id", "ts_ms")
-_MATCHES = (
-    "alert_partition int, alert_offset bigint, camera_id string, ts_ms bigint, "
-    "n_frames bigint, n_bytes bigint, first_frame_ms bigint, last_frame_ms bigint"
-)
 _MAX_PRUNING_RANGES = 64
 
 
@@ -80,7 +76,7 @@ def around_alerts(archive: DataFrame, alerts: DataFrame, span: ClipSpan) -> Data
     if len(stretches) > _MAX_PRUNING_RANGES:
         return archive
 
-    def within_any(column: str, convert) -> Column:
+    def within_any(column: str, convert: Callable[[Column], Column]) -> Column:
         ranges = (F.col(column).between(convert(F.lit(start)), convert(F.lit(end))) for _, start, end in stretches)
         return reduce(operator.or_, ranges, F.lit(False))
 
@@ -99,54 +95,3 @@ def consumer_ledger(spark: SparkSession, documents: Files, failures: Files) -> D
         F.count_if(F.col("has_clip").isNull()).alias("n_dead_letters"),
         (F.max("msg_offset") + 1).alias("next_offset"),
     )
-
-
-def start_footage_matching(
-    messages: DataFrame,
-    records: DataFrame,
-    sink: Sink,
-    run: Run,
-    span: ClipSpan = ClipSpan(),
-    decoder: Decoder | None = None,
-) -> StreamingQuery:
-    """Join live alerts with live frames, whichever come first. Each batch writes what it adds to each alert.
-
-    With a lateness, a frame is forgotten once no alert on time can still cover it. The faster stream moves the
-    watermark, because alerts can pause for hours while frames pile up.
-    """
-    alerts = accepted(parse_alerts(messages)).withColumns(span.bounds(F.col("ts_ms")))
-    due_ms = F.col("end_ms")
-    if run.trigger:  # One alert dated far ahead must not make all that follows it late.
-        due_ms = F.least(due_ms, F.unix_millis("msg_timestamp") + span.length_ms)
-    clips = alerts.withColumnsRenamed({"msg_partition": "alert_partition", "msg_offset": "alert_offset"}).select(
-        *_MATCH_KEY, "start_ms", "end_ms", F.timestamp_millis(due_ms).alias("clip_due")
-    )
-    frames = usable_frames(records, decoder).select(
-        "camera_id",
-        F.col("ts_ms").alias("frame_ms"),
-        F.length("msg_value").alias("n_bytes"),
-        F.timestamp_millis(F.col("ts_ms") + 1).alias("frame_due"),
-    )
-    pairs = join_footage(run.watermarked(clips, "clip_due"), run.watermarked(frames, "frame_due"), span.length_ms)
-    # The same range once more, in the form from which Spark works out when state may go.
-    bounded = pairs.where(f"frame_due <= clip_due AND frame_due > clip_due - INTERVAL {span.length_ms} MILLISECONDS")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ends = dict.fromkeys(("first_frame_ms", "last_frame_ms"), F.col("frame_ms"))
-        sink.write_batch(_add_up(batch.withColumns({"n_frames": F.lit(1), **ends})), batch_id)
-
-    return run.start(bounded, handle, settings={"spark.sql.streaming.multipleWatermarkPolicy": "max"})
-
-
-def read_footage_matches(spark: SparkSession, table: Files) -> DataFrame:
-    """One row per alert with all the frames that `start_footage_matching` has found for it so far."""
-    return _add_up(table.read_written(spark, _MATCHES))
-
-
-def _add_up(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*_MATCH_KEY).agg(
-        F.sum("n_frames").alias("n_frames"),
-        F.sum("n_bytes").alias("n_bytes"),
-        F.min("first_frame_ms").alias("first_frame_ms"),
-        F.max("last_frame_ms").alias("last_frame_ms"),
-    )

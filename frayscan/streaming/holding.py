@@ -38,11 +38,15 @@ class HoldingJob(ABC):
 
         return self._run.start(stream, handle)
 
+    def held(self, spark: SparkSession) -> DataFrame:
+        """The rows that are waiting now."""
+        return self._held.read(spark, self._schema)
+
     def finish(self, spark: SparkSession) -> None:
         """Release all that is held. Call it once the query has stopped; calling it again does nothing."""
         last_step = self._held.latest_id(spark)
         if last_step is not None and last_step % 2 == 0:
-            self.release(self._held.read(spark, self._schema), last_step + 1)
+            self.release(self.held(spark), last_step + 1)
             self._held.save(no_rows(spark, self._schema), last_step + 1)
 
     def run_to_end(self, stream: DataFrame) -> None:

@@ -20,7 +20,7 @@ def start_roc_area(scores: DataFrame, table: Snapshots, run: Run, bins: int = 10
     """
     level = F.floor(F.least(F.greatest(F.col("scores")[1].cast("double"), F.lit(0.0)), F.lit(1.0)) * bins)
     identity = [*metrics.EPOCH, "clip_id"]
-    binned = metrics.judged(scores).select(*identity, "y_true", level.alias("level"))
+    binned = metrics.labelled(scores).select(*identity, "y_true", level.alias("level"))
     firsts = thin_copies(binned, identity).dropDuplicates(identity)
     histogram = metrics.score_counts(firsts, metrics.EPOCH, F.col("level"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,11 +20,13 @@ from frayscan.streaming.tables import Snapshots
 BatchHandler = Callable[[DataFrame, int], None]
 Route = tuple[Sink, Callable[[DataFrame], DataFrame]]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -53,17 +55,25 @@ class Run:
         """A table that one micro-batch hands to the next, kept with the checkpoint."""
         return Snapshots(Files(self.checkpoint) / "carried" / name)
 
-    def start(
-        self, stream: DataFrame, handle: BatchHandler, mode: str = "append", settings: Mapping[str, str] | None = None
-    ) -> StreamingQuery:
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-        return self.start_writer(stream.sparkSession, writer, settings)
+    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+        is_adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
 
-    def start_writer(
-        self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
-    ) -> StreamingQuery:
+        def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+            # A stateful stream has adaptive execution switched off, but the batch jobs after its state can use it.
+            conf = batch.sparkSession.conf
+            of_the_stream = conf.get(_ADAPTIVE)
+            conf.set(_ADAPTIVE, is_adaptive)
+            try:
+                handle(batch, batch_id)
+            finally:
+                conf.set(_ADAPTIVE, of_the_stream)
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_adaptively)
+        return self.start_writer(stream.sparkSession, writer)
+
+    def start_writer(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         timed = writer.trigger(processingTime=self.trigger) if self.trigger else writer.trigger(availableNow=True)
-        with default_settings(spark, {**_STREAM_SETTINGS, **(settings or {})}):
+        with default_settings(spark, _STREAM_SETTINGS):
             return timed.option("checkpointLocation", self.checkpoint).start()
 
     def watermarked(self, stream: DataFrame, time_column: str) -> DataFrame:

@@ -50,7 +50,7 @@ class Tails:
 
 
 class SequenceJob(HoldingJob):
-    """Windows over feature vectors that arrive in `seq_no` order, with lateness judged by each camera's own clock.
+    """Windows over feature vectors that arrive in `seq_no` order, with lateness measured by each camera's own clock.
 
     A frame more than `lateness_ms` behind its camera's newest earlier frame is dropped. Others wait until their
     camera has moved that far on, and so take their place in time order. Unlike under a watermark, one camera's
@@ -74,7 +74,8 @@ class SequenceJob(HoldingJob):
 
     def advance(self, batch: DataFrame, held: DataFrame, step: int) -> DataFrame:
         earlier = self._clocks.read(batch.sparkSession, _CLOCKS, before=step)
-        known = distinct_features(batch).join(earlier.select("camera_id", "newest_us", "last_seq_no"), "camera_id", "left")
+        marks = earlier.select("camera_id", "newest_us", "last_seq_no")
+        known = distinct_features(batch).join(marks, "camera_id", "left")
         with cached(known.where("last_seq_no IS NULL OR seq_no > last_seq_no")) as fresh:
             clocks = self._clocks.save(self._wind(earlier, fresh), step)
             waiting = self._on_time(fresh).select(held.columns).unionByName(held)

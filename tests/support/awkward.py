@@ -33,7 +33,8 @@ def alert(camera=HOT, event_time=T0, label="Fight", confidence=0.9):
 def write_tables(folder, like, empty=False):
     """Write all tables with the schemas, saved models and some of the footage of the dataset `like`."""
     random = np.random.default_rng(7)
-    fights = [frames for path, frames in sorted(like.videos.items()) if "/Fight/" in path and len(frames) > 20 and all(frames)]
+    whole = {path: frames for path, frames in like.videos.items() if len(frames) > 20 and all(frames)}
+    fights = [whole[path] for path in sorted(whole) if "/Fight/" in path]
     footage = [content for frames in fights[:12] for content in frames]
     tables = {
         "frame_records": _frame_records(random, footage),
@@ -57,7 +58,7 @@ def write_tables(folder, like, empty=False):
 def _odd_pictures(random):
     whole = picture(random)
     unreadable = [b"", b"\xff\xfe", whole[:-1], whole + b"\0", b"P5\n0 4\n255\n", b"P5 2 1 255 ab", b"P5\n2 1\n254\nab"]
-    readable = [picture(random, 1, 1, 1), picture(random, 1, 200), picture(random, 150, 131), picture(random, 64, 64, 1)]
+    readable = [picture(random, *shape) for shape in ((1, 1, 1), (1, 200), (150, 131), (64, 64, 1))]
     return [*unreadable, b"P6\n999999999 999999999\n255\nab", *readable, b"P5\n2 2\n255\n\n\n\n\n"]
 
 
@@ -85,14 +86,17 @@ def _frame_records(random, footage):
 
 
 def _alert_records(random):
-    times = [T0 + 0.75, str(T0), "2025-03-10T23:59:51Z", "2025-03-11T06:59:51.123456789+07:00", "2025-03-10T20:29:51.5-03:30"]
-    times += ["2025-03-11T22:59:51+23:00", "2025-02-30T00:00:00Z", "2025-03-10 23:59:51Z", "2025-03-10T23:59:51", "2025-03-10T24:00:00Z"]
-    times += ["1970-01-01T00:00:00+00:01", "9999-12-31T23:59:59.999Z\n", -1, -0.5, 1e12, T0 * 1000, "9" * 30, "-5", "", True, None, [T0]]
-    confidences = [0.6, 0.5999999, 0.625, 0.615, 1, 1234.5, -0.1, 0.29, 0.57, 0, "0.7", ".8", "NaN", "nan", "0,8", "", " 0.9", True, None, [1]]
+    times = [T0 + 0.75, str(T0), "2025-03-10T23:59:51Z", "2025-03-11T06:59:51.123456789+07:00"]
+    times += ["2025-03-10T20:29:51.5-03:30", "2025-03-11T22:59:51+23:00", "2025-02-30T00:00:00Z"]
+    times += ["2025-03-10 23:59:51Z", "2025-03-10T23:59:51", "2025-03-10T24:00:00Z", "1970-01-01T00:00:00+00:01"]
+    times += ["9999-12-31T23:59:59.999Z\n", -1, -0.5, 1e12, T0 * 1000, "9" * 30, "-5", "", True, None, [T0]]
+    confidences = [0.6, 0.5999999, 0.625, 0.615, 1, 1234.5, -0.1, 0.29, 0.57, 0]
+    confidences += ["0.7", ".8", "NaN", "nan", "0,8", "", " 0.9", True, None, [1]]
     payloads = [alert(event_time=time) for time in times] + [alert(confidence=value) for value in confidences]
     payloads += [alert(label=label) for label in ("fight", "Fight ", "NonFight", None)]
-    payloads += [None, "", " ", "{}", "[1]", "null", "17", '"ping"', "{bad", f"[{alert()}]", alert() + "x", f"{alert()},{alert()}"]
-    payloads += [alert().replace('"', "'"), f" \n{alert()}\n", '{"Confidence": 1, "trace": {"confidence": 0.9}}', alert(event_time="", confidence="")]
+    payloads += [None, "", " ", "{}", "[1]", "null", "17", '"ping"', "{bad"]
+    payloads += [f"[{alert()}]", alert() + "x", f"{alert()},{alert()}", alert().replace('"', "'"), f" \n{alert()}\n"]
+    payloads += ['{"Confidence": 1, "trace": {"confidence": 0.9}}', alert(event_time="", confidence="")]
     payloads += [alert(camera, T0 + 500) for camera in [*CAMERAS, None, "unknown", "odd"]] + [alert("epoch", 500)]
     payloads += [alert(event_time=T0 + 3_000)] * 40
     payloads += [alert("chain", T0 + step) for step in (0, 4_000, 8_000, 12_000, 16_001, 20_001, 20_002)]
@@ -102,9 +106,11 @@ def _alert_records(random):
 
 def _stored_events():
     return [
-        *[("chain", at(T0), 0.9), ("chain", at(T0 + 4_000), 0.8), ("chain", at(T0 + 8_000), None), ("chain", at(T0 + 12_000, 1), 0.9)],
+        *[("chain", at(T0 + step), stored) for step, stored in ((0, 0.9), (4_000, 0.8), (8_000, None))],
+        ("chain", at(T0 + 12_000, 1), 0.9),
         *[(HOT, at(T0 + 3_000), 0.9)] * 2,
-        *[("old", at(-1, 500), 0.1), ("old", at(5), 0.7), ("old", at(5), None), ("old", at(5), 0.8), ("old", at(6), None)],
+        ("old", at(-1, 500), 0.1),
+        *[("old", at(ms), stored) for ms, stored in ((5, 0.7), (5, None), (5, 0.8), (6, None))],
         *[(None, at(T0), 0.9), (HOT, None, 0.9)],
     ]
 
@@ -125,16 +131,21 @@ def _odd_videos(random, footage):
 def _recordings(random, footage):
     rates = [None, 0.0, -1.0, NAN, INF, 29.97, 12.5, 2_000.0, 1e-6]
     cameras = [HOT, HOT, None, "", "../up/ü ~*#"]
-    rows = [(cameras[n % 5], at(T0 + 700 * (n % 3), 999), rates[n % 7], content) for n, content in enumerate(_odd_videos(random, footage))]
+    rows = [
+        (cameras[n % 5], at(T0 + 700 * (n % 3), 999), rates[n % 7], content)
+        for n, content in enumerate(_odd_videos(random, footage))
+    ]
     rows += [(HOT, at(T0 - 100), rate, video(footage[:130])) for rate in rates[5:]]
     return [(number, *row) for number, row in enumerate(rows, -2)]
 
 
 def _video_files(random, footage):
-    rows = [(f"{split}/Fight/odd {n}.avi", content) for n, content in enumerate(_odd_videos(random, footage)) for split in ("train", "val")]
-    rows += [(f"{split}/NonFight/{n}.avi", video([picture(random)] * 17)) for n in range(6) for split in ("train", "val")]
-    paths = ["top.avi", "train/loose.avi", "train//a.avi", "train/Deep/er/a.avi", "train/Fight/a.AVI", "train/Fight/avi", "train/Fight/.avi"]
-    paths += ["train/Fight/_50% ü+[1]:#.webm", "train/fight /a.mkv", "train/Ärger/a.mp4", "train/Notes/a.txt", "val/Unseen/a.flv"]
+    splits, odd = ("train", "val"), _odd_videos(random, footage)
+    rows = [(f"{split}/Fight/odd {n}.avi", content) for n, content in enumerate(odd) for split in splits]
+    rows += [(f"{split}/NonFight/{n}.avi", video([picture(random)] * 17)) for n in range(6) for split in splits]
+    paths = ["top.avi", "train/loose.avi", "train//a.avi", "train/Deep/er/a.avi", "train/Fight/a.AVI"]
+    paths += ["train/Fight/avi", "train/Fight/.avi", "train/Fight/_50% ü+[1]:#.webm", "train/fight /a.mkv"]
+    paths += ["train/Ärger/a.mp4", "train/Notes/a.txt", "val/Unseen/a.flv"]
     paths += ["Train/Fight/a.avi", "test/Fight/a.avi", "val/Ärger/a.mp4", "train/Fight/a.avi\n"]
     rows += [(path, video(footage[:16])) for path in paths]
     return [(path, at(T0), content) for path, content in rows]
@@ -144,7 +155,10 @@ def _jpeg_files(like):
     stills = [row["content"] for row in like.rows("jpeg_files")[:60]]
     names = ["_first.jpg", ".hidden.jpg", "50% ü+[1]:#.jpg", *(f"still_{n}.jpg" for n in range(60))]
     contents = [*stills, b"", b"no picture", stills[0][:20]]
-    return [(name, None if n == 9 else HOT, at(T0 + 100 * (n // 2)), content) for n, (name, content) in enumerate(zip(names, contents))]
+    return [
+        (name, None if n == 9 else HOT, at(T0 + 100 * (n // 2)), content)
+        for n, (name, content) in enumerate(zip(names, contents))
+    ]
 
 
 def _vector(random, width=16):
@@ -181,8 +195,9 @@ def _clip_scores(random):
         chances = np.clip(0.5 + sharpness * (labels - 0.5) + random.normal(0, 0.2, 40), 0, 1).round(1)
         return [(int(label), [1 - p, p]) for label, p in zip(labels, chances)]
 
-    odd = [(None, [0.2, 0.8]), (-1, [0.2, 0.8]), (2, [0.2, 0.8]), (1, None), (1, [1.0]), (1, [0.1, 0.2, 0.7]), (0, [None, 1.0])]
-    odd += [(0, [NAN, 0.5]), (1, [0.0, INF]), (1, [0.5, 0.5]), (1, [1.0, 0.0]), (0, [0.9, 0.7]), (1, [-2.0, 3.0]), (0, [1.0, -0.0])]
+    odd = [(None, [0.2, 0.8]), (-1, [0.2, 0.8]), (2, [0.2, 0.8]), (1, None), (1, [1.0]), (1, [0.1, 0.2, 0.7])]
+    odd += [(0, [None, 1.0]), (0, [NAN, 0.5]), (1, [0.0, INF]), (1, [0.5, 0.5]), (1, [1.0, 0.0]), (0, [0.9, 0.7])]
+    odd += [(1, [-2.0, 3.0]), (0, [1.0, -0.0])]
     same = epoch(0.3)
     runs = {
         "odd": [odd],

@@ -44,12 +44,12 @@ class Feed:
 class CrashingRun(Run):
     """Fails after a batch has been handled and before Spark records that, so the batch will be replayed."""
 
-    def start(self, stream, handle, *arguments, **options):
+    def start(self, stream, handle, mode="append"):
         def handle_and_crash(batch, batch_id):
             handle(batch, batch_id)
             raise RuntimeError("crash staged by the test")
 
-        return super().start(stream, handle_and_crash, *arguments, **options)
+        return super().start(stream, handle_and_crash, mode)
 
 
 def run_with_restarts(parts, start, out):

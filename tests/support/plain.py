@@ -114,7 +114,8 @@ def normalized_sums(image):
 
 
 def jittered_means(image, brightness, contrast, saturation, hue):
-    colours, counts = np.unique(np.broadcast_to(image, (*image.shape[:2], 3)).reshape(-1, 3), axis=0, return_counts=True)
+    pixels = np.broadcast_to(image, (*image.shape[:2], 3)).reshape(-1, 3)
+    colours, counts = np.unique(pixels, axis=0, return_counts=True)
     luma = np.array([0.299, 0.587, 0.114])
     colours = np.clip(colours * brightness, 0, 255)
     mean_grey = np.average(colours @ luma, weights=counts)

@@ -22,7 +22,8 @@ def test_attention_pooling(spark, data):
     pool, expected = data.model("pool"), []
     for clip in sound_clips(data):
         weights = plain.attention(clip["seq"], **pool)
-        expected.append(pick(clip, "clip_id") | {"attention": weights.tolist(), "pooled": (weights @ clip["seq"]).tolist()})
+        pooling = {"attention": weights.tolist(), "pooled": (weights @ clip["seq"]).tolist()}
+        expected.append(pick(clip, "clip_id") | pooling)
     assert_same_rows(sequences.pool_clips_attention(spark, data.dir), expected)
 
 

@@ -16,7 +16,8 @@ CLOSE = 1e-5
 
 
 def test_live_detector(spark, data):
-    expected = [pick(w, *WINDOW) | {"label": "Fight", "confidence": w["p"]} for w in scored_windows(data) if w["p"] >= 0.6]
+    alerts = [window for window in scored_windows(data) if window["p"] >= 0.6]
+    expected = [pick(alert, *WINDOW) | {"label": "Fight", "confidence": alert["p"]} for alert in alerts]
     assert_same_rows(detection.detect_fights_stream(spark, data.dir), expected, abs=CLOSE)
 
 
@@ -45,29 +46,47 @@ def test_detection_by_capture_time(spark, data):
 
     model = data.model("hog_linear")
     expected = [
-        {"camera_id": last["msg_key"].decode(), "confidence": p} | timing(last) | pick(last, "msg_partition", "msg_offset")
+        {"camera_id": last["msg_key"].decode(), "confidence": p, **timing(last)}
+        | pick(last, "msg_partition", "msg_offset")
         for last, clip in data.camera_windows(lambda record: timing(record)["ts_ms"])
         if (p := plain.linear_p(clip, model)) >= 0.6
     ]
     assert_same_rows(detection.detect_by_capture_time(spark, data.dir), expected, abs=CLOSE)
 
 
+def screened(frames, model):
+    readable = [index for index, picture in enumerate(frames) if picture]
+    chances = {
+        window[-1]: plain.linear_p(plain.descriptor_clip(frames[index] for index in window), model)
+        for window in plain.windows(readable)
+    }
+    alerts = [index for index, p in chances.items() if p >= 0.6]
+    counts = {"n_readable": len(readable), "n_windows": len(chances), "n_alerts": len(alerts)}
+    return counts | {"first_alert_idx": min(alerts, default=None), "max_p_fight": max(chances.values(), default=None)}
+
+
 def test_screening_of_recordings(spark, data):
-    model, expected = data.model("hog_linear"), []
-    for recording in data.rows("recordings"):
-        frames = plain.read_video(recording["content"])
-        readable = [index for index, picture in enumerate(frames) if picture]
-        chances = {
-            window[-1]: plain.linear_p(plain.descriptor_clip(frames[index] for index in window), model)
-            for window in plain.windows(readable)
-        }
-        alerts = [index for index, p in chances.items() if p >= 0.6]
+    model = data.model("hog_linear")
+    expected = [
+        pick(recording, "recording_id") | screened(plain.read_video(recording["content"]), model)
+        for recording in data.rows("recordings")
+    ]
+    assert_same_rows(detection.score_recordings(spark, data.dir), expected, abs=CLOSE)
+
+
+def test_alert_rates_on_labelled_videos(spark, data):
+    model, folders, expected = data.model("hog_linear"), defaultdict(list), []
+    for _, split, name, frames in labelled_videos(data):
+        folders[split, name].append(screened(frames, model))
+    for (split, name), videos in folders.items():
+        n_scored = sum(video["n_windows"] > 0 for video in videos)
+        firsts = [video["first_alert_idx"] for video in videos if video["n_alerts"]]
         expected.append(
-            pick(recording, "recording_id")
-            | {"n_readable": len(readable), "n_windows": len(chances), "n_alerts": len(alerts)}
-            | {"first_alert_idx": min(alerts, default=None), "max_p_fight": max(chances.values(), default=None)}
+            {"split": split, "class_name": name, "n_videos": len(videos), "n_scored": n_scored}
+            | {"n_alerting": len(firsts), "alert_share": len(firsts) / n_scored if n_scored else None}
+            | {"mean_first_alert_idx": np.mean(firsts) if firsts else None}
         )
-    assert_same_rows(detection.score_recordings(spark, data.dir), expected, abs=CLOSE)
+    assert_same_rows(evaluation.evaluate_live_detection(spark, data.dir), expected)
 
 
 def test_attention_network_on_videos(spark, data):

@@ -35,7 +35,8 @@ def test_one_copy_of_each_frame_is_kept(spark, data):
     columns = ("camera_id", "frame_id", "msg_partition", "msg_offset", "ts_ms")
     copies = {tuple(pick(row, *columns).values()) for row in data.sql(frames_sql.ARCHIVED_FRAMES)}
     assert {tuple(row.values()) for row in kept} <= copies
-    assert sorted((row["camera_id"], row["frame_id"]) for row in kept) == sorted({c[:2] for c in copies if None not in c})
+    identities = {copy[:2] for copy in copies if None not in copy}
+    assert sorted((row["camera_id"], row["frame_id"]) for row in kept) == sorted(identities)
 
 
 def test_decoded_images(spark, data):
@@ -52,8 +53,8 @@ def test_decoded_images(spark, data):
 def test_grey_images_are_exact(spark, data):
     expected = []
     for record in readable(data):
-        grey = plain.grey(record["image"])
-        expected.append(position(record) | {"pixels_md5": plain.md5(grey.ravel().tolist()), "pixel_sum": int(grey.sum())})
+        grey = plain.grey(record["image"]).ravel().tolist()
+        expected.append(position(record) | {"pixels_md5": plain.md5(grey), "pixel_sum": sum(grey)})
     assert_same_rows(frames.grey_frames(spark, data.dir), expected)
 
 
@@ -69,7 +70,10 @@ def test_network_input(spark, data):
 
 def test_embeddings(spark, data):
     patch = data.model("patch")
-    expected = [position(r) | {"n_values": 288} | plain.sums(plain.embedding(r["image"], patch)) for r in readable(data)]
+    expected = [
+        position(record) | {"n_values": 288} | plain.sums(plain.embedding(record["image"], patch))
+        for record in readable(data)
+    ]
     assert_same_rows(frames.embed_frames(spark, data.dir), expected, rel=1e-6)
 
 

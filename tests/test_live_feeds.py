@@ -3,7 +3,7 @@
 import pytest
 
 from frayscan.plans.tables import Tables
-from frayscan.streaming import alerts, dashboard, frames, highlights
+from frayscan.streaming import alerts, dashboard, frames, matching
 from frayscan.streaming.detector import Detector, DetectorSinks
 from frayscan.streaming.sequences import SequenceJob, start_interval_sequences
 from tests.support import plain
@@ -106,13 +106,14 @@ def test_an_incident_is_written_once_its_camera_is_quiet(spark, feed, out):
 
 def test_matching_finds_frames_on_both_sides_of_an_alert_and_then_forgets_them(spark, feed, out):
     records, messages = feed("frame_records"), feed("alert_records")
-    query = highlights.start_footage_matching(messages.stream(), records.stream(), out / "matches", live_run(out))
+    matcher = matching.FootageMatcher(out / "matches", live_run(out))
+    query = matcher.start(matching.arrivals(messages.stream(), records.stream()))
     deliver(query, records, [record(n, 1_000 * n) for n in range(4)])
     deliver(query, messages, [message(0, 3_000), message(1, YEAR_9000_MS, sent_ms=3_000)])
     deliver(query, records, [record(n, 1_000 * n) for n in (4, 5, 60)])
-    [match] = rows_of(highlights.read_footage_matches(spark, out / "matches"))
+    [match] = rows_of((out / "matches").read_written(spark, matching.MATCHES))
     assert (match["n_frames"], match["first_frame_ms"], match["last_frame_ms"]) == (4, T0 + 1_000, T0 + 4_000)
-    assert rows_in_state(query) == 1
+    assert sorted(row["ts_ms"] - T0 for row in rows_of(matcher.held(spark))) == [60_000, YEAR_9000_MS]
 
 
 def test_activity_forgets_old_intervals_and_survives_an_alert_from_the_future(spark, feed, out):

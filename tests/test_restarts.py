@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from frayscan.operators.frames import FRAME_ORDER
 from frayscan.plans import alerts_sql, dashboard_sql, evaluation, frames_sql, highlights_sql, sequences_sql
 from frayscan.plans.tables import Tables
-from frayscan.streaming import alerts, dashboard, frames, highlights, metrics
+from frayscan.streaming import alerts, dashboard, frames, highlights, matching, metrics
 from frayscan.streaming.detector import Detector, DetectorSinks
 from frayscan.streaming.runs import Run
 from frayscan.streaming.sequences import SequenceJob
@@ -142,14 +142,13 @@ def test_activity(spark, feed, out, sql):
     assert_same_rows(dashboard.read_activity(spark, out / "counts"), sql(dashboard_sql.CAMERA_ACTIVITY))
 
 
-def test_footage_matches(spark, feed, out, sql):
+def test_footage_matches(spark, feed, out, written, sql):
     records, messages = feed("frame_records"), feed("alert_records")
-    run_with_restarts(
-        zip(records.in_parts(), messages.in_parts()),
-        lambda run: highlights.start_footage_matching(messages.stream(), records.stream(), out / "matches", run),
-        out,
-    )
-    assert_same_rows(highlights.read_footage_matches(spark, out / "matches"), sql(highlights_sql.FOOTAGE_MATCHES))
+    both = matching.arrivals(messages.stream(), records.stream())
+    parts = zip(records.in_parts(), messages.in_parts())
+    run = run_with_restarts(parts, lambda run: matching.FootageMatcher(out / "matches", run).start(both), out)
+    matching.FootageMatcher(out / "matches", run).finish(spark)
+    assert_same_rows(written("matches"), sql(highlights_sql.FOOTAGE_MATCHES))
 
 
 def test_archive(feed, out, written, sql):

@@ -1,7 +1,5 @@
 """Sources, sinks and the tables that streams keep."""
 
-import json
-
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -60,7 +58,8 @@ def test_an_upsert_leaves_other_partitions_alone(spark, out, tmp_path):
     odd_files = set((tmp_path / "table" / "parity=1").iterdir())
     for _ in range(2):
         table.write_batch(spark.range(2, 5, 2).withColumn("n", F.lit(10)), 1)
-    assert dict((out / "table").read_written(spark, "id bigint, n bigint").collect()) == {0: 1, 1: 1, 2: 11, 3: 1, 4: 10}
+    stored = (out / "table").read_written(spark, "id bigint, n bigint")
+    assert dict(stored.collect()) == {0: 1, 1: 1, 2: 11, 3: 1, 4: 10}
     assert set((tmp_path / "table" / "parity=1").iterdir()) == odd_files
 
 
