@@ -48,15 +48,16 @@ _OPTIONS = {
     "alerts": (endpoint, "alert messages"),
     "archive": (Files, "the frame archive"),
     "catalog": (Files, "table with file_name, camera_id and taken_at of each still"),
+    "checkpoint": (str, "shared folder for the stream's progress"),
     "clip_frames": (endpoint, "the frames of each clip path"),
-    "data": (str, "the training data: a Parquet table, or a <split>/<class>/<file> folder tree of videos"),
+    "data": (Files, "table of feature clips or of labelled videos"),
     "data_dir": (str, "folder of the input tables"),
     "dead_letters": (endpoint, "messages that cannot be handled"),
     "decoder": (picture_format, "format of the pictures: pnm, or jpeg, which needs OpenCV"),
     "documents": (endpoint, "highlight documents"),
     "events": (endpoint, "the event table"),
     "features": (Files, "feature vectors of frames"),
-    "folder": (str, "folder of still pictures"),
+    "folder": (str, "folder of media files"),
     "fps": (float, "frame rate of recordings that state none"),
     "frames": (endpoint, "frame messages"),
     "model": (str, "name of the model in the weights table"),
@@ -87,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     settings = vars(build_parser().parse_args(arguments))
     command = settings.pop("command")
-    if "checkpoint" in settings:
+    if "trigger" in settings:
         live = Run.live(settings.pop("checkpoint"), settings.pop("trigger"), settings.pop("delay"))
         settings["run"] = Run(live.checkpoint) if settings.pop("backlog") else live
     if "before" in settings:
@@ -97,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "run":
-        options.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
+        options.add_argument("--checkpoint", required=True, help=_OPTIONS["checkpoint"][1])
         options.add_argument("--trigger", default=TRIGGER_INTERVAL, help="time between batches (default: %(default)s)")
         options.add_argument("--delay", type=seconds, default=LATENESS_MS, help="seconds to wait for rows out of order")
         options.add_argument("--backlog", action="store_true", help="handle what is there, drop nothing as late, stop")

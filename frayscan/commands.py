@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frayscan.defaults import ALERT_THRESHOLD, FRAME_RATE, LATENESS_MS, WINDOW_FRAMES
 from frayscan.functions.pictures import Decoder
-from frayscan.jobs import exports
+from frayscan.jobs import datasets, exports
 from frayscan.jobs.backfill import backfill_predictions
 from frayscan.jobs.publisher import publish_recordings
 from frayscan.jobs.system import recordings_to_highlights
@@ -72,12 +72,12 @@ def detect_stills(
     catalog: Files,
     alerts: Sink,
     weights: Files,
-    run: Run,
+    checkpoint: str,
     model: str = DESCRIPTOR_MODEL,
     threshold: float = ALERT_THRESHOLD,
 ) -> None:
-    """Run the detector on JPEG files as they arrive in a folder."""
-    detector = Detector(_scorer(spark, weights, model), DetectorSinks(alerts), run, threshold)
+    """Run the detector on the JPEG files that have arrived in a folder since it last ran."""
+    detector = Detector(_scorer(spark, weights, model), DetectorSinks(alerts), Run(checkpoint), threshold)
     with folders.small_file_scans(spark):
         images = folders.read_images(spark, folder, stream=True)
         detector.start_on_stills(images, catalog.read(spark, schemas.JPEG_FILES)).awaitTermination()
@@ -155,10 +155,15 @@ def backfill(
     backfill_predictions(records, _scorer(spark, weights, model), out / "predictions", out / "rejected", decoder)
 
 
-def train(spark: SparkSession, recipe: str, data: str, out: Files, weights: Files | None = None) -> None:
+def import_videos(spark: SparkSession, folder: str, out: Files) -> None:
+    """Convert a folder tree of AVI, MP4 or similar videos into the table that training reads; needs PyAV."""
+    datasets.import_videos(folders.read_videos(spark, folder), out)
+
+
+def train(spark: SparkSession, recipe: str, data: Files, out: Files, weights: Files | None = None) -> None:
     """Train, evaluate and save a model. The pixel and motion recipes start from saved weights."""
     if recipe in _CLIP_RECIPES:
-        _CLIP_RECIPES[recipe](Files(data).read(spark, schemas.FEATURE_CLIPS), out)
+        _CLIP_RECIPES[recipe](data.read(spark, schemas.FEATURE_CLIPS), out)
     elif recipe in _DESCRIPTOR_RECIPES:
         _DESCRIPTOR_RECIPES[recipe](_videos(spark, data), out)
     elif recipe == "pixel" and weights:
@@ -276,7 +281,7 @@ def query(spark: SparkSession, name: str, data_dir: str, out: Files | None = Non
 
 
 COMMANDS = (
-    *(publish, detect, detect_stills, detect_features, highlights, monitor, system, backfill, train),
+    *(publish, detect, detect_stills, detect_features, highlights, monitor, system, backfill, import_videos, train),
     *(archive, dedupe, split_late, live_view, sequences),
     *(validate, notices, incidents, merge_events, activity, match, export_videos, export_incidents, query),
 )
@@ -288,10 +293,8 @@ def _scorer(spark: SparkSession, weights: Files, model: str, window: int | None
     return Scorer(spark, load_model(spark, weights, model, window))
 
 
-def _videos(spark: SparkSession, location: str) -> DataFrame:
-    if location.rstrip("/").endswith(".parquet"):
-        return Files(location).read(spark, schemas.VIDEO_FILES, spread=True)
-    return folders.read_videos(spark, location)
+def _videos(spark: SparkSession, table: Files) -> DataFrame:
+    return table.read(spark, schemas.VIDEO_FILES, spread=True)
 
 
 def _frame_stream(spark: SparkSession, frames: Source) -> DataFrame:

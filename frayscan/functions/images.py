@@ -6,6 +6,8 @@ sampled from a video stay in its row and need no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -19,6 +21,8 @@ from frayscan.kernels import hog, mp4, pixels
 from frayscan.kernels.arrays import to_images
 from frayscan.models import layers
 
+Describer = Callable[[Column], Column]
+
 # Side in pixels of the image network's input.
 NETWORK_SIDE = 112
 
@@ -32,13 +36,13 @@ def swap_red_blue(image: Column) -> Column:
     return apply_to_images(swap, image, IMAGE)
 
 
-def resized(image: Column, height: int, width: int, grey: bool = False, clip: bool = False) -> Column:
+def resized(image: Column, height: int, width: int, grey: bool = False) -> Column:
     """The image stretched to `height` by `width`, after turning it grey if asked."""
 
     def resize(stack: np.ndarray) -> pa.Array:
         return to_images(pixels.resize(pixels.to_grey(stack) if grey else stack, height, width))
 
-    return apply_to_images(resize, image, IMAGE, clip)
+    return apply_to_images(resize, image, IMAGE)
 
 
 def hog_descriptor(image: Column, clip: bool = False) -> Column:

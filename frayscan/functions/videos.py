@@ -5,12 +5,21 @@ Which frames to take is worked out in the JVM from the header; only those are th
 
 from __future__ import annotations
 
+import io
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from frayscan.defaults import FRAME_RATE, SEED
 from frayscan.functions.draws import uniform
+from frayscan.kernels.pixels import resize, to_colour
+
+# Gives a file's frames as (row, column, channel) bytes, and raises ValueError where it cannot go on.
+FrameReader = Callable[[bytes], Iterable[np.ndarray]]
 
 _MAGIC = b"RAWV"
 _HEADER_BYTES = 6
@@ -73,6 +82,38 @@ def pictures_at(video: Column, indexes: Column) -> Column:
     return F.arrow_udf(cut_frames, "array<binary>").asNondeterministic()(video, indexes)
 
 
+def to_raw_video(video: Column, read_frames: FrameReader, side: int) -> Column:
+    """A file of another format as a raw video of `side` by `side` pictures, up to where it is damaged.
+
+    A file with more frames than a raw video can hold is an error; cut it into parts first.
+    """
+
+    def convert(content: bytes) -> bytes:
+        frames = []
+        with suppress(ValueError):
+            for pixels in read_frames(content):
+                [planes] = to_colour(resize(np.atleast_3d(pixels).transpose(2, 0, 1)[None], side, side))
+                picture = b"P6\n%d %d\n255\n" % (side, side) + planes.transpose(1, 2, 0).astype(np.uint8).tobytes()
+                frames.append(len(picture).to_bytes(_LENGTH_BYTES, "big") + picture)
+        return b"".join([_MAGIC, len(frames).to_bytes(2, "big"), *frames])
+
+    def convert_videos(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for content in batch:
+                yield pa.array([convert(content.as_py())])
+
+    return F.arrow_udf(convert_videos, "binary")(video)
+
+
+def read_frames_with_pyav(content: bytes) -> Iterator[np.ndarray]:
+    """AVI, MP4, Matroska and more, for `to_raw_video`. Needs PyAV on the executors."""
+    import av
+
+    with av.open(io.BytesIO(content)) as container:
+        for frame in container.decode(video=0):
+            yield frame.to_ndarray(format="rgb24")
+
+
 def _cut(video: bytes, indexes: list[int]) -> list[bytes | None]:
     spans, end = [], _HEADER_BYTES
     for _ in range(max(indexes, default=-1) + 1):

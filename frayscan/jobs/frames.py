@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frayscan.functions.images import Describer
 from frayscan.functions.pictures import Decoder
 from frayscan.operators.frames import FRAME_ORDER, RECORD_COLUMNS, decode_frames
 from frayscan.sources import folders
@@ -14,7 +13,7 @@ from frayscan.sources.endpoints import Files
 
 
 def store_per_frame(
-    records: DataFrame, table: Files, decoder: Decoder | None = None, **derived: Callable[[Column], Column]
+    records: DataFrame, table: Files, decoder: Decoder | None = None, **derived: Describer
 ) -> DataFrame:
     """Store camera, time and position of each readable record with each column `derived` from its image."""
     frames = decode_frames(records, decoder).where("readable")

@@ -60,25 +60,24 @@ def map_images(images: pa.Array, kernel: Kernel, result: pa.DataType) -> pa.Arra
         offsets = np.r_[0, images.value_lengths().fill_null(0).to_numpy().cumsum()].astype(np.int32)
         values = map_images(images.flatten(), kernel, result.value_type)
         return pa.ListArray.from_arrays(offsets, values, mask=images.is_null())
-    groups, results = [], []
-    for rows, shape in _rows_by_size(images):
-        stack = images.take(rows)
-        pixels = np.frombuffer(stack.field("pixels").buffers()[2], np.uint8, len(rows) * np.prod(shape))
-        extras = {field.name: to_numpy(stack.field(field.name)) for field in list(stack.type)[4:]}
-        groups.append(rows)
-        results.append(kernel(pixels.reshape(len(rows), *shape).transpose(0, 3, 1, 2), **extras))
+    fields = dict(zip(images.type.names, images.flatten()))
+    shapes = np.stack([fields.pop(name).fill_null(0).to_numpy() for name in ("height", "width", "n_channels")], axis=1)
+    contents = fields.pop("pixels").to_numpy(zero_copy_only=False)
+    extras, among_images = {name: to_numpy(values) for name, values in fields.items()}, np.cumsum(shapes[:, 0] > 0) - 1
+    groups, results = list(_rows_by_shape(shapes)), []
+    for rows in groups:
+        stack = np.frombuffer(b"".join(contents[rows]), np.uint8).reshape(len(rows), *shapes[rows[0]])
+        arguments = {name: values[among_images[rows]] for name, values in extras.items()}
+        results.append(kernel(stack.transpose(0, 3, 1, 2), **arguments))
     return _in_row_order(groups, results, len(images), result)
 
 
-def _rows_by_size(images: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    shapes = np.stack([sizes.fill_null(0).to_numpy() for sizes in images.flatten()[:3]], axis=1)
-    keys = shapes @ np.array([1 << 35, 1 << 3, 1])
+def _rows_by_shape(shapes: np.ndarray) -> Iterator[np.ndarray]:
+    keys = shapes @ np.array([1 << 33, 1 << 3, 1])
     for key in np.unique(keys[keys > 0]):
         rows = np.flatnonzero(keys == key)
-        shape = shapes[rows[0]]
-        step = int(np.clip(_STACK_BYTES // np.prod(shape), 1, _STACK_IMAGES))
-        for start in range(0, len(rows), step):
-            yield rows[start : start + step], shape
+        step = int(np.clip(_STACK_BYTES // np.prod(shapes[rows[0]]), 1, _STACK_IMAGES))
+        yield from np.split(rows, range(step, len(rows), step))
 
 
 def _in_row_order(

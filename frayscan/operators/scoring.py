@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from frayscan.defaults import ALERT_THRESHOLD, FIGHT
-from frayscan.functions.images import hog_descriptor
+from frayscan.functions.images import Describer, hog_descriptor
 from frayscan.functions.pictures import decode_picture
 from frayscan.functions.scores import class_name, passes, top_index
 from frayscan.functions.udfs import apply_to_tensors
@@ -29,9 +29,13 @@ _WINDOWS_PER_CALL = 64
 
 
 class Scorer:
-    """A model, sent to each worker once, and the columns and tables that it gives. `scores` are probabilities."""
+    """A model, sent to each worker once, and the columns and tables that it gives. `scores` are probabilities.
 
-    def __init__(self, spark: SparkSession, model: ClipModel) -> None:
+    `describe` turns an image into the kind of vector that the model was trained on.
+    """
+
+    def __init__(self, spark: SparkSession, model: ClipModel, describe: Describer = hog_descriptor) -> None:
+        self._describe = describe
         self.classes, self.length, self.width = list(model.classes), model.length, model.width
         self.model = spark.sparkContext.broadcast(model)
 
@@ -45,7 +49,7 @@ class Scorer:
         return apply_to_tensors(project, vector, "array<float>").alias(PROJECTION)
 
     def project_image(self, image: Column) -> Column:
-        return self.project(hog_descriptor(image))
+        return self.project(self._describe(image))
 
     def project_features(self, features: Column) -> Column:
         """`project` for a finite vector of any width. One that does not fit gives null and spoils its windows."""

@@ -86,14 +86,14 @@ def frame_windows(frames: DataFrame, key: str, column: str, length: int = WINDOW
     return frames.withColumns({"first_idx": first_idx, "window": F.when(first_idx.isNotNull(), window)}).drop(column)
 
 
-def clip_with_draws(clip: Column, key: Column, enabled: Column, per_frame: bool = True, seed: int = SEED) -> Column:
-    """The clip with flip and jitter draws on each image, neutral unless `enabled`, ready for `augmented`.
+def clip_with_draws(enabled: Column, per_frame: bool = True, seed: int = SEED) -> Column:
+    """The `clip` of `whole_clips` with flip and jitter draws, neutral unless `enabled`, ready for `augmented`.
 
-    Draws per frame can mirror a clip midway; without `per_frame` all of a clip's frames share theirs.
+    Draws per frame can mirror a clip midway; without `per_frame` all frames of a `path` share theirs.
     """
 
-    def drawn(image: Column, pos: Column) -> Column:
-        keys = (key, pos) if per_frame else (key,)
+    def drawn(image: Column, frame_idx: Column) -> Column:
+        keys = ("path", frame_idx) if per_frame else ("path",)
         factors = draws.colour_factors(*keys, seed=seed)
         return with_draws(
             image,
@@ -101,7 +101,7 @@ def clip_with_draws(clip: Column, key: Column, enabled: Column, per_frame: bool
             {name: F.when(enabled, factors[name]).otherwise(same) for name, same in draws.NEUTRAL_COLOUR.items()},
         )
 
-    return F.transform(clip, drawn)
+    return F.zip_with("clip", "indexes", drawn)
 
 
 def _sample(videos: DataFrame, sampler: Sampler) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frayscan.defaults import LATENESS_MS
 from frayscan.functions.times import iso_text
 from frayscan.operators import events, incidents
 from frayscan.operators.alerts import ALERT_FIELDS, MESSAGE_COLUMNS, fights, to_alert_messages
@@ -77,5 +78,6 @@ def merge_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same incidents from the alert stream, each reported once when it has closed."""
     out = workspace(spark, "incidents")
-    IncidentJob(out / "closed", run_in(out)).run_to_end(Tables(spark, data_dir).alert_stream())
+    messages = Tables(spark, data_dir).backlog("alert_records", spread=True)
+    IncidentJob(out / "closed", run_in(out, LATENESS_MS)).run_to_end(messages)
     return (out / "closed").read_written(spark, incidents.INCIDENTS).drop("peak_ms")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frayscan.defaults import LATENESS_MS, WINDOW_FRAMES
-from frayscan.functions.times import floor_to
+from frayscan.functions.times import floor_to, no_later_than_now
 from frayscan.operators.ordering import last_rows, with_preceding
 from frayscan.operators.windows import FEATURE_ORDER, distinct_features, sliding_sequences, usable_features
 from frayscan.session import cached, together
@@ -123,5 +123,6 @@ def start_interval_sequences(
         windows = sliding_sequences(batch.dropDuplicates(["seq_no"]), length, keys=("camera_id", "batch_ms"))
         sink.write_batch(windows, batch_id)
 
-    interval_end = F.timestamp_millis(F.col("batch_ms") + interval_ms)
+    interval_start = floor_to(F.unix_millis(no_later_than_now(F.col("ts"))), interval_ms)
+    interval_end = F.timestamp_millis(interval_start + interval_ms)
     return run.start(run.in_time_order(frames, interval_end, ["seq_no"]), handle)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from frayscan.functions.images import channel_sums
 from frayscan.functions.pictures import python_decoder
 from frayscan.jobs.backfill import backfill_predictions
-from frayscan.jobs.datasets import catalog_videos
+from frayscan.jobs.datasets import catalog_videos, import_videos
 from frayscan.jobs.frames import store_stills
 from frayscan.jobs.publisher import publish_recordings
 from frayscan.operators.frames import decode_frames, parse_frames
@@ -18,7 +18,7 @@ from frayscan.sources import folders, schemas
 from frayscan.sources.endpoints import Database, Files, Topic, from_kafka, to_kafka
 from frayscan.streaming.runs import Run
 from frayscan.streaming.tables import Snapshots, Upserts
-from tests.support import jpeg
+from tests.support import jpeg, plain
 from tests.support.expected import published_frames
 from tests.support.rows import assert_same_rows, rows_of
 
@@ -82,7 +82,7 @@ def test_messages_map_to_and_from_the_kafka_connectors_columns(spark, awkward_ta
 
 
 def test_connection_options_stay_out_of_logs():
-    options = {"password": "made-up-for-the-test"}
+    options = {"password": "made-up"}  # Made up for the test.
     assert "made-up" not in repr([Database("jdbc", options), Topic("broker:9092", "alerts", options)])
 
 
@@ -123,10 +123,22 @@ def test_a_folder_tree_is_listed_and_read_under_its_own_names(spark, out, tmp_pa
     assert read["train/Fight/a b+ü%20#.avi"] == b"abc"
 
 
+def test_videos_of_another_format_are_imported_as_far_as_they_decode(spark, out):
+    def one_grey_frame_per_digit(content):
+        return (np.full((3, 5), int(digit), np.uint8) for digit in content.decode())
+
+    files = spark.createDataFrame([("a", b"714"), ("b", b"2x9"), ("c", b"")], "path string, content binary")
+    stored = rows_of(import_videos(files, out / "videos", one_grey_frame_per_digit))
+    images = {row["path"]: [plain.read_picture(frame) for frame in plain.read_video(row["content"])] for row in stored}
+    assert [[image.mean() for image in images[path]] for path in "abc"] == [[7, 1, 4], [2], []]
+    assert images["a"][0].shape == (112, 112, 3)
+
+
 def test_stills_decode_like_another_decoder(spark, sample, out, tmp_path):
-    # The three broken files are made up for the test.
+    # The broken files, and the garbage that happens to be a bitmap, are made up for the test.
     stills = {f"ü +{row['file_name']}": row["content"] for row in sample.rows("jpeg_files")[::8]}
     stills |= {"empty.jpg": b"", "garbage.jpg": b"no picture", "cut.jpg": max(stills.values(), key=len)[:30]}
+    stills["bitmap.jpg"] = b"\0\0\x08\x01\xaa"
     (tmp_path / "stills").mkdir()
     for name, content in stills.items():
         (tmp_path / "stills" / name).write_bytes(content)
