@@ -90,7 +90,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = settings.pop("command")
     if "trigger" in settings:
         live = Run.live(settings.pop("checkpoint"), settings.pop("trigger"), settings.pop("delay"))
-        settings["run"] = Run(live.checkpoint) if settings.pop("backlog") else live
+        settings["run"] = Run(live.checkpoint, unordered=True) if settings.pop("backlog") else live
     if "before" in settings:
         settings["span"] = ClipSpan(settings.pop("before"), settings.pop("after"))
     command(create_session(), **settings)

@@ -25,3 +25,6 @@ COLOUR_CLIP_FRAMES = 10
 HOLD_OUT_PERCENT = 20
 BATCH_SIZE = 8
 SEED = 42
+
+# Epochs in a row without improvement after which training stops.
+PATIENCE = 10

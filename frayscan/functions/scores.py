@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from frayscan.defaults import ALERT_THRESHOLD, CLASSES
 
-_SMALLEST_PROBABILITY = 1e-7
+SMALLEST_PROBABILITY = 1e-7
 
 
 def top_index(scores: Column) -> Column:
@@ -33,7 +33,7 @@ def one_hot(index: Column, n_classes: int = len(CLASSES)) -> Column:
 
 
 def cross_entropy(scores: Column, y_true: Column) -> Column:
-    return -F.log(F.greatest(F.get(scores, y_true).cast("double"), F.lit(_SMALLEST_PROBABILITY)))
+    return -F.log(F.greatest(F.get(scores, y_true).cast("double"), F.lit(SMALLEST_PROBABILITY)))
 
 
 def passes(confidence: Column, threshold: float = ALERT_THRESHOLD) -> Column:

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from frayscan.functions.pictures import Decoder
 from frayscan.functions.times import utc_date
-from frayscan.operators.frames import (
-    FRAME_ORDER,
-    RECORD_COLUMNS,
-    RECORD_ID,
-    decode_frames,
-    usable_frames,
-    why_unusable,
-)
-from frayscan.operators.scoring import Scorer
+from frayscan.operators.frames import FRAME_ORDER, RECORD_ID
+from frayscan.operators.scoring import Scorer, set_aside
+from frayscan.session import cached
 from frayscan.sources.endpoints import Files
 
 
@@ -25,10 +19,11 @@ def backfill_predictions(
     """Store the prediction for every window by `event_date`, and return the table. A rerun replaces its dates."""
     ms = F.unix_millis("msg_timestamp")
     event_date = utc_date(ms).alias("event_date")
-    errors = decode_frames(archive, decoder).select(*RECORD_COLUMNS, why_unusable().alias("error"), event_date)
-    rejected.replace_partitions(errors.where(F.col("error").isNotNull()), "event_date")
-
-    predictions = scorer.score_image_windows(usable_frames(archive, decoder), FRAME_ORDER).select(
+    with cached(scorer.project_records(archive, decoder)) as projected:
+        usable, unusable = set_aside(projected)
+        rejected.replace_partitions(unusable.select("*", event_date), "event_date")
+        windows = scorer.score_windows(usable, FRAME_ORDER)
+    predictions = windows.select(
         "camera_id",
         F.timestamp_millis(ms).alias("event_time"),
         event_date,

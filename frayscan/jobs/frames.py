@@ -15,15 +15,15 @@ from frayscan.sources.endpoints import Files
 def store_per_frame(
     records: DataFrame, table: Files, decoder: Decoder | None = None, **derived: Describer
 ) -> DataFrame:
-    """Store camera, time and position of each readable record with each column `derived` from its image."""
-    frames = decode_frames(records, decoder).where("readable")
-    columns = [derive(F.col("image")).alias(name) for name, derive in derived.items()]
-    return table.create(frames.select("camera_id", *FRAME_ORDER, *columns))
-
+    """Store camera, time and position of each record with each column `derived` from its image, in one scan.
 
-def quarantine_unreadable(records: DataFrame, table: Files, decoder: Decoder | None = None) -> DataFrame:
-    """Store the records that `store_per_frame` skips, unchanged, with their `error`."""
-    return table.create(decode_frames(records, decoder).where("NOT readable").select(*RECORD_COLUMNS, "error"))
+    Results go to the folder `readable=true`. The folder `readable=false` is the quarantine: there `error` says
+    what is wrong and `record` holds the message unchanged.
+    """
+    columns = [derive(F.col("image")).alias(name) for name, derive in derived.items()]
+    record = F.when(~F.col("readable"), F.struct(*RECORD_COLUMNS)).alias("record")
+    rows = decode_frames(records, decoder).select("camera_id", *FRAME_ORDER, *columns, "error", record, "readable")
+    return table.create(rows, partition_by=["readable"])
 
 
 def store_stills(spark: SparkSession, folder: str, table: Files) -> DataFrame:

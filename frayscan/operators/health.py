@@ -79,7 +79,9 @@ def distinct_counts(records: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_records"),
         *(F.hll_union_agg(name).alias(name) for name in counted),
     )
-    return days.unionByName(overall).withColumns({name: F.hll_sketch_estimate(name) for name in counted})
+    # A sketch that was never merged estimates from the order of its input; a merged one from its content alone.
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted}
+    return days.unionByName(overall).withColumns(estimates)
 
 
 def _gap_counts(records: DataFrame) -> DataFrame:

@@ -14,16 +14,17 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from frayscan.defaults import ALERT_THRESHOLD, FIGHT
 from frayscan.functions.images import Describer, hog_descriptor
-from frayscan.functions.pictures import decode_picture
+from frayscan.functions.pictures import Decoder, decode_picture
 from frayscan.functions.scores import class_name, passes, top_index
 from frayscan.functions.udfs import apply_to_tensors
 from frayscan.kernels.arrays import to_lists, to_numpy
 from frayscan.models.classifiers import ClipModel
+from frayscan.operators.frames import FRAME_ORDER, RECORD_COLUMNS, decode_frames, why_unusable
 from frayscan.operators.videos import explode_frames, frame_windows
 from frayscan.operators.windows import BLOCK, POSITION, overlapping_blocks
-from frayscan.session import cached
 
 PROJECTION = "projection"
+_REJECTED = "rejected"
 
 _WINDOWS_PER_CALL = 64
 
@@ -55,6 +56,17 @@ class Scorer:
         """`project` for a finite vector of any width. One that does not fit gives null and spoils its windows."""
         return self.project(F.when(F.array_size(features) == self.width, features))
 
+    def project_records(self, records: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+        """Camera, time, position and projection of each frame message; see `set_aside` for the unusable ones."""
+        frames = decode_frames(records, decoder).withColumn("error", why_unusable())
+        is_usable = F.col("error").isNull()
+        return frames.select(
+            "camera_id",
+            *FRAME_ORDER,
+            self.project_image(F.when(is_usable, F.col("image"))),
+            F.when(~is_usable, F.struct(*RECORD_COLUMNS, "error")).alias(_REJECTED),
+        )
+
     def score(self, clip: Column, projected: bool = False) -> Column:
         """The scores of a sound clip of vectors, or of their projections."""
         model = self.model
@@ -95,11 +107,6 @@ class Scorer:
 
         return overlapping_blocks(frames, [key, *order], length).groupBy(BLOCK).applyInArrow(score_block, schema)
 
-    def score_image_windows(self, frames: DataFrame, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-        """`score_windows` from decoded frames; keeps `camera_id` and the columns of `order` and `carry`."""
-        with cached(frames.select("camera_id", *order, *carry, self.project_image(F.col("image")))) as projected:
-            return self.score_windows(projected, order)
-
     @property
     def p_fight(self) -> Column:
         return F.col("scores")[self.classes.index(FIGHT)].alias("p_fight")
@@ -113,6 +120,14 @@ class Scorer:
         return F.array_max("scores").alias("confidence")
 
 
+def set_aside(projected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split projected frames into the usable ones and the messages, with their `error`, that gave none."""
+    if _REJECTED not in projected.columns:
+        return projected, projected.limit(0)
+    is_usable = F.col(_REJECTED).isNull()
+    return projected.where(is_usable).drop(_REJECTED), projected.where(~is_usable).select(f"{_REJECTED}.*")
+
+
 def score_with_each(scorers: Sequence[Scorer], clip: Column) -> Column:
     """The scores of one clip under several models, so that a costly clip is made only once."""
     models = [scorer.model for scorer in scorers]

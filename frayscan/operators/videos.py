@@ -51,11 +51,10 @@ def explode_until_unreadable(videos: DataFrame, sampler: Sampler) -> DataFrame:
 
 def fill_unreadable(frames: DataFrame, column: str, key: str = "path") -> DataFrame:
     """Give each unreadable frame `column` of the last readable one before it, whose number is `source_idx`."""
-    source = F.when(F.col("readable"), F.struct("frame_idx", column))
-    filled = frames.withColumn("_source", F.last(source, ignorenulls=True).over(_so_far(key)))
-    return filled.withColumns({"source_idx": F.col("_source.frame_idx"), column: F.col("_source")[column]}).drop(
-        "_source"
-    )
+    so_far = Window.partitionBy(key).orderBy("pos")
+    source = F.last(F.when(F.col("readable"), F.struct("frame_idx", column)), ignorenulls=True).over(so_far)
+    filled = {"source_idx": F.col("_source.frame_idx"), column: F.col("_source")[column]}
+    return frames.withColumn("_source", source).withColumns(filled).drop("_source")
 
 
 def whole_clips(videos: DataFrame, sampler: Sampler, length: int, repair: bool = False) -> DataFrame:
@@ -120,7 +119,3 @@ def _explode(sampled: DataFrame) -> DataFrame:
         F.col("frame.pictures").alias("picture"),
         is_readable(F.col("frame.pictures")).alias("readable"),
     )
-
-
-def _so_far(key: str) -> Window:
-    return Window.partitionBy(key).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)

@@ -47,8 +47,9 @@ def detect_by_capture_time(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     scorer = tables.scorer("hog_linear")
     timed = frames.timed_by_capture(frames.usable_frames(tables.read("frame_records", spread=True)))
-    windows = scorer.score_image_windows(timed, ("ts_ms", *RECORD_ID), carry=["time_source"])
-    alerts = windows.where(passes(scorer.p_fight))
+    order = ("ts_ms", *RECORD_ID)
+    with cached(timed.select("camera_id", *order, "time_source", scorer.project_image(F.col("image")))) as projected:
+        alerts = scorer.score_windows(projected, order).where(passes(scorer.p_fight))
     return alerts.select("camera_id", "ts_ms", "time_source", _confidence(scorer.p_fight), *RECORD_ID)
 
 
@@ -100,8 +101,9 @@ def score_videos_motion(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_detector(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     out, tables = workspace(spark, "detector"), Tables(spark, data_dir)
     sinks = DetectorSinks(out / "alerts", out / "events", out / "windows", out / "rejected")
-    detector = Detector(tables.scorer(model), sinks, run_in(out))
-    detector.start_on_records(tables.backlog("frame_records", spread=True)).awaitTermination()
+    run = run_in(out, unordered=tables.is_cut_into_batches("frame_records"))
+    detector = Detector(tables.scorer(model), sinks, run)
+    detector.start_on_records(tables.stream("frame_records", spread=True)).awaitTermination()
     return (out / "windows").read_written(spark, _SCORED_WINDOWS).withColumn("event_time", F.timestamp_millis("ts_ms"))
 
 

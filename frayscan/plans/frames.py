@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from frayscan.functions import images
 from frayscan.functions.vectors import checksums
 from frayscan.jobs import publisher
-from frayscan.jobs.frames import quarantine_unreadable, store_per_frame
+from frayscan.jobs.frames import store_per_frame
 from frayscan.kernels import hog
 from frayscan.operators import frames
 from frayscan.operators.frames import RECORD_ID
@@ -74,50 +74,45 @@ def latest_frame_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each record as a blue, green, red image or in quarantine; one row per record."""
-    out, tables = workspace(spark, "decode"), Tables(spark, data_dir)
-    decoded = store_per_frame(tables.read("frame_records", spread=True), out / "images", image=images.swap_red_blue)
-    failed = quarantine_unreadable(tables.read("frame_records"), out / "quarantine")
-    described = decoded.select(
-        *RECORD_ID, "image.height", "image.width", "image.n_channels", F.md5("image.pixels").alias("pixels_md5")
-    )
-    return described.unionByName(failed.select(*RECORD_ID, "error"), allowMissingColumns=True)
+    stored = store_per_frame(_records(spark, data_dir), workspace(spark, "images"), image=images.swap_red_blue)
+    pixels_md5 = F.md5("image.pixels").alias("pixels_md5")
+    return stored.select(*RECORD_ID, "image.height", "image.width", "image.n_channels", pixels_md5, "error")
 
 
 def grey_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every readable frame as the detector's 64 by 64 grey input; returns a fingerprint of each."""
-    out, tables = workspace(spark, "grey"), Tables(spark, data_dir)
     grey = partial(images.resized, height=hog.SIDE, width=hog.SIDE, grey=True)
-    stored = store_per_frame(tables.read("frame_records", spread=True), out / "images", image=grey)
-    quarantine_unreadable(tables.read("frame_records"), out / "quarantine")
-    return stored.select(
+    stored = store_per_frame(_records(spark, data_dir), workspace(spark, "grey-images"), image=grey)
+    return stored.where("readable").select(
         *RECORD_ID, F.md5("image.pixels").alias("pixels_md5"), images.channel_sums(F.col("image"))[0].alias("pixel_sum")
     )
 
 
 def hog_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the histogram of oriented gradients of every readable frame; returns checksums of each."""
-    out, tables = workspace(spark, "descriptors"), Tables(spark, data_dir)
-    records = tables.read("frame_records", spread=True)
-    stored = store_per_frame(records, out / "descriptors", descriptor=images.hog_descriptor)
-    quarantine_unreadable(tables.read("frame_records"), out / "quarantine")
+    table = workspace(spark, "descriptors")
+    stored = store_per_frame(_records(spark, data_dir), table, descriptor=images.hog_descriptor)
     return _with_checksums(stored, "descriptor")
 
 
 def normalize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every readable frame to the image network's input; returns checksums of each."""
-    readable = frames.decode_frames(Tables(spark, data_dir).read("frame_records", spread=True)).where("readable")
+    readable = frames.decode_frames(_records(spark, data_dir)).where("readable")
     summed = readable.select(*RECORD_ID, images.normalized_checksums(F.col("image")).alias("sums"))
     return summed.select(*RECORD_ID, "sums.n_values", "sums.square_sum", "sums.weighted_sum")
 
 
 def embed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the saved image network's embedding of every readable frame; returns checksums of each."""
-    tables = Tables(spark, data_dir)
-    embed = partial(images.embedding, encoder=spark.sparkContext.broadcast(tables.tensors("patch")))
-    stored = store_per_frame(tables.read("frame_records", spread=True), workspace(spark, "embeddings"), embedding=embed)
+    embed = partial(images.embedding, encoder=spark.sparkContext.broadcast(Tables(spark, data_dir).tensors("patch")))
+    stored = store_per_frame(_records(spark, data_dir), workspace(spark, "embeddings"), embedding=embed)
     return _with_checksums(stored, "embedding")
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).read("frame_records", spread=True)
+
+
 def _with_checksums(stored: DataFrame, column: str) -> DataFrame:
-    summed = stored.select(*RECORD_ID, checksums(F.col(column)).alias("sums"))
+    summed = stored.where("readable").select(*RECORD_ID, checksums(F.col(column)).alias("sums"))
     return summed.select(*RECORD_ID, "sums.n_values", "sums.value_sum", "sums.weighted_sum")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from frayscan.models.store import load_model, load_tensors
 from frayscan.operators.alerts import parse_alerts
 from frayscan.operators.scoring import Scorer
 from frayscan.session import prepare, scratch_folder
-from frayscan.sources import schemas
+from frayscan.sources import schemas, storage
 from frayscan.sources.endpoints import Files
 from frayscan.streaming.runs import Run
 
@@ -35,13 +36,17 @@ class Tables:
         return self.source(name).read(self.spark, schemas.BY_TABLE[name], spread)
 
     def stream(self, name: str, spread: bool = False) -> DataFrame:
-        """The table in micro-batches sized to the cluster, for a job whose result is the same in any order."""
-        limit = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        source = self.source(name).with_options(maxBytesPerTrigger=str(limit))
+        """The table in micro-batches sized to the cluster. Its files, and so the batches, come in no order."""
+        source = self.source(name).with_options(maxBytesPerTrigger=str(self._batch_bytes()))
         return source.read_stream(self.spark, schemas.BY_TABLE[name], spread)
 
+    def is_cut_into_batches(self, name: str) -> bool:
+        """Whether `stream` can give more than one micro-batch."""
+        sizes = storage.file_sizes(self.spark, self.source(name).path)
+        return any(total > self._batch_bytes() for total in accumulate(sizes))
+
     def backlog(self, name: str, spread: bool = False) -> DataFrame:
-        """The table as one micro-batch, for a job that puts rows in order: a table's files come in no order."""
+        """The table as one micro-batch, for a job that needs its input in order."""
         return self.source(name).read_stream(self.spark, schemas.BY_TABLE[name], spread)
 
     def alerts(self) -> DataFrame:
@@ -56,12 +61,15 @@ class Tables:
     def scorer(self, model: str) -> Scorer:
         return Scorer(self.spark, load_model(self.spark, self.source("model_weights"), model))
 
+    def _batch_bytes(self) -> int:
+        return _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+
 
 def workspace(spark: SparkSession, job: str) -> Files:
     """A new shared folder for one run of `job`."""
     return Files(scratch_folder(spark, job))
 
 
-def run_in(folder: Files, lateness_ms: int | None = None) -> Run:
+def run_in(folder: Files, lateness_ms: int | None = None, unordered: bool = False) -> Run:
     """Work off what is there, saving progress in `folder`."""
-    return Run((folder / "checkpoint").path, lateness_ms=lateness_ms)
+    return Run((folder / "checkpoint").path, lateness_ms=lateness_ms, unordered=unordered)

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from frayscan.session import evaluate
+from frayscan.session import default_settings, evaluate
 from frayscan.sources import storage
 
 Schema = str | StructType
 
+# Spark would otherwise sort a task's rows, pictures and all, to write them into a few partition folders.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 # Spark cuts no scan task smaller than the first; the second is a thousand small compressed pictures.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
@@ -67,7 +70,8 @@ class Files:
 
     def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a new table and return its stored rows. Anything already at the path is an error."""
-        self._writer(rows).partitionBy(list(partition_by)).save(self.path)
+        with default_settings(rows.sparkSession, UNSORTED_WRITES):
+            self._writer(rows).partitionBy(list(partition_by)).save(self.path)
         return self.read(rows.sparkSession, rows.schema).select(rows.columns)
 
     def append(self, rows: DataFrame) -> None:

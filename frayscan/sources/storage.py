@@ -19,9 +19,9 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def to_uri(spark: SparkSession, path: str) -> str:
-    """`path` with its scheme and host spelled out, so that it means the same on every machine."""
+    """`path` with its scheme and host spelled out, in one form that means the same on every machine."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toUri().toASCIIString().replace(":///", ":/", 1)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

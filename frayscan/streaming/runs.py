@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from frayscan.defaults import LATENESS_MS, TRIGGER_INTERVAL
 from frayscan.session import cached, default_settings, together
-from frayscan.sources.endpoints import Files, Sink
+from frayscan.sources.endpoints import UNSORTED_WRITES, Files, Sink
 from frayscan.streaming.tables import Snapshots
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -28,6 +28,7 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **UNSORTED_WRITES,
 }
 
 
@@ -35,13 +36,15 @@ _STREAM_SETTINGS = {
 class Run:
     """Where a stream saves its progress, how often it runs, and how long it waits for rows out of order.
 
-    By default it works off a backlog: it handles what is there, drops nothing for being late, and stops.
-    Starting again with the same `checkpoint` resumes where the last run ended.
+    By default it works off a backlog: it handles what is there, drops nothing for being late, and stops. Set
+    `unordered` if that backlog comes in several micro-batches that are not in time order. Starting again with the
+    same `checkpoint` resumes where the last run ended.
     """
 
     checkpoint: str
     trigger: str | None = None
     lateness_ms: int | None = None
+    unordered: bool = False
 
     @classmethod
     def live(cls, checkpoint: str, trigger: str = TRIGGER_INTERVAL, lateness_ms: int = LATENESS_MS) -> Run:
@@ -85,13 +88,19 @@ class Run:
         """Hold each row until the watermark passes its `due` time, and drop rows that come after that.
 
         Each micro-batch then covers a later stretch of time than the one before. The state is keyed by the row's
-        `identity`, so it spreads evenly and copies count once. A backlog is passed on as it is.
+        `identity`, so it spreads evenly and copies count once. A backlog needs no watermark.
         """
         if self.lateness_ms is None:
-            return stream
+            return self._gathered(stream) if self.unordered else stream
         held = self.watermarked(stream.withColumn("_due", due), "_due").groupBy("_due", *identity)
         return held.agg(F.first(F.struct(*stream.columns)).alias("_row")).select("_row.*")
 
+    def _gathered(self, backlog: DataFrame) -> DataFrame:
+        """Run the backlog into a folder now, saving progress batch by batch, and stream that as one micro-batch."""
+        folder = Files(self.checkpoint) / "gathered"
+        self.stage("gathering").start(backlog, folder.write_batch).awaitTermination()
+        return folder.read_stream(backlog.sparkSession, backlog.schema)
+
 
 def write_all(batch_id: int, *outputs: tuple[Sink | None, DataFrame]) -> None:
     """Write several views of a micro-batch side by side, skipping those that have no sink."""

@@ -115,7 +115,7 @@ def start_interval_sequences(
 ) -> StreamingQuery:
     """Windows inside each camera's interval starting at `batch_ms`; none spans two intervals.
 
-    On a live feed an interval's frames wait until it has ended. A backlog must be read as one micro-batch.
+    On a live feed an interval's frames wait until it has ended.
     """
     frames = usable_features(features).withColumn("batch_ms", floor_to(F.unix_millis("ts"), interval_ms))
 

@@ -1,0 +1,177 @@
+"""One pass of data-parallel training over all clips.
+
+Every task starts from the same weights and runs Adam over its own share of the clips; the results are then
+averaged (local SGD; McDonald, Hall and Mann, NAACL 2010). Clips stream through the tasks. On a large cluster the
+weights are summed part by part in a shuffle, so that only one copy of them comes back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from frayscan.functions.draws import uniform
+from frayscan.functions.scores import SMALLEST_PROBABILITY
+from frayscan.kernels.arrays import to_numpy
+from frayscan.models.classifiers import Network
+from frayscan.models.layers import Tensors
+from frayscan.operators.splits import TRAIN, VALIDATION
+from frayscan.training.schedules import Measures, Schedule
+
+# Turns a few rows' `seq` into the model's input; it is given a source of randomness only while training.
+Loader = Callable[[pa.Array, np.random.Generator | None], np.ndarray]
+
+# Adam's decay of the mean gradient and of the mean squared gradient, and its guard against dividing by zero.
+_BETA_1 = 0.9
+_BETA_2 = 0.999
+_EPSILON = 1e-7
+
+_CLIPS_PER_PACK = 128
+_VALUES_IN_CACHE = 1 << 15
+
+# A task's result is its tallies followed by parts of its weights. No more than this is added up in one place.
+_BYTES_PER_SUM = 64 << 20
+_SUMS = "part int, values binary"
+_TALLIES = -1
+
+
+def as_is(clips: pa.Array, random: np.random.Generator | None) -> np.ndarray:
+    return to_numpy(clips)
+
+
+class Sweep:
+    """The 'train' and 'validation' clips, dealt out to `tasks` once and ready for any number of passes."""
+
+    def __init__(self, clips: DataFrame, key: str, tasks: int, schedule: Schedule, load: Loader) -> None:
+        self._shares = _deal_out(clips, key, tasks, schedule.seed)
+        self._tasks, self._schedule, self._load = tasks, schedule, load
+
+    def run(self, model: Network, epoch: int, rate: float | None, measure: bool = True) -> tuple[Measures, Network]:
+        """The measures of `model` if asked, and the model after another epoch at `rate` if there is one."""
+        shared, schedule, load = self._shares.sparkSession.sparkContext.broadcast(model), self._schedule, self._load
+        n_parts = ceil(self._tasks * sum(tensor.nbytes for tensor in model.tensors.values()) / _BYTES_PER_SUM)
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            task = _Task(shared.value, schedule, load, epoch)
+            for pack in (pack for batch in batches for pack in batch["pack"]):
+                clips = pa.ipc.open_stream(pack.as_buffer()).read_next_batch()
+                if measure:
+                    task.measure(clips)
+                if rate is not None:
+                    task.learn(clips, rate)
+            yield task.sums(n_parts)
+
+        results = self._shares.mapInArrow(work, _SUMS)
+        if n_parts > 1:
+            results = results.groupBy("part").applyInArrow(_add_up, _SUMS)
+        tallies, *parts = _add_up(results.toArrow())["values"].to_pylist()
+        shared.destroy()
+
+        n_learned, *totals = np.frombuffer(tallies).tolist()
+        if n_learned:
+            weights = np.frombuffer(b"".join(parts), np.float32) / n_learned
+            model = replace(model, tensors=_unflatten(weights, model.tensors))
+        return Measures(*_means(*totals[:3]), *_means(*totals[3:])), model
+
+
+def _means(n_clips: float, loss: float, n_right: float) -> tuple[float | None, float | None]:
+    return (loss / n_clips, n_right / n_clips) if n_clips else (None, None)
+
+
+def _deal_out(clips: DataFrame, key: str, tasks: int, seed: int) -> DataFrame:
+    """Shuffle the clips once into shares that every epoch reads again, also after an executor is lost.
+
+    They are kept as packs of Arrow bytes, which the JVM hands to Python without converting value by value.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _CLIPS_PER_PACK):
+                content = pa.BufferOutputStream()
+                with pa.ipc.new_stream(content, batch.schema) as writer:
+                    writer.write_batch(batch.slice(start, _CLIPS_PER_PACK))
+                yield pa.record_batch({"pack": [content.getvalue().to_pybytes()]})
+
+    used = clips.where(F.col("split").isin(TRAIN, VALIDATION))
+    shares = used.repartition(tasks, key).sortWithinPartitions(uniform("share", key, seed=seed), key)
+    examples = shares.select("seq", "label_idx", (F.col("split") == TRAIN).alias("is_train"))
+    return examples.mapInArrow(pack, "pack binary").checkpoint()
+
+
+def _add_up(results: pa.Table) -> pa.Table:
+    """One row per part, in order, with the sum of its values."""
+    sums: dict[int, np.ndarray] = {}
+    for part, values in zip(results["part"].to_pylist(), results["values"]):
+        sums[part] = sums.get(part, np.float64(0)) + np.frombuffer(values.as_buffer(), _value_type(part))
+    totals = [sums[part].astype(_value_type(part)).tobytes() for part in sorted(sums)]
+    return pa.table({"part": pa.array(sorted(sums), pa.int32()), "values": totals})
+
+
+def _value_type(part: int) -> type:
+    return np.float64 if part == _TALLIES else np.float32
+
+
+class _Task:
+    """One task's part of a sweep: tallies for the model it was given, and Adam steps on a copy of it."""
+
+    def __init__(self, model: Network, schedule: Schedule, load: Loader, epoch: int) -> None:
+        self._given, self._schedule, self._load = model, schedule, load
+        self._random = np.random.default_rng([schedule.seed, epoch, TaskContext.get().partitionId()])
+        self._weights = _flatten(model.tensors, model.tensors)
+        self._copy = replace(model, tensors=_unflatten(self._weights, model.tensors))
+        self._momentum, self._energy = np.zeros_like(self._weights), np.zeros_like(self._weights)
+        self._tallies = np.zeros((2, 3))  # Clips, loss and right answers, for train and for validation.
+        self._steps = self._n_learned = 0
+
+    def measure(self, batch: pa.RecordBatch) -> None:
+        for start in range(0, len(batch), self._schedule.batch_size):
+            rows = batch.slice(start, self._schedule.batch_size)
+            labels = rows["label_idx"].to_numpy()
+            scores = self._given.classify(self._given.project(self._load(rows["seq"], None)))
+            losses = -np.log(np.maximum(scores[np.arange(len(rows)), labels], SMALLEST_PROBABILITY))
+            tallies = np.stack([np.ones(len(rows)), losses, scores.argmax(axis=1) == labels], axis=1)
+            np.add.at(self._tallies, np.where(to_numpy(rows["is_train"]), 0, 1), tallies)
+
+    def learn(self, batch: pa.RecordBatch, rate: float) -> None:
+        labels = batch["label_idx"].to_numpy()
+        order = self._random.permutation(np.flatnonzero(to_numpy(batch["is_train"])))
+        for start in range(0, len(order), self._schedule.batch_size):
+            chosen = order[start : start + self._schedule.batch_size]
+            clips = pa.concat_arrays([batch["seq"].slice(row, 1) for row in chosen])
+            grads = self._copy.gradients(self._load(clips, self._random), labels[chosen], self._random)
+            self._step(_flatten(grads, self._copy.tensors), rate)
+        self._n_learned += len(order)
+
+    def sums(self, n_parts: int) -> pa.RecordBatch:
+        """The tallies, then the weights times the clips that they learned from, cut into parts."""
+        parts = [np.append(self._n_learned, self._tallies), *np.array_split(self._weights * self._n_learned, n_parts)]
+        numbers = np.arange(_TALLIES, n_parts, dtype=np.int32)
+        return pa.record_batch({"part": numbers, "values": [part.tobytes() for part in parts]})
+
+    def _step(self, gradients: np.ndarray, rate: float) -> None:
+        """Adam (Kingma and Ba, 2015) with decoupled weight decay. The copy's tensors are views of the weights."""
+        self._steps += 1
+        unbiased = rate * (1 - _BETA_2**self._steps) ** 0.5 / (1 - _BETA_1**self._steps)
+        arrays = (self._weights, self._momentum, self._energy, gradients)
+        for start in range(0, len(gradients), _VALUES_IN_CACHE):
+            weights, momentum, energy, gradient = (array[start : start + _VALUES_IN_CACHE] for array in arrays)
+            momentum += (1 - _BETA_1) * (gradient - momentum)
+            energy += (1 - _BETA_2) * (gradient * gradient - energy)
+            weights *= 1 - rate * self._schedule.weight_decay
+            weights -= unbiased * momentum / (np.sqrt(energy) + _EPSILON)
+
+
+def _flatten(tensors: Tensors, like: Tensors) -> np.ndarray:
+    return np.concatenate([tensors[name].reshape(-1) for name in like], dtype=np.float32)
+
+
+def _unflatten(values: np.ndarray, like: Tensors) -> Tensors:
+    parts = np.split(values.astype(np.float32, copy=False), np.cumsum([tensor.size for tensor in like.values()])[:-1])
+    return {name: part.reshape(tensor.shape) for (name, tensor), part in zip(like.items(), parts)}

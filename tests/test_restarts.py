@@ -3,11 +3,13 @@
 import json
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from frayscan.operators.frames import FRAME_ORDER
-from frayscan.plans import alerts_sql, dashboard_sql, evaluation, frames_sql, highlights_sql, sequences_sql
+from frayscan.plans import alerts_sql, dashboard_sql, detection, evaluation, frames_sql, highlights_sql, sequences_sql
 from frayscan.plans.tables import Tables
 from frayscan.streaming import alerts, dashboard, frames, highlights, matching, metrics
 from frayscan.streaming.detector import Detector, DetectorSinks
@@ -69,6 +71,17 @@ def test_detector(awkward_tables, tables, feed, out, written):
     assert_same_rows(written("rejected").select(*columns), [pick(record, *columns) for record in unusable])
 
 
+def test_detector_on_a_table_of_several_batches_in_no_order(spark, awkward_tables, tmp_path, monkeypatch):
+    pq.write_table(awkward_tables.table("model_weights"), tmp_path / "model_weights.parquet")
+    for records in awkward_tables.table("frame_records").to_batches(400):
+        pq.write_to_dataset(pa.table(records), tmp_path / "frame_records.parquet")
+    monkeypatch.setattr("frayscan.plans.tables._BATCH_BYTES_PER_CORE", 1)
+    found = detection.detect_fights_stream(spark, str(tmp_path)).select("msg_partition", "msg_offset", "confidence")
+    fights = [window for window in scored_windows(awkward_tables) if window["p"] >= 0.6]
+    expected = [pick(window, "msg_partition", "msg_offset") | {"confidence": window["p"]} for window in fights]
+    assert_same_rows(found, expected, abs=1e-5)
+
+
 def test_alert_consumer(spark, tables, feed, out, written, sql):
     messages = feed("alert_records")
     sinks = highlights.HighlightSinks(out / "documents", out / "clip_frames", out / "failed")

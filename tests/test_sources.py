@@ -10,8 +10,9 @@ from frayscan.functions.images import channel_sums
 from frayscan.functions.pictures import python_decoder
 from frayscan.jobs.backfill import backfill_predictions
 from frayscan.jobs.datasets import catalog_videos, import_videos
-from frayscan.jobs.frames import store_stills
+from frayscan.jobs.frames import store_per_frame, store_stills
 from frayscan.jobs.publisher import publish_recordings
+from frayscan.jobs.system import recordings_to_highlights
 from frayscan.operators.frames import decode_frames, parse_frames
 from frayscan.plans.tables import Tables
 from frayscan.sources import folders, schemas
@@ -20,7 +21,7 @@ from frayscan.streaming.runs import Run
 from frayscan.streaming.tables import Snapshots, Upserts
 from tests.support import jpeg, plain
 from tests.support.expected import published_frames
-from tests.support.rows import assert_same_rows, rows_of
+from tests.support.rows import assert_same_rows, pick, rows_of
 
 
 def test_creating_a_table_never_replaces_what_is_there(spark, out):
@@ -81,6 +82,13 @@ def test_messages_map_to_and_from_the_kafka_connectors_columns(spark, awkward_ta
     assert to_kafka(messages).columns == [c for c in ("key", "value", "headers") if c in received.columns]
 
 
+def test_a_connector_gets_its_options_and_appends(spark, out):
+    sink = Database("parquet", {"path": (out / "table").path})
+    for batch_id in range(2):
+        sink.write_batch(spark.range(3), batch_id)
+    assert (out / "table").read_written(spark, "id bigint").count() == 6
+
+
 def test_connection_options_stay_out_of_logs():
     options = {"password": "made-up"}  # Made up for the test.
     assert "made-up" not in repr([Database("jdbc", options), Topic("broker:9092", "alerts", options)])
@@ -99,6 +107,18 @@ def test_publishing_again_adds_only_new_frames_in_order_and_compressed(spark, aw
         assert not order or file.metadata.row_group(0).column(1).compression == "ZSTD"
 
 
+def test_running_the_system_again_handles_only_new_recordings(spark, awkward_tables, out):
+    tables = Tables(spark, awkward_tables.dir)
+    recordings, scorer = tables.read("recordings"), tables.scorer("hog_linear")
+    n_first = recordings_to_highlights(recordings.where("camera_id = 'hot'"), scorer, out / "twice").count()
+    documents = [
+        rows_of(recordings_to_highlights(recordings, scorer, out / name).drop("msg_partition", "msg_offset"))
+        for name in ("twice", "once")
+    ]
+    assert 0 < n_first < len(documents[0])
+    assert_same_rows(*documents, abs=1e-6)
+
+
 def test_a_backfill_replaces_only_its_own_dates(spark, awkward_tables, out):
     tables = Tables(spark, awkward_tables.dir)
     archive, scorer = tables.read("frame_records"), tables.scorer("hog_linear")
@@ -112,6 +132,13 @@ def test_a_backfill_replaces_only_its_own_dates(spark, awkward_tables, out):
     assert rows_per_date(archive.where("msg_timestamp < TIMESTAMP '2025-03-11 00:00:00Z'")) == whole
 
 
+def test_unreadable_records_are_quarantined_unchanged(spark, awkward_tables, out):
+    store_per_frame(Tables(spark, awkward_tables.dir).read("frame_records"), out / "sums", sums=channel_sums)
+    quarantine = spark.read.parquet((out / "sums" / "readable=false").path).select("record.*")
+    unreadable = [pick(record, *quarantine.columns) for record in awkward_tables.records if record["image"] is None]
+    assert_same_rows(quarantine, unreadable)
+
+
 def test_a_folder_tree_is_listed_and_read_under_its_own_names(spark, out, tmp_path):
     videos = {"train/Fight/a b+ü%20#.avi": b"abc", "val/Fight/empty.mp4": b"", "val/Fight/_hidden.mkv": b"x"}
     for path, content in {**videos, "train/loose.avi": b"x", "train/Fight/old/deep.avi": b"x"}.items():
