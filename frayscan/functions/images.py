@@ -60,7 +60,7 @@ def normalized(image: Column) -> Column:
     def normalize(stack: np.ndarray) -> np.ndarray:
         return network_input(stack).reshape(len(stack), -1)
 
-    return apply_to_images(normalize, image, "array<float>", slice_size=24)
+    return apply_to_images(normalize, image, "array<float>", slice_size=32)
 
 
 def normalized_checksums(image: Column) -> Column:

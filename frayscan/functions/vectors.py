@@ -15,6 +15,7 @@ from frayscan.functions.udfs import apply_to_tensors
 from frayscan.kernels.arrays import to_lists
 from frayscan.models import layers
 
+_VALUES_IN_CACHE = 1 << 15
 _CHECKSUMS = "struct<n_values: int, value_sum: double, square_sum: double, weighted_sum: double>"
 
 
@@ -126,8 +127,12 @@ def checksums(tensor: Column, lift: float = 0.0) -> Column:
 
     def summarize(stack: np.ndarray) -> pa.Array:
         weights = reduce(np.multiply.outer, [np.arange(1.0, size + 1) for size in stack.shape[1:]]).reshape(-1)
-        values = stack.reshape(len(stack), len(weights)).astype(np.float64)
-        sums = [values @ np.ones_like(weights), np.vecdot(values, values), values @ weights + lift * weights.sum()]
+        rows, ones, parts = stack.reshape(len(stack), len(weights)), np.ones_like(weights), []
+        for part in np.array_split(rows, min(rows.size // _VALUES_IN_CACHE + 1, len(rows))):
+            values = part.astype(np.float64)
+            parts.append([values @ ones, np.vecdot(values, values), values @ weights])
+        sums = np.concatenate(parts, axis=1)
+        sums[2] += lift * weights.sum()
         sizes = np.full(len(stack), len(weights), np.int32)
         return pa.StructArray.from_arrays([sizes, *sums], ["n_values", "value_sum", "square_sum", "weighted_sum"])
 

@@ -40,7 +40,11 @@ _SHIPPING = threading.Lock()
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A prepared session with settings that suit rows of pictures; `settings` override them."""
     builder = SparkSession.builder.appName("frayscan").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return prepare(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        cores, is_local = spark.sparkContext.defaultParallelism, spark.sparkContext.master.startswith("local")
+        spark.conf.set("spark.sql.shuffle.partitions", cores if is_local else max(2 * cores, 200))
+    return prepare(spark)
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -170,7 +170,7 @@ def from_kafka(records: DataFrame, schema: Schema) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """The columns that the Kafka connector sends; rows that are no messages go as JSON."""
+    """The columns that the Kafka connector sends; it sets the timestamp itself. Other rows go as JSON."""
     if "msg_value" not in messages.columns:
         return messages.select(F.to_json(F.struct("*")).alias("value"))
     sent = [name for name in ("msg_key", "msg_value", "msg_headers") if name in messages.columns]

@@ -1,5 +1,7 @@
 """Queries whose result DuckDB can state must return exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from frayscan.plans import (
@@ -22,7 +24,7 @@ from frayscan.plans import (
     videos,
     videos_sql,
 )
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, rows_of
 
 EXACT = {
     frames.archive_frames_stream: frames_sql.ARCHIVED_FRAMES,
@@ -73,11 +75,19 @@ IN_32_BITS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data):
+    """The selected queries, run a few at a time: on small tables each mostly waits for Spark's scheduler."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: rows_of(run(spark, data.dir)), query) for query in set(selected)}
+
+
 @pytest.mark.parametrize("query", EXACT)
-def test_exact_result(spark, data, query):
-    assert_same_rows(query(spark, data.dir), data.sql(EXACT[query]))
+def test_exact_result(data, results, query):
+    assert_same_rows(results[query].result(), data.sql(EXACT[query]))
 
 
 @pytest.mark.parametrize("query", IN_32_BITS)
-def test_model_result(spark, data, query):
-    assert_same_rows(query(spark, data.dir), data.sql(IN_32_BITS[query]), abs=1e-6)
+def test_model_result(data, results, query):
+    assert_same_rows(results[query].result(), data.sql(IN_32_BITS[query]), abs=1e-6)
