@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ def utc_date(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / DAY_MS).cast("int"))
 
 
+def midnight_ms(day: date) -> int:
+    return (day - date(1970, 1, 1)).days * DAY_MS
+
+
 def iso_text(ms: Column) -> Column:
     """`YYYY-MM-DDThh:mm:ss.sssZ`."""
     wall_clock = F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -2,34 +2,69 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frayscan.functions.pictures import Decoder
-from frayscan.functions.times import utc_date
+from frayscan.functions.times import DAY_MS, midnight_ms, utc_date
+from frayscan.operators.archive import around_records, between, last_usable
 from frayscan.operators.frames import FRAME_ORDER, RECORD_ID
 from frayscan.operators.scoring import Scorer, set_aside
-from frayscan.session import cached
+from frayscan.session import cached, together
 from frayscan.sources.endpoints import Files
 
+_PREDICTIONS = (
+    "camera_id string, event_time timestamp, event_date date, label string, confidence float, "
+    "msg_partition int, msg_offset bigint"
+)
+
 
 def backfill_predictions(
-    archive: DataFrame, scorer: Scorer, table: Files, rejected: Files, decoder: Decoder | None = None
+    archive: DataFrame,
+    scorer: Scorer,
+    table: Files,
+    rejected: Files,
+    decoder: Decoder | None = None,
+    since: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
-    """Store the prediction for every window by `event_date`, and return the table. A rerun replaces its dates."""
+    """Store the prediction for every window by `event_date`, and return the table. A rerun replaces its dates.
+
+    `since` and `until` name the first and last UTC date to score. Their windows still reach back to earlier frames,
+    so an archive that is scored a day at a time gives the same table as in one run.
+    """
+    start_ms = midnight_ms(since) if since else None
+    records = between(archive, start_ms, midnight_ms(until) + DAY_MS if until else None)
     ms = F.unix_millis("msg_timestamp")
     event_date = utc_date(ms).alias("event_date")
-    with cached(scorer.project_records(archive, decoder)) as projected:
+
+    def store_predictions(frames: DataFrame) -> None:
+        if since:
+            frames = frames.unionByName(_lead_in(between(archive, None, start_ms), scorer, decoder))
+        predictions = scorer.score_windows(frames, FRAME_ORDER).select(
+            "camera_id",
+            F.timestamp_millis(ms).alias("event_time"),
+            event_date,
+            scorer.label,
+            scorer.confidence.cast("float").alias("confidence"),
+            *RECORD_ID,
+        )
+        table.replace_partitions(predictions, "event_date")
+
+    with cached(scorer.project_records(records, decoder), at_once=True) as projected:
         usable, unusable = set_aside(projected)
-        rejected.replace_partitions(unusable.select("*", event_date), "event_date")
-        windows = scorer.score_windows(usable, FRAME_ORDER)
-    predictions = windows.select(
-        "camera_id",
-        F.timestamp_millis(ms).alias("event_time"),
-        event_date,
-        scorer.label,
-        scorer.confidence.cast("float").alias("confidence"),
-        *RECORD_ID,
-    )
-    table.replace_partitions(predictions, "event_date")
-    return table.read_written(archive.sparkSession, predictions.schema)
+        together(
+            archive.sparkSession,
+            lambda: store_predictions(usable),
+            lambda: rejected.replace_partitions(unusable.select("*", event_date), "event_date"),
+        )
+    return table.read_written(archive.sparkSession, _PREDICTIONS)
+
+
+def _lead_in(earlier: DataFrame, scorer: Scorer, decoder: Decoder | None) -> DataFrame:
+    """Each camera's last frames of `earlier`, projected. They are one short of a window, and so end none."""
+    wanted = last_usable(earlier, scorer.length - 1, decoder)
+    nearby, _ = set_aside(scorer.project_records(around_records(earlier, wanted), decoder))
+    return nearby.join(wanted, list(RECORD_ID), "left_semi").checkpoint()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from frayscan.functions.images import video_sample
 from frayscan.functions.pictures import Decoder
 from frayscan.kernels import mp4
+from frayscan.operators.archive import around_clips
 from frayscan.operators.frames import FRAME_ORDER, usable_frames
 from frayscan.operators.highlights import HIGHLIGHT_FOLDER, ClipSpan, clip_name, clip_path, distinct_clips, join_footage
 from frayscan.sources.folders import write_files
@@ -32,7 +33,7 @@ def export_incident_footage(
         (F.col("last_ms") + span.after_ms).alias("end_ms"),
         F.concat(_file_name(F.col("first_ms")), F.lit(".pnm")).alias("path"),
     ).checkpoint()
-    frames = usable_frames(records, decoder).select(
+    frames = usable_frames(around_clips(records, clips), decoder).select(
         "camera_id", *FRAME_ORDER, F.col("ts_ms").alias("frame_ms"), F.col("msg_value").alias("part")
     )
     written = write_files(join_footage(clips, frames, _INCIDENT_BUCKET_MS, with_pictures=True), folder, FRAME_ORDER)
@@ -57,7 +58,7 @@ def export_highlight_videos(
     path = F.concat(F.lit(f"{HIGHLIGHT_FOLDER}/"), _file_name(F.col("ts_ms")), F.lit(".mp4"))
     clips = distinct_clips(alerts, span).withColumn("path", path).checkpoint()
     sample = F.struct("ts_ms", "image.height", "image.width", video_sample(F.col("image")).alias("macroblocks"))
-    frames = usable_frames(records, decoder).select(
+    frames = usable_frames(around_clips(records, clips), decoder).select(
         "camera_id", *FRAME_ORDER, F.col("ts_ms").alias("frame_ms"), sample.alias("part")
     )
     footage = join_footage(clips, frames, span.length_ms, with_pictures=True)

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frayscan.functions.pictures import Decoder
-from frayscan.functions.times import utc_date
 from frayscan.operators.alerts import accepted, dead_letters, parse_alerts
+from frayscan.operators.archive import around_clips
 from frayscan.operators.frames import usable_frames
-from frayscan.operators.highlights import ClipSpan, FootageIndex, highlight_documents
+from frayscan.operators.highlights import ClipSpan, FootageIndex, distinct_clips, highlight_documents
 from frayscan.session import cached
 from frayscan.sources import schemas
 from frayscan.sources.endpoints import Files, Sink
@@ -27,7 +24,6 @@ DOCUMENTS = (
 )
 
 _CLIP_FRAME_COLUMNS = ("clip_path", "pos", "frame_ms", "frame_partition", "frame_offset")
-_MAX_PRUNING_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -52,7 +48,8 @@ def start_highlights(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             alerts = accepted(batch)
-            records = around_alerts(archive.read(batch.sparkSession, schemas.FRAME_RECORDS), alerts, span)
+            clips = distinct_clips(alerts, span)
+            records = around_clips(archive.read(batch.sparkSession, schemas.FRAME_RECORDS), clips)
             index = FootageIndex(usable_frames(records, decoder), span)
             located = index.locate(alerts).checkpoint()
             write_all(
@@ -65,26 +62,6 @@ def start_highlights(
     return run.start(parse_alerts(messages), handle)
 
 
-def around_alerts(archive: DataFrame, alerts: DataFrame, span: ClipSpan) -> DataFrame:
-    """Narrow the archive to the stretch of each day that has alerts, with a filter that reaches the scan.
-
-    Alerts from more days than fit in a filter leave the archive as it is.
-    """
-    clips = alerts.withColumns(span.bounds(F.col("ts_ms")))
-    days = clips.groupBy(utc_date(F.col("ts_ms"))).agg(F.min("start_ms"), F.max("end_ms"))
-    stretches = days.take(_MAX_PRUNING_RANGES + 1)
-    if len(stretches) > _MAX_PRUNING_RANGES:
-        return archive
-
-    def within_any(column: str, convert: Callable[[Column], Column]) -> Column:
-        ranges = (F.col(column).between(convert(F.lit(start)), convert(F.lit(end))) for _, start, end in stretches)
-        return reduce(operator.or_, ranges, F.lit(False))
-
-    if "frame_date" in archive.columns:
-        archive = archive.where(within_any("frame_date", utc_date))
-    return archive.where(within_any("msg_timestamp", F.timestamp_millis))
-
-
 def consumer_ledger(spark: SparkSession, documents: Files, failures: Files) -> DataFrame:
     """Per partition of the alert topic, what the consumer's sinks hold and the offset that it will handle next."""
     stored = documents.read_written(spark, DOCUMENTS).withColumn("has_clip", F.col("clip_path").isNotNull())

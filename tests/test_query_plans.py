@@ -3,13 +3,13 @@
 import pytest
 
 from frayscan.operators.alerts import accepted
+from frayscan.operators.archive import around_clips
 from frayscan.operators.clips import encode_motion
-from frayscan.operators.highlights import ClipSpan
+from frayscan.operators.highlights import ClipSpan, distinct_clips
 from frayscan.plans import alerts, dashboard, detection, evaluation, frames, highlights, sequences, videos
 from frayscan.plans.tables import Tables, run_in
 from frayscan.sources import schemas
 from frayscan.streaming.frames import start_archive
-from frayscan.streaming.highlights import around_alerts
 
 
 @pytest.fixture
@@ -80,7 +80,7 @@ def test_the_consumer_reads_only_the_archived_days_that_have_alerts(spark, sampl
     tables = Tables(spark, sample.dir)
     start_archive(tables.stream("frame_records"), out / "archive", run_in(out)).awaitTermination()
     last_alert = accepted(tables.alerts()).orderBy("ts_ms", ascending=False).limit(1)
-    nearby = around_alerts((out / "archive").read(spark, schemas.FRAME_RECORDS), last_alert, ClipSpan())
+    nearby = around_clips((out / "archive").read(spark, schemas.FRAME_RECORDS), distinct_clips(last_alert, ClipSpan()))
     nearby.explain("formatted")
     filters = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines() if "Filters: " in line)
     assert "frame_date" in filters["PartitionFilters"] and "msg_timestamp" in filters["PushedFilters"]
