@@ -8,8 +8,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
+from typing import get_type_hints
 from urllib.parse import parse_qsl, urlsplit
 
 from frayscan.commands import COMMANDS, RECIPES
@@ -66,8 +68,10 @@ _OPTIONS = {
     "recipe": (str, f"one of {', '.join(RECIPES)}"),
     "recordings": (Files, "table of recorded camera files"),
     "rejected": (endpoint, "rows that are set aside"),
+    "since": (date.fromisoformat, "first UTC date, as YYYY-MM-DD"),
     "sink": (endpoint, "where the results go"),
     "threshold": (float, "least confidence of an alert"),
+    "until": (date.fromisoformat, "last UTC date, as YYYY-MM-DD"),
     "weights": (Files, "a weights table, or an .onnx file"),
     "window": (int, "frames per window, if not the number that the model was saved with"),
 }
@@ -91,11 +95,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "trigger" in settings:
         live = Run.live(settings.pop("checkpoint"), settings.pop("trigger"), settings.pop("delay"))
         settings["run"] = Run(live.checkpoint, unordered=True) if settings.pop("backlog") else live
+        settings |= {name: settings["run"].receipted(settings[name], name) for name in _sink_names(command)}
     if "before" in settings:
         settings["span"] = ClipSpan(settings.pop("before"), settings.pop("after"))
     command(create_session(), **settings)
 
 
+def _sink_names(command: Callable[..., None]) -> list[str]:
+    return [name for name, kind in get_type_hints(command).items() if kind in (Sink, Sink | None)]
+
+
 def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "run":
         options.add_argument("--checkpoint", required=True, help=_OPTIONS["checkpoint"][1])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,10 +150,13 @@ def backfill(
     out: Files,
     model: str = DESCRIPTOR_MODEL,
     decoder: Decoder | None = None,
+    since: date | None = None,
+    until: date | None = None,
 ) -> None:
-    """Store the prediction for every window of the frame archive, by date."""
+    """Store the prediction for every window of the frame archive, or of some of its days, by date."""
     records = archive.read(spark, schemas.FRAME_RECORDS, spread=True)
-    backfill_predictions(records, _scorer(spark, weights, model), out / "predictions", out / "rejected", decoder)
+    scorer = _scorer(spark, weights, model)
+    backfill_predictions(records, scorer, out / "predictions", out / "rejected", decoder, since, until)
 
 
 def import_videos(spark: SparkSession, folder: str, out: Files) -> None:

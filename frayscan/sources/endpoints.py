@@ -6,6 +6,7 @@ Messages have the same `msg_...` columns in a folder as on a topic, so a job run
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from math import ceil
@@ -26,6 +27,9 @@ UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
 
+# Spark replays only a stream's last micro-batch, so a few receipts are enough.
+_RECEIPTS_KEPT = 3
+
 # Producer settings: acknowledged by all replicas, idempotent, in order, compressed and batched.
 _PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -159,8 +163,32 @@ class Database:
         self.append(rows)
 
 
+class Receipted:
+    """A topic or database that is not sent a micro-batch again once it has taken all of it.
+
+    While one sink of a job is down, every restart replays the same batch, and the others would get it each time.
+    A receipt in `folder` stops that. Only a crash during the delivery itself can still repeat rows.
+    """
+
+    def __init__(self, sink: Topic | Database, folder: str) -> None:
+        self._sink, self._folder = sink, folder
+        self._issued: deque[str] = deque()
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Deliver the batch unless it has a receipt. Old receipts that this run issued are removed."""
+        spark, receipt = rows.sparkSession, f"{self._folder}/{batch_id}"
+        if storage.exists(spark, receipt):
+            evaluate(rows)
+            return
+        self._sink.write_batch(rows, batch_id)
+        storage.write_bytes(spark, receipt, b"")
+        self._issued.append(receipt)
+        while len(self._issued) > _RECEIPTS_KEPT:
+            storage.remove(spark, self._issued.popleft())
+
+
 Source = Files | Topic
-Sink = Files | Topic | Database
+Sink = Files | Topic | Database | Receipted
 
 
 def from_kafka(records: DataFrame, schema: Schema) -> DataFrame:

@@ -60,13 +60,13 @@ class EventTable:
 class IncidentJob(HoldingJob):
     """Report each incident once, when it has closed, from a stream of alert messages.
 
-    An incident closes when messages are being sent more than the gap and the run's lateness after its last alert.
-    The clock is the broker's, since event times can be anything. A later alert is not dropped but starts an
-    incident of its own. Without a lateness, incidents stay open until `finish`.
+    An incident closes when messages are being sent more than the gap and the run's lateness after its last alert,
+    or when a live feed has sent none for that long. The clock is the broker's, since event times can be anything.
+    A later alert is not dropped but starts an incident of its own. Without a lateness, all stay open until `finish`.
     """
 
     def __init__(self, sink: Sink, run: Run, threshold: float = ALERT_THRESHOLD, gap_ms: int = INCIDENT_GAP_MS) -> None:
-        super().__init__(run, INCIDENTS)
+        super().__init__(run, INCIDENTS, quiet_ms=gap_ms + (run.lateness_ms or 0))
         self._sink, self._threshold, self._gap_ms, self._lateness_ms = sink, threshold, gap_ms, run.lateness_ms
 
     def advance(self, batch: DataFrame, held: DataFrame, step: int) -> DataFrame:

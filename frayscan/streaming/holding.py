@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from frayscan.sources import storage
 from frayscan.sources.endpoints import no_rows
 from frayscan.streaming.runs import Run
 
@@ -14,12 +16,13 @@ from frayscan.streaming.runs import Run
 class HoldingJob(ABC):
     """Hands the rows that are still undecided, of `schema`, from each micro-batch to the next.
 
-    When the input has ended for good, `finish` settles them. Micro-batch n is step 2n and a finish after it is
-    step 2n + 1, so that each has its own place in the sinks and the stream can be started again afterwards.
+    When the input has ended for good, or a live feed has brought nothing for `quiet_ms`, `finish` settles them.
+    Micro-batch n is step 2n and a finish after it is step 2n + 1, so that each has its own place in the sinks and
+    the stream can go on afterwards.
     """
 
-    def __init__(self, run: Run, schema: str) -> None:
-        self._run, self._schema = run, schema
+    def __init__(self, run: Run, schema: str, quiet_ms: int) -> None:
+        self._run, self._schema, self._quiet_ms = run, schema, quiet_ms
         self._held = run.carried("held")
 
     @abstractmethod
@@ -31,12 +34,21 @@ class HoldingJob(ABC):
         """Write the outcome of rows that need wait no longer."""
 
     def start(self, stream: DataFrame) -> StreamingQuery:
+        self._resume_finish(stream.sparkSession)
+        is_live = self._run.trigger is not None and self._run.lateness_ms is not None
+        heard_at = time.monotonic()
+
         def handle(batch: DataFrame, batch_id: int) -> None:
-            step = 2 * batch_id
-            held = self._held.read(batch.sparkSession, self._schema, before=step)
-            self._held.save(self.advance(batch, held, step), step)
+            nonlocal heard_at
+            if not (is_live and batch.isEmpty()):
+                step = 2 * batch_id
+                held = self._held.read(batch.sparkSession, self._schema, before=step)
+                self._held.save(self.advance(batch, held, step), step)
+                heard_at = time.monotonic()
+            elif 1000 * (time.monotonic() - heard_at) >= self._quiet_ms:
+                self.finish(batch.sparkSession)
 
-        return self._run.start(stream, handle)
+        return self._run.start(_with_empty_batches(stream) if is_live else stream, handle)
 
     def held(self, spark: SparkSession) -> DataFrame:
         """The rows that are waiting now."""
@@ -44,13 +56,33 @@ class HoldingJob(ABC):
 
     def finish(self, spark: SparkSession) -> None:
         """Release all that is held. Call it once the query has stopped; calling it again does nothing."""
-        last_step = self._held.latest_id(spark)
-        if last_step is not None and last_step % 2 == 0:
-            self.release(self.held(spark), last_step + 1)
-            self._held.save(no_rows(spark, self._schema), last_step + 1)
+        step = self._finishing_step(spark)
+        if step is not None:
+            storage.make_folder(spark, self._finish_mark(step))
+            self.release(self.held(spark), step)
+            self._held.save(no_rows(spark, self._schema), step)
 
     def run_to_end(self, stream: DataFrame) -> None:
         """Run until the query stops. A backlog has then ended; a live feed keeps what it holds for its restart."""
         self.start(stream).awaitTermination()
         if self._run.trigger is None:
             self.finish(stream.sparkSession)
+
+    def _resume_finish(self, spark: SparkSession) -> None:
+        """Complete a finish that a crash cut short: its rows may be out already, and must not be held again."""
+        step = self._finishing_step(spark)
+        if step is not None and storage.exists(spark, self._finish_mark(step)):
+            self.finish(spark)
+
+    def _finishing_step(self, spark: SparkSession) -> int | None:
+        last_step = self._held.latest_id(spark)
+        return last_step + 1 if last_step is not None and last_step % 2 == 0 else None
+
+    def _finish_mark(self, step: int) -> str:
+        return f"{self._run.checkpoint}/finishes/{step}"
+
+
+def _with_empty_batches(stream: DataFrame) -> DataFrame:
+    """Spark runs no micro-batch without input. A second source that ticks, but adds no row, keeps them coming."""
+    ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    return stream.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)

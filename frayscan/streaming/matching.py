@@ -45,7 +45,7 @@ class FootageMatcher(HoldingJob):
     """
 
     def __init__(self, sink: Sink, run: Run, span: ClipSpan = ClipSpan()) -> None:
-        super().__init__(run, _ARRIVALS)
+        super().__init__(run, _ARRIVALS, quiet_ms=span.length_ms + (run.lateness_ms or 0))
         self._sink, self._span, self._lateness_ms = sink, span, run.lateness_ms
 
     def advance(self, batch: DataFrame, held: DataFrame, step: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from frayscan.defaults import LATENESS_MS, TRIGGER_INTERVAL
 from frayscan.session import cached, default_settings, together
-from frayscan.sources.endpoints import UNSORTED_WRITES, Files, Sink
+from frayscan.sources.endpoints import UNSORTED_WRITES, Database, Files, Receipted, Sink, Topic
 from frayscan.streaming.tables import Snapshots
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -58,6 +58,10 @@ class Run:
         """A table that one micro-batch hands to the next, kept with the checkpoint."""
         return Snapshots(Files(self.checkpoint) / "carried" / name)
 
+    def receipted(self, sink: Sink, name: str) -> Sink:
+        """`sink`, guarded against replayed batches by receipts kept with the checkpoint. Files need none."""
+        return Receipted(sink, f"{self.checkpoint}/receipts/{name}") if isinstance(sink, Topic | Database) else sink
+
     def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         is_adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
 

@@ -66,7 +66,7 @@ class SequenceJob(HoldingJob):
         lateness_ms: int = LATENESS_MS,
         silence_ms: int = SILENCE_MS,
     ) -> None:
-        super().__init__(run, schemas.FRAME_FEATURES)
+        super().__init__(run, schemas.FRAME_FEATURES, quiet_ms=max(silence_ms, lateness_ms))
         self._sink, self._length, self._lateness_us = sink, length, lateness_ms * 1000
         self._silence_ms = silence_ms if run.trigger else None
         self._clocks = run.carried("clocks")

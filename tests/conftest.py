@@ -19,7 +19,8 @@ from tests.support.datasets import Dataset
 def spark():
     session = create_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Nothing may depend on the session's zone, and small tables must still span several partitions.

@@ -1,6 +1,7 @@
 """On a live feed, jobs wait for rows out of order, drop later ones, and let go of what they no longer need."""
 
 import time
+from dataclasses import replace
 
 import pytest
 
@@ -115,6 +116,17 @@ def test_an_incident_is_written_once_its_camera_is_quiet(spark, feed, out):
     assert column(spark, out / "closed", "n_alerts") == [3]
 
 
+def test_an_incident_closes_though_no_further_alert_ever_comes(spark, feed, out):
+    messages, run = feed("alert_records"), replace(live_run(out), lateness_ms=500)
+    query = alerts.IncidentJob(out / "closed", run, gap_ms=1_000).start(messages.stream())
+    for burst, sizes in (([message(0, 0), message(1, 500)], [2]), ([message(2, 60_000)], [1, 2])):
+        deliver(query, messages, burst)
+        deadline = time.monotonic() + 30
+        while column(spark, out / "closed", "n_alerts") != sizes and time.monotonic() < deadline:
+            time.sleep(0.3)
+        assert column(spark, out / "closed", "n_alerts") == sizes
+
+
 def test_matching_finds_frames_on_both_sides_of_an_alert_and_then_forgets_them(spark, feed, out):
     records, messages = feed("frame_records"), feed("alert_records")
     matcher = matching.FootageMatcher(out / "matches", live_run(out))
