@@ -15,6 +15,7 @@ from frayscan.jobs.publisher import publish_recordings
 from frayscan.jobs.system import recordings_to_highlights
 from frayscan.models.store import load_model, load_onnx_model, load_tensors
 from frayscan.operators.alerts import accepted, fights, parse_alerts
+from frayscan.operators.audits import confirm_alerts
 from frayscan.operators.highlights import ClipSpan
 from frayscan.operators.incidents import as_incidents, merge_incidents
 from frayscan.operators.scoring import Scorer
@@ -32,6 +33,7 @@ from frayscan.training import recipes
 
 DESCRIPTOR_MODEL = "hog_linear"
 EDGE_MODEL = "edge_linear"
+ATTENTION_MODEL = "served"
 
 _CLIP_RECIPES = {
     "pooled": recipes.train_pooled_classifier,
@@ -159,6 +161,23 @@ def backfill(
     backfill_predictions(records, scorer, out / "predictions", out / "rejected", decoder, since, until)
 
 
+def confirm(
+    spark: SparkSession,
+    alerts: Source,
+    archive: Files,
+    weights: Files,
+    out: Files,
+    span: ClipSpan,
+    model: str = ATTENTION_MODEL,
+    threshold: float = ALERT_THRESHOLD,
+    decoder: Decoder | None = None,
+) -> None:
+    """Store a second model's verdict on the footage around each fight alert."""
+    stored = fights(parse_alerts(alerts.read(spark, schemas.ALERT_RECORDS)), threshold)
+    records = archive.read(spark, schemas.FRAME_RECORDS, spread=True)
+    out.create(confirm_alerts(stored, records, _scorer(spark, weights, model), span, threshold, decoder))
+
+
 def import_videos(spark: SparkSession, folder: str, out: Files) -> None:
     """Convert a folder tree of AVI, MP4 or similar videos into the table that training reads; needs PyAV."""
     datasets.import_videos(folders.read_videos(spark, folder), out)
@@ -286,7 +305,7 @@ def query(spark: SparkSession, name: str, data_dir: str, out: Files | None = Non
 
 COMMANDS = (
     *(publish, detect, detect_stills, detect_features, highlights, monitor, system, backfill, import_videos, train),
-    *(archive, dedupe, split_late, live_view, sequences),
+    *(archive, dedupe, split_late, live_view, sequences, confirm),
     *(validate, notices, incidents, merge_events, activity, match, export_videos, export_incidents, query),
 )
 

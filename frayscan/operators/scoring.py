@@ -76,19 +76,30 @@ class Scorer:
 
         return apply_to_tensors(classify, clip, "array<double>").alias("scores")
 
-    def score_windows(self, frames: DataFrame, order: Sequence[str], key: str = "camera_id") -> DataFrame:
+    def score_windows(
+        self, frames: DataFrame, order: Sequence[str], key: str = "camera_id", from_first: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace `projection` by the scores of the window that each frame ends, dropping frames that end none.
 
         Windows exist only as views inside a task, so no frame is copied sixteen times through a shuffle.
+        The columns `from_first` of a window's oldest frame are added as `first_<name>`.
         `frames` is read twice, right away.
         """
+        blocks = overlapping_blocks(frames, [key, *order], self.length).drop(POSITION)
+        return self.score_blocks(blocks, order, key, from_first)
+
+    def score_blocks(
+        self, blocks: DataFrame, order: Sequence[str], key: str = "camera_id", from_first: Sequence[str] = ()
+    ) -> DataFrame:
+        """`score_windows` for frames that are in small blocks already, with every window whole in exactly one."""
         model, length = self.model, self.length
-        kept = frames.drop(PROJECTION).schema
-        schema = StructType([*kept.toNullable().fields, StructField("scores", ArrayType(DoubleType()))])
+        kept = blocks.drop(PROJECTION, BLOCK).schema
+        firsts = [StructField(f"first_{name}", kept[name].dataType) for name in from_first]
+        schema = StructType([*kept.toNullable().fields, *firsts, StructField("scores", ArrayType(DoubleType()))])
         arrow_schema = to_arrow_schema(schema)
 
         def score_block(block: pa.Table) -> pa.Table:
-            block = block.sort_by(POSITION).combine_chunks()
+            block = block.sort_by([(column, "ascending") for column in (key, *order)]).combine_chunks()
             projections = block[PROJECTION].chunk(0)
             # Row i of the block is row `filled[i]` of the projections that are not null.
             filled = np.r_[0, np.cumsum(projections.is_valid().to_numpy(zero_copy_only=False))]
@@ -103,9 +114,11 @@ class Scorer:
             parts = np.array_split(windows, -(-len(windows) // _WINDOWS_PER_CALL))
             scores = np.concatenate([model.value.classify(values[part]) for part in parts])
             ends = block.select(kept.names).take(starts[whole] + length - 1)
+            for name in from_first:
+                ends = ends.append_column(f"first_{name}", block[name].take(starts[whole]))
             return ends.append_column("scores", to_lists(scores)).cast(arrow_schema)
 
-        return overlapping_blocks(frames, [key, *order], length).groupBy(BLOCK).applyInArrow(score_block, schema)
+        return blocks.groupBy(BLOCK).applyInArrow(score_block, schema)
 
     @property
     def p_fight(self) -> Column:

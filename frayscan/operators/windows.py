@@ -16,6 +16,7 @@ POSITION = "_position"
 FEATURE_ORDER = ("ts", "seq_no")
 
 _BLOCK_ROWS = 512
+_LARGEST_WHOLE_BLOCK = 4_096
 
 
 def overlapping_blocks(frames: DataFrame, order: Sequence[str], length: int) -> DataFrame:
@@ -30,6 +31,17 @@ def overlapping_blocks(frames: DataFrame, order: Sequence[str], length: int) ->
     return with_position(frames, order, POSITION).withColumn(BLOCK, F.explode(blocks))
 
 
+def whole_camera_blocks(frames: DataFrame) -> DataFrame | None:
+    """Deal whole cameras into blocks, or give None if a count shows that some block would be too large.
+
+    This needs no sort across tasks, which is much of the time that a live micro-batch takes.
+    """
+    n_blocks = 2 * frames.sparkSession.sparkContext.defaultParallelism
+    dealt = frames.withColumn(BLOCK, F.pmod(F.xxhash64("camera_id"), F.lit(n_blocks)))
+    sizes = dealt.groupBy(BLOCK).count().collect()  # Two rows per core.
+    return dealt if all(size <= _LARGEST_WHOLE_BLOCK for _, size in sizes) else None
+
+
 def usable_features(features: DataFrame) -> DataFrame:
     """The frames that have a camera and a finite vector, of any width."""
     return features.where(F.col("camera_id").isNotNull() & is_finite(F.col("features")))

@@ -9,7 +9,8 @@ from frayscan.defaults import FIGHT
 from frayscan.functions import images
 from frayscan.functions.scores import passes
 from frayscan.jobs import backfill
-from frayscan.operators import frames, videos
+from frayscan.operators import audits, frames, videos
+from frayscan.operators.alerts import fights
 from frayscan.operators.clips import sound_clips
 from frayscan.operators.frames import RECORD_ID
 from frayscan.operators.scoring import screen_videos
@@ -98,6 +99,19 @@ def score_videos_motion(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("path", F.col("indexes")[0].alias("start_idx"), scorer.p_fight)
 
 
+def confirm_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Have the attention network judge the footage around each fight alert; one verdict per camera and time."""
+    tables = Tables(spark, data_dir)
+    archive = tables.read("frame_records", spread=True)
+    return audits.confirm_alerts(fights(tables.alerts()), archive, tables.scorer("served"))
+
+
+def stale_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera, how many of the detector's windows and alerts reach back further than a highlight shows."""
+    tables = Tables(spark, data_dir)
+    return audits.stale_windows(tables.read("frame_records", spread=True), tables.scorer("hog_linear"))
+
+
 def _run_detector(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     out, tables = workspace(spark, "detector"), Tables(spark, data_dir)
     sinks = DetectorSinks(out / "alerts", out / "events", out / "windows", out / "rejected")

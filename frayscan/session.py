@@ -30,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming jobs build their plans anew for every batch, and recording call sites doubles that time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark writes out a plan's text after every stage, which is slow in the long form for nested cached plans.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

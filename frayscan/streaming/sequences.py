@@ -7,7 +7,7 @@ operators, which split a hot camera, on each micro-batch, and carry only each ca
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +38,16 @@ class Tails:
         self._length = length
         self._table = run.carried("tails")
 
-    def advance(self, frames: DataFrame, batch_id: int, emit: Callable[[DataFrame], None]) -> None:
-        """Give `emit` a batch's frames after the tails of earlier ones, to be windowed by `order`; saves the new tails.
+    def prepend(self, frames: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's frames after the tails of earlier ones, to be windowed by `order`.
 
         A tail is one frame short of a window, so every window of those rows ends in this batch.
         """
-        spark, current = frames.sparkSession, frames.withColumn(ARRIVAL, F.lit(batch_id).cast("bigint"))
-        joined = current.unionByName(self._table.read(spark, current.schema, before=batch_id))
-        tails = last_rows(joined, ["camera_id"], self.order, self._length - 1)
-        together(spark, lambda: emit(joined), lambda: self._table.save(tails, batch_id))
+        current = frames.withColumn(ARRIVAL, F.lit(batch_id).cast("bigint"))
+        return current.unionByName(self._table.read(frames.sparkSession, current.schema, before=batch_id))
+
+    def save(self, prepended: DataFrame, batch_id: int) -> None:
+        self._table.save(last_rows(prepended, ["camera_id"], self.order, self._length - 1), batch_id)
 
 
 class SequenceJob(HoldingJob):
@@ -85,10 +86,12 @@ class SequenceJob(HoldingJob):
         return frames.where("NOT is_due").drop("is_due")
 
     def release(self, held: DataFrame, step: int) -> None:
-        def emit(frames: DataFrame) -> None:
-            self._sink.write_batch(sliding_sequences(frames, self._length, order=self._tails.order), step)
-
-        self._tails.advance(held, step, emit)
+        frames = self._tails.prepend(held, step)
+        together(
+            held.sparkSession,
+            lambda: self._sink.write_batch(sliding_sequences(frames, self._length, order=self._tails.order), step),
+            lambda: self._tails.save(frames, step),
+        )
 
     def _on_time(self, fresh: DataFrame) -> DataFrame:
         own_us = F.unix_micros("ts")

@@ -46,11 +46,12 @@ class Dataset:
         return {row["path"]: plain.read_video(row["content"]) for row in self.rows("video_files")}
 
     def camera_windows(self, time=lambda record: record["msg_timestamp"]):
-        """The last record and the descriptors of every window of every camera."""
+        """The last record, with the `first_time` of the oldest, and the descriptors of every camera's windows."""
         cameras = defaultdict(list)
         for record in sorted(self.records, key=lambda r: (time(r), r["msg_partition"], r["msg_offset"])):
             if record["msg_key"] is not None and record["image"] is not None:
                 cameras[record["msg_key"]].append(record)
         for records in cameras.values():
             for window in plain.windows(records):
-                yield window[-1], plain.descriptor_clip(record["msg_value"] for record in window)
+                last = {**window[-1], "first_time": window[0]["msg_timestamp"]}
+                yield last, plain.descriptor_clip(record["msg_value"] for record in window)

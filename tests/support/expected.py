@@ -33,6 +33,7 @@ def scored_windows(data, model="hog_linear", formula=plain.linear_p):
         {
             "camera_id": last["msg_key"].decode(),
             "event_time": at(epoch_ms(last["msg_timestamp"])),
+            "first_ms": epoch_ms(last["first_time"]),
             **pick(last, "msg_partition", "msg_offset"),
             "p": formula(clip, tensors),
         }

@@ -5,8 +5,9 @@ from collections import defaultdict
 from urllib.parse import quote_plus
 
 import numpy as np
+import pytest
 
-from frayscan.plans import detection, evaluation, highlights
+from frayscan.plans import alerts_sql, detection, evaluation, highlights
 from tests.support import plain
 from tests.support.expected import labelled_videos, published_frames, scored_windows, strided_descriptors
 from tests.support.rows import assert_same_rows, epoch_ms, pick
@@ -15,7 +16,10 @@ WINDOW = ("camera_id", "event_time", "msg_partition", "msg_offset")
 CLOSE = 1e-5
 
 
-def test_live_detector(spark, data):
+@pytest.mark.parametrize("splits_cameras", [False, True])
+def test_live_detector(spark, data, monkeypatch, splits_cameras):
+    if splits_cameras:
+        monkeypatch.setattr("frayscan.operators.windows._LARGEST_WHOLE_BLOCK", 0)
     alerts = [window for window in scored_windows(data) if window["p"] >= 0.6]
     expected = [pick(alert, *WINDOW) | {"label": "Fight", "confidence": alert["p"]} for alert in alerts]
     assert_same_rows(detection.detect_fights_stream(spark, data.dir), expected, abs=CLOSE)
@@ -54,6 +58,40 @@ def test_detection_by_capture_time(spark, data):
     assert_same_rows(detection.detect_by_capture_time(spark, data.dir), expected, abs=CLOSE)
 
 
+def test_alerts_are_confirmed_by_the_windows_inside_their_highlight(spark, data):
+    windows, expected = scored_windows(data, "served", plain.served_p), []
+    for claim in data.sql(f"""
+        WITH {alerts_sql.ALERTS}
+        SELECT camera_id, ts_ms, count(*) AS n_alerts, max(confidence) AS confidence
+        FROM fights WHERE camera_id IS NOT NULL GROUP BY ALL
+    """):
+        start = max(0, claim["ts_ms"] - 2000)
+        own = [w for w in windows if w["camera_id"] == claim["camera_id"]]
+        chances = [w["p"] for w in own if start <= w["first_ms"] and epoch_ms(w["event_time"]) < start + 4000]
+        best = max(chances, default=None)
+        verdict = "no_footage" if best is None else "confirmed" if best >= 0.6 else "unconfirmed"
+        expected.append(claim | {"n_windows": len(chances), "max_p_fight": best, "verdict": verdict})
+    assert_same_rows(detection.confirm_alerts(spark, data.dir), expected, abs=CLOSE)
+
+
+def test_stale_windows(spark, data):
+    cameras = defaultdict(list)
+    for w in scored_windows(data):
+        cameras[w["camera_id"]].append((epoch_ms(w["event_time"]) - w["first_ms"], bool(w["p"] >= 0.6)))
+    expected = [
+        {
+            "camera_id": camera,
+            "n_windows": len(windows),
+            "n_stale_windows": sum(span > 2000 for span, _ in windows),
+            "n_alerts": sum(is_alert for _, is_alert in windows),
+            "n_stale_alerts": sum(span > 2000 and is_alert for span, is_alert in windows),
+            "max_span_ms": max(span for span, _ in windows),
+        }
+        for camera, windows in cameras.items()
+    ]
+    assert_same_rows(detection.stale_windows(spark, data.dir), expected)
+
+
 def screened(frames, model):
     readable = [index for index, picture in enumerate(frames) if picture]
     chances = {
