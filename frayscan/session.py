@@ -7,6 +7,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -37,6 +38,8 @@ SESSION_SETTINGS = {
 }
 
 _SHIPPING = threading.Lock()
+_DEFAULTING = threading.Lock()
+_OPEN_BLOCKS: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -91,15 +94,25 @@ def cached(rows: DataFrame, at_once: bool = False) -> Iterator[DataFrame]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those `settings` that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of the block, those `settings` that the session has not chosen itself.
+
+    Blocks of several threads may overlap. A setting stays until the last has ended, because a write that was
+    planned under it can fail without it.
+    """
+    with _DEFAULTING:
+        applied = [key for key in settings if _OPEN_BLOCKS[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            spark.conf.set(key, settings[key])
+            _OPEN_BLOCKS[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _DEFAULTING:
+            for key in applied:
+                _OPEN_BLOCKS[spark, key] -= 1
+                if not _OPEN_BLOCKS[spark, key]:
+                    del _OPEN_BLOCKS[spark, key]
+                    spark.conf.unset(key)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
