@@ -63,16 +63,16 @@ def patch_embedding(t: Tensors, images: np.ndarray) -> Step:
     rows, columns = images.shape[-2] // side, images.shape[-1] // side
     patches = images.reshape(-1, channels, rows, side, columns, side).transpose(0, 2, 4, 1, 3, 5)
     patches = patches.reshape(len(patches), rows * columns, -1)
-    # max(0, answer + b) is max(-b, answer) + b, which saves a pass over the largest array.
     answers = _times(patches, t["w"].reshape(filters, -1).T)
-    np.maximum(answers, -t["b"], out=answers)
-    means = np.full(rows * columns, 1 / (rows * columns), answers.dtype) @ answers
+    answers += t["b"]
+    np.maximum(answers, np.zeros(filters, answers.dtype), out=answers)
+    means = np.ones(rows * columns, answers.dtype) @ answers / (rows * columns)
 
     def backward(dy: np.ndarray, grads: Tensors) -> None:
-        d_answers = (answers > -t["b"]) * (dy.reshape(-1, 1, filters) / (rows * columns))
+        d_answers = (answers > 0) * (dy.reshape(-1, 1, filters) / (rows * columns))
         grads["w"], grads["b"] = _outer(d_answers, patches).reshape(t["w"].shape), _total(d_answers)
 
-    return (means + t["b"]).reshape(*images.shape[:-3], filters), backward
+    return means.reshape(*images.shape[:-3], filters), backward
 
 
 def motion_gate(t: Tensors, x: np.ndarray) -> Step:
