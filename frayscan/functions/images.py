@@ -73,7 +73,9 @@ def embedding(image: Column, encoder: Broadcast[layers.Tensors], clip: bool = Fa
 
     def embed(stack: np.ndarray) -> np.ndarray:
         w, b = pixels.absorb_normalization(encoder.value["w"], encoder.value["b"], channels=stack.shape[1])
-        return layers.patch_embedding({"w": w, "b": b}, pixels.resize(stack, NETWORK_SIDE, NETWORK_SIDE))[0]
+        centred = pixels.resize(stack, NETWORK_SIDE, NETWORK_SIDE)
+        centred -= pixels.MEAN_PIXEL
+        return layers.patch_embedding({"w": w, "b": b}, centred)[0]
 
     return apply_to_images(embed, image, "array<float>", clip)
 

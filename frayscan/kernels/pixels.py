@@ -13,6 +13,9 @@ LUMA = np.array([299, 587, 114], dtype=np.float32)
 CHANNEL_MEANS = np.array([0.485, 0.456, 0.406])
 CHANNEL_DEVIATIONS = np.array([0.229, 0.224, 0.225])
 
+# Pixels measured from this value stay small, so that no large 32-bit sums have to cancel.
+MEAN_PIXEL = round(255 * CHANNEL_MEANS.mean())
+
 
 def luma(images: np.ndarray) -> np.ndarray:
     """The unrounded grey value of each colour pixel, as a single channel."""
@@ -65,13 +68,14 @@ def normalize(images: np.ndarray) -> np.ndarray:
 
 
 def absorb_normalization(filters: np.ndarray, biases: np.ndarray, channels: int) -> tuple[np.ndarray, np.ndarray]:
-    """Filters and biases that answer raw pixels as the given ones answer normalised pixels.
+    """Filters and biases that answer raw pixels less `MEAN_PIXEL` as the given ones answer normalised pixels.
 
     For grey images the filters shrink to one channel, which cuts the work to a third.
     """
-    scaled = filters * (1 / (255 * CHANNEL_DEVIATIONS)).astype(np.float32)[:, None, None]
-    shifted = biases - filters.sum(axis=(2, 3)) @ (CHANNEL_MEANS / CHANNEL_DEVIATIONS)
-    return scaled.sum(axis=1, keepdims=True) if channels == 1 else scaled, shifted.astype(np.float32)
+    scaled = filters / (255 * CHANNEL_DEVIATIONS)[:, None, None]
+    shifted = biases + scaled.sum(axis=(2, 3)) @ (MEAN_PIXEL - 255 * CHANNEL_MEANS)
+    merged = scaled.sum(axis=1, keepdims=True) if channels == 1 else scaled
+    return merged.astype(np.float32), shifted.astype(np.float32)
 
 
 def flip(images: np.ndarray, flipped: np.ndarray) -> np.ndarray:
