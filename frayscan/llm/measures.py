@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import string
 from collections import Counter
 from functools import cached_property
@@ -67,6 +68,11 @@ class Text:
         """How often the most frequent word occurs."""
         return max(self.word_counts.values(), default=0)
 
+    @cached_property
+    def n_echoes(self) -> int:
+        """Words that equal the one before."""
+        return sum(map(operator.eq, self.words, self.words[1:]))
+
     @cached_property
     def n_repeat_words(self) -> int:
         """Words inside any five-word phrase that occurs more than once, its first occurrence included."""

@@ -35,6 +35,7 @@ RULES = (
     Rule("too_short", lambda text: text.n_words < MIN_WORDS),
     Rule("repeated_phrases", lambda text: 100 * text.n_repeat_words > MAX_REPEATED_PERCENT * text.n_words),
     Rule("repeated_lines", lambda text: 2 * text.n_dup_lines > len(text.lines)),
+    Rule("stuttering", lambda text: 3 * text.n_echoes > text.n_words),
     Rule("dominant_word", lambda text: text.n_top_word > 5 + 0.3 * text.n_words),
     Rule("symbols", lambda text: 25 * text.n_symbols > text.word_chars),
     Rule("few_letters", lambda text: 2 * text.n_letters < text.word_chars),
