@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frayscan.llm import pii, secrets
 from frayscan.llm.decontamination import mark_contamination
 from frayscan.llm.jaccard_join import jaccard_join
+from frayscan.llm.language_model import score_texts, train_ngram_model
+from frayscan.llm.licenses import find_licenses
 from frayscan.llm.line_dedup import drop_repeated_lines
 from frayscan.llm.packing import pack_pieces
+from frayscan.llm.pii_examples import made_up_examples
+from frayscan.llm.quality_classifier import score_quality, train_quality_model
 from frayscan.llm.quality_rules import MAX_REPEATED_PERCENT, MIN_WORDS, apply_rules
+from frayscan.llm.secret_examples import made_up_credentials
+from frayscan.llm.spans import list_spans
 from frayscan.llm.tokenizing import cut_pieces
 from frayscan.sources.endpoints import Files
 
@@ -32,6 +40,19 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the pattern matches, and all spans."""
+    docs = _documents(spark, data_dir)
+    model = pii.train_pii_model(made_up_examples(docs))
+    return _span_report(pii.find_personal_data(docs, model), pii.PATTERN_KINDS)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good text, by a classifier trained on the corpus's own weak labels."""
+    docs = _documents(spark, data_dir)
+    return score_quality(docs, train_quality_model(docs)).select("doc_id", "quality", "kept")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that the corpus has shown before, and where those were."""
     deduplicated = drop_repeated_lines(_documents(spark, data_dir))
@@ -48,6 +69,29 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(_documents(spark, data_dir), shingle_words=3, threshold=0.9)
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document: counts and a digest of the pattern matches, and all spans."""
+    docs = _documents(spark, data_dir)
+    model = secrets.train_secret_model(made_up_credentials(docs))
+    return _span_report(secrets.find_secrets(docs, model), secrets.PATTERN_KINDS)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of four fifths of the corpus, beside that under word counts."""
+    is_held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    docs = _documents(spark, data_dir).withColumn("held_out", is_held_out)
+    model = train_ngram_model(docs.where(~F.col("held_out")))
+    return score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of `benchmark`, and a digest of the items concerned."""
     marked = mark_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -62,6 +106,11 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and each notice with its place and its differences in wording."""
+    return find_licenses(_documents(spark, data_dir)).select("doc_id", "licenses", "notices")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether it passes all rules."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -73,3 +122,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", spread=True).select("doc_id", "text")
+
+
+def _span_report(scanned: DataFrame, pattern_kinds: Sequence[str]) -> DataFrame:
+    matches = F.filter("spans", lambda span: span["by_pattern"])
+    counts = [
+        (F.size(matches) - F.size(F.array_remove(matches["kind"], kind))).cast("long").alias(f"n_{kind}")
+        for kind in pattern_kinds
+    ]
+    digest = F.sha2(list_spans(matches), 256).alias("base_sha256")
+    return scanned.select("doc_id", *counts, digest, list_spans(F.col("spans")).alias("spans"))
