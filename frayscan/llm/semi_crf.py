@@ -108,6 +108,7 @@ class SemiCrf:
             chances[nodes] = np.exp(opening[starts] + scores[nodes] - closing[nodes, None]) * turns.sum(axis=2)[:, None]
             n_lengths = lattice.depths[nodes[0]]
             opened[starts[:, :n_lengths]] += chances[nodes, :n_lengths]
+        counts[N_BUCKETS + OUTSIDE] += opened[lattice.depths == 0].sum(axis=0)
         buckets, n_features = lattice.features.ravel(), lattice.features.shape[1]
         for label in range(1, counts.shape[1]):
             of_candidates = chances[lattice.ends, lattice.lengths - 1, label]
