@@ -1,4 +1,8 @@
-"""Probabilistic automata inferred from example strings by state merging (ALERGIA; Carrasco and Oncina, 1994)."""
+"""Probabilistic automata inferred from example strings by state merging (ALERGIA; Carrasco and Oncina, 1994).
+
+The prefix tree of random strings thins out within a few symbols, too soon for the test on next symbols to notice that a
+format has a fixed length. States must therefore also agree in how many symbols are still to come.
+"""
 
 from __future__ import annotations
 
@@ -36,6 +40,7 @@ class Automaton:
 @dataclass(eq=False)
 class _State:
     counts: Counter[str] = field(default_factory=Counter)
+    lengths_left: Counter[int] = field(default_factory=Counter)
     children: dict[str, _State] = field(default_factory=dict)
 
 
@@ -47,23 +52,24 @@ def infer_automata(strings: DataFrame, significance: float) -> dict[str, Automat
     ended = F.concat("symbols", F.array(F.lit(END)))
     edges = strings.select("label", "symbols", F.posexplode(ended).alias("depth", "symbol"))
     source, target = (F.xxhash64(F.slice("symbols", 1, F.col("depth") + step)) for step in (0, 1))
-    counted = edges.groupBy("label", "depth", source, "symbol", target).count()
+    counted = edges.groupBy("label", "depth", source, "symbol", target, F.size("symbols")).count()
 
     trees: dict[str, dict[int, _State]] = defaultdict(lambda: defaultdict(_State))
-    for label, _, parent, symbol, child, count in sorted(counted.collect()):
-        trees[label][parent].counts[symbol] = count
+    for label, depth, parent, symbol, child, length, count in sorted(counted.collect()):
+        trees[label][parent].counts[symbol] += count
+        trees[label][parent].lengths_left[length - depth] += count
         if symbol != END:
             trees[label][parent].children[symbol] = trees[label][child]
     return {label: _compile(_merge(next(iter(tree.values())), significance)) for label, tree in trees.items()}
 
 
 def _merge(root: _State, significance: float) -> list[_State]:
-    """Take the busiest undecided state: fold it into the first kept state that is compatible, or keep it too."""
+    """Take the busiest undecided state: fold it into the most similar compatible kept state, or keep it too."""
     kept, tolerance = {root: None}, sqrt(log(2 / significance) / 2)
     while frontier := [(state, symbol) for state in kept for symbol, to in state.children.items() if to not in kept]:
         parent, symbol = max(frontier, key=lambda edge: edge[0].counts[edge[1]])
         candidate = parent.children[symbol]
-        by_likeness = sorted(kept, key=lambda state: _distance(state, candidate))
+        by_likeness = sorted(kept, key=lambda state: sum(_distances(state, candidate)))
         if twin := next((state for state in by_likeness if _compatible(state, candidate, tolerance)), None):
             parent.children[symbol] = twin
             _fold(twin, candidate)
@@ -72,10 +78,14 @@ def _merge(root: _State, significance: float) -> list[_State]:
     return list(kept)
 
 
-def _distance(a: _State, b: _State) -> float:
-    """The largest difference between the two states' frequencies of any symbol."""
-    n_a, n_b = a.counts.total(), b.counts.total()
-    return max(abs(a.counts[symbol] / n_a - b.counts[symbol] / n_b) for symbol in a.counts.keys() | b.counts.keys())
+def _distances(a: _State, b: _State) -> tuple[float, float]:
+    return _largest_gap(a.counts, b.counts), _largest_gap(a.lengths_left, b.lengths_left)
+
+
+def _largest_gap(a: Counter, b: Counter) -> float:
+    """The largest difference between the two frequencies of any outcome."""
+    n_a, n_b = a.total(), b.total()
+    return max(abs(a[outcome] / n_a - b[outcome] / n_b) for outcome in a.keys() | b.keys())
 
 
 def _compatible(kept: _State, candidate: _State, tolerance: float) -> bool:
@@ -84,7 +94,7 @@ def _compatible(kept: _State, candidate: _State, tolerance: float) -> bool:
     while pairs:
         a, b = pairs.pop()
         allowed = tolerance * (a.counts.total() ** -0.5 + b.counts.total() ** -0.5)
-        if _distance(a, b) > allowed:
+        if max(_distances(a, b)) > allowed:
             return False
         # Below that count no difference can be significant.
         busy = (symbol for symbol in b.children if symbol in a.children and b.counts[symbol] > tolerance**2)
@@ -97,6 +107,7 @@ def _fold(kept: _State, candidate: _State) -> None:
     while pairs:
         a, b = pairs.pop()
         a.counts.update(b.counts)
+        a.lengths_left.update(b.lengths_left)
         for symbol, child in b.children.items():
             if a.children.setdefault(symbol, child) is not child:
                 pairs.append((a.children[symbol], child))

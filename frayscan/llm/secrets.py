@@ -115,13 +115,14 @@ def _symbols(token: str, heads: Sequence[str]) -> list[str]:
 
 
 def _common_heads(examples: DataFrame) -> list[str]:
-    """The longest openings that a tenth of some credential format's examples have."""
+    """The longest openings that a tenth of some format's examples have, and whose last character is no accident."""
     secrets = examples.where(~F.col("label").startswith(ORDINARY))
     lengths = F.sequence(*map(F.lit, _HEAD_LENGTHS))
     openings = F.array_distinct(F.transform(lengths, lambda length: F.left("text", length)))
     counted = secrets.select("label", F.explode(openings).alias("head")).groupBy("label", "head").count()
     totals = secrets.groupBy("label").agg(F.count("*").alias("total"))
     is_common = F.col("count") >= F.greatest(F.col("total") * _HEAD_SHARE, F.lit(_HEAD_EXAMPLES))
-    common = {row.head for row in counted.join(totals, "label").where(is_common).collect()}
-    longest = [head for head in common if not any(other != head and other.startswith(head) for other in common)]
+    counts = {(label, head): n for label, head, n, _ in counted.join(totals, "label").where(is_common).collect()}
+    fixed = {head for (label, head), n in counts.items() if 2 * n > counts.get((label, head[:-1]), n)}
+    longest = [head for head in fixed if not any(other != head and other.startswith(head) for other in fixed)]
     return sorted(longest, key=lambda head: (-len(head), head))
