@@ -275,7 +275,8 @@ def _score_by_join(docs: DataFrame, model: NgramModel, scorer: _Scorer) -> DataF
     questions = map_texts(texts, ask, "ngram array<long>, block array<long>")
     probed = (
         questions.select("key", F.inline(F.arrays_zip("ngram", "block")))
-        .join(model.shards.mapInArrow(list_blocks, "block long, bits binary").hint("merge"), "block")
+        .join(model.shards.mapInArrow(list_blocks, "block long, bits binary").hint("merge"), "block", "left")
+        .withColumn("bits", F.coalesce("bits", F.lit(bytes(BLOCK_BYTES))))
         .select("key", "ngram", F.arrow_udf(probe, "long")("ngram", "bits").alias("level"))
         .join(model.shards.mapInArrow(list_words, "ngram long, exact long").hint("merge"), "ngram", "left")
         .fillna({"exact": 0})

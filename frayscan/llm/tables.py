@@ -45,9 +45,9 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def unused_name(rows: DataFrame) -> str:
+def unused_name(*tables: DataFrame) -> str:
     """A name for a helper column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
+    taken = {name.lower() for rows in tables for name in rows.columns}
     return next(name for number in count() if (name := f"_helper{number}") not in taken)
 
 
@@ -59,12 +59,18 @@ def with_fields(docs: DataFrame, results: Column) -> DataFrame:
 
 def with_findings(docs: DataFrame, findings: DataFrame, max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Add the columns of stored `findings`, which have at most one row per document `key`; null where there is none."""
-    name = unused_name(docs)
+    name = unused_name(docs, findings)
     packed = findings.select(F.struct("*").alias(name)).hint(join_strategy(findings, max_broadcast_bytes))
     joined = docs.join(packed, document_key() == F.col(name)["key"], "left")
     return _unpack(joined.withColumn(name, F.col(name).dropFields("key")), name)
 
 
+def with_group_value(rows: DataFrame, key: str, aggregate: Column) -> DataFrame:
+    """Give every row an aggregate over its group, without a window that would put a hot group in one task."""
+    # Spark splits the hot keys of a join only if neither side is still being aggregated in the join's own stage.
+    return rows.join(rows.groupBy(key).agg(aggregate).hint("rebalance"), key)
+
+
 def join_strategy(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> str:
     """The join hint for stored `rows` of any type: a broadcast if their measured size allows, else a shuffle."""
     overhead = rows.count() * _ROW_OVERHEAD_BYTES
