@@ -69,7 +69,8 @@ def _stretches(lines: DataFrame) -> DataFrame:
     in_document = Window.partitionBy("key").orderBy("index")
     chars_to = F.sum("chars").over(in_document)
     place = F.struct("number", (chars_to - F.col("chars")).alias("chars_from"), chars_to.alias("chars_to"))
-    members = lines.join(ids, ["high", "low"]).select(
+    named = lines.join(ids, ["high", "low"]).drop("high", "low")
+    members = named.distinct().select(
         "key",
         (F.col("index") - F.row_number().over(in_document)).alias("stretch"),
         F.struct(place.alias("place"), "symbol").alias("member"),
