@@ -69,6 +69,13 @@ def whole_clips(videos: DataFrame, sampler: Sampler, length: int, repair: bool =
     return decoded.withColumn("clip", fill_forward(F.col("clip"))) if repair else decoded
 
 
+def repaired_videos(videos: DataFrame) -> DataFrame:
+    """As `whole_clips` with `repair`, but `clip` has all of a video's images from its first readable one on."""
+    images = F.array_compact(fill_forward(F.transform("pictures", decode_picture)))
+    readable = _sample(videos, raw.all_indexes).where(F.exists("pictures", is_readable))
+    return readable.withColumn("clip", images).drop("pictures")
+
+
 def strided_clips(videos: DataFrame, length: int = WINDOW_FRAMES) -> DataFrame:
     """The clips of the descriptor models."""
     return whole_clips(videos, strided(length), length)
