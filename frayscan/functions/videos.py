@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from frayscan.defaults import FRAME_RATE, SEED
 from frayscan.functions.draws import uniform
-from frayscan.kernels.pixels import resize, to_colour
+from frayscan.kernels.pixels import to_colour
 
 # Gives a file's frames as (row, column, channel) bytes, and raises ValueError where it cannot go on.
 FrameReader = Callable[[bytes], Iterable[np.ndarray]]
@@ -82,8 +82,8 @@ def pictures_at(video: Column, indexes: Column) -> Column:
     return F.arrow_udf(cut_frames, "array<binary>").asNondeterministic()(video, indexes)
 
 
-def to_raw_video(video: Column, read_frames: FrameReader, side: int) -> Column:
-    """A file of another format as a raw video of `side` by `side` pictures, up to where it is damaged.
+def to_raw_video(video: Column, read_frames: FrameReader) -> Column:
+    """A file of another format as a raw video with pictures of the same size, up to where it is damaged.
 
     A file with more frames than a raw video can hold is an error; cut it into parts first.
     """
@@ -92,8 +92,9 @@ def to_raw_video(video: Column, read_frames: FrameReader, side: int) -> Column:
         frames = []
         with suppress(ValueError):
             for pixels in read_frames(content):
-                [planes] = to_colour(resize(np.atleast_3d(pixels).transpose(2, 0, 1)[None], side, side))
-                picture = b"P6\n%d %d\n255\n" % (side, side) + planes.transpose(1, 2, 0).astype(np.uint8).tobytes()
+                [planes] = to_colour(np.atleast_3d(pixels).transpose(2, 0, 1)[None])
+                _, height, width = planes.shape
+                picture = b"P6\n%d %d\n255\n" % (width, height) + planes.transpose(1, 2, 0).astype(np.uint8).tobytes()
                 frames.append(len(picture).to_bytes(_LENGTH_BYTES, "big") + picture)
         return b"".join([_MAGIC, len(frames).to_bytes(2, "big"), *frames])
 
