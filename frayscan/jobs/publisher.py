@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frayscan.defaults import FRAME_RATE
+from frayscan.functions.videos import frame_count
 from frayscan.operators.frames import parse_frames, stamp_frames, to_frame_messages
+from frayscan.operators.joins import broadcast_if_small
 from frayscan.operators.ordering import row_in_partition
-from frayscan.session import cached
-from frayscan.sources import schemas
-from frayscan.sources.endpoints import Source, Topic
+from frayscan.session import scratch_folder
+from frayscan.sources import schemas, storage
+from frayscan.sources.endpoints import Files, Source, Topic
 
 _ORDER = ("camera_id", "ts_ms", "recording_id", "frame_idx")
 
@@ -21,14 +23,48 @@ def publish_recordings(recordings: DataFrame, sink: Source, default_rate: float
     Frames whose id the sink already has are left out, so a retry publishes nothing twice.
     """
     published = parse_frames(sink.read_written(recordings.sparkSession, schemas.FRAME_RECORDS))
-    frames = stamp_frames(recordings, default_rate).join(published.select("frame_id"), "frame_id", "left_anti")
+    frames = unpublished_frames(recordings, published, default_rate)
+    # Each range of the sorted frames is a partition, and a busy camera runs on through consecutive ones.
+    messages = to_frame_messages(frames.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER))
+    messages = messages.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": row_in_partition()})
     if isinstance(sink, Topic):
-        # A broker keeps a key's messages in order only if one producer sends them all.
-        sink.append(to_frame_messages(frames.repartition("camera_id").sortWithinPartitions(*_ORDER)))
-        return
-    # In a folder each file is a partition, and a busy camera runs on through consecutive ones.
-    next_offset = published.agg(F.max("msg_offset") + 1).first()[0] or 0
-    with cached(frames):
-        messages = to_frame_messages(frames.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER))
-        positions = {"msg_partition": F.spark_partition_id(), "msg_offset": next_offset + row_in_partition()}
-        sink.with_options(compression="zstd").append(messages.withColumns(positions))
+        _send_in_waves(messages, sink)
+    else:
+        offset = F.col("msg_offset") + (published.agg(F.max("msg_offset") + 1).first()[0] or 0)
+        sink.with_options(compression="zstd").append(messages.withColumn("msg_offset", offset))
+
+
+def unpublished_frames(recordings: DataFrame, published: DataFrame, default_rate: float = FRAME_RATE) -> DataFrame:
+    """The stamped frames whose id is not among `published`. A recording that is all there is not even opened."""
+    parts = F.split("frame_id", ":")
+    ids = published.select(parts[0].try_cast("bigint").alias("recording_id"), F.get(parts, 1).alias("index"))
+    indexes = F.collect_set("index")
+    progress = (
+        ids.join(recordings.select("recording_id"), "recording_id", "left_semi")
+        .groupBy("recording_id")
+        .agg(F.size(indexes).alias("n_sent"), F.array_join(indexes, ",").alias("sent"))
+    )
+    known = recordings.join(broadcast_if_small(progress.checkpoint()), "recording_id", "left")
+    unfinished = known.where(F.isnull("n_sent") | (F.col("n_sent") < frame_count(F.col("content"))))
+    frames = stamp_frames(unfinished, default_rate, "sent")
+    return frames.where("sent IS NULL OR find_in_set(string(frame_idx), sent) = 0").drop("sent")
+
+
+def _send_in_waves(messages: DataFrame, topic: Topic) -> None:
+    """A broker keeps a key's order only while one producer sends it, so a camera's partitions go one after another."""
+    spark = messages.sparkSession
+    outbox = Files(scratch_folder(spark, "outbox"), options={"compression": "zstd"})
+    stored = outbox.create(messages, partition_by=["msg_partition"])
+    spans = stored.groupBy("msg_key").agg(F.min("msg_partition").alias("first"), F.max("msg_partition").alias("last"))
+    split = spans.where("first < last").collect()  # At most one camera per partition.
+
+    def send(rows: DataFrame) -> None:
+        topic.append(rows.repartition("msg_partition").sortWithinPartitions("msg_partition", "msg_offset"))
+
+    key, partition = F.col("msg_key"), F.col("msg_partition")
+    send(stored.where(~key.isin([camera.msg_key for camera in split])))
+    for wave in range(max((camera.last - camera.first + 1 for camera in split), default=0)):
+        due = [(camera.msg_key, camera.first + wave) for camera in split if camera.first + wave <= camera.last]
+        turns = F.broadcast(spark.createDataFrame(due, "msg_key binary, msg_partition int"))
+        send(stored.where(partition.isin([number for _, number in due])).join(turns, turns.columns, "left_semi"))
+    storage.remove(spark, outbox.path)

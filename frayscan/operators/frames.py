@@ -15,6 +15,7 @@ from frayscan.operators.videos import explode_frames
 RECORD_ID = ("msg_partition", "msg_offset")
 FRAME_ORDER = ("msg_timestamp", *RECORD_ID)
 RECORD_COLUMNS = ("msg_key", "msg_value", "msg_headers", *FRAME_ORDER)
+TIME_SOURCES = ("record", "capture")
 
 
 def header(name: str) -> Column:
@@ -49,17 +50,24 @@ def usable_frames(records: DataFrame, decoder: Decoder | None = None) -> DataFra
     return decode_frames(records.where(F.col("msg_key").isNotNull()), decoder).where("readable")
 
 
+def frame_time_ms(source: str) -> Column:
+    """When a parsed frame was sent ('record'), or when it was taken as far as its camera says ('capture')."""
+    if source not in TIME_SOURCES:
+        raise ValueError(f"the time source must be one of {', '.join(TIME_SOURCES)}")
+    return F.coalesce("capture_ms", "ts_ms") if source == "capture" else F.col("ts_ms")
+
+
 def timed_by_capture(frames: DataFrame) -> DataFrame:
     """Make `ts_ms` the time the camera took the frame, where it says so, and note which in `time_source`."""
     return frames.withColumns(
         {
-            "ts_ms": F.coalesce("capture_ms", "ts_ms"),
+            "ts_ms": frame_time_ms("capture"),
             "time_source": F.when(F.col("capture_ms").isNull(), "record").otherwise("header"),
         }
     )
 
 
-def stamp_frames(recordings: DataFrame, default_rate: float = FRAME_RATE) -> DataFrame:
+def stamp_frames(recordings: DataFrame, default_rate: float = FRAME_RATE, *others: str) -> DataFrame:
     """Each readable frame of each recording, with its camera, its time and an id that a rerun repeats."""
     camera = F.coalesce(F.nullif("camera_id", F.lit("")), F.concat(F.lit("rec-"), "recording_id"))
     offset = frame_offset_ms(F.col("frame_idx"), frame_rate(F.col("fps"), default_rate))
@@ -71,6 +79,7 @@ def stamp_frames(recordings: DataFrame, default_rate: float = FRAME_RATE) -> Dat
         (F.unix_millis("started_at") + offset).alias("ts_ms"),
         F.concat_ws(":", "recording_id", "frame_idx").alias("frame_id"),
         "picture",
+        *others,
     )
 
 
