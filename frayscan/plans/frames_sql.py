@@ -25,6 +25,15 @@ SELECT msg_partition, msg_offset, camera_id, ts_ms, CAST(epoch_ms(ts_ms) AS DATE
 FROM frames
 """
 
+DAILY_TOTALS = f"""
+WITH {FRAMES}
+SELECT CAST(epoch_ms(ts_ms) AS DATE) AS frame_date, count(*) AS n_records, count(DISTINCT camera_id) AS n_cameras,
+       CAST(coalesce(sum(octet_length(msg_value)), 0) AS BIGINT) AS n_bytes,
+       CAST(coalesce(sum(CAST('0x' || md5(msg_value)[:6] AS BIGINT)), 0) AS BIGINT) AS value_checksum
+FROM frames
+GROUP BY ALL
+"""
+
 LATE_FRAMES = f"""
 WITH {FRAMES}
 SELECT msg_partition, msg_offset, camera_id, ts_ms,

@@ -42,6 +42,14 @@ FROM pairs
 GROUP BY ALL
 """
 
+RECORDS_AFTER_EXPIRY = f"""
+WITH {_PAIRS}
+SELECT msg_partition, msg_offset, camera_id, ts_ms, md5(msg_value) AS value_md5,
+       if(ts_ms < epoch_ms(TIMESTAMP '2025-03-12'), 'highlight', 'recent') AS kept_as
+FROM frames
+WHERE kept_as = 'recent' OR (msg_partition, msg_offset) IN (SELECT (frame_partition, frame_offset) FROM pairs)
+"""
+
 CUT_LIST = f"""
 WITH {ALERTS}, files AS (
     SELECT recording_id, camera_id, CAST(floor(epoch_us(started_at) / 1000) AS BIGINT) AS started_ms,
