@@ -19,6 +19,7 @@ from frayscan.defaults import LATENESS_MS, TRIGGER_INTERVAL
 from frayscan.functions.pictures import Decoder, decode_with_opencv, python_decoder
 from frayscan.operators.highlights import ClipSpan
 from frayscan.session import create_session
+from frayscan.sources.archives import Archive
 from frayscan.sources.endpoints import Database, Files, Sink, Topic
 from frayscan.streaming.runs import Run
 
@@ -48,10 +49,11 @@ def seconds(text: str) -> int:
 
 _OPTIONS = {
     "alerts": (endpoint, "alert messages"),
-    "archive": (Files, "the frame archive"),
+    "archive": (Archive, "the frame archive"),
+    "batch_limit": (int, "most messages of a topic, or files of a folder, in one batch"),
     "catalog": (Files, "table with file_name, camera_id and taken_at of each still"),
-    "checkpoint": (str, "shared folder for the stream's progress"),
     "clip_frames": (endpoint, "the frames of each clip path"),
+    "cutoff": (date.fromisoformat, "first UTC date that is kept whole, as YYYY-MM-DD"),
     "data": (Files, "table of feature clips or of labelled videos"),
     "data_dir": (str, "folder of the input tables"),
     "dead_letters": (endpoint, "messages that cannot be handled"),
@@ -59,18 +61,23 @@ _OPTIONS = {
     "documents": (endpoint, "highlight documents"),
     "events": (endpoint, "the event table"),
     "features": (Files, "feature vectors of frames"),
+    "file_bytes": (int, "size that merged files should have"),
     "folder": (str, "folder of media files"),
     "fps": (float, "frame rate of recordings that state none"),
     "frames": (endpoint, "frame messages"),
+    "late_by": (str, "whose newest frame a frame is late against: camera or partition"),
     "model": (str, "name of the model in the weights table"),
     "name": (str, "a function of frayscan.plans, such as dashboard.kpi_counts"),
     "out": (Files, "folder to write to"),
+    "outcomes": (endpoint, "what became of each frame"),
     "recipe": (str, f"one of {', '.join(RECIPES)}"),
     "recordings": (Files, "table of recorded camera files"),
     "rejected": (endpoint, "rows that are set aside"),
     "since": (date.fromisoformat, "first UTC date, as YYYY-MM-DD"),
     "sink": (endpoint, "where the results go"),
+    "start": (str, "where a new job starts on a topic: latest (if live) or earliest (on a backlog)"),
     "threshold": (float, "least confidence of an alert"),
+    "time_source": (str, "a frame's time: record, when it was sent, or capture, when it was taken"),
     "until": (date.fromisoformat, "last UTC date, as YYYY-MM-DD"),
     "weights": (Files, "a weights table, or an .onnx file"),
     "window": (int, "frames per window, if not the number that the model was saved with"),
@@ -94,7 +101,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = settings.pop("command")
     if "trigger" in settings:
         live = Run.live(settings.pop("checkpoint"), settings.pop("trigger"), settings.pop("delay"))
-        settings["run"] = Run(live.checkpoint, unordered=True) if settings.pop("backlog") else live
+        backlog = Run(live.checkpoint, expects_more=settings.pop("more_to_come"))
+        settings["run"] = backlog if settings.pop("backlog") or backlog.expects_more else live
         settings |= {name: settings["run"].receipted(settings[name], name) for name in _sink_names(command)}
     if "before" in settings:
         settings["span"] = ClipSpan(settings.pop("before"), settings.pop("after"))
@@ -107,10 +115,11 @@ def _sink_names(command: Callable[..., None]) -> list[str]:
 
 def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "run":
-        options.add_argument("--checkpoint", required=True, help=_OPTIONS["checkpoint"][1])
+        options.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
         options.add_argument("--trigger", default=TRIGGER_INTERVAL, help="time between batches (default: %(default)s)")
         options.add_argument("--delay", type=seconds, default=LATENESS_MS, help="seconds to wait for rows out of order")
         options.add_argument("--backlog", action="store_true", help="handle what is there, drop nothing as late, stop")
+        options.add_argument("--more-to-come", action="store_true", help="a backlog whose undecided rows keep waiting")
     elif parameter.name == "span":
         options.add_argument("--before", type=seconds, default=ClipSpan.before_ms, help="seconds kept before an alert")
         options.add_argument("--after", type=seconds, default=ClipSpan.after_ms, help="seconds kept after an alert")

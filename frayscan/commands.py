@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frayscan.defaults import ALERT_THRESHOLD, FRAME_RATE, LATENESS_MS, WINDOW_FRAMES
 from frayscan.functions.pictures import Decoder
-from frayscan.jobs import datasets, exports
+from frayscan.functions.times import midnight_ms
+from frayscan.jobs import datasets, exports, upkeep
 from frayscan.jobs.backfill import backfill_predictions
 from frayscan.jobs.publisher import publish_recordings
-from frayscan.jobs.system import recordings_to_highlights
+from frayscan.jobs.system import frames_to_highlights, recordings_to_highlights
 from frayscan.models.store import load_model, load_onnx_model, load_tensors
 from frayscan.operators.alerts import accepted, fights, parse_alerts
 from frayscan.operators.audits import confirm_alerts
@@ -20,15 +21,16 @@ from frayscan.operators.highlights import ClipSpan
 from frayscan.operators.incidents import as_incidents, merge_incidents
 from frayscan.operators.scoring import Scorer
 from frayscan.sources import folders, schemas
-from frayscan.sources.endpoints import Files, Sink, Source
+from frayscan.sources.archives import Archive
+from frayscan.sources.endpoints import Files, Sink, Source, Topic
 from frayscan.streaming import alerts as alert_streams
 from frayscan.streaming import frames as frame_streams
 from frayscan.streaming.dashboard import Monitor, start_activity
 from frayscan.streaming.detector import Detector, DetectorSinks
 from frayscan.streaming.highlights import HighlightSinks, start_highlights
-from frayscan.streaming.matching import FootageMatcher, arrivals
+from frayscan.streaming.matching import matching_job
 from frayscan.streaming.runs import Run
-from frayscan.streaming.sequences import SequenceJob
+from frayscan.streaming.sequences import sequence_job
 from frayscan.training import recipes
 
 DESCRIPTOR_MODEL = "hog_linear"
@@ -61,12 +63,38 @@ def detect(
     window: int | None = None,
     threshold: float = ALERT_THRESHOLD,
     decoder: Decoder | None = None,
+    time_source: str = "record",
+    late_by: str = "camera",
+    start: str | None = None,
+    batch_limit: int | None = None,
 ) -> None:
     """Score every window of the frame stream and send out the fights."""
     sinks = DetectorSinks(alerts, events, rejected=rejected)
-    records = frames.read_stream(spark, schemas.FRAME_RECORDS, spread=True)
+    records = run.feed(spark, _frame_source(frames, run, start, batch_limit), schemas.FRAME_RECORDS, spread=True)
     detector = Detector(_scorer(spark, weights, model, window), sinks, run, threshold)
-    detector.start_on_records(records, decoder).awaitTermination()
+    if late_by == "camera":
+        detector.on_records(records, decoder, time_source).run_to_end()
+    elif (late_by, time_source) == ("partition", "record"):
+        detector.on_punctual_records(records, decoder, _delay_ms(run)).run_to_end()
+    else:
+        raise ValueError("frames are late by camera, or by partition when they are timed by their record")
+
+
+def watch(
+    spark: SparkSession,
+    frames: Source,
+    weights: Files,
+    out: Files,
+    run: Run,
+    span: ClipSpan,
+    model: str = DESCRIPTOR_MODEL,
+    threshold: float = ALERT_THRESHOLD,
+    decoder: Decoder | None = None,
+    time_source: str = "record",
+) -> None:
+    """Run detector and alert consumer together, from the frame stream to highlight documents."""
+    source, scorer = _frame_source(frames, run), _scorer(spark, weights, model)
+    frames_to_highlights(spark, source, scorer, out, run, time_source, threshold, span, decoder)
 
 
 def detect_stills(
@@ -75,15 +103,14 @@ def detect_stills(
     catalog: Files,
     alerts: Sink,
     weights: Files,
-    checkpoint: str,
+    run: Run,
+    outcomes: Sink | None = None,
     model: str = DESCRIPTOR_MODEL,
     threshold: float = ALERT_THRESHOLD,
 ) -> None:
-    """Run the detector on the JPEG files that have arrived in a folder since it last ran."""
-    detector = Detector(_scorer(spark, weights, model), DetectorSinks(alerts), Run(checkpoint), threshold)
-    with folders.small_file_scans(spark):
-        images = folders.read_images(spark, folder, stream=True)
-        detector.start_on_stills(images, catalog.read(spark, schemas.JPEG_FILES)).awaitTermination()
+    """Follow a folder of JPEG stills and their catalog, detect fights and account for every file."""
+    detector = Detector(_scorer(spark, weights, model), DetectorSinks(alerts, outcomes=outcomes), run, threshold)
+    detector.follow_stills(folder, catalog.read_stream(spark, schemas.JPEG_FILES))
 
 
 def detect_features(
@@ -97,13 +124,13 @@ def detect_features(
 ) -> None:
     """Run the detector on the vectors of cameras that describe their own frames."""
     detector = Detector(_scorer(spark, weights, model), DetectorSinks(alerts), run, threshold)
-    detector.start_on_features(features.read_stream(spark, schemas.FRAME_FEATURES)).awaitTermination()
+    detector.on_features(run.feed(spark, features, schemas.FRAME_FEATURES)).run_to_end()
 
 
 def highlights(
     spark: SparkSession,
     alerts: Source,
-    archive: Files,
+    archive: Archive,
     documents: Sink,
     clip_frames: Sink,
     dead_letters: Sink,
@@ -126,7 +153,7 @@ def monitor(
     decoder: Decoder | None = None,
 ) -> None:
     """Keep the dashboard's counters, camera status and alert log current."""
-    streams = _frame_stream(spark, frames), _alert_stream(spark, alerts)
+    streams = _frame_stream(spark, frames, run), _alert_stream(spark, alerts)
     Monitor(out).start(*streams, run, threshold, decoder).awaitTermination()
 
 
@@ -147,7 +174,7 @@ def system(
 
 def backfill(
     spark: SparkSession,
-    archive: Files,
+    archive: Archive,
     weights: Files,
     out: Files,
     model: str = DESCRIPTOR_MODEL,
@@ -164,7 +191,7 @@ def backfill(
 def confirm(
     spark: SparkSession,
     alerts: Source,
-    archive: Files,
+    archive: Archive,
     weights: Files,
     out: Files,
     span: ClipSpan,
@@ -199,30 +226,53 @@ def train(spark: SparkSession, recipe: str, data: Files, out: Files, weights: Fi
 
 
 def archive(spark: SparkSession, frames: Source, out: Files, run: Run) -> None:
-    """Keep the frame stream as an archive by date."""
-    frame_streams.start_archive(_frame_stream(spark, frames), out, run).awaitTermination()
+    """Keep the frame stream, from its earliest message, as an archive by date that is compacted as it grows."""
+    records = frames.read_stream(spark, schemas.FRAME_RECORDS)
+    frame_streams.start_archive(records, Archive(out.path), run).awaitTermination()
+
+
+def compact(spark: SparkSession, archive: Archive, file_bytes: int = upkeep.FILE_BYTES) -> None:
+    """Merge the archive's small files, and list the replaced folders, which can then be deleted."""
+    upkeep.compact_archive(spark, archive, file_bytes)
+    print(*archive.obsolete_folders(spark), sep="\n")
+
+
+def expire(
+    spark: SparkSession, archive: Archive, alerts: Source, cutoff: date, span: ClipSpan, decoder: Decoder | None = None
+) -> None:
+    """Take old footage that no highlight shows out of the archive, and list the folders that can then be deleted."""
+    stored = accepted(parse_alerts(alerts.read(spark, schemas.ALERT_RECORDS)))
+    upkeep.expire_archive(archive, stored, midnight_ms(cutoff), span, decoder)
+    print(*archive.obsolete_folders(spark), sep="\n")
 
 
 def dedupe(spark: SparkSession, frames: Source, sink: Sink, rejected: Sink, run: Run) -> None:
     """Remove frames that a camera sent again within the delay."""
-    frame_streams.start_deduplication(_frame_stream(spark, frames), sink, rejected, run).awaitTermination()
+    frame_streams.start_deduplication(_frame_stream(spark, frames, run), sink, rejected, run).awaitTermination()
 
 
 def split_late(spark: SparkSession, frames: Source, sink: Sink, rejected: Sink, run: Run) -> None:
     """Set aside the frames that are more than the delay behind their partition."""
-    records = _frame_stream(spark, frames)
+    records = _frame_stream(spark, frames, run)
     frame_streams.start_lateness_split(records, sink, rejected, run, _delay_ms(run)).awaitTermination()
 
 
 def live_view(spark: SparkSession, frames: Source, out: Files, run: Run, decoder: Decoder | None = None) -> None:
     """Keep each camera's newest picture in a table."""
-    frame_streams.start_live_view(_frame_stream(spark, frames), out, run, decoder=decoder).awaitTermination()
+    frame_streams.start_live_view(_frame_stream(spark, frames, run), out, run, decoder=decoder).awaitTermination()
 
 
-def sequences(spark: SparkSession, features: Files, sink: Sink, run: Run, window: int = WINDOW_FRAMES) -> None:
+def sequences(
+    spark: SparkSession,
+    features: Files,
+    sink: Sink,
+    run: Run,
+    rejected: Sink | None = None,
+    window: int = WINDOW_FRAMES,
+) -> None:
     """Build each camera's sliding windows of feature vectors, in time order."""
-    job = SequenceJob(sink, run, window, _delay_ms(run))
-    job.run_to_end(features.read_stream(spark, schemas.FRAME_FEATURES))
+    stream = features.read_stream(spark, schemas.FRAME_FEATURES)
+    sequence_job(stream, sink, run, window, _delay_ms(run), rejected).run_to_end()
 
 
 def validate(spark: SparkSession, alerts: Source, sink: Sink, dead_letters: Sink, run: Run) -> None:
@@ -237,7 +287,7 @@ def notices(spark: SparkSession, alerts: Source, sink: Sink, run: Run, threshold
 
 def incidents(spark: SparkSession, alerts: Source, sink: Sink, run: Run, threshold: float = ALERT_THRESHOLD) -> None:
     """Report each incident once, when its camera has gone quiet."""
-    alert_streams.IncidentJob(sink, run, threshold).run_to_end(_alert_stream(spark, alerts))
+    alert_streams.incident_job(run.feed(spark, alerts, schemas.ALERT_RECORDS), sink, run, threshold).run_to_end()
 
 
 def merge_events(
@@ -254,12 +304,13 @@ def activity(
     alerts: Source,
     sink: Sink,
     run: Run,
+    rejected: Sink | None = None,
     threshold: float = ALERT_THRESHOLD,
     decoder: Decoder | None = None,
 ) -> None:
-    """Count frames and alerts per camera and five seconds."""
-    streams = _frame_stream(spark, frames), _alert_stream(spark, alerts)
-    start_activity(*streams, sink, run, threshold, decoder=decoder).awaitTermination()
+    """Count frames and alerts per camera and five seconds; a live run counts misdated alerts as rejected."""
+    streams = _frame_stream(spark, frames, run), _alert_stream(spark, alerts)
+    start_activity(*streams, sink, run, rejected, threshold, decoder=decoder).awaitTermination()
 
 
 def match(
@@ -272,12 +323,12 @@ def match(
     decoder: Decoder | None = None,
 ) -> None:
     """Match live alerts with live frames. The delay must cover the time that the detector takes."""
-    both = arrivals(_alert_stream(spark, alerts), _frame_stream(spark, frames), decoder)
-    FootageMatcher(sink, run, span).run_to_end(both)
+    streams = _alert_stream(spark, alerts), _frame_stream(spark, frames, run)
+    matching_job(*streams, sink, run, span, decoder).run_to_end()
 
 
 def export_videos(
-    spark: SparkSession, alerts: Source, archive: Files, out: Files, span: ClipSpan, decoder: Decoder | None = None
+    spark: SparkSession, alerts: Source, archive: Archive, out: Files, span: ClipSpan, decoder: Decoder | None = None
 ) -> None:
     """Write the footage around each alert as an MP4 file."""
     stored = accepted(parse_alerts(alerts.read(spark, schemas.ALERT_RECORDS)))
@@ -285,7 +336,7 @@ def export_videos(
 
 
 def export_incidents(
-    spark: SparkSession, alerts: Source, archive: Files, out: Files, span: ClipSpan, decoder: Decoder | None = None
+    spark: SparkSession, alerts: Source, archive: Archive, out: Files, span: ClipSpan, decoder: Decoder | None = None
 ) -> None:
     """Write the footage of each incident as one file."""
     stored = fights(parse_alerts(alerts.read(spark, schemas.ALERT_RECORDS)))
@@ -305,7 +356,7 @@ def query(spark: SparkSession, name: str, data_dir: str, out: Files | None = Non
 
 COMMANDS = (
     *(publish, detect, detect_stills, detect_features, highlights, monitor, system, backfill, import_videos, train),
-    *(archive, dedupe, split_late, live_view, sequences, confirm),
+    *(watch, archive, compact, expire, dedupe, split_late, live_view, sequences, confirm),
     *(validate, notices, incidents, merge_events, activity, match, export_videos, export_incidents, query),
 )
 
@@ -320,8 +371,16 @@ def _videos(spark: SparkSession, table: Files) -> DataFrame:
     return table.read(spark, schemas.VIDEO_FILES, spread=True)
 
 
-def _frame_stream(spark: SparkSession, frames: Source) -> DataFrame:
-    return frames.read_stream(spark, schemas.FRAME_RECORDS)
+def _frame_source(frames: Source, run: Run, start: str | None = None, batch_limit: int | None = None) -> Source:
+    """A new live job starts at a topic's latest frames. The limit counts a topic's messages or a folder's files."""
+    if isinstance(frames, Topic):
+        frames = frames.with_options(startingOffsets=start or ("latest" if run.is_live else "earliest"))
+    limit = "maxOffsetsPerTrigger" if isinstance(frames, Topic) else "maxFilesPerTrigger"
+    return frames.with_options(**{limit: str(batch_limit)}) if batch_limit else frames
+
+
+def _frame_stream(spark: SparkSession, frames: Source, run: Run) -> DataFrame:
+    return _frame_source(frames, run).read_stream(spark, schemas.FRAME_RECORDS)
 
 
 def _alert_stream(spark: SparkSession, alerts: Source) -> DataFrame:

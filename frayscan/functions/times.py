@@ -22,11 +22,6 @@ def floor_to(ms: Column, step_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(step_ms))
 
 
-def no_later_than_now(time: Column) -> Column:
-    """For a watermark: one row dated far ahead would otherwise make all that follow it late."""
-    return F.least(time, F.current_timestamp())
-
-
 def utc_date(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / DAY_MS).cast("int"))
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from frayscan.functions.images import Describer
 from frayscan.functions.pictures import Decoder
 from frayscan.operators.frames import FRAME_ORDER, RECORD_COLUMNS, decode_frames
-from frayscan.sources import folders
+from frayscan.session import scratch_folder
+from frayscan.sources import storage
 from frayscan.sources.endpoints import Files
+from frayscan.sources.stills import Stills, small_file_scans
 
 
 def store_per_frame(
@@ -28,6 +30,9 @@ def store_per_frame(
 
 def store_stills(spark: SparkSession, folder: str, table: Files) -> DataFrame:
     """Store `file_name` and the blue, green, red `image` of every file in `folder`; null if empty or corrupt."""
-    empty = folders.list_files(spark, folder, depth=1).where("n_bytes = 0").select(F.col("path").alias("file_name"))
-    with folders.small_file_scans(spark):
-        return table.create(folders.read_images(spark, folder).unionByName(empty, allowMissingColumns=True))
+    stills = Stills(folder, scratch_folder(spark, "stand-ins"))
+    stills.copy_skipped(spark)
+    with small_file_scans(spark):
+        stored = table.create(stills.read(spark))
+    storage.remove(spark, stills.stand_ins)
+    return stored

@@ -1,42 +1,76 @@
-"""The whole system on recorded footage: publisher, detector and alert consumer."""
+"""Several stages as one job: publisher, detector and alert consumer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from frayscan.defaults import ALERT_THRESHOLD, FRAME_RATE
+from frayscan.functions.pictures import Decoder
 from frayscan.jobs.publisher import publish_recordings
 from frayscan.operators.highlights import ClipSpan
 from frayscan.operators.scoring import Scorer
-from frayscan.sources import schemas
-from frayscan.sources.endpoints import Files
+from frayscan.sources import schemas, storage
+from frayscan.sources.endpoints import Files, Source
 from frayscan.streaming.detector import Detector, DetectorSinks
-from frayscan.streaming.highlights import DOCUMENTS, HighlightSinks, start_highlights
-from frayscan.streaming.runs import Run
+from frayscan.streaming.highlights import DOCUMENTS, HighlightSinks, consume_alerts
+from frayscan.streaming.runs import Run, await_all
 
+OUTCOMES = "msg_partition int, msg_offset bigint, camera_id string, ts_ms bigint, outcome string, p_fight double"
 
-def recordings_to_highlights(
-    recordings: DataFrame,
+
+def frames_to_highlights(
+    spark: SparkSession,
+    frames: Source,
     scorer: Scorer,
     folder: Files,
-    default_rate: float = FRAME_RATE,
+    run: Run,
+    time_source: str = "record",
     threshold: float = ALERT_THRESHOLD,
     span: ClipSpan = ClipSpan(),
+    decoder: Decoder | None = None,
 ) -> DataFrame:
-    """Run the three stages, each on what the last wrote under `folder`, and return the highlight documents.
+    """Run the detector and the alert consumer on one clock, with their sinks under `folder`; returns the documents.
 
-    Running it again on the same folder handles only the recordings that are new.
+    Clips are cut from the detector's own account of the frames, `outcomes`, so no picture is read twice. On a backlog
+    the consumer starts when that account is complete. On a live feed it waits for the detector's delay as well.
     """
-    spark = recordings.sparkSession
-    run = Run((folder / "checkpoints").path)
-    frames, alerts, documents = folder / "frames", folder / "alerts", folder / "highlights"
+    alerts, outcomes = folder / "alerts", folder / "outcomes"
+    sinks = DetectorSinks(alerts, folder / "events", rejected=folder / "rejected", outcomes=outcomes)
+    detector = Detector(scorer, sinks, run.stage("detector"), threshold)
+    feed = detector.run.feed(spark, frames, schemas.FRAME_RECORDS, spread=True)
+    detecting = detector.on_records(feed, decoder, time_source)
 
-    publish_recordings(recordings, frames, default_rate)
+    def footage(clips: DataFrame) -> DataFrame:
+        start_ms, end_ms = clips.agg(F.min("start_ms"), F.max("end_ms")).first()
+        near = outcomes.read_written(clips.sparkSession, OUTCOMES).where(F.col("ts_ms").between(start_ms, end_ms))
+        return near.where("outcome IN ('scored', 'no_window')").withColumn("msg_timestamp", F.timestamp_millis("ts_ms"))
 
-    detector = Detector(scorer, DetectorSinks(alerts, events=folder / "events"), run.stage("detector"), threshold)
-    detector.start_on_records(frames.read_stream(spark, schemas.FRAME_RECORDS, spread=True)).awaitTermination()
-
-    sinks = HighlightSinks(documents, folder / "clip_frames", folder / "dead_letters")
+    storage.make_folder(spark, alerts.path)
+    running = [detecting.start()] if run.is_live else []
+    if not run.is_live:
+        detecting.run_to_end()
+    results = HighlightSinks(folder / "highlights", folder / "clip_frames", folder / "dead_letters")
+    patient = replace(run.stage("consumer"), quiet_ms=2 * run.quiet_ms)
     messages = alerts.read_stream(spark, schemas.ALERT_RECORDS)
-    start_highlights(messages, frames, sinks, run.stage("consumer"), span).awaitTermination()
-    return documents.read_written(spark, DOCUMENTS)
+    await_all(*running, consume_alerts(messages, footage, results, patient, span))
+    return (folder / "highlights").read_written(spark, DOCUMENTS)
+
+
+def recordings_to_highlights(
+    recordings: DataFrame,
+    scorer: Scorer,
+    folder: Files,
+    default_rate: float = FRAME_RATE,
+    threshold: float = ALERT_THRESHOLD,
+    span: ClipSpan = ClipSpan(),
+) -> DataFrame:
+    """Publish recorded footage under `folder`, and run `frames_to_highlights` on it.
+
+    Running it again on the same folder handles only the recordings that are new, as a backlog of their own.
+    """
+    publish_recordings(recordings, folder / "frames", default_rate)
+    spark, run = recordings.sparkSession, Run((folder / "checkpoints").path)
+    return frames_to_highlights(spark, folder / "frames", scorer, folder, run, "record", threshold, span)

@@ -55,8 +55,13 @@ def fights(alerts: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
 
 
 def to_alert_messages(alerts: DataFrame) -> DataFrame:
-    """Replace the alert fields by `msg_key`, the camera, and `msg_value`, their JSON without null fields."""
-    body = F.struct("camera_id", iso_text(F.col("ts_ms")).alias("event_time"), "label", "confidence")
+    """Replace the alert fields by `msg_key`, the camera, and `msg_value`, their JSON without null fields.
+
+    A time after the year 9999 has no ISO form and is sent as epoch ms.
+    """
+    ms = F.col("ts_ms")
+    event_time = F.when(ms <= MAX_EPOCH_MS, iso_text(ms)).otherwise(ms.cast("string"))
+    body = F.struct("camera_id", event_time.alias("event_time"), "label", "confidence")
     return alerts.withColumns({"msg_key": F.col("camera_id"), "msg_value": F.to_json(body)}).drop(*ALERT_FIELDS)
 
 

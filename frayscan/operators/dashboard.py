@@ -18,11 +18,11 @@ NORMAL = "Normal"
 LOG_COLUMNS = (*RECORD_ID, "camera_id", "ts_ms", "confidence")
 
 
-def sightings(frames: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Both inputs as one table or stream. `readable` is null for an alert, and `confidence` for a frame."""
+def sightings(frames: DataFrame, alerts: DataFrame, *others: str) -> DataFrame:
+    """Both inputs as one table or stream. `readable` is null for an alert; `confidence` and `others` for a frame."""
     shared = (*RECORD_ID, "camera_id", "ts_ms")
     return frames.select(*shared, "readable").unionByName(
-        alerts.select(*shared, "confidence"), allowMissingColumns=True
+        alerts.select(*shared, "confidence", *others), allowMissingColumns=True
     )
 
 

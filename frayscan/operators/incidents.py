@@ -14,7 +14,7 @@ INCIDENTS = "camera_id string, first_ms bigint, last_ms bigint, n_alerts bigint,
 _HOUR = "_hour"
 
 
-def as_incidents(alerts: DataFrame) -> DataFrame:
+def as_incidents(alerts: DataFrame, *others: str) -> DataFrame:
     """Each alert that has a camera as an incident of its own."""
     return alerts.where(F.col("camera_id").isNotNull()).select(
         "camera_id",
@@ -23,6 +23,7 @@ def as_incidents(alerts: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("n_alerts"),
         F.col("confidence").alias("max_confidence"),
         F.col("ts_ms").alias("peak_ms"),
+        *others,
     )
 
 

@@ -24,7 +24,7 @@ from frayscan.operators.videos import explode_frames, frame_windows
 from frayscan.operators.windows import BLOCK, POSITION, overlapping_blocks
 
 PROJECTION = "projection"
-_REJECTED = "rejected"
+REJECTED = "rejected"
 
 _WINDOWS_PER_CALL = 64
 
@@ -56,15 +56,16 @@ class Scorer:
         """`project` for a finite vector of any width. One that does not fit gives null and spoils its windows."""
         return self.project(F.when(F.array_size(features) == self.width, features))
 
-    def project_records(self, records: DataFrame, decoder: Decoder | None = None) -> DataFrame:
-        """Camera, time, position and projection of each frame message; see `set_aside` for the unusable ones."""
+    def project_records(self, records: DataFrame, decoder: Decoder | None = None, *others: Column | str) -> DataFrame:
+        """Camera, time, position, projection and `others` of each message; see `set_aside` for the unusable ones."""
         frames = decode_frames(records, decoder).withColumn("error", why_unusable())
         is_usable = F.col("error").isNull()
         return frames.select(
             "camera_id",
             *FRAME_ORDER,
+            *others,
             self.project_image(F.when(is_usable, F.col("image"))),
-            F.when(~is_usable, F.struct(*RECORD_COLUMNS, "error")).alias(_REJECTED),
+            F.when(~is_usable, F.struct(*RECORD_COLUMNS, "error")).alias(REJECTED),
         )
 
     def score(self, clip: Column, projected: bool = False) -> Column:
@@ -135,10 +136,8 @@ class Scorer:
 
 def set_aside(projected: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split projected frames into the usable ones and the messages, with their `error`, that gave none."""
-    if _REJECTED not in projected.columns:
-        return projected, projected.limit(0)
-    is_usable = F.col(_REJECTED).isNull()
-    return projected.where(is_usable).drop(_REJECTED), projected.where(~is_usable).select(f"{_REJECTED}.*")
+    is_usable = F.col(REJECTED).isNull()
+    return projected.where(is_usable).drop(REJECTED), projected.where(~is_usable).select(f"{REJECTED}.*")
 
 
 def score_with_each(scorers: Sequence[Scorer], clip: Column) -> Column:

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frayscan.defaults import LATENESS_MS
 from frayscan.functions.times import iso_text
 from frayscan.operators import events, incidents
 from frayscan.operators.alerts import ALERT_FIELDS, MESSAGE_COLUMNS, fights, to_alert_messages
 from frayscan.operators.frames import RECORD_ID
 from frayscan.plans.tables import Tables, run_in, workspace
 from frayscan.sources import schemas
-from frayscan.streaming.alerts import EventTable, IncidentJob, start_notices, start_validation
+from frayscan.streaming.alerts import EventTable, incident_job, start_notices, start_validation
 
 
 def parse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +77,5 @@ def merge_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same incidents from the alert stream, each reported once when it has closed."""
     out = workspace(spark, "incidents")
-    messages = Tables(spark, data_dir).backlog("alert_records", spread=True)
-    IncidentJob(out / "closed", run_in(out, LATENESS_MS)).run_to_end(messages)
+    incident_job(Tables(spark, data_dir).feed("alert_records", spread=True), out / "closed", run_in(out)).run_to_end()
     return (out / "closed").read_written(spark, incidents.INCIDENTS).drop("peak_ms")

@@ -17,6 +17,8 @@ from frayscan.operators.scoring import screen_videos
 from frayscan.operators.windows import FEATURE_ORDER, distinct_features
 from frayscan.plans.tables import Tables, run_in, workspace
 from frayscan.session import cached
+from frayscan.sources import schemas
+from frayscan.sources.endpoints import Files
 from frayscan.streaming.detector import Detector, DetectorSinks
 
 _SCORED_WINDOWS = "camera_id string, ts_ms bigint, p_fight double, msg_partition int, msg_offset bigint"
@@ -24,9 +26,16 @@ _SCORED_WINDOWS = "camera_id string, ts_ms bigint, p_fight double, msg_partition
 
 def detect_fights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live detector with the linear descriptor model over the frame topic; one row per alert."""
-    alerts = _run_detector(spark, data_dir, "hog_linear").where(passes(F.col("p_fight")))
-    label = F.lit(FIGHT).alias("label")
-    return alerts.select("camera_id", "event_time", label, _confidence(F.col("p_fight")), *RECORD_ID)
+    return _as_alerts(_run_detector(spark, data_dir, "hog_linear"))
+
+
+def detect_fights_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the frame topic in arrival order, without the records over five seconds behind their partition."""
+    out, tables = workspace(spark, "punctual-detector"), Tables(spark, data_dir)
+    detector = _detector(tables, "hog_linear", out)
+    feed = detector.run.feed(spark, tables.replayed("frame_records"), schemas.FRAME_RECORDS, spread=True)
+    detector.on_punctual_records(feed).run_to_end()
+    return _as_alerts(_scored_windows(spark, out))
 
 
 def score_windows_attention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +123,23 @@ def stale_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_detector(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     out, tables = workspace(spark, "detector"), Tables(spark, data_dir)
+    _detector(tables, model, out).on_records(tables.feed("frame_records", spread=True)).run_to_end()
+    return _scored_windows(spark, out)
+
+
+def _detector(tables: Tables, model: str, out: Files) -> Detector:
     sinks = DetectorSinks(out / "alerts", out / "events", out / "windows", out / "rejected")
-    run = run_in(out, unordered=tables.is_cut_into_batches("frame_records"))
-    detector = Detector(tables.scorer(model), sinks, run)
-    detector.start_on_records(tables.stream("frame_records", spread=True)).awaitTermination()
+    return Detector(tables.scorer(model), sinks, run_in(out))
+
+
+def _scored_windows(spark: SparkSession, out: Files) -> DataFrame:
     return (out / "windows").read_written(spark, _SCORED_WINDOWS).withColumn("event_time", F.timestamp_millis("ts_ms"))
 
 
+def _as_alerts(windows: DataFrame) -> DataFrame:
+    alerts, label = windows.where(passes(F.col("p_fight"))), F.lit(FIGHT).alias("label")
+    return alerts.select("camera_id", "event_time", label, _confidence(F.col("p_fight")), *RECORD_ID)
+
+
 def _confidence(p_fight: Column) -> Column:
     return p_fight.cast("float").alias("confidence")

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frayscan.functions import images
+from frayscan.functions.times import midnight_ms
 from frayscan.functions.vectors import checksums
-from frayscan.jobs import publisher
+from frayscan.jobs import publisher, upkeep
 from frayscan.jobs.frames import store_per_frame
 from frayscan.kernels import hog
 from frayscan.operators import frames
+from frayscan.operators.alerts import accepted
 from frayscan.operators.frames import RECORD_ID
 from frayscan.plans.tables import Tables, run_in, workspace
 from frayscan.sources import schemas
+from frayscan.sources.archives import Archive
 from frayscan.streaming import frames as frame_streams
 
+KEEP_FROM = date(2025, 3, 12)
+
 _POSITION = "msg_partition int, msg_offset bigint"
+_ARCHIVED = f"{_POSITION}, camera_id string, ts_ms bigint, frame_date date"
 
 
 def publish_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +46,42 @@ def publish_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_frames_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the frame stream as an archive by date, for highlights and rescoring; one row per archived record."""
-    out = workspace(spark, "archive")
-    records = Tables(spark, data_dir).stream("frame_records")
-    frame_streams.start_archive(records, out / "frames", run_in(out)).awaitTermination()
-    columns = f"{_POSITION}, camera_id string, ts_ms bigint, frame_date date, capture_ms bigint, frame_id string"
-    archive = (out / "frames").read_written(spark, f"{columns}, msg_value binary")
-    return archive.withColumn("n_bytes", F.length("msg_value").cast("bigint")).drop("msg_value")
+    archive = _archive(Tables(spark, data_dir).stream("frame_records"))
+    records = archive.read_written(spark, f"{_ARCHIVED}, capture_ms bigint, frame_id string, msg_value binary")
+    return records.withColumn("n_bytes", F.length("msg_value").cast("bigint")).drop("msg_value")
+
+
+def compact_frame_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the frame stream batch by batch and merge its small files; per date, its totals and numbers of files."""
+    archive = _archive(Tables(spark, data_dir).replayed("frame_records").read_stream(spark, schemas.FRAME_RECORDS))
+
+    def records() -> DataFrame:
+        return archive.read_written(spark, f"{_ARCHIVED}, msg_value binary")
+
+    def count_files(name: str) -> DataFrame:
+        files = records().select("frame_date", F.input_file_name()).distinct()
+        return files.groupBy("frame_date").agg(F.count("*").alias(name)).checkpoint()
+
+    before = count_files("n_files_before")
+    upkeep.compact_archive(spark, archive)
+    checksum = F.conv(F.substring(F.md5("msg_value"), 1, 6), 16, 10).cast("bigint")
+    totals = records().groupBy("frame_date").agg(
+        F.count("*").alias("n_records"),
+        F.count_distinct("camera_id").alias("n_cameras"),
+        F.sum(F.coalesce(F.length("msg_value"), F.lit(0))).alias("n_bytes"),
+        F.sum(F.coalesce(checksum, F.lit(0))).alias("value_checksum"),
+    )
+    return totals.join(before, "frame_date").join(count_files("n_files_after"), "frame_date")
+
+
+def expire_frame_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the frames and delete those before `KEEP_FROM` that no highlight shows; one row per record left."""
+    tables, cutoff_ms = Tables(spark, data_dir), midnight_ms(KEEP_FROM)
+    archive = _archive(tables.stream("frame_records"))
+    upkeep.expire_archive(archive, accepted(tables.alerts()), cutoff_ms)
+    kept_as = F.when(F.col("ts_ms") < cutoff_ms, "highlight").otherwise("recent").alias("kept_as")
+    remaining = archive.read_written(spark, f"{_ARCHIVED}, msg_value binary")
+    return remaining.select(*RECORD_ID, "camera_id", "ts_ms", F.md5("msg_value").alias("value_md5"), kept_as)
 
 
 def dedupe_frames_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +95,7 @@ def dedupe_frames_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_frames_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the records that are over five seconds behind their partition; one row per late record."""
     out = workspace(spark, "lateness")
-    records = Tables(spark, data_dir).backlog("frame_records")
+    records = Tables(spark, data_dir).replayed("frame_records").read_stream(spark, schemas.FRAME_RECORDS)
     frame_streams.start_lateness_split(records, out / "on_time", out / "late", run_in(out)).awaitTermination()
     return (out / "late").read_written(spark, f"{_POSITION}, camera_id string, ts_ms bigint, behind_ms bigint")
 
@@ -109,6 +146,13 @@ def embed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_checksums(stored, "embedding")
 
 
+def _archive(records: DataFrame) -> Archive:
+    out = workspace(records.sparkSession, "archive")
+    archive = Archive((out / "frames").path)
+    frame_streams.start_archive(records, archive, run_in(out)).awaitTermination()
+    return archive
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("frame_records", spread=True)
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frayscan.defaults import LATENESS_MS
+from frayscan.functions.scores import passes
 from frayscan.jobs import exports, system
 from frayscan.operators.alerts import accepted
-from frayscan.operators.frames import usable_frames
-from frayscan.operators.highlights import FootageIndex, cut_list
+from frayscan.operators.archive import around_clips
+from frayscan.operators.frames import RECORD_ID, usable_frames
+from frayscan.operators.highlights import ClipSpan, FootageIndex, cut_list, distinct_clips
 from frayscan.plans.alerts import merge_incidents
 from frayscan.plans.tables import Tables, run_in, workspace
 from frayscan.streaming import highlights, matching
@@ -34,13 +35,25 @@ def recordings_to_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("camera_id", ts_ms, "label", "confidence", "clip_path", "n_frames")
 
 
+def capture_time_highlights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect and cut highlights by the cameras' own clocks; one row per alert, with the position of its last frame."""
+    out, tables = workspace(spark, "capture-time"), Tables(spark, data_dir)
+    frames, scorer = tables.replayed("frame_records"), tables.scorer("hog_linear")
+    documents = system.frames_to_highlights(spark, frames, scorer, out, run_in(out), time_source="capture")
+    clips = documents.select("camera_id", F.col("timestamp").alias("ts_ms"), "clip_path", "n_frames").distinct()
+    alerts = (out / "outcomes").read_written(spark, system.OUTCOMES).where(passes(F.col("p_fight")))
+    return alerts.join(clips, ["camera_id", "ts_ms"]).select(
+        "camera_id", "ts_ms", F.col("p_fight").alias("confidence"), "clip_path", "n_frames", *RECORD_ID
+    )
+
+
 def highlight_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived frames from two seconds before each alert to two seconds after, in order."""
     tables = Tables(spark, data_dir)
     alerts = accepted(tables.alerts()).select(
         F.col("msg_partition").alias("alert_partition"), F.col("msg_offset").alias("alert_offset"), "camera_id", "ts_ms"
-    )
-    index = FootageIndex(usable_frames(tables.read("frame_records")))
+    ).checkpoint()
+    index = FootageIndex(usable_frames(around_clips(tables.read("frame_records"), distinct_clips(alerts, ClipSpan()))))
     located = alerts.join(index.locate(alerts), ["camera_id", "ts_ms"])
     return index.frames_of(located).select(
         "alert_partition", "alert_offset", "pos", "camera_id", "frame_ms", "frame_partition", "frame_offset"
@@ -48,13 +61,10 @@ def highlight_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def highlight_frames_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the alert stream with the frame stream; one row per alert that has frames.
-
-    The backlog is one micro-batch, so no row is late, and only its last seconds are still held after it.
-    """
+    """Match the alert stream with the frame stream; one row per alert that has frames."""
     out, tables = workspace(spark, "matches"), Tables(spark, data_dir)
-    both = matching.arrivals(tables.backlog("alert_records", spread=True), tables.backlog("frame_records"))
-    matching.FootageMatcher(out / "matches", run_in(out, LATENESS_MS)).run_to_end(both)
+    streams = tables.alert_stream(), tables.stream("frame_records")
+    matching.matching_job(*streams, out / "matches", run_in(out)).run_to_end()
     return (out / "matches").read_written(spark, matching.MATCHES)
 
 

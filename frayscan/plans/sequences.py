@@ -9,7 +9,8 @@ from frayscan.functions import vectors
 from frayscan.jobs.datasets import quarantine_malformed
 from frayscan.operators import clips, windows
 from frayscan.plans.tables import Tables, run_in, workspace
-from frayscan.streaming.sequences import SequenceJob, start_interval_sequences
+from frayscan.sources import schemas
+from frayscan.streaming.sequences import interval_sequence_job, sequence_job
 
 _WINDOWS = "camera_id string, seq_no bigint, first_seq_no bigint, ts_ms bigint, seq array<array<float>>"
 
@@ -22,15 +23,15 @@ def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_sequences_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same windows from a stream, without the frames that are over five seconds behind their own camera."""
     out = workspace(spark, "sequences")
-    SequenceJob(out / "windows", run_in(out)).run_to_end(Tables(spark, data_dir).backlog("frame_features"))
+    features = Tables(spark, data_dir).replayed("frame_features").read_stream(spark, schemas.FRAME_FEATURES)
+    sequence_job(features, out / "windows", run_in(out), late=out / "late").run_to_end()
     return (out / "windows").read_written(spark, _WINDOWS)
 
 
 def per_batch_sequences_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the windows that fit inside one two-second interval: what a detector without memory would see."""
     out = workspace(spark, "interval-sequences")
-    features = Tables(spark, data_dir).backlog("frame_features")
-    start_interval_sequences(features, out / "windows", run_in(out)).awaitTermination()
+    interval_sequence_job(Tables(spark, data_dir).feed("frame_features"), out / "windows", run_in(out)).run_to_end()
     return (out / "windows").read_written(spark, f"{_WINDOWS}, batch_ms bigint")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +11,12 @@ from frayscan.models.store import load_model, load_tensors
 from frayscan.operators.alerts import parse_alerts
 from frayscan.operators.scoring import Scorer
 from frayscan.session import prepare, scratch_folder
-from frayscan.sources import schemas, storage
+from frayscan.sources import schemas
+from frayscan.sources.backlogs import Backlog, replay
 from frayscan.sources.endpoints import Files
 from frayscan.streaming.runs import Run
 
-_BATCH_BYTES_PER_CORE = 256 << 20
+_ARRIVAL_ORDER = {"frame_records": ("msg_offset", "msg_partition"), "frame_features": ("seq_no",)}
 
 
 @dataclass(frozen=True)
@@ -36,18 +36,17 @@ class Tables:
         return self.source(name).read(self.spark, schemas.BY_TABLE[name], spread)
 
     def stream(self, name: str, spread: bool = False) -> DataFrame:
-        """The table in micro-batches sized to the cluster. Its files, and so the batches, come in no order."""
-        source = self.source(name).with_options(maxBytesPerTrigger=str(self._batch_bytes()))
-        return source.read_stream(self.spark, schemas.BY_TABLE[name], spread)
+        """The table in micro-batches sized to the cluster. Its rows come in no particular order."""
+        return self.source(name).read_stream(self.spark, schemas.BY_TABLE[name], spread)
 
-    def is_cut_into_batches(self, name: str) -> bool:
-        """Whether `stream` can give more than one micro-batch."""
-        sizes = storage.file_sizes(self.spark, self.source(name).path)
-        return any(total > self._batch_bytes() for total in accumulate(sizes))
+    def feed(self, name: str, spread: bool = False) -> Backlog:
+        """`stream`, for a job that looks ahead to know which of its rows need wait no longer."""
+        return Backlog.of(self.spark, self.source(name), schemas.BY_TABLE[name], spread)
 
-    def backlog(self, name: str, spread: bool = False) -> DataFrame:
-        """The table as one micro-batch, for a job that needs its input in order."""
-        return self.source(name).read_stream(self.spark, schemas.BY_TABLE[name], spread)
+    def replayed(self, name: str) -> Files:
+        """A copy of the table that streams in the order in which its rows once arrived."""
+        folder = workspace(self.spark, "replay")
+        return replay(self.spark, self.source(name), schemas.BY_TABLE[name], _ARRIVAL_ORDER[name], folder)
 
     def alerts(self) -> DataFrame:
         return parse_alerts(self.read("alert_records", spread=True))
@@ -70,6 +69,6 @@ def workspace(spark: SparkSession, job: str) -> Files:
     return Files(scratch_folder(spark, job))
 
 
-def run_in(folder: Files, lateness_ms: int | None = None, unordered: bool = False) -> Run:
+def run_in(folder: Files) -> Run:
     """Work off what is there, saving progress in `folder`."""
-    return Run((folder / "checkpoint").path, lateness_ms=lateness_ms, unordered=unordered)
+    return Run((folder / "checkpoint").path)

@@ -37,6 +37,10 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark would otherwise sort a task's rows, pictures and all, to write them into a few partition folders. A write that
+# was planned under this setting can fail without it, so it stays once it is made.
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters", "4"
+
 _SHIPPING = threading.Lock()
 _DEFAULTING = threading.Lock()
 _OPEN_BLOCKS: Counter[tuple[SparkSession, str]] = Counter()
@@ -55,6 +59,8 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def prepare(spark: SparkSession) -> SparkSession:
     """Make any session ready for this library: give it a checkpoint folder and its executors this package."""
     _checkpoint_folder(spark)
+    if spark.conf.get(_OPEN_WRITERS[0], None) is None:
+        spark.conf.set(*_OPEN_WRITERS)
     package = Path(__file__).parent
     with _SHIPPING:
         # A package that was imported from an archive has already been distributed by spark-submit.
@@ -96,8 +102,7 @@ def cached(rows: DataFrame, at_once: bool = False) -> Iterator[DataFrame]:
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those `settings` that the session has not chosen itself.
 
-    Blocks of several threads may overlap. A setting stays until the last has ended, because a write that was
-    planned under it can fail without it.
+    Blocks of several threads may overlap. A setting stays until the last has ended.
     """
     with _DEFAULTING:
         applied = [key for key in settings if _OPEN_BLOCKS[spark, key] or spark.conf.get(key, None) is None]

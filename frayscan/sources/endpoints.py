@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from frayscan.session import default_settings, evaluate
+from frayscan.session import evaluate
 from frayscan.sources import storage
 
 Schema = str | StructType
 
-# Spark would otherwise sort a task's rows, pictures and all, to write them into a few partition folders.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+# The most that a micro-batch takes from a folder and from a topic, unless their options say otherwise.
+_BATCH_BYTES_PER_CORE = 256 << 20
+_BATCH_MESSAGES_PER_CORE = 5_000
 
 # Spark cuts no scan task smaller than the first; the second is a thousand small compressed pictures.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -58,7 +59,7 @@ class Files:
     def read(self, spark: SparkSession, schema: Schema, spread: bool = False) -> DataFrame:
         """The table's rows. Pass `spread` when costly work on each row follows."""
         rows = spark.read.format(self.format).options(**self.options).schema(schema).load(self.path)
-        return self._spread(rows) if spread else rows
+        return self.spread(rows) if spread else rows
 
     def read_written(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """Exactly the columns of `schema` from what has been written so far, which may be nothing."""
@@ -67,16 +68,17 @@ class Files:
         return self.read(spark, schema).select(_as_struct(schema).names)
 
     def read_stream(self, spark: SparkSession, schema: Schema, spread: bool = False) -> DataFrame:
-        """The table's files as they appear, oldest first."""
+        """The table's files as they appear, oldest first, in micro-batches of bounded size."""
         reader = spark.readStream.format(self.format).option("recursiveFileLookup", "true")
+        if "maxFilesPerTrigger" not in self.options:
+            reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         rows = reader.options(**self.options).schema(schema).load(_as_glob(self.path))
-        return self._spread(rows) if spread else rows
+        return self.spread(rows) if spread else rows
 
     def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a new table and return its stored rows. Anything already at the path is an error."""
-        with default_settings(rows.sparkSession, UNSORTED_WRITES):
-            self._writer(rows).partitionBy(list(partition_by)).save(self.path)
-        return self.read(rows.sparkSession, rows.schema).select(rows.columns)
+        self._writer(rows).partitionBy(list(partition_by)).save(self.path)
+        return self.read(rows.sparkSession, rows.schema).select([f"`{c.replace('`', '``')}`" for c in rows.columns])
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").save(self.path)
@@ -94,11 +96,7 @@ class Files:
         else:
             self._writer(rows).mode("overwrite").save(folder)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format(self.format).options(**self.options)
-        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle only a table that is too small on disk to give every core a scan task, yet worth more tasks."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
         scan_tasks = n_bytes = 0
@@ -110,6 +108,10 @@ class Files:
         ids = [column.name for column in rows.schema if isinstance(column.dataType, (IntegralType, StringType))]
         return rows.repartition(tasks, *ids) if tasks > scan_tasks else rows
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format(self.format).options(**self.options)
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -119,6 +121,9 @@ class Topic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def with_options(self, **options: str) -> Topic:
+        return replace(self, options={**options, **self.options})
+
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The messages that the topic still retains."""
         return from_kafka(spark.read.format("kafka").options(**self._reader_options()).load(), schema)
@@ -126,10 +131,11 @@ class Topic:
     read_written = read
 
     def read_stream(self, spark: SparkSession, schema: Schema, spread: bool = False) -> DataFrame:
-        """Messages from the earliest on, unless `options` say otherwise. `spread` splits large partitions."""
-        reader = spark.readStream.format("kafka")
+        """Bounded batches from the earliest message on, unless `options` differ. `spread` splits large partitions."""
+        cores = spark.sparkContext.defaultParallelism
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", _BATCH_MESSAGES_PER_CORE * cores)
         if spread:
-            reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+            reader = reader.option("minPartitions", cores)
         return from_kafka(reader.options(**self._reader_options()).load(), schema)
 
     def append(self, rows: DataFrame) -> None:

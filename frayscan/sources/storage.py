@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -55,6 +56,22 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {path} to {target}")
+
+
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give the files of `folder` rising modification times, which is the order in which a stream takes them."""
+    start_ms = 1000 * int(time.time())
+    for number, name in enumerate(sorted(child_names(spark, folder))):
+        system, location = _locate(spark, f"{folder}/{name}")
+        system.setTimes(location, start_ms + 1000 * number, -1)
+        if system.getFileStatus(location).getModificationTime() != start_ms + 1000 * number:
+            raise OSError(f"the file system of {folder} cannot set modification times")
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.delete(location, True)

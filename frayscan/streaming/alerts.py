@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +14,10 @@ from frayscan.functions.times import DAY_MS, floor_to
 from frayscan.operators import events
 from frayscan.operators.alerts import accepted, dead_letters, fights, parse_alerts, passing, with_notices
 from frayscan.operators.frames import RECORD_ID
-from frayscan.operators.incidents import INCIDENT_GAP_MS, INCIDENTS, as_incidents, merge_incidents
-from frayscan.session import cached
+from frayscan.operators.incidents import INCIDENT_GAP_MS, as_incidents
+from frayscan.sources.backlogs import FILE, HORIZON, TIME, Feed, with_horizons
 from frayscan.sources.endpoints import Files, Sink
-from frayscan.streaming.holding import HoldingJob
+from frayscan.streaming.buffers import Buffer, BufferedJob, Outcome, changes, sort_rows, with_values
 from frayscan.streaming.runs import Run, fan_out
 from frayscan.streaming.tables import Upserts
 
@@ -57,29 +60,54 @@ class EventTable:
         return run.start(events.alert_versions(fights(parse_alerts(messages), threshold)), routes)
 
 
-class IncidentJob(HoldingJob):
+def incident_job(
+    messages: Feed, sink: Sink, run: Run, threshold: float = ALERT_THRESHOLD, gap_ms: int = INCIDENT_GAP_MS
+) -> BufferedJob:
     """Report each incident once, when it has closed, from a stream of alert messages.
 
-    An incident closes when messages are being sent more than the gap and the run's lateness after its last alert,
-    or when a live feed has sent none for that long. The clock is the broker's, since event times can be anything.
-    A later alert is not dropped but starts an incident of its own. Without a lateness, all stay open until `finish`.
+    On a backlog an incident closes when no unread alert can join it. With a lateness, it closes when its camera's
+    alerts are being sent more than that and the gap after it, or have stopped for so long. That clock is the broker's,
+    since event times can be anything. A later alert starts an incident of its own; a session window would drop it.
     """
 
-    def __init__(self, sink: Sink, run: Run, threshold: float = ALERT_THRESHOLD, gap_ms: int = INCIDENT_GAP_MS) -> None:
-        super().__init__(run, INCIDENTS, quiet_ms=gap_ms + (run.lateness_ms or 0))
-        self._sink, self._threshold, self._gap_ms, self._lateness_ms = sink, threshold, gap_ms, run.lateness_ms
-
-    def advance(self, batch: DataFrame, held: DataFrame, step: int) -> DataFrame:
-        news = as_incidents(fights(parse_alerts(batch), self._threshold))
-        incidents = merge_incidents(news.unionByName(held), self._gap_ms)
-        if self._lateness_ms is None:
-            return incidents
-        with cached(batch):
-            now_ms = batch.agg(F.max(F.unix_millis("msg_timestamp"))).first()[0] or 0
-            incidents = incidents.checkpoint()
-        is_open = F.col("last_ms") + self._gap_ms + self._lateness_ms >= now_ms
-        self.release(incidents.where(~is_open), step)
-        return incidents.where(is_open)
-
-    def release(self, held: DataFrame, step: int) -> None:
-        self._sink.write_batch(held, step)
+    def single_alerts(rows: DataFrame) -> DataFrame:
+        alerts = as_incidents(fights(parse_alerts(rows), threshold), FILE, "msg_timestamp")
+        return alerts.withColumn(TIME, F.col("first_ms"))
+
+    incidents = with_horizons(messages, single_alerts)
+    if run.lateness_ms is not None:
+        incidents = incidents.withColumn(HORIZON, F.unix_millis("msg_timestamp") - run.lateness_ms)
+    return BufferedJob(
+        incidents.drop(TIME, "msg_timestamp"),
+        _OpenIncidents(gap_ms, gap_ms + run.quiet_ms),
+        run,
+        lambda closed, batch_id: sink.write_batch(closed.drop(HORIZON), batch_id),
+    )
+
+
+class _OpenIncidents(Buffer):
+    """Alerts are merged in the task that reads them, so a hot camera's key gets a few incidents and not its alerts."""
+
+    def __init__(self, gap_ms: int, quiet_ms: int) -> None:
+        super().__init__(["camera_id"], quiet_ms)
+        self._gap_ms = gap_ms
+
+    def route(self, rows: pa.Table) -> Outcome:
+        return self._merge(rows), rows[:0]
+
+    def settle(self, kept: pa.Table, fresh: pa.Table) -> Outcome:
+        incidents = self._merge(pa.concat_tables([kept, fresh]))
+        is_closed = incidents["last_ms"].to_numpy() + self._gap_ms < incidents[HORIZON].to_numpy().max()
+        return incidents.filter(is_closed), incidents.filter(~is_closed)
+
+    def _merge(self, incidents: pa.Table) -> pa.Table:
+        incidents = sort_rows(incidents, ["camera_id", "first_ms"])
+        values = {name: incidents[name].to_numpy() for name in incidents.column_names if name != "camera_id"}
+        is_start = changes(incidents, self.keys)
+        reach = pd.Series(values["last_ms"]).groupby(np.cumsum(is_start)).cummax().to_numpy()
+        is_start[1:] |= values["first_ms"][1:] > reach[:-1] + self._gap_ms
+        starts = np.flatnonzero(is_start)
+        peaks = np.lexsort((values["peak_ms"], -values["max_confidence"], np.cumsum(is_start)))[starts]
+        folds = {"first_ms": np.minimum, "last_ms": np.maximum, "n_alerts": np.add, HORIZON: np.maximum}
+        totals = {name: fold.reduceat(values[name], starts) for name, fold in folds.items()}
+        return with_values(incidents.take(peaks), **totals)

@@ -13,7 +13,7 @@ from frayscan.operators.alerts import parse_alerts, passing
 from frayscan.operators.frames import decode_frames
 from frayscan.session import cached
 from frayscan.sources.endpoints import Files, Sink
-from frayscan.streaming.runs import Run
+from frayscan.streaming.runs import Run, fan_out
 from frayscan.streaming.tables import Snapshots, read_change_log
 
 _COUNTERS = "n_frames bigint, n_alerts bigint"
@@ -74,19 +74,36 @@ def start_activity(
     messages: DataFrame,
     sink: Sink,
     run: Run,
+    misdated: Sink | None = None,
     threshold: float = ALERT_THRESHOLD,
     interval_ms: int = STATUS_HOLD_MS,
     decoder: Decoder | None = None,
 ) -> StreamingQuery:
-    """Count frames and alerts per camera and interval. Each batch writes the counts that it changed."""
+    """Count frames and alerts per camera and interval. Each batch writes the counts that it changed.
+
+    With a lateness, an alert dated more than that after it was sent must not make all that follows it late. It is
+    counted in the interval in which it was sent, in the separate table `misdated`, which is then required.
+    """
     frames, alerts = decode_frames(records, decoder), passing(parse_alerts(messages), threshold)
-    if run.lateness_ms is not None:  # One alert dated far ahead must not make all that follows it late.
-        alerts = alerts.where(F.col("ts_ms") <= F.unix_millis("msg_timestamp") + run.lateness_ms)
-    seen = dashboard.sightings(frames, alerts).where(F.col("camera_id").isNotNull())
+    is_ahead = F.lit(False)
+    if run.lateness_ms is not None:
+        if misdated is None:
+            raise ValueError("a run with a lateness needs a sink for misdated alerts")
+        is_ahead = F.col("ts_ms") > F.unix_millis("msg_timestamp") + run.lateness_ms
+    redated = alerts.withColumns(
+        {"is_ahead": is_ahead, "ts_ms": F.when(is_ahead, F.unix_millis("msg_timestamp")).otherwise(F.col("ts_ms"))}
+    )
+    seen = dashboard.sightings(frames, redated, "is_ahead").fillna({"is_ahead": False}).dropna(subset="camera_id")
     timed = run.watermarked(seen.withColumn("time", F.timestamp_millis("ts_ms")), "time")
-    counts = timed.groupBy("camera_id", F.window("time", f"{interval_ms} milliseconds")).agg(*dashboard.counters())
-    rows = counts.withColumn("window_ms", F.unix_millis("window.start")).drop("window")
-    return run.start(rows, sink.write_batch, mode="update")
+    intervals = timed.groupBy("camera_id", "is_ahead", F.window("time", f"{interval_ms} milliseconds"))
+    rows = intervals.agg(*dashboard.counters()).withColumn("window_ms", F.unix_millis("window.start")).drop("window")
+    if run.lateness_ms is None:
+        return run.start(rows.drop("is_ahead"), sink.write_batch, mode="update")
+    routes = fan_out(
+        (sink, lambda batch: batch.where("NOT is_ahead").drop("is_ahead")),
+        (misdated, lambda batch: batch.where("is_ahead").drop("is_ahead")),
+    )
+    return run.start(rows, routes, mode="update")
 
 
 def read_activity(spark: SparkSession, table: Files) -> DataFrame:

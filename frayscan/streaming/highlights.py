@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from frayscan.operators.highlights import ClipSpan, FootageIndex, distinct_clips
 from frayscan.session import cached
 from frayscan.sources import schemas
 from frayscan.sources.endpoints import Files, Sink
+from frayscan.streaming.buffers import Buffer, BufferedJob
 from frayscan.streaming.runs import Run, write_all
 
 DOCUMENTS = (
@@ -43,23 +45,40 @@ def start_highlights(
     span: ClipSpan = ClipSpan(),
     decoder: Decoder | None = None,
 ) -> StreamingQuery:
-    """Store a document for each alert, with the footage that the frame `archive` holds for it by then."""
+    """`consume_alerts` with the footage of the frame `archive`."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def footage(clips: DataFrame) -> DataFrame:
+        return usable_frames(around_clips(archive.read(clips.sparkSession, schemas.FRAME_RECORDS), clips), decoder)
+
+    return consume_alerts(messages, footage, sinks, run, span)
+
+
+def consume_alerts(
+    messages: DataFrame, footage: Callable[[DataFrame], DataFrame], sinks: HighlightSinks, run: Run, span: ClipSpan
+) -> StreamingQuery:
+    """Store a document for each alert; `footage` gives at least the usable frames of the clips that it is asked for.
+
+    On a live feed, a message first waits for the rest of its clip to be filmed, and for the run's patience on top.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        alerts = accepted(batch)
+        index = FootageIndex(footage(distinct_clips(alerts, span)), span)
+        located = index.locate(alerts).checkpoint()
+        write_all(
+            batch_id,
+            (sinks.documents, highlight_documents(alerts, located)),
+            (sinks.clip_frames, index.frames_of(located).select(*_CLIP_FRAME_COLUMNS)),
+            (sinks.dead_letters, dead_letters(batch)),
+        )
+
+    def store_at_once(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            alerts = accepted(batch)
-            clips = distinct_clips(alerts, span)
-            records = around_clips(archive.read(batch.sparkSession, schemas.FRAME_RECORDS), clips)
-            index = FootageIndex(usable_frames(records, decoder), span)
-            located = index.locate(alerts).checkpoint()
-            write_all(
-                batch_id,
-                (sinks.documents, highlight_documents(alerts, located)),
-                (sinks.clip_frames, index.frames_of(located).select(*_CLIP_FRAME_COLUMNS)),
-                (sinks.dead_letters, dead_letters(batch)),
-            )
-
-    return run.start(parse_alerts(messages), handle)
+            store(batch, batch_id)
+
+    if run.is_live:
+        return BufferedJob(parse_alerts(messages), Buffer((), span.after_ms + run.quiet_ms), run, store).start()
+    return run.start(parse_alerts(messages), store_at_once)
 
 
 def consumer_ledger(spark: SparkSession, documents: Files, failures: Files) -> DataFrame:

@@ -6,72 +6,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frayscan.functions.pictures import Decoder
+from frayscan.functions.times import floor_to
 from frayscan.operators.alerts import accepted, parse_alerts
 from frayscan.operators.frames import usable_frames
-from frayscan.operators.highlights import ClipSpan, distinct_clips, join_footage
+from frayscan.operators.highlights import ClipSpan
 from frayscan.sources.endpoints import Sink
-from frayscan.streaming.holding import HoldingJob
+from frayscan.streaming.buffers import Buffer, BufferedJob
 from frayscan.streaming.runs import Run
 
-_ALERT = "alert_partition int, alert_offset bigint, camera_id string, ts_ms bigint"
-MATCHES = f"{_ALERT}, n_frames bigint, n_bytes bigint, first_frame_ms bigint, last_frame_ms bigint"
+MATCHES = (
+    "alert_partition int, alert_offset bigint, camera_id string, ts_ms bigint, "
+    "n_frames bigint, n_bytes bigint, first_frame_ms bigint, last_frame_ms bigint"
+)
 
-# A row is an alert or, without an offset, all of a camera's frames of one millisecond.
-_ARRIVALS = f"{_ALERT}, n_frames bigint, n_bytes bigint, sent_ms bigint"
-_KEY = ("alert_partition", "alert_offset", "camera_id", "ts_ms")
+_CELL = ["camera_id", "cell_ms"]
 
 
-def arrivals(messages: DataFrame, records: DataFrame, decoder: Decoder | None = None) -> DataFrame:
-    """The alert stream and the frame stream, without pictures, as the one stream that `FootageMatcher` reads."""
-    sent_ms = F.unix_millis("msg_timestamp").alias("sent_ms")
+def matching_job(
+    messages: DataFrame,
+    records: DataFrame,
+    sink: Sink,
+    run: Run,
+    span: ClipSpan = ClipSpan(),
+    decoder: Decoder | None = None,
+) -> BufferedJob:
+    """Write one row for each alert that has frames.
+
+    Time is cut into cells as long as a clip. An alert waits in its camera's cell in which its clip starts, and a frame,
+    without its picture, in both cells whose clips can show it. On a live feed a cell is matched and forgotten once it
+    has been quiet for a clip's length and the run's patience. On a backlog nothing is late, so all wait for its end.
+    """
+    length_ms, ts_ms = span.length_ms, F.col("ts_ms")
     alerts = accepted(parse_alerts(messages)).select(
         F.col("msg_partition").alias("alert_partition"),
         F.col("msg_offset").alias("alert_offset"),
         "camera_id",
-        "ts_ms",
-        sent_ms,
+        ts_ms,
+        floor_to(span.start(ts_ms), length_ms).alias("cell_ms"),
     )
+    own_cell = floor_to(ts_ms, length_ms)
     frames = usable_frames(records, decoder).select(
-        "camera_id", "ts_ms", sent_ms, F.lit(1).alias("n_frames"), F.length("msg_value").alias("n_bytes")
+        "camera_id",
+        ts_ms.alias("frame_ms"),
+        F.length("msg_value").alias("n_bytes"),
+        F.explode(F.array(own_cell - length_ms, own_cell)).alias("cell_ms"),
     )
-    return alerts.unionByName(frames, allowMissingColumns=True)
+    both = alerts.dropna(subset="camera_id").unionByName(frames, allowMissingColumns=True)
+    buffer = Buffer(_CELL if run.is_live else (), length_ms + run.quiet_ms)
+    return BufferedJob(both, buffer, run, lambda cells, batch_id: sink.write_batch(_match(cells, span), batch_id))
 
 
-class FootageMatcher(HoldingJob):
-    """Write one row for each alert that has frames, once its clip and the run's lateness are over.
-
-    Frames are forgotten as soon as no alert on time can cover them. Spark's join of two streams would pair every
-    copy of an alert with every copy of a frame in one task; here both are counted before they meet.
-    """
-
-    def __init__(self, sink: Sink, run: Run, span: ClipSpan = ClipSpan()) -> None:
-        super().__init__(run, _ARRIVALS, quiet_ms=span.length_ms + (run.lateness_ms or 0))
-        self._sink, self._span, self._lateness_ms = sink, span, run.lateness_ms
-
-    def advance(self, batch: DataFrame, held: DataFrame, step: int) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("n_frames", "n_bytes")]
-        rows = batch.unionByName(held).groupBy(*_KEY).agg(*sums, F.max("sent_ms").alias("sent_ms"))
-        if self._lateness_ms is None:
-            return rows
-        rows = rows.checkpoint()
-        # The clock is the broker's, since an alert's own time can be anything.
-        now_ms = rows.agg(F.max("sent_ms")).first()[0] or 0
-        last_closed_start = now_ms - self._lateness_ms - self._span.length_ms
-        is_frame = F.col("alert_offset").isNull()
-        is_open = F.when(is_frame, F.col("ts_ms")).otherwise(self._span.start(F.col("ts_ms"))) > last_closed_start
-        self.release(rows.where(is_frame | ~is_open), step)
-        return rows.where(is_open)
-
-    def release(self, held: DataFrame, step: int) -> None:
-        alerts = held.where(F.col("alert_offset").isNotNull()).select(*_KEY)
-        moments = held.where(F.col("alert_offset").isNull()).select(
-            "camera_id", F.col("ts_ms").alias("frame_ms"), "n_frames", "n_bytes"
-        )
-        pairs = join_footage(distinct_clips(alerts, self._span), moments, self._span.length_ms)
-        clips = pairs.groupBy("camera_id", "ts_ms").agg(
-            F.sum("n_frames").alias("n_frames"),
-            F.sum("n_bytes").alias("n_bytes"),
-            F.min("frame_ms").alias("first_frame_ms"),
-            F.max("frame_ms").alias("last_frame_ms"),
-        )
-        self._sink.write_batch(alerts.join(clips, ["camera_id", "ts_ms"]), step)
+def _match(cells: DataFrame, span: ClipSpan) -> DataFrame:
+    """Copies of an alert and frames of one millisecond are counted before they meet, so their pairs never exist."""
+    alerts = cells.dropna(subset="ts_ms").select("alert_partition", "alert_offset", *_CELL, "ts_ms")
+    instants = cells.dropna(subset="frame_ms").groupBy(*_CELL, "frame_ms")
+    moments = instants.agg(F.count("*").alias("n_frames"), F.sum("n_bytes").alias("n_bytes"))
+    clips = alerts.select(*_CELL, "ts_ms").distinct().withColumns(span.bounds(F.col("ts_ms")))
+    shown = clips.join(moments, _CELL).where("start_ms <= frame_ms AND frame_ms < end_ms")
+    totals = shown.groupBy("camera_id", "ts_ms").agg(
+        F.sum("n_frames").alias("n_frames"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.min("frame_ms").alias("first_frame_ms"),
+        F.max("frame_ms").alias("last_frame_ms"),
+    )
+    return alerts.drop("cell_ms").join(totals, ["camera_id", "ts_ms"])

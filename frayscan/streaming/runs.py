@@ -8,13 +8,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from frayscan.defaults import LATENESS_MS, TRIGGER_INTERVAL
 from frayscan.session import cached, default_settings, together
-from frayscan.sources.endpoints import UNSORTED_WRITES, Database, Files, Receipted, Sink, Topic
+from frayscan.sources import storage
+from frayscan.sources.backlogs import Backlog, Feed
+from frayscan.sources.endpoints import Database, Files, Receipted, Schema, Sink, Source, Topic
 from frayscan.streaming.tables import Snapshots
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -29,7 +31,6 @@ _STREAM_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.ui.explainMode": "simple",
-    **UNSORTED_WRITES,
 }
 
 
@@ -37,19 +38,34 @@ _STREAM_SETTINGS = {
 class Run:
     """Where a stream saves its progress, how often it runs, and how long it waits for rows out of order.
 
-    By default it works off a backlog: it handles what is there, drops nothing for being late, and stops. Set
-    `unordered` if that backlog comes in several micro-batches that are not in time order. Starting again with the
-    same `checkpoint` resumes where the last run ended.
+    By default it works off a backlog: it handles what is there, counts nothing as late, and stops. That ends the input,
+    and what comes later starts afresh, unless the run `expects_more`: then all that is undecided keeps waiting. With a
+    `trigger` it is live, and rows stop waiting when their camera has been silent for `quiet_ms`. Starting again with
+    the same `checkpoint` resumes where the last run ended.
     """
 
     checkpoint: str
     trigger: str | None = None
     lateness_ms: int | None = None
-    unordered: bool = False
+    quiet_ms: int = LATENESS_MS
+    expects_more: bool = False
 
     @classmethod
     def live(cls, checkpoint: str, trigger: str = TRIGGER_INTERVAL, lateness_ms: int = LATENESS_MS) -> Run:
-        return cls(checkpoint, trigger, lateness_ms)
+        return cls(checkpoint, trigger, lateness_ms, quiet_ms=lateness_ms)
+
+    @property
+    def is_live(self) -> bool:
+        return self.trigger is not None
+
+    def feed(self, spark: SparkSession, source: Source, schema: Schema, spread: bool = False) -> Feed:
+        """`source` as a stream, and as a backlog that can be looked ahead in if all of it was there from the start."""
+        comes_in_parts = f"{self.checkpoint}/in-parts"
+        if self.expects_more:
+            storage.make_folder(spark, comes_in_parts)
+        if self.is_live or isinstance(source, Topic) or storage.exists(spark, comes_in_parts):
+            return source.read_stream(spark, schema, spread)
+        return Backlog.of(spark, source, schema, spread)
 
     def stage(self, name: str) -> Run:
         """The same run for one of several queries, each of which needs a checkpoint of its own."""
@@ -81,7 +97,9 @@ class Run:
 
     def start_writer(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         timed = writer.trigger(processingTime=self.trigger) if self.trigger else writer.trigger(availableNow=True)
-        with default_settings(spark, _STREAM_SETTINGS):
+        # State is split by this number for good, and every part costs time in every batch.
+        parts = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with default_settings(spark, _STREAM_SETTINGS | parts):
             return timed.option("checkpointLocation", self.checkpoint).start()
 
     def watermarked(self, stream: DataFrame, time_column: str) -> DataFrame:
@@ -89,22 +107,15 @@ class Run:
             return stream
         return stream.withWatermark(time_column, f"{self.lateness_ms} milliseconds")
 
-    def in_time_order(self, stream: DataFrame, due: Column, identity: Sequence[str]) -> DataFrame:
-        """Hold each row until the watermark passes its `due` time, and drop rows that come after that.
 
-        Each micro-batch then covers a later stretch of time than the one before. The state is keyed by the row's
-        `identity`, so it spreads evenly and copies count once. A backlog needs no watermark.
-        """
-        if self.lateness_ms is None:
-            return self._gathered(stream) if self.unordered else stream
-        held = self.watermarked(stream.withColumn("_due", due), "_due").groupBy("_due", *identity)
-        return held.agg(F.first(F.struct(*stream.columns)).alias("_row")).select("_row.*")
-
-    def _gathered(self, backlog: DataFrame) -> DataFrame:
-        """Run the backlog into a folder now, saving progress batch by batch, and stream that as one micro-batch."""
-        folder = Files(self.checkpoint) / "gathered"
-        self.stage("gathering").start(backlog, folder.write_batch).awaitTermination()
-        return folder.read_stream(backlog.sparkSession, backlog.schema)
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait for queries that depend on each other. If one fails, the others are stopped."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def write_all(batch_id: int, *outputs: tuple[Sink | None, DataFrame]) -> None:

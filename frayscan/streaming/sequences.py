@@ -1,131 +1,66 @@
-"""Windows that slide by frame count over a stream.
-
-Spark's keyed state would send all frames of a camera through one task. These jobs instead run the batch
-operators, which split a hot camera, on each micro-batch, and carry only each camera's last frames to the next.
-"""
+"""Windows that slide by frame count over a stream of feature vectors."""
 
 from __future__ import annotations
 
-import time
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from frayscan.defaults import LATENESS_MS, WINDOW_FRAMES
-from frayscan.functions.times import floor_to, no_later_than_now
-from frayscan.operators.ordering import last_rows, with_preceding
-from frayscan.operators.windows import FEATURE_ORDER, distinct_features, sliding_sequences, usable_features
-from frayscan.session import cached, together
-from frayscan.sources import schemas
+from frayscan.functions.times import floor_to
+from frayscan.operators.windows import FEATURE_ORDER, sliding_sequences, usable_features
+from frayscan.sources.backlogs import TIME, Feed, with_horizons
 from frayscan.sources.endpoints import Sink
-from frayscan.streaming.holding import HoldingJob
-from frayscan.streaming.runs import Run
+from frayscan.streaming.buffers import BufferedJob
+from frayscan.streaming.reordering import LATE, ROLE, CameraOrder, windowable, with_roles
+from frayscan.streaming.runs import Run, write_all
 
-ARRIVAL = "_arrival"
 INTERVAL_MS = 2_000
-SILENCE_MS = 30_000
-
-_CLOCKS = "camera_id string, newest_us bigint, last_seq_no bigint, heard_ms bigint, is_silent boolean"
 
 
-class Tails:
-    """Each camera's unfinished window, kept from batch to batch and across restarts."""
+def sequence_job(
+    features: DataFrame,
+    sink: Sink,
+    run: Run,
+    length: int = WINDOW_FRAMES,
+    lateness_ms: int = LATENESS_MS,
+    late: Sink | None = None,
+) -> BufferedJob:
+    """Windows over vectors that arrive in `seq_no` order, wherever the batches are cut.
 
-    def __init__(self, run: Run, order: Sequence[str], length: int) -> None:
-        self.order = (ARRIVAL, *order)
-        self._length = length
-        self._table = run.carried("tails")
+    A frame more than `lateness_ms` behind its camera's newest earlier frame goes to `late` and into no window.
+    """
+    buffer = CameraOrder(["seq_no"], length - 1, lateness_ms, run.quiet_ms, arrival="seq_no")
+    frames = with_horizons(features, lambda rows: usable_features(rows).withColumn(TIME, F.unix_micros("ts")))
 
-    def prepend(self, frames: DataFrame, batch_id: int) -> DataFrame:
-        """A batch's frames after the tails of earlier ones, to be windowed by `order`.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        windows = sliding_sequences(windowable(batch), length, order=buffer.window_order)
+        write_all(batch_id, (sink, windows), (late, _late_frames(batch)))
 
-        A tail is one frame short of a window, so every window of those rows ends in this batch.
-        """
-        current = frames.withColumn(ARRIVAL, F.lit(batch_id).cast("bigint"))
-        return current.unionByName(self._table.read(frames.sparkSession, current.schema, before=batch_id))
+    return BufferedJob(with_roles(frames), buffer, run, handle)
 
-    def save(self, prepended: DataFrame, batch_id: int) -> None:
-        self._table.save(last_rows(prepended, ["camera_id"], self.order, self._length - 1), batch_id)
 
+def interval_sequence_job(
+    features: Feed,
+    sink: Sink,
+    run: Run,
+    length: int = WINDOW_FRAMES,
+    interval_ms: int = INTERVAL_MS,
+    late: Sink | None = None,
+) -> BufferedJob:
+    """Windows inside each camera's interval starting at `batch_ms`, which waits until it is whole."""
 
-class SequenceJob(HoldingJob):
-    """Windows over feature vectors that arrive in `seq_no` order, with lateness measured by each camera's own clock.
+    def by_interval(rows: DataFrame) -> DataFrame:
+        start_ms = floor_to(F.unix_millis("ts"), interval_ms)
+        return usable_features(rows).withColumns({"batch_ms": start_ms, TIME: 1000 * start_ms})
 
-    A frame more than `lateness_ms` behind its camera's newest earlier frame is dropped. Others wait until their
-    camera has moved that far on, and so take their place in time order. Unlike under a watermark, one camera's
-    wrong clock harms no other, and the result does not depend on where batches are cut. On a live feed, the
-    frames of a camera that has not been heard for `silence_ms` stop waiting.
-    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        windows = sliding_sequences(windowable(batch, ["seq_no"]), length, keys=("camera_id", "batch_ms"))
+        write_all(batch_id, (sink, windows), (late, _late_frames(batch)))
 
-    def __init__(
-        self,
-        sink: Sink,
-        run: Run,
-        length: int = WINDOW_FRAMES,
-        lateness_ms: int = LATENESS_MS,
-        silence_ms: int = SILENCE_MS,
-    ) -> None:
-        super().__init__(run, schemas.FRAME_FEATURES, quiet_ms=max(silence_ms, lateness_ms))
-        self._sink, self._length, self._lateness_us = sink, length, lateness_ms * 1000
-        self._silence_ms = silence_ms if run.trigger else None
-        self._clocks = run.carried("clocks")
-        self._tails = Tails(run, FEATURE_ORDER, length)
-
-    def advance(self, batch: DataFrame, held: DataFrame, step: int) -> DataFrame:
-        earlier = self._clocks.read(batch.sparkSession, _CLOCKS, before=step)
-        marks = earlier.select("camera_id", "newest_us", "last_seq_no")
-        known = distinct_features(batch).join(marks, "camera_id", "left")
-        with cached(known.where("last_seq_no IS NULL OR seq_no > last_seq_no")) as fresh:
-            clocks = self._clocks.save(self._wind(earlier, fresh), step)
-            waiting = self._on_time(fresh).select(held.columns).unionByName(held)
-        is_due = F.col("is_silent") | (F.unix_micros("ts") <= F.col("newest_us") - self._lateness_us)
-        frames = waiting.join(clocks, "camera_id").select(*held.columns, is_due.alias("is_due")).checkpoint()
-        self.release(frames.where("is_due").drop("is_due"), step)
-        return frames.where("NOT is_due").drop("is_due")
-
-    def release(self, held: DataFrame, step: int) -> None:
-        frames = self._tails.prepend(held, step)
-        together(
-            held.sparkSession,
-            lambda: self._sink.write_batch(sliding_sequences(frames, self._length, order=self._tails.order), step),
-            lambda: self._tails.save(frames, step),
-        )
-
-    def _on_time(self, fresh: DataFrame) -> DataFrame:
-        own_us = F.unix_micros("ts")
-        marked = with_preceding(fresh, ["camera_id"], ["seq_no"], batch_newest_us=(F.max, own_us))
-        return marked.where(own_us >= F.greatest(own_us, "newest_us", "batch_newest_us") - self._lateness_us)
-
-    def _wind(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        """The clocks after this batch. Who is silent is stored with them, so that a replay decides alike."""
-        now_ms = time.time_ns() // 1_000_000
-        heard = fresh.select(
-            "camera_id",
-            F.unix_micros("ts").alias("newest_us"),
-            F.col("seq_no").alias("last_seq_no"),
-            F.lit(now_ms).alias("heard_ms"),
-        )
-        latest = [F.max(name).alias(name) for name in heard.columns[1:]]
-        clocks = heard.unionByName(earlier.drop("is_silent")).groupBy("camera_id").agg(*latest)
-        is_silent = F.lit(False) if self._silence_ms is None else F.col("heard_ms") < now_ms - self._silence_ms
-        return clocks.withColumn("is_silent", is_silent)
-
-
-def start_interval_sequences(
-    features: DataFrame, sink: Sink, run: Run, length: int = WINDOW_FRAMES, interval_ms: int = INTERVAL_MS
-) -> StreamingQuery:
-    """Windows inside each camera's interval starting at `batch_ms`; none spans two intervals.
-
-    On a live feed an interval's frames wait until it has ended.
-    """
-    frames = usable_features(features).withColumn("batch_ms", floor_to(F.unix_millis("ts"), interval_ms))
+    lateness_ms = None if run.lateness_ms is None else run.lateness_ms + interval_ms
+    buffer = CameraOrder(FEATURE_ORDER, 0, lateness_ms, run.quiet_ms)
+    return BufferedJob(with_roles(with_horizons(features, by_interval)), buffer, run, handle)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        windows = sliding_sequences(batch.dropDuplicates(["seq_no"]), length, keys=("camera_id", "batch_ms"))
-        sink.write_batch(windows, batch_id)
 
-    interval_start = floor_to(F.unix_millis(no_later_than_now(F.col("ts"))), interval_ms)
-    interval_end = F.timestamp_millis(interval_start + interval_ms)
-    return run.start(run.in_time_order(frames, interval_end, ["seq_no"]), handle)
+def _late_frames(released: DataFrame) -> DataFrame:
+    return released.where(F.col(ROLE) == LATE).select("seq_no", "camera_id", "ts", "features")

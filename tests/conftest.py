@@ -27,6 +27,11 @@ def spark():
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.log.level": "OFF",
+            # On a local disk the default manager starts several processes for every checkpoint file.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         }
     )
     yield session

@@ -8,7 +8,6 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 
-from frayscan.sources.schemas import BY_TABLE
 from tests.support import plain
 
 
@@ -16,8 +15,8 @@ class Dataset:
     def __init__(self, folder: Path):
         self.dir = str(folder)
         self._duckdb = duckdb.connect()
-        for name in BY_TABLE:
-            self._duckdb.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in folder.glob("*.parquet"):
+            self._duckdb.read_parquet(str(table)).create_view(table.stem)
 
     def table(self, name):
         return pq.read_table(f"{self.dir}/{name}.parquet")
@@ -45,11 +44,12 @@ class Dataset:
         """Each path's pictures, with None for an unreadable one."""
         return {row["path"]: plain.read_video(row["content"]) for row in self.rows("video_files")}
 
-    def camera_windows(self, time=lambda record: record["msg_timestamp"]):
+    def camera_windows(self, time=lambda record: record["msg_timestamp"], without=()):
         """The last record, with the `first_time` of the oldest, and the descriptors of every camera's windows."""
         cameras = defaultdict(list)
         for record in sorted(self.records, key=lambda r: (time(r), r["msg_partition"], r["msg_offset"])):
-            if record["msg_key"] is not None and record["image"] is not None:
+            is_left_out = (record["msg_partition"], record["msg_offset"]) in without
+            if record["msg_key"] is not None and record["image"] is not None and not is_left_out:
                 cameras[record["msg_key"]].append(record)
         for records in cameras.values():
             for window in plain.windows(records):

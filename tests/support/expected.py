@@ -26,7 +26,7 @@ def published_frames(data):
     return sorted(frames, key=lambda frame: tuple(frame.values()))
 
 
-def scored_windows(data, model="hog_linear", formula=plain.linear_p):
+def scored_windows(data, model="hog_linear", formula=plain.linear_p, without=()):
     """Camera, time, position and `p` of every window of the frame records."""
     tensors = data.model(model)
     return [
@@ -37,10 +37,17 @@ def scored_windows(data, model="hog_linear", formula=plain.linear_p):
             **pick(last, "msg_partition", "msg_offset"),
             "p": formula(clip, tensors),
         }
-        for last, clip in data.camera_windows()
+        for last, clip in data.camera_windows(without=without)
     ]
 
 
+def capture_timing(record):
+    values = [header["value"] for header in record["msg_headers"] or [] if header and header["key"] == "ts"]
+    if values and values[-1] and values[-1].isdigit() and len(values[-1]) <= 18:
+        return {"ts_ms": int(values[-1]), "time_source": "header"}
+    return {"ts_ms": epoch_ms(record["msg_timestamp"]), "time_source": "record"}
+
+
 def is_sound(vector):
     return vector is not None and len(vector) == 16 and all(x is not None and math.isfinite(x) for x in vector)
 

@@ -1,5 +1,6 @@
 """Feed a stream one file at a time, and interrupt it at the worst moment."""
 
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -63,5 +64,19 @@ def run_with_restarts(parts, start, out):
     return Run(checkpoint)
 
 
-def live_run(out):
-    return Run.live((out / "checkpoint").path, trigger="100 milliseconds")
+def run_buffered_with_restarts(parts, job, out):
+    """`run_with_restarts` for a job that holds rows back. Its input then ends, which a second time changes nothing."""
+    run = run_with_restarts(parts, lambda run: job(run).start(), out)
+    for _ in range(2):
+        job(run).run_to_end()
+
+
+def live_run(out, quiet_ms=3_600_000):
+    return Run((out / "checkpoint").path, "200 milliseconds", lateness_ms=5_000, quiet_ms=quiet_ms)
+
+
+def wait_until(condition, *queries):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline and not any(query.awaitTermination(0.1) for query in queries)
+        time.sleep(0.1)

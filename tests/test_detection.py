@@ -7,9 +7,16 @@ from urllib.parse import quote_plus
 import numpy as np
 import pytest
 
-from frayscan.plans import alerts_sql, detection, evaluation, highlights
+from frayscan.functions.times import MAX_EPOCH_MS
+from frayscan.plans import alerts_sql, detection, evaluation, frames_sql, highlights
 from tests.support import plain
-from tests.support.expected import labelled_videos, published_frames, scored_windows, strided_descriptors
+from tests.support.expected import (
+    capture_timing,
+    labelled_videos,
+    published_frames,
+    scored_windows,
+    strided_descriptors,
+)
 from tests.support.rows import assert_same_rows, epoch_ms, pick
 
 WINDOW = ("camera_id", "event_time", "msg_partition", "msg_offset")
@@ -25,6 +32,27 @@ def test_live_detector(spark, data, monkeypatch, splits_cameras):
     assert_same_rows(detection.detect_fights_stream(spark, data.dir), expected, abs=CLOSE)
 
 
+def test_detector_without_the_records_that_are_late_in_their_partition(spark, data):
+    late = {(row["msg_partition"], row["msg_offset"]) for row in data.sql(frames_sql.LATE_FRAMES)}
+    alerts = [window for window in scored_windows(data, without=late) if window["p"] >= 0.6]
+    expected = [pick(alert, *WINDOW) | {"label": "Fight", "confidence": alert["p"]} for alert in alerts]
+    assert_same_rows(detection.detect_fights_live_stream(spark, data.dir), expected, abs=CLOSE)
+
+
+def test_highlights_by_capture_time(spark, data):
+    model, footage, expected = data.model("hog_linear"), defaultdict(list), []
+    for record in data.records:
+        footage[record["msg_key"]] += [capture_timing(record)["ts_ms"]] * (record["image"] is not None)
+    for last, clip in data.camera_windows(lambda record: capture_timing(record)["ts_ms"]):
+        camera, ms = last["msg_key"].decode(), capture_timing(last)["ts_ms"]
+        if (p := plain.linear_p(clip, model)) >= 0.6 and ms <= MAX_EPOCH_MS:
+            n_frames = sum(0 <= frame_ms - max(ms - 2000, 0) < 4000 for frame_ms in footage[last["msg_key"]])
+            clip_path = f"highlights/{quote_plus(camera, safe='*')}_{ms}.mp4"
+            document = {"camera_id": camera, "ts_ms": ms, "confidence": p, "clip_path": clip_path, "n_frames": n_frames}
+            expected.append(document | pick(last, "msg_partition", "msg_offset"))
+    assert_same_rows(highlights.capture_time_highlights_stream(spark, data.dir), expected, abs=CLOSE)
+
+
 def test_live_detector_with_the_attention_network(spark, data):
     windows = scored_windows(data, "served", plain.served_p)
     expected = [pick(w, *WINDOW) | {"p_fight": w["p"], "is_alert": bool(w["p"] >= 0.6)} for w in windows]
@@ -42,17 +70,11 @@ def test_backfill(spark, data):
 
 
 def test_detection_by_capture_time(spark, data):
-    def timing(record):
-        values = [header["value"] for header in record["msg_headers"] or [] if header and header["key"] == "ts"]
-        if values and values[-1] and values[-1].isdigit() and len(values[-1]) <= 18:
-            return {"ts_ms": int(values[-1]), "time_source": "header"}
-        return {"ts_ms": epoch_ms(record["msg_timestamp"]), "time_source": "record"}
-
     model = data.model("hog_linear")
     expected = [
-        {"camera_id": last["msg_key"].decode(), "confidence": p, **timing(last)}
+        {"camera_id": last["msg_key"].decode(), "confidence": p, **capture_timing(last)}
         | pick(last, "msg_partition", "msg_offset")
-        for last, clip in data.camera_windows(lambda record: timing(record)["ts_ms"])
+        for last, clip in data.camera_windows(lambda record: capture_timing(record)["ts_ms"])
         if (p := plain.linear_p(clip, model)) >= 0.6
     ]
     assert_same_rows(detection.detect_by_capture_time(spark, data.dir), expected, abs=CLOSE)

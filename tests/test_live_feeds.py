@@ -1,17 +1,16 @@
 """On a live feed, jobs wait for rows out of order, drop later ones, and let go of what they no longer need."""
 
 import time
-from dataclasses import replace
 
 import pytest
 
 from frayscan.plans.tables import Tables
-from frayscan.streaming import alerts, dashboard, frames, matching
+from frayscan.streaming import alerts, dashboard, frames, highlights, matching
 from frayscan.streaming.detector import Detector, DetectorSinks
-from frayscan.streaming.sequences import SequenceJob, start_interval_sequences
+from frayscan.streaming.sequences import interval_sequence_job, sequence_job
 from tests.support import plain
 from tests.support.awkward import T0, alert
-from tests.support.feeds import Feed, live_run
+from tests.support.feeds import Feed, live_run, wait_until
 from tests.support.rows import assert_same_rows, at, rows_of
 
 PICTURE = b"P5\n1 1\n255\n\x07"
@@ -38,8 +37,14 @@ def feature(seq_no, ms, camera="a"):
 
 
 def deliver(query, feed, rows):
+    """Send rows and wait for the batch that takes them. Timers keep a query from ever being idle."""
+
+    def last_batch_with_input():
+        return max((progress.batchId for progress in query.recentProgress if progress.numInputRows), default=-1)
+
+    before = last_batch_with_input()
     feed.send(rows)
-    query.processAllAvailable()
+    wait_until(lambda: last_batch_with_input() > before, query)
 
 
 def column(spark, sink, name):
@@ -50,100 +55,122 @@ def rows_in_state(query):
     return query.lastProgress.stateOperators[0].numRowsTotal
 
 
-def test_detector_reorders_within_the_delay_and_drops_later_frames(spark, sample, feed, out):
-    pictures = [r["msg_value"] for r in sample.records if r["image"] is not None][:18]
-    records, sinks = feed("frame_records"), DetectorSinks(out / "alerts", windows=out / "windows")
-    detector = Detector(Tables(spark, sample.dir).scorer("hog_linear"), sinks, live_run(out))
-    query = detector.start_on_records(records.stream())
+def detector(spark, sample, out, model, **run):
+    sinks = DetectorSinks(out / "alerts", windows=out / "windows", rejected=out / "rejected")
+    return Detector(Tables(spark, sample.dir).scorer(model), sinks, live_run(out, **run))
+
 
-    deliver(query, records, [record(n, 100 * n, picture=pictures[n]) for n in range(17) if n != 3])
+def test_detector_reorders_within_the_delay_and_sets_later_frames_aside(spark, sample, feed, out):
+    pictures, records = [r["msg_value"] for r in sample.records if r["image"] is not None][:19], feed("frame_records")
+    query = detector(spark, sample, out, "hog_linear").on_records(records.stream()).start()
+
+    all_but_one = [record(n, 100 * n, picture=pictures[n]) for n in range(17) if n != 3]
+    deliver(query, records, [*all_but_one, record(19, 0, camera="b")])
     assert column(spark, out / "windows", "msg_offset") == []
-    deliver(query, records, [record(20, 300, picture=pictures[3]), record(21, 10_000, camera="b")])
+    deliver(query, records, [record(20, 300, picture=pictures[3]), record(21, 10_000, picture=pictures[18])])
     assert column(spark, out / "windows", "msg_offset") == [15, 16]
-    deliver(query, records, [record(22, 4_000), record(23, 6_000, picture=pictures[17]), record(24, 20_000, "b")])
+    deliver(query, records, [record(22, 4_000), record(23, 6_000, picture=pictures[17]), record(24, 20_000)])
 
     model = sample.model("hog_linear")
     expected = [
         {"msg_offset": offset, "p_fight": plain.linear_p(plain.descriptor_clip(window), model)}
-        for offset, window in zip((15, 16, 23), plain.windows(pictures))
+        for offset, window in zip((15, 16, 23, 21), plain.windows(pictures), strict=True)
     ]
     assert_same_rows((out / "windows").read_written(spark, "msg_offset bigint, p_fight double"), expected, abs=1e-5)
-    assert rows_in_state(query) == 1
+    assert (out / "rejected").read_written(spark, "msg_offset bigint, error string").collect() == [(22, "late")]
+    written = [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress if progress.numInputRows]
+    assert written[-1] == 1 and rows_in_state(query) == 2
+
+
+@pytest.mark.parametrize("late_by", ["camera", "partition"])
+def test_forty_frames_and_then_silence_give_all_their_windows(spark, sample, feed, out, late_by):
+    records, live = feed("frame_records"), detector(spark, sample, out, "hog_linear", quiet_ms=500)
+    stream = records.stream()
+    queries = [live.on_records(stream).start()] if late_by == "camera" else live.on_punctual_records(stream).start()
+    for burst in (range(40), range(40, 42)):
+        records.send([record(n, 100 * n) for n in burst])
+        wait_until(lambda: column(spark, out / "windows", "msg_offset") == list(range(15, burst.stop)), *queries)
 
 
 def test_detector_counts_a_repeated_vector_once(spark, sample, feed, out):
-    features, sinks = feed("frame_features"), DetectorSinks(out / "alerts", windows=out / "windows")
-    detector = Detector(Tables(spark, sample.dir).scorer("edge_linear"), sinks, live_run(out))
-    query = detector.start_on_features(features.stream())
+    features = feed("frame_features")
+    query = detector(spark, sample, out, "edge_linear").on_features(features.stream()).start()
     deliver(query, features, [feature(n, 100 * n) for n in range(16)])
-    deliver(query, features, [feature(15, 1_500), feature(16, 9_000, camera="b")])
+    deliver(query, features, [feature(15, 1_500), feature(16, 9_000)])
     assert column(spark, out / "windows", "seq_no") == [15]
 
 
-def test_a_camera_far_ahead_does_not_make_the_others_late(spark, sample, feed, out):
-    features, sinks = feed("frame_features"), DetectorSinks(out / "alerts")
-    detector = Detector(Tables(spark, sample.dir).scorer("edge_linear"), sinks, live_run(out))
-    query = detector.start_on_features(features.stream())
-    deliver(query, features, [feature(0, YEAR_9000_MS, camera="b")])
-    deliver(query, features, [feature(1, time.time_ns() // 1_000_000 - T0)])
-    assert not any(progress.stateOperators[0].numRowsDroppedByWatermark for progress in query.recentProgress)
+def test_a_frame_far_ahead_makes_no_other_late(spark, sample, feed, out):
+    features = feed("frame_features")
+    query = detector(spark, sample, out, "edge_linear").on_features(features.stream()).start()
+    deliver(query, features, [feature(0, YEAR_9000_MS)])
+    deliver(query, features, [feature(1, time.time_ns() // 1_000_000 - T0), feature(2, 0, camera="b")])
+    assert column(spark, out / "rejected", "seq_no") == []
 
 
 def test_a_silent_camera_stops_waiting(spark, feed, out):
     features = feed("frame_features")
-    query = SequenceJob(out / "windows", live_run(out), silence_ms=1).start(features.stream())
-    deliver(query, features, [feature(n, 100 * n) for n in range(17)])
-    assert column(spark, out / "windows", "seq_no") == []
-    deliver(query, features, [feature(n, 100 * n, camera="b") for n in range(20, 40)])
-    assert column(spark, out / "windows", "seq_no") == [15, 16]
+    query = sequence_job(features.stream(), out / "windows", live_run(out, quiet_ms=500)).start()
+    features.send([feature(n, 100 * n) for n in range(17)])
+    wait_until(lambda: column(spark, out / "windows", "seq_no") == [15, 16], query)
 
 
 def test_an_interval_is_windowed_whole_though_it_arrives_in_pieces(spark, feed, out):
     features = feed("frame_features")
-    query = start_interval_sequences(features.stream(), out / "windows", live_run(out))
+    query = interval_sequence_job(features.stream(), out / "windows", live_run(out)).start()
     deliver(query, features, [feature(n, 100 * n) for n in range(10)])
     deliver(query, features, [feature(n, 100 * n) for n in (*range(9, 35), 200)])
     assert column(spark, out / "windows", "seq_no") == [15, 16, 17, 18, 19]
 
 
-def test_an_incident_is_written_once_its_camera_is_quiet(spark, feed, out):
+def test_an_incident_is_written_once_its_camera_has_moved_on(spark, feed, out):
     messages = feed("alert_records")
-    query = alerts.IncidentJob(out / "closed", live_run(out)).start(messages.stream())
-    deliver(query, messages, [message(0, 0), message(1, 7_000), message(2, YEAR_9000_MS, sent_ms=7_000, camera="c")])
+    query = alerts.incident_job(messages.stream(), out / "closed", live_run(out)).start()
+    deliver(query, messages, [message(0, 0), message(1, 7_000), message(2, YEAR_9000_MS, sent_ms=7_000)])
     deliver(query, messages, [message(3, 3_500, sent_ms=8_000)])
     assert column(spark, out / "closed", "n_alerts") == []
-    deliver(query, messages, [message(4, 17_000, camera="b")])
+    deliver(query, messages, [message(4, 17_000)])
     assert column(spark, out / "closed", "n_alerts") == [3]
 
 
 def test_an_incident_closes_though_no_further_alert_ever_comes(spark, feed, out):
-    messages, run = feed("alert_records"), replace(live_run(out), lateness_ms=500)
-    query = alerts.IncidentJob(out / "closed", run, gap_ms=1_000).start(messages.stream())
+    messages = feed("alert_records")
+    query = alerts.incident_job(messages.stream(), out / "closed", live_run(out, quiet_ms=100), gap_ms=500).start()
     for burst, sizes in (([message(0, 0), message(1, 500)], [2]), ([message(2, 60_000)], [1, 2])):
-        deliver(query, messages, burst)
-        deadline = time.monotonic() + 30
-        while column(spark, out / "closed", "n_alerts") != sizes and time.monotonic() < deadline:
-            time.sleep(0.3)
-        assert column(spark, out / "closed", "n_alerts") == sizes
+        messages.send(burst)
+        wait_until(lambda: column(spark, out / "closed", "n_alerts") == sizes, query)
 
 
 def test_matching_finds_frames_on_both_sides_of_an_alert_and_then_forgets_them(spark, feed, out):
     records, messages = feed("frame_records"), feed("alert_records")
-    matcher = matching.FootageMatcher(out / "matches", live_run(out))
-    query = matcher.start(matching.arrivals(messages.stream(), records.stream()))
-    deliver(query, records, [record(n, 1_000 * n) for n in range(4)])
-    deliver(query, messages, [message(0, 3_000), message(1, YEAR_9000_MS, sent_ms=3_000)])
+    records.send([record(n, 1_000 * n) for n in range(4)])
+    messages.send([message(0, 3_000), message(1, YEAR_9000_MS, sent_ms=3_000)])
+    query = matching.matching_job(messages.stream(), records.stream(), out / "matches", live_run(out, 8_000)).start()
+    wait_until(lambda: query.lastProgress, query)
     deliver(query, records, [record(n, 1_000 * n) for n in (4, 5, 60)])
+    wait_until(lambda: rows_in_state(query) == 0, query)
     [match] = rows_of((out / "matches").read_written(spark, matching.MATCHES))
     assert (match["n_frames"], match["first_frame_ms"], match["last_frame_ms"]) == (4, T0 + 1_000, T0 + 4_000)
-    assert sorted(row["ts_ms"] - T0 for row in rows_of(matcher.held(spark))) == [60_000, YEAR_9000_MS]
+
+
+def test_an_alert_ahead_of_its_footage_gets_all_of_it(spark, feed, out):
+    archive, messages = feed("frame_records"), feed("alert_records")
+    archive.send([record(n, 100 * n) for n in range(21)])
+    sinks = highlights.HighlightSinks(out / "documents", out / "clip_frames", out / "failed")
+    query = highlights.start_highlights(messages.stream(), archive.source, sinks, live_run(out, quiet_ms=5_000))
+    deliver(query, messages, [message(0, 2_000)])
+    archive.send([record(n, 100 * n) for n in range(21, 45)])
+    wait_until(lambda: column(spark, out / "documents", "n_frames"), query)
+    assert column(spark, out / "documents", "n_frames") == [40]
 
 
 def test_activity_forgets_old_intervals_and_survives_an_alert_from_the_future(spark, feed, out):
     records, messages = feed("frame_records"), feed("alert_records")
-    query = dashboard.start_activity(records.stream(), messages.stream(), out / "counts", live_run(out))
+    query = dashboard.start_activity(records.stream(), messages.stream(), out / "counts", live_run(out), out / "ahead")
     deliver(query, messages, [message(0, 0), message(1, YEAR_9000_MS, sent_ms=0)])
     deliver(query, records, [record(0, 100), record(1, 200), record(2, 60_000)])
+    query.processAllAvailable()
+    assert column(spark, out / "ahead", "n_alerts") == [1]
     counts = dashboard.read_activity(spark, out / "counts").orderBy("window_ms")
     assert [(row["n_frames"], row["n_alerts"]) for row in rows_of(counts)] == [(2, 1), (1, 0)]
     assert rows_in_state(query) == 1
@@ -154,5 +181,6 @@ def test_frame_ids_are_remembered_only_for_the_delay(spark, feed, out):
     query = frames.start_deduplication(records.stream(), out / "kept", out / "unidentified", live_run(out))
     deliver(query, records, [record(0, 0, frame_id=b"first")])
     deliver(query, records, [record(1, 1_000, frame_id=b"first"), record(2, 60_000, frame_id=b"second")])
+    query.processAllAvailable()
     assert column(spark, out / "kept", "msg_offset") == [0, 2]
     assert rows_in_state(query) == 1

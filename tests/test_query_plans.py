@@ -2,13 +2,15 @@
 
 import pytest
 
+from frayscan.jobs.publisher import unpublished_frames
 from frayscan.operators.alerts import accepted
 from frayscan.operators.archive import around_clips
 from frayscan.operators.clips import encode_motion
-from frayscan.operators.highlights import ClipSpan, distinct_clips
+from frayscan.operators.highlights import ClipSpan, FootageIndex, distinct_clips
 from frayscan.plans import alerts, dashboard, detection, evaluation, frames, highlights, sequences, videos
 from frayscan.plans.tables import Tables, run_in
 from frayscan.sources import schemas
+from frayscan.sources.archives import Archive
 from frayscan.streaming.frames import start_archive
 
 
@@ -76,11 +78,26 @@ def test_pictures_are_not_read_where_they_are_not_needed(plan_of, query, column)
     assert column not in plan_of(query)
 
 
+def test_highlight_frames_scans_only_the_times_of_its_alerts(plan_of, monkeypatch):
+    def explaining(footage):
+        footage.explain("formatted")
+        return FootageIndex(footage)
+
+    monkeypatch.setattr(highlights, "FootageIndex", explaining)
+    assert "GreaterThanOrEqual(msg_timestamp" in plan_of(highlights.highlight_frames)
+
+
+def test_the_publisher_finds_what_is_new_without_moving_a_picture(spark, sample, plan_of):
+    published = spark.range(3).selectExpr("concat(id, ':0') AS frame_id")
+    plan = plan_of(unpublished_frames(Tables(spark, sample.dir).read("recordings"), published))
+    assert "hashpartitioning" not in plan and plan.index("ArrowEvalPython") < plan.index("BroadcastHashJoin")
+
+
 def test_the_consumer_reads_only_the_archived_days_that_have_alerts(spark, sample, out, capsys):
-    tables = Tables(spark, sample.dir)
-    start_archive(tables.stream("frame_records"), out / "archive", run_in(out)).awaitTermination()
+    tables, archive = Tables(spark, sample.dir), Archive((out / "archive").path)
+    start_archive(tables.stream("frame_records"), archive, run_in(out)).awaitTermination()
     last_alert = accepted(tables.alerts()).orderBy("ts_ms", ascending=False).limit(1)
-    nearby = around_clips((out / "archive").read(spark, schemas.FRAME_RECORDS), distinct_clips(last_alert, ClipSpan()))
+    nearby = around_clips(archive.read(spark, schemas.FRAME_RECORDS), distinct_clips(last_alert, ClipSpan()))
     nearby.explain("formatted")
     filters = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines() if "Filters: " in line)
     assert "frame_date" in filters["PartitionFilters"] and "msg_timestamp" in filters["PushedFilters"]

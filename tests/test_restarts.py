@@ -1,23 +1,22 @@
 """Cut into batches, stopped, crashed and restarted, every stream ends with the result of one unbroken run."""
 
 import json
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from frayscan.operators.frames import FRAME_ORDER
-from frayscan.plans import alerts_sql, dashboard_sql, detection, evaluation, frames_sql, highlights_sql, sequences_sql
+from frayscan.plans import alerts_sql, dashboard_sql, evaluation, frames_sql, highlights_sql, sequences_sql
 from frayscan.plans.tables import Tables
+from frayscan.sources.archives import Archive
 from frayscan.streaming import alerts, dashboard, frames, highlights, matching, metrics
 from frayscan.streaming.detector import Detector, DetectorSinks
 from frayscan.streaming.runs import Run
-from frayscan.streaming.sequences import SequenceJob
+from frayscan.streaming.sequences import sequence_job
 from frayscan.streaming.tables import Snapshots
 from tests.support.expected import scored_windows
-from tests.support.feeds import Feed, run_with_restarts
+from tests.support.feeds import Feed, run_buffered_with_restarts, run_with_restarts
 from tests.support.rows import assert_same_rows, pick, rows_of
 
 
@@ -45,10 +44,10 @@ def test_detector(awkward_tables, tables, feed, out, written):
     records, scorer = feed("frame_records"), tables.scorer("hog_linear")
     sinks = DetectorSinks(out / "alerts", out / "events", out / "windows", out / "rejected")
 
-    def start(run):
-        return Detector(scorer, sinks, run).start_on_records(records.stream())
+    def job(run):
+        return Detector(scorer, sinks, run).on_records(records.stream())
 
-    start(run_with_restarts(records.in_parts(*FRAME_ORDER), start, out)).awaitTermination()
+    run_buffered_with_restarts(records.in_parts(), job, out)  # In no order: every stop has older frames after it.
 
     windows = scored_windows(awkward_tables)
     every_score = [pick(w, "msg_partition", "msg_offset") | {"p_fight": w["p"]} for w in windows]
@@ -71,17 +70,6 @@ def test_detector(awkward_tables, tables, feed, out, written):
     assert_same_rows(written("rejected").select(*columns), [pick(record, *columns) for record in unusable])
 
 
-def test_detector_on_a_table_of_several_batches_in_no_order(spark, awkward_tables, tmp_path, monkeypatch):
-    pq.write_table(awkward_tables.table("model_weights"), tmp_path / "model_weights.parquet")
-    for records in awkward_tables.table("frame_records").to_batches(400):
-        pq.write_to_dataset(pa.table(records), tmp_path / "frame_records.parquet")
-    monkeypatch.setattr("frayscan.plans.tables._BATCH_BYTES_PER_CORE", 1)
-    found = detection.detect_fights_stream(spark, str(tmp_path)).select("msg_partition", "msg_offset", "confidence")
-    fights = [window for window in scored_windows(awkward_tables) if window["p"] >= 0.6]
-    expected = [pick(window, "msg_partition", "msg_offset") | {"confidence": window["p"]} for window in fights]
-    assert_same_rows(found, expected, abs=1e-5)
-
-
 def test_alert_consumer(spark, tables, feed, out, written, sql):
     messages = feed("alert_records")
     sinks = highlights.HighlightSinks(out / "documents", out / "clip_frames", out / "failed")
@@ -106,23 +94,21 @@ def test_alert_consumer(spark, tables, feed, out, written, sql):
     )
 
 
-def test_windows_over_features(spark, feed, out, written, sql):
+def test_windows_over_features(feed, out, written, sql):
     features = feed("frame_features")
     parts = features.in_parts("seq_no", cuts=(0.1, 0.4))  # The first cut falls among the copies of one frame.
-    run = run_with_restarts(parts, lambda run: SequenceJob(out / "windows", run).start(features.stream()), out)
+    run = run_with_restarts(parts, lambda run: sequence_job(features.stream(), out / "windows", run).start(), out)
     expected = sql(sequences_sql.ON_TIME_WINDOWS)
     assert 0 < written("windows").count() < len(expected)
     for _ in range(2):
-        SequenceJob(out / "windows", run).finish(spark)
+        sequence_job(features.stream(), out / "windows", run).run_to_end()
     assert_same_rows(written("windows"), expected)
 
 
-def test_incidents(spark, feed, out, written, sql):
+def test_incidents(feed, out, written, sql):
     messages = feed("alert_records")
-    run = run_with_restarts(
-        messages.in_parts(), lambda run: alerts.IncidentJob(out / "closed", run).start(messages.stream()), out
-    )
-    alerts.IncidentJob(out / "closed", run).finish(spark)
+    job = partial(alerts.incident_job, messages.stream(), out / "closed")
+    run_buffered_with_restarts(messages.in_parts(), job, out)
     assert_same_rows(written("closed"), sql(alerts_sql.MERGED_INCIDENTS))
 
 
@@ -155,19 +141,17 @@ def test_activity(spark, feed, out, sql):
     assert_same_rows(dashboard.read_activity(spark, out / "counts"), sql(dashboard_sql.CAMERA_ACTIVITY))
 
 
-def test_footage_matches(spark, feed, out, written, sql):
+def test_footage_matches(feed, out, written, sql):
     records, messages = feed("frame_records"), feed("alert_records")
-    both = matching.arrivals(messages.stream(), records.stream())
-    parts = zip(records.in_parts(), messages.in_parts())
-    run = run_with_restarts(parts, lambda run: matching.FootageMatcher(out / "matches", run).start(both), out)
-    matching.FootageMatcher(out / "matches", run).finish(spark)
+    job = partial(matching.matching_job, messages.stream(), records.stream(), out / "matches")
+    run_buffered_with_restarts(zip(records.in_parts(), messages.in_parts()), job, out)
     assert_same_rows(written("matches"), sql(highlights_sql.FOOTAGE_MATCHES))
 
 
 def test_archive(feed, out, written, sql):
     records = feed("frame_records")
-    for _ in records.in_parts():
-        frames.start_archive(records.stream(), out / "archive", Run((out / "checkpoint").path)).awaitTermination()
+    path = (out / "archive").path
+    run_with_restarts(records.in_parts(), lambda run: frames.start_archive(records.stream(), Archive(path), run), out)
     columns = "msg_key, msg_value, msg_timestamp, msg_partition, msg_offset"
     assert_same_rows(written("archive").select(columns.split(", ")), sql(f"SELECT {columns} FROM frame_records"))
 

@@ -1,5 +1,7 @@
 """Sources, sinks and the tables that streams keep."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -15,8 +17,9 @@ from frayscan.jobs.publisher import publish_recordings
 from frayscan.jobs.system import recordings_to_highlights
 from frayscan.operators.frames import decode_frames, parse_frames
 from frayscan.plans.tables import Tables
+from frayscan.session import together
 from frayscan.sources import folders, schemas
-from frayscan.sources.endpoints import Database, Files, Topic, from_kafka, to_kafka
+from frayscan.sources.endpoints import Database, Files, Topic, from_kafka, no_rows, to_kafka
 from frayscan.streaming.runs import Run
 from frayscan.streaming.tables import Snapshots, Upserts
 from tests.support import jpeg, plain
@@ -30,6 +33,14 @@ def test_creating_a_table_never_replaces_what_is_there(spark, out):
         (out / "table").create(spark.range(1))
 
 
+def test_partitioned_writes_of_several_threads_do_not_disturb_each_other(spark, out):
+    rows, tables = spark.range(100).withColumn("part", F.col("id") % 3), [out / str(n) for n in range(4)]
+    writes = [partial(table.create, rows, ["part"]) for table in tables[:2]]
+    together(spark, *writes, *(partial(table.replace_partitions, rows, "part") for table in tables[2:]))
+    assert [table.read(spark, "id bigint").count() for table in tables] == [100] * 4
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "4"
+
+
 def test_a_finished_batch_stays_and_an_unfinished_one_is_redone(spark, out, tmp_path):
     out.write_batch(spark.range(2), 0)
     out.write_batch(spark.range(5), 0)
@@ -107,6 +118,23 @@ def test_publishing_again_adds_only_new_frames_in_order_and_compressed(spark, aw
         assert not order or file.metadata.row_group(0).column(1).compression == "ZSTD"
 
 
+def test_a_busy_camera_goes_to_a_topic_in_order_and_in_several_waves(spark, awkward_tables):
+    waves = []
+
+    class RecordingTopic(Topic):
+        def read_written(self, spark, schema):
+            return no_rows(spark, schema)
+
+        def append(self, rows):
+            waves.append(rows_of(rows.select("msg_key", "msg_timestamp", F.spark_partition_id().alias("task"))))
+
+    publish_recordings(Tables(spark, awkward_tables.dir).read("recordings"), RecordingTopic("broker:9092", "frames"))
+    assert sum(map(len, waves)) == len(published_frames(awkward_tables)) and len(waves) > 2
+    assert all(len({(m["msg_key"], m["task"]) for m in wave}) == len({m["msg_key"] for m in wave}) for wave in waves)
+    sent = [(message["msg_key"], message["msg_timestamp"]) for wave in waves for message in wave]
+    assert sorted(sent, key=lambda message: message[0]) == sorted(sent)
+
+
 def test_running_the_system_again_handles_only_new_recordings(spark, awkward_tables, out):
     tables = Tables(spark, awkward_tables.dir)
     recordings, scorer = tables.read("recordings"), tables.scorer("hog_linear")
@@ -158,7 +186,7 @@ def test_videos_of_another_format_are_imported_as_far_as_they_decode(spark, out)
     stored = rows_of(import_videos(files, out / "videos", one_grey_frame_per_digit))
     images = {row["path"]: [plain.read_picture(frame) for frame in plain.read_video(row["content"])] for row in stored}
     assert [[image.mean() for image in images[path]] for path in "abc"] == [[7, 1, 4], [2], []]
-    assert images["a"][0].shape == (112, 112, 3)
+    assert images["a"][0].shape == (3, 5, 3)
 
 
 def test_stills_decode_like_another_decoder(spark, sample, out, tmp_path):
@@ -166,12 +194,15 @@ def test_stills_decode_like_another_decoder(spark, sample, out, tmp_path):
     stills = {f"ü +{row['file_name']}": row["content"] for row in sample.rows("jpeg_files")[::8]}
     stills |= {"empty.jpg": b"", "garbage.jpg": b"no picture", "cut.jpg": max(stills.values(), key=len)[:30]}
     stills["bitmap.jpg"] = b"\0\0\x08\x01\xaa"
+    for name in ("_DSC0001.jpg", ".b.jpg", "_a=b.jpg", "12:30.jpg", "_" + "ü" * 120):
+        stills[name] = max(stills.values(), key=len)
+    stills["_bitmap.jpg"] = stills["bitmap.jpg"]
     (tmp_path / "stills").mkdir()
     for name, content in stills.items():
         (tmp_path / "stills" / name).write_bytes(content)
     stored = store_stills(spark, (out / "stills").path, out / "images")
     sums = dict(stored.select("file_name", channel_sums(F.col("image"))).collect())
-    assert sums.keys() == stills.keys()
+    assert sums.keys() == stills.keys() and stored.count() == len(stills)
     for name, content in stills.items():
         if (image := jpeg.decode(content)) is None:
             assert sums[name] is None
