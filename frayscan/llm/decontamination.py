@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frayscan.llm.tables import (
-    BROADCAST_BYTES,
     Scratch,
     covered,
     document_key,
@@ -26,9 +25,12 @@ from frayscan.llm.tables import (
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD, _GAP = f"[^{_SEPARATORS}]+", f"[{_SEPARATORS}]*"
 
+# Enough for the hashes of some nine million windows. Beyond it, the corpus's windows have to be shuffled.
+_BROADCAST_BYTES = 512 << 20
+
 
 def mark_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, max_broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, max_broadcast_bytes: int = _BROADCAST_BYTES
 ) -> DataFrame:
     """Add what each document shares with the items (`item_id`, `text`) of `benchmark`.
 
@@ -61,7 +63,7 @@ def mark_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, max_broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, max_broadcast_bytes: int = _BROADCAST_BYTES
 ) -> DataFrame:
     """The rows, unchanged, that `mark_contamination` does not find contaminated."""
     name = unused_name(docs)

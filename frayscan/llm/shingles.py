@@ -23,7 +23,7 @@ _MIN_GROUPS, _MAX_GROUPS = 64, 8192
 
 # The frequency sketch has a fixed size: 8 MB when it is broadcast. Tasks add it up in this many slices.
 _SKETCH_CELLS = 1 << 22
-_SKETCH_SLICES = 64
+_SKETCH_SLICES = 512
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ def with_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def with_profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add the set's size `n_shingles`, its 128-bit `fingerprint`, its count `vectors` and its rarest shingles `prefix`."""
+    """Add the set's `n_shingles`, its 128-bit `fingerprint`, its count `vectors` and its rarest shingles, `prefix`."""
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(docs, similarity.shingle_words))
 
     def profile(texts: list[bytes]) -> Iterator[tuple]:
