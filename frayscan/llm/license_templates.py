@@ -68,8 +68,8 @@ _NOTICES = [
     Template("GPL-3.0", _GNU_NOTICE.format("General", "3")),
     Template(
         "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
         "granted",
     ),
     Template("LGPL-2.1", _GNU_NOTICE.format("Lesser General", "2.1"), "Lesser"),

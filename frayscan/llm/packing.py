@@ -66,7 +66,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` end to end, and the `doc_id`, `offset` and `length` of its `pieces` for masking."""
+    """One row per sequence: its `ids` end to end, and the `doc_id`, `offset` and `length` of its `pieces`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

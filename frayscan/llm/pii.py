@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -99,7 +100,7 @@ def _encode(examples: list[dict]) -> tuple[Lattice, list[Segment]]:
     batch, entities, n_nodes = [], [], 0
     for example in examples:
         for passage in passages(example["text"] or ""):
-            firsts, lasts = ({place: n for n, place in enumerate(side.tolist())} for side in (passage.starts, passage.ends))
+            firsts, lasts = (dict(zip(side.tolist(), count())) for side in (passage.starts, passage.ends))
             for span in example["spans"] or ():
                 if span["start"] in firsts and span["end"] in lasts:
                     first, last = firsts[span["start"]], lasts[span["end"]]
@@ -122,7 +123,7 @@ def _decode(model: SemiCrf, texts: dict[int, str]) -> dict[int, list[Span]]:
     return entities
 
 
-def _in_batches(texts: dict[int, str]) -> Iterable[list[tuple[int, Passage, range]]]:
+def _in_batches(texts: dict[int, str]) -> Iterator[list[tuple[int, Passage, range]]]:
     """Parts of passages, each with its row and the tokens at which its own entities start."""
     batch, n_tokens = [], 0
     for row, text in texts.items():

@@ -151,7 +151,7 @@ def _span_features(table: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
     passes_luhn = np.where(is_odd[last], sums[1], sums[0]) % 10 == 0
     shape, outline = spelling(token.shape), spelling(token.outline)
     # The nearest word to the left is the cue, also across a colon or a full stop.
-    cue = np.where(token.is_word[first - 1] | (token.word[first - 1] == 0), token.word[first - 1], token.word[first - 2])
+    cue = token.word[np.where(token.is_word[first - 1] | (token.word[first - 1] == 0), first - 1, first - 2)]
 
     features = (
         (length,),

@@ -96,7 +96,7 @@ def _log_loss_gradient(weights: np.ndarray, examples: list[dict]) -> np.ndarray:
 
 
 def _features(texts: list[bytes]) -> _Features:
-    """The share of a text's words that have each trait: spelling, first and last sign, length, echo, and text length."""
+    """The share of a text's words that have each trait: spelling, first and last sign, length, echo, text length."""
     words = Words(texts)
     hashes, n_words = words.hashes(), np.diff(words.bounds)
     owners = np.repeat(np.arange(len(texts)), n_words)

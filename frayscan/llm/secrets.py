@@ -65,13 +65,16 @@ def train_secret_model(examples: DataFrame, max_examples: int = 20_000, signific
     At most `max_examples` different rows are used, chosen by hash. Rows with a null, or with over 512 characters, are
     left out. A smaller `significance` merges more states.
     """
+
+    def spell(texts: list[bytes]) -> Iterator[tuple]:
+        return ((_symbols(text.decode(), heads),) for text in texts)
+
     usable = examples.select(F.col("format").alias("label"), F.col("value").alias("text")).dropna()
     usable = usable.where(F.length("text") <= _LONGEST_EXAMPLE).distinct()
     with Scratch(examples.sparkSession, "secret-model") as scratch:
         chosen = scratch.store(usable.orderBy(F.xxhash64("label", "text")).limit(max_examples))
         heads = _common_heads(chosen)
-        spelled = map_texts(chosen, lambda texts: [(_symbols(t.decode(), heads),) for t in texts], "symbols array<string>")
-        automata = infer_automata(spelled, significance)
+        automata = infer_automata(map_texts(chosen, spell, "symbols array<string>"), significance)
     ordinary = [automata.pop(name) for name in list(automata) if name.startswith(ORDINARY)]
     if automata and not ordinary:
         raise ValueError(f"some examples must have a format that starts with {ORDINARY!r}")
@@ -82,8 +85,8 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_log_odds: float = 10.0
     """Add `spans`, in order of start: every pattern match, and each candidate outside them that a format explains.
 
     The patterns are assignments to a password, secret, token or API key, cloud access keys and long hexadecimal runs.
-    A candidate is a run of 20 or more token characters; its kind is its format and its score the log odds. Positions are
-    code points. Each row is scanned by itself, over its whole text; a null or empty text has no spans.
+    A candidate is a run of 20 or more token characters; its kind is its format and its score the log odds. Positions
+    are code points. Each row is scanned by itself, over its whole text; a null or empty text has no spans.
     """
 
     def candidates(text: str) -> Iterator[Span]:

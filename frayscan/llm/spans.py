@@ -43,7 +43,8 @@ def which_contain(texts: list[bytes], pattern: str) -> list[bool]:
 
 def list_spans(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -55,7 +56,8 @@ def redact(text: Column, spans: Column) -> Column:
             return F.array_join(F.slice(characters, start + 1, end - start), "")
 
         def step(state: Column, span: Column) -> Column:
-            marked = F.concat(state["output"], between(state["done"], span["start"]), F.format_string("[%s]", span["kind"]))
+            mark = F.format_string("[%s]", span["kind"])
+            marked = F.concat(state["output"], between(state["done"], span["start"]), mark)
             output = F.when(span["start"] >= state["done"], marked).otherwise(state["output"])
             return F.struct(F.greatest(state["done"], span["end"]).alias("done"), output.alias("output"))
 

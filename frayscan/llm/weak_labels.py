@@ -86,7 +86,7 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-        """Expectation-maximisation on patterns of `votes` that occur `counts` times, starting from the majority vote."""
+        """Expectation-maximisation on patterns of `votes` that occur `counts` times, starting from the majority."""
         n_good, n_bad = (votes == GOOD).sum(axis=1), (votes == BAD).sum(axis=1)
         good, cast = (np.sign(n_good - n_bad) + 1) / 2, np.eye(3)[votes]
         # These imagined votes say that a labeller is more often right than wrong, which settles which class is which.
