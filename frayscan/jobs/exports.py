@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from frayscan.functions.images import video_sample
 from frayscan.functions.pictures import Decoder
+from frayscan.functions.times import MINUTE_MS
 from frayscan.kernels import mp4
 from frayscan.operators.archive import around_clips
 from frayscan.operators.frames import FRAME_ORDER, usable_frames
 from frayscan.operators.highlights import HIGHLIGHT_FOLDER, ClipSpan, clip_name, clip_path, distinct_clips, join_footage
-from frayscan.sources.folders import write_files
+from frayscan.sources.folders import write_excerpts, write_long_files
 
 _INCIDENT_BUCKET_MS = 10_000
+_CLIPS_PER_CELL = 8
 
 # File systems allow names of 255 bytes; this leaves room for an ending.
 _LONGEST_NAME = 251
@@ -36,7 +38,8 @@ def export_incident_footage(
     frames = usable_frames(around_clips(records, clips), decoder).select(
         "camera_id", *FRAME_ORDER, F.col("ts_ms").alias("frame_ms"), F.col("msg_value").alias("part")
     )
-    written = write_files(join_footage(clips, frames, _INCIDENT_BUCKET_MS, with_pictures=True), folder, FRAME_ORDER)
+    footage = join_footage(clips, frames, _INCIDENT_BUCKET_MS, with_pictures=True)
+    written = write_long_files(footage, folder, FRAME_ORDER, section=F.floor(F.col("frame_ms") / MINUTE_MS))
     return clips.join(written, "path", "left").select(
         "camera_id",
         "first_ms",
@@ -61,8 +64,12 @@ def export_highlight_videos(
     frames = usable_frames(around_clips(records, clips), decoder).select(
         "camera_id", *FRAME_ORDER, F.col("ts_ms").alias("frame_ms"), sample.alias("part")
     )
-    footage = join_footage(clips, frames, span.length_ms, with_pictures=True)
-    written = write_files(footage, folder, FRAME_ORDER, mp4.encode)
+    # A clip is cut in the cell of time in which it starts. Only a cell's first frames also go to the cell before.
+    cell_ms, frame_ms = _CLIPS_PER_CELL * span.length_ms, F.col("frame_ms")
+    cells = F.sequence(F.floor((frame_ms - span.length_ms + 1) / cell_ms), F.floor(frame_ms / cell_ms))
+    excerpts = clips.withColumn("cell", F.floor(F.col("start_ms") / cell_ms))
+    footage = frames.withColumn("cell", F.explode(cells))
+    written = write_excerpts(excerpts, footage, ["camera_id", "cell"], FRAME_ORDER, folder, mp4.encode)
     return clips.join(written, "path").select(
         "camera_id",
         "ts_ms",
