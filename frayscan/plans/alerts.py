@@ -52,7 +52,7 @@ def upsert_event_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = EventTable(out / "events", out / "keyless")
     table.create_from(tables.read("stored_events"))
     table.start_merging(tables.alert_stream(), run_in(out)).awaitTermination()
-    return (out / "events").read_written(spark, f"{schemas.STORED_EVENTS}, origin string")
+    return table.read(spark)
 
 
 def reconcile_alert_sinks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,10 @@ from frayscan.sources.backlogs import FILE, HORIZON, TIME, Feed, with_horizons
 from frayscan.sources.endpoints import Files, Sink
 from frayscan.streaming.buffers import Buffer, BufferedJob, Outcome, changes, sort_rows, with_values
 from frayscan.streaming.runs import Run, fan_out
-from frayscan.streaming.tables import Upserts
+from frayscan.streaming.tables import LoggedUpserts, Upserts
+
+# Five minutes of two-second batches. Those of a backlog are large enough to be folded in one by one.
+_LIVE_BATCHES_PER_FOLD = 150
 
 
 def start_validation(messages: DataFrame, valid: Sink, failed: Sink, run: Run) -> StreamingQuery:
@@ -36,12 +39,12 @@ def start_notices(messages: DataFrame, sink: Sink, run: Run, threshold: float =
 class EventTable:
     """An event table with one row per camera and time, however often alerts are replayed.
 
-    It is partitioned into periods of `period_ms`, and a micro-batch rewrites the periods that its alerts fall
-    into; the busier the feed, the shorter they should be. Rows without a camera or time go to `keyless`.
+    It is partitioned into periods of `period_ms`. Live batches only append to a log inside it, and the periods that
+    they touch are rewritten at intervals; `read` includes the log. Rows without a camera or time go to `keyless`.
     """
 
     def __init__(self, table: Files, keyless: Sink, period_ms: int = DAY_MS // 4) -> None:
-        self._table, self._keyless = table, keyless
+        self._table, self._log, self._keyless = table, table / "_log" / "changes", keyless
         self._period = floor_to(F.unix_millis("event_time"), period_ms)
 
     def create_from(self, stored: DataFrame) -> None:
@@ -51,8 +54,15 @@ class EventTable:
         self._table.create(merged.hint("rebalance", "period_ms"), partition_by=["period_ms"])
         self._keyless.write_batch(versions.where(~events.has_event_key()), batch_id=-1)
 
-    def start_merging(self, messages: DataFrame, run: Run, threshold: float = ALERT_THRESHOLD) -> StreamingQuery:
-        table = Upserts(self._table, run.carried("staged"), events.merge_versions, period_ms=self._period)
+    def read(self, spark: SparkSession) -> DataFrame:
+        stored, logged = (files.read_written(spark, events.VERSIONS) for files in (self._table, self._log))
+        return (stored if logged.isEmpty() else events.merge_versions(stored.union(logged))).drop("message")
+
+    def start_merging(
+        self, messages: DataFrame, run: Run, threshold: float = ALERT_THRESHOLD, fold_every: int | None = None
+    ) -> StreamingQuery:
+        upserts = Upserts(self._table, run.carried("staged"), events.merge_versions, period_ms=self._period)
+        table = LoggedUpserts(upserts, self._log, fold_every or (_LIVE_BATCHES_PER_FOLD if run.is_live else 1))
         routes = fan_out(
             (table, lambda batch: batch.where(events.has_event_key())),
             (self._keyless, lambda batch: batch.where(~events.has_event_key())),

@@ -1,4 +1,4 @@
-"""Three ways to keep a plain Parquet table current from micro-batches, each safe when a batch is replayed."""
+"""Four ways to keep a plain Parquet table current from micro-batches, each safe when a batch is replayed."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from frayscan.operators.ordering import last_rows
 from frayscan.session import cached
@@ -76,6 +77,30 @@ class Upserts:
         return self._merge(rows).withColumn(self._column, self._partition)
 
 
+class LoggedUpserts:
+    """`Upserts` for many small batches: each only adds its rows to `log`, which is folded in every `interval` batches.
+
+    The current table is the merge of the stored one with the log, so `merge` must not mind seeing a row twice.
+    """
+
+    def __init__(self, table: Upserts, log: Files, interval: int) -> None:
+        self._table, self._log, self._interval = table, log, interval
+        self._logged: list[str] = []
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Log or fold a batch. Log entries that this run wrote are removed once they are folded in."""
+        spark, entry = rows.sparkSession, (self._log / f"batch_id={batch_id}").path
+        if (batch_id + 1) % self._interval:
+            self._logged += [] if storage.exists(spark, entry) else [entry]
+            self._log.write_batch(rows, batch_id)
+            return
+        logged = self._log.read_written(spark, StructType([*rows.schema.fields, StructField("batch_id", LongType())]))
+        recent = logged.where(F.col("batch_id") > batch_id - self._interval).drop("batch_id")
+        self._table.write_batch(rows.unionByName(recent), batch_id)
+        while self._logged:
+            storage.remove(spark, self._logged.pop())
+
+
 def read_change_log(spark: SparkSession, log: Files, schema: str, keys: Sequence[str]) -> DataFrame:
     """The current rows of a table to which each batch only adds the rows it changed: the cheapest to write."""
     return last_rows(log.read_written(spark, f"{schema}, batch_id bigint"), keys, ["batch_id"]).drop("batch_id")

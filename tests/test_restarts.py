@@ -12,7 +12,6 @@ from frayscan.plans.tables import Tables
 from frayscan.sources.archives import Archive
 from frayscan.streaming import alerts, dashboard, frames, highlights, matching, metrics
 from frayscan.streaming.detector import Detector, DetectorSinks
-from frayscan.streaming.runs import Run
 from frayscan.streaming.sequences import sequence_job
 from frayscan.streaming.tables import Snapshots
 from tests.support.expected import scored_windows
@@ -122,6 +121,19 @@ def test_event_table(awkward_tables, tables, feed, out, written, sql):
     assert_same_rows(written("events").drop("message", "period_ms"), sql(alerts_sql.MERGED_EVENTS))
 
 
+def test_event_table_that_logs_its_changes_between_rewrites(spark, tables, feed, out, sql, tmp_path):
+    messages, table, files = feed("alert_records"), alerts.EventTable(out / "events", out / "keyless"), []
+    table.create_from(tables.read("stored_events"))
+
+    def start(run):
+        files.append(set(tmp_path.glob("events/period_ms=*/*.parquet")))
+        return table.start_merging(messages.stream(), run, fold_every=2)
+
+    start(run_with_restarts(messages.in_parts(), start, out)).awaitTermination()
+    assert files[0] == files[1] != files[3] == files[4]
+    assert_same_rows(table.read(spark), sql(alerts_sql.MERGED_EVENTS))
+
+
 def test_dashboard_tables(spark, feed, out, sql):
     records, messages, monitor = feed("frame_records"), feed("alert_records"), dashboard.Monitor(out)
     parts = zip(records.in_parts(cuts=[0.5]), messages.in_parts(cuts=[0.5]))
