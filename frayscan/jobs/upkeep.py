@@ -19,10 +19,11 @@ from frayscan.sources.archives import Archive
 FILE_BYTES = 128 << 20
 
 
-def compact_archive(spark: SparkSession, archive: Archive, file_bytes: int = FILE_BYTES) -> None:
+def compact_archive(spark: SparkSession, archive: Archive, file_bytes: int = FILE_BYTES, sweep: bool = True) -> None:
     """Merge each date's small files into files of about `file_bytes`, sorted by time.
 
-    Leading segments whose files are already half that size stay as they are, so compacting often costs little.
+    Leading segments whose files are already half that size stay as they are, so compacting often costs little. Without
+    `sweep`, the replaced files stay until `Archive.sweep` is called.
     """
     for segments in archive.days(spark).values():
         sizes = [[size for size in storage.file_sizes(spark, archive.folder_of(s)) if size] for s in segments]
@@ -31,6 +32,8 @@ def compact_archive(spark: SparkSession, archive: Archive, file_bytes: int = FIL
         if (n_files := ceil(sum(small) / file_bytes)) < len(small):
             records = archive.read_segments(spark, segments[first:]).repartitionByRange(n_files, *FRAME_ORDER)
             archive.replace(segments[first:], records.sortWithinPartitions(*FRAME_ORDER))
+    if sweep:
+        archive.sweep(spark)
 
 
 def expire_archive(
@@ -54,6 +57,7 @@ def expire_archive(
         protected = broadcast_if_small(shown.where(day == date).select(*RECORD_ID))
         kept = between(records, cutoff_ms, None).unionByName(records.join(protected, list(RECORD_ID), "left_semi"))
         archive.replace(days[date], kept.hint("rebalance"))
+        archive.sweep(spark)
 
 
 def _shown_records(records: DataFrame, clips: DataFrame, span: ClipSpan, decoder: Decoder | None) -> DataFrame:

@@ -7,6 +7,7 @@ range of batches. No record is ever missing or doubled for a reader that goes th
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -45,11 +46,12 @@ class Archive(Files):
     """
 
     _written: set[Segment] = field(default_factory=set, repr=False, compare=False)
+    _replaced_at: dict[Segment, float] = field(default_factory=dict, repr=False, compare=False)
 
     def read(self, spark: SparkSession, schema: Schema, spread: bool = False) -> DataFrame:
         rows = super().read(spark, schema)
         if _SEGMENT in rows.columns:
-            unread = [f"{segment.day}/{segment.name}" for segment in self._survey(spark)[1]]
+            unread = [f"{segment.day}/{segment.name}" for segment in self._inventory(spark)[1]]
             rows = rows.where(~F.concat_ws("/", _DATE, _SEGMENT).isin(unread)).drop(_SEGMENT)
         return self.spread(rows) if spread else rows
 
@@ -57,7 +59,7 @@ class Archive(Files):
         """Add rows with a `frame_date`. Each date's folder appears at once, and a replay writes only those missing."""
         spark, segment = rows.sparkSession, Segment("", batch_id, batch_id, 0)
         may_be_replayed = not any(own.last < batch_id for own in self._written)
-        done = [s.day for s in self._survey(spark)[0] if s.first <= batch_id <= s.last] if may_be_replayed else []
+        done = [s.day for s in self._inventory(spark)[0] if s.first <= batch_id <= s.last] if may_be_replayed else []
         done += [own.day for own in self._written if own.last == batch_id]
         missing = rows.where(~F.col(_DATE).cast("string").isin(done)).withColumn(_SEGMENT, F.lit(segment.name))
         writer = self.with_options(compression="zstd", partitionOverwriteMode="dynamic")._writer(missing)
@@ -67,7 +69,7 @@ class Archive(Files):
 
     def days(self, spark: SparkSession) -> dict[str, list[Segment]]:
         """The segments that hold each date's records, oldest first."""
-        return {day: list(own) for day, own in groupby(self._survey(spark)[0], lambda segment: segment.day)}
+        return {day: list(own) for day, own in groupby(self._inventory(spark)[0], lambda segment: segment.day)}
 
     def folder_of(self, segment: Segment) -> str:
         return f"{self.path}/{_DATE}={segment.day}/{_SEGMENT}={segment.name}"
@@ -82,15 +84,21 @@ class Archive(Files):
         successor = Segment(day, segments[0].first, segments[-1].last, generation)
         Files(self.folder_of(successor)).with_options(compression="zstd").create(rows)
         self._written.add(successor)
-        for segment in self._written.intersection(segments):
-            storage.remove(spark, self.folder_of(segment))
-            self._written.remove(segment)
+        self._replaced_at.update(dict.fromkeys(self._written.intersection(segments), time.monotonic()))
+        self._written.difference_update(segments)
+
+    def sweep(self, spark: SparkSession, grace_seconds: float = 0) -> None:
+        """Delete the replaced folders that this object wrote. The grace lets readers finish that began on them."""
+        for segment, replaced_at in list(self._replaced_at.items()):
+            if time.monotonic() >= replaced_at + grace_seconds:
+                storage.remove(spark, self.folder_of(segment))
+                del self._replaced_at[segment]
 
     def obsolete_folders(self, spark: SparkSession) -> list[str]:
         """Replaced folders and unfinished rewrites. They are safe to delete while no rewrite is running."""
-        return list(map(self.folder_of, self._survey(spark)[1]))
+        return list(map(self.folder_of, self._inventory(spark)[1]))
 
-    def _survey(self, spark: SparkSession) -> tuple[list[Segment], list[Segment]]:
+    def _inventory(self, spark: SparkSession) -> tuple[list[Segment], list[Segment]]:
         """The segments to read, and the others."""
         found = sorted(segment for day in self._days(spark) for segment in self._segments(spark, day))
         rewrites = [s for s in found if s.generation and storage.is_complete(spark, self.folder_of(s))]
