@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from frayscan.llm.tables import with_fields
-from frayscan.session import prepare
+from frayscan.llm.tables import prepare_for_texts, with_fields
 
-# Work on a text takes many times its size in memory, and Spark's batches are up to 64 MB.
+# Work on a text takes many times its size in memory.
 _CHUNK_BYTES = 1 << 20
 
 
@@ -30,7 +29,7 @@ def map_texts(docs: DataFrame, function: Callable[..., Iterable[tuple]], columns
 
     It also gets the same rows of each column in `more`, as Arrow arrays.
     """
-    prepare(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_type = to_arrow_type(schema)
 

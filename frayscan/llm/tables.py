@@ -15,6 +15,16 @@ BROADCAST_BYTES = 32 << 20
 
 _ROW_OVERHEAD_BYTES = 32
 
+# A batch on its way to Python exists several times outside the heap, and texts fill Spark's default of 64 MB.
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def prepare_for_texts(spark: SparkSession) -> SparkSession:
+    """`prepare`, and small Arrow batches unless the session has chosen their size itself."""
+    if spark.conf.get(_ARROW_BATCH_LIMIT[0], None) is None:
+        spark.conf.set(*_ARROW_BATCH_LIMIT)
+    return prepare(spark)
+
 
 class Scratch:
     """Intermediate tables in the shared checkpoint folder. They outlive any executor and go when the block ends.
@@ -23,7 +33,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._spark = prepare(spark)
+        self._spark = prepare_for_texts(spark)
         self._folder = scratch_folder(spark, purpose)
         self._numbers = count()
 

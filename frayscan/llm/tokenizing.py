@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -38,13 +38,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: in
     """
     if Path(tokenizer_file).stat().st_size > _MAX_TOKENIZER_BYTES:
         raise ValueError(f"{tokenizer_file} is too large to send to every executor")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    sent = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
     ending = np.array([end_id], ID_TYPE)
 
     def cut(texts: list[bytes]) -> Iterator[tuple]:
-        encoder = _load_encoder(definition.value)
         for text in texts:
-            ids = np.concatenate([encoder.encode(text.decode(errors="replace")), ending], dtype=ID_TYPE)
+            ids = np.concatenate([sent.value.encode(text.decode(errors="replace")), ending], dtype=ID_TYPE)
             cuts = pairwise([0, *range(len(ids) % max_tokens or max_tokens, len(ids) + 1, max_tokens)])
             yield ([(piece, start, end - start, ids[start:end].tobytes()) for piece, (start, end) in enumerate(cuts)],)
 
@@ -56,22 +55,32 @@ class Encoder:
     """The ids that a `tokenizers` definition gives a text, without added special tokens.
 
     That library also tracks every token's offsets, which takes most of its time. For a plain byte-level BPE, `tiktoken`
-    runs the same merges several times faster, so it gets the texts on which the two are known to agree.
+    runs the same merges several times faster, so it gets the texts on which the two are known to agree. A worker
+    loads either only when a text needs it.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(self._tokenizer.to_str())
+        self._definition = definition
+        settings = json.loads(Tokenizer.from_str(definition).to_str())
         self._special = [token["content"] for token in settings["added_tokens"]]
-        self._merger = _byte_level_merger(settings)
+        self._ranks = _byte_level_ranks(settings)
 
     def encode(self, text: str) -> np.ndarray:
-        if self._merger and self._is_ordinary(text):
+        if self._ranks and self._is_ordinary(text):
             return self._merger.encode_to_numpy(text, disallowed_special=())
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("own", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _is_ordinary(self, text: str) -> bool:
         """Common characters only, no special token, and no word or gap so long that `tiktoken` would choke on it."""
         stretches = (text[end - _STRETCH_CHARS : end] for end in range(_STRETCH_CHARS, len(text), _STRETCH_CHARS))
@@ -82,13 +91,8 @@ class Encoder:
         )
 
 
-@lru_cache(maxsize=1)
-def _load_encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
-
-def _byte_level_merger(settings: dict) -> tiktoken.Encoding | None:
-    """The same tokenizer for `tiktoken`, if it is a plain byte-level BPE whose ids rise in the order of its merges."""
+def _byte_level_ranks(settings: dict) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if this is a plain byte-level BPE whose ids rise in the order of its merges."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     has_extras = any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
@@ -102,5 +106,4 @@ def _byte_level_merger(settings: dict) -> tiktoken.Encoding | None:
     byte_of = {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
     if not byte_of.keys() <= vocabulary.keys():
         return None
-    ranks = {bytes(map(byte_of.__getitem__, token)): vocabulary[token] for token in [*byte_of, *merged]}
-    return tiktoken.Encoding("byte_level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return {bytes(map(byte_of.__getitem__, token)): vocabulary[token] for token in [*byte_of, *merged]}
