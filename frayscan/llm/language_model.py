@@ -2,13 +2,13 @@
 
 Every n-gram of every training document is counted, with no cut-off. The hash space is cut into shards in proportion to
 the corpus, and the task that adds up a shard's counts builds its part of the filter. The parts are broadcast as one
-filter, and a text is scored where it is read. If the filter is too large for that, the probes go to its blocks by a
-join instead, with the same scores.
+filter, and a text is scored where it is read. If the filter is too large for that, chunks of texts send their
+different n-grams to the shards instead, with the same scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -17,15 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from frayscan.llm import log_bloom
 from frayscan.llm.batches import map_texts, text_bytes, text_chunks
 from frayscan.llm.log_bloom import BLOCK_BYTES
-from frayscan.llm.tables import document_key, unused_name, with_findings
+from frayscan.llm.tables import document_key, prepare_for_texts, with_findings
 from frayscan.llm.words import Words, ngram_hashes, sorted_distinct
-from frayscan.session import prepare
 
 _SCORES = "n_tokens long, score double, n_known long, unigram_score double"
+_ANSWERS = "chunk long, shard long, replies binary"
 _BOUNDARY = np.uint64(0x5EA1ED)
 
 _TEXT_BYTES_PER_SHARD = 8 << 20
@@ -56,10 +57,9 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token, which is all that
     a null or empty text has. They are told apart by 64-bit hashes. No rows give a model that knows nothing.
     """
-    prepare(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     texts = docs.select(text_bytes().alias("text"))
-    n_text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_shards = min(n_text_bytes // _TEXT_BYTES_PER_SHARD + 1, _MAX_SHARDS)
+    n_shards = min(_n_parts(texts), _MAX_SHARDS)
     tallies = texts.mapInArrow(partial(_tally, order, n_shards), "shard long, n long, keys binary, counts binary")
     columns = "shard long, bits binary, words binary, word_counts binary, n_tokens long"
     shards = tallies.repartition("shard").sortWithinPartitions("shard").mapInArrow(_build_shards, columns).checkpoint()
@@ -84,8 +84,8 @@ def score_texts(
     """
     scorer = _Scorer(model.order, model.n_tokens + 0.5 * (model.n_distinct_tokens + 1), prior_weight)
     if model.n_bytes > max_broadcast_bytes:
-        return _score_by_join(docs, model, scorer)
-    sent = docs.sparkSession.sparkContext.broadcast(_WholeModel.gather(model))
+        return _score_by_shuffle(docs, model, scorer)
+    sent = docs.sparkSession.sparkContext.broadcast(_Tables.gather(model))
     return map_texts(docs, lambda texts: scorer.score(texts, sent.value.levels, sent.value.counts), _SCORES)
 
 
@@ -115,21 +115,28 @@ class _Scorer:
 
 
 @dataclass(frozen=True)
-class _WholeModel:
+class _Tables:
+    """The filter and the word counts of some shards, in memory."""
+
     block_starts: np.ndarray
     bits: np.ndarray
     words: np.ndarray
     word_counts: np.ndarray
 
     @classmethod
-    def gather(cls, model: NgramModel) -> _WholeModel:
+    def gather(cls, model: NgramModel) -> _Tables:
         """Fetch the shards one partition at a time, so that the filter is in memory only once."""
         bits, vocabularies = np.zeros(model.block_starts[-1] * BLOCK_BYTES, np.uint8), {}
         for part in model.shards.toLocalIterator():
             bits[model.block_starts[part.shard] * BLOCK_BYTES :][: len(part.bits)] = np.frombuffer(part.bits, np.uint8)
             vocabularies[part.shard] = part.words, part.word_counts
         words, counts = (b"".join(vocabularies[shard][column] for shard in sorted(vocabularies)) for column in (0, 1))
-        return cls(model.block_starts, bits, np.frombuffer(words, np.uint64), _narrowed(np.frombuffer(counts, np.int64)))
+        return cls.unpack(model.block_starts, bits.data, words, counts)
+
+    @classmethod
+    def unpack(cls, block_starts: Sequence[int], bits: bytes, words: bytes, word_counts: bytes) -> _Tables:
+        counts = _narrowed(np.frombuffer(word_counts, np.int64))
+        return cls(np.asarray(block_starts), np.frombuffer(bits, np.uint8), np.frombuffer(words, np.uint64), counts)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         return log_bloom.read_levels(self.bits, _block_numbers(keys, self.block_starts), keys)
@@ -150,6 +157,24 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, np.append(0, depths), starts
 
 
+def _ngrams(texts: list[bytes], order: int) -> Iterator[np.ndarray]:
+    """For each n up to `order`, the hashes of all n-grams that lie within one of the texts."""
+    tokens, depths, _ = _tokens(texts)
+    for n_before, ngrams in enumerate(ngram_hashes(tokens, order)):
+        yield ngrams[depths[n_before:] >= max(n_before, 1)]
+
+
+def _n_parts(texts: DataFrame) -> int:
+    return (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _TEXT_BYTES_PER_SHARD + 1
+
+
+def _by_shard(sorted_keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, list[slice]]:
+    """The shards that the keys fall into, and each one's stretch of them."""
+    shards = _shard_numbers(sorted_keys, n_shards)
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    return shards[starts], [slice(start, end) for start, end in pairwise([*starts, len(shards)])]
+
+
 def _shard_numbers(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return (keys >> np.uint64(32)).view(np.int64) * n_shards >> 32
 
@@ -174,6 +199,10 @@ def _narrowed(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
+def _pack(arrays: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array([array.tobytes() for array in arrays], pa.binary())
+
+
 def _tally(order: int, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count a task's n-grams a few million at a time, so that a frequent one leaves the task as a few entries."""
     waiting: dict[int, list[np.ndarray]] = {n: [] for n in range(1, order + 1)}
@@ -181,22 +210,13 @@ def _tally(order: int, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iter
     def flush(n: int) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(waiting[n]), return_counts=True)
         waiting[n].clear()
-        shards = _shard_numbers(keys, n_shards)
-        starts = np.flatnonzero(np.diff(shards, prepend=-1))
-        parts = [slice(start, end) for start, end in pairwise([*starts, len(keys)])]
-        return pa.record_batch(
-            {
-                "shard": shards[starts],
-                "n": np.full(len(starts), n),
-                "keys": pa.array([keys[part].tobytes() for part in parts], pa.binary()),
-                "counts": pa.array([_narrowed(counts[part]).tobytes() for part in parts], pa.binary()),
-            }
-        )
+        shards, parts = _by_shard(keys, n_shards)
+        packed = {"keys": _pack(keys[part] for part in parts), "counts": _pack(_narrowed(counts[p]) for p in parts)}
+        return pa.record_batch({"shard": shards, "n": np.full(len(shards), n), **packed})
 
     for texts in text_chunks(batches):
-        tokens, depths, _ = _tokens(texts)
-        for n, ngrams in enumerate(ngram_hashes(tokens, order), 1):
-            waiting[n].append(ngrams[depths[n - 1 :] >= max(n - 1, 1)])
+        for n, ngrams in enumerate(_ngrams(texts, order), 1):
+            waiting[n].append(ngrams)
             if sum(map(len, waiting[n])) >= _KEYS_PER_TALLY:
                 yield flush(n)
     yield from (flush(n) for n in waiting if waiting[n])
@@ -243,44 +263,41 @@ class _Counts:
         return keys, counts
 
 
-def _score_by_join(docs: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
-    """Send each document's different n-grams to their blocks and to the word counts, and the answers back."""
-    block_starts = docs.sparkSession.sparkContext.broadcast(model.block_starts)
-
-    def ask(texts: list[bytes]) -> Iterator[tuple]:
-        for text in texts:
-            keys = sorted_distinct(np.concatenate(ngram_hashes(_tokens([text])[0], scorer.order)))
-            yield keys.view(np.int64), _block_numbers(keys, block_starts.value)
-
-    def list_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            blocks = [row["bits"][start : start + BLOCK_BYTES] for start in range(0, len(row["bits"]), BLOCK_BYTES)]
-            yield pa.record_batch({"block": block_starts.value[row["shard"]] + np.arange(len(blocks)), "bits": blocks})
-
-    def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            columns = [np.frombuffer(row[name], np.int64) for name in ("words", "word_counts")]
-            yield pa.record_batch(columns, ["ngram", "exact"])
-
-    def probe(ngrams: pa.Array, blocks: pa.Array) -> pa.Array:
-        bits = np.frombuffer(b"".join(blocks.to_pylist()), np.uint8)
-        return pa.array(log_bloom.read_levels(bits, np.arange(len(ngrams)), ngrams.to_numpy().view(np.uint64)))
-
-    def score(texts: list[bytes], answers: pa.Array) -> Iterator[tuple]:
-        ngrams, *values = (field.to_numpy() for field in answers.flatten().flatten())
-        keys, firsts = np.unique(ngrams.view(np.uint64), return_index=True)
-        return scorer.score(texts, *(partial(_look_up, keys, value[firsts]) for value in values))
-
-    texts = docs.select(document_key().alias("key"), "text").distinct()
-    questions = map_texts(texts, ask, "ngram array<long>, block array<long>")
-    probed = (
-        questions.select("key", F.inline(F.arrays_zip("ngram", "block")))
-        .join(model.shards.mapInArrow(list_blocks, "block long, bits binary").hint("merge"), "block", "left")
-        .withColumn("bits", F.coalesce("bits", F.lit(bytes(BLOCK_BYTES))))
-        .select("key", "ngram", F.arrow_udf(probe, "long")("ngram", "bits").alias("level"))
-        .join(model.shards.mapInArrow(list_words, "ngram long, exact long").hint("merge"), "ngram", "left")
-        .fillna({"exact": 0})
-    )
-    name = unused_name(docs)
-    answers = probed.groupBy("key").agg(F.collect_list(F.struct("ngram", "level", "exact")).alias(name)).checkpoint()
-    return map_texts(with_findings(docs, answers), score, _SCORES, F.col(name)).drop(name)
+def _score_by_shuffle(docs: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
+    """Each chunk of texts asks every shard about its different n-grams, so a frequent one is asked once per chunk."""
+    n_shards, texts = len(model.block_starts) - 1, docs.select(text_bytes().alias("text"), document_key().alias("key"))
+    n_chunks, scored = _n_parts(texts), StructType([texts.schema["key"], *StructType.fromDDL(_SCORES)])
+
+    def keys_of(chunk: pa.Table) -> np.ndarray:
+        ngrams = [keys for part in text_chunks(chunk.to_batches()) for keys in _ngrams(part, scorer.order)]
+        return sorted_distinct(np.concatenate(ngrams))
+
+    def ask(chunk: pa.Table) -> pa.Table:
+        shards, parts = _by_shard(keys := keys_of(chunk), n_shards)
+        asker = pa.repeat(chunk["chunk"][0], len(shards))
+        return pa.table({"chunk": asker, "shard": shards, "keys": _pack(keys[part] for part in parts)})
+
+    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        bits, words, counts = (b"".join(shard[name].to_pylist()) for name in ("bits", "words", "word_counts"))
+        bits = bits or bytes(BLOCK_BYTES)
+        tables = _Tables.unpack([0, len(bits) // BLOCK_BYTES], bits, words, counts)
+        asked = (np.frombuffer(keys.as_buffer(), np.uint64) for keys in questions["keys"])
+        replies = _pack(tables.counts(keys) << 8 | tables.levels(keys) for keys in asked)
+        return questions.select(["chunk", "shard"]).append_column("replies", replies)
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        replies = np.frombuffer(b"".join(answers.sort_by("shard")["replies"].to_pylist()), np.int64)
+        keys = keys_of(chunk)
+        lookups = partial(_look_up, keys, replies & 0xFF), partial(_look_up, keys, replies >> 8)
+        rows = [row for part in text_chunks(chunk.to_batches()) for row in scorer.score(part, *lookups)]
+        return pa.table([chunk["key"], *zip(*rows)], scored.names)
+
+    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(n_chunks))).repartition("chunk").distinct()
+    questions = chunked.groupBy("chunk").applyInArrow(ask, "chunk long, shard long, keys binary")
+    # Where far more is scored than was trained on, copies of a shard divide its questions between them.
+    n_copies = -(-n_chunks // (2 * n_shards))
+    copies = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_copies - 1))))
+    asking = questions.withColumn("copy", F.col("chunk") % n_copies).groupBy("shard", "copy")
+    answers = asking.cogroup(copies.groupBy("shard", "copy")).applyInArrow(answer, _ANSWERS)
+    scores = chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, scored)
+    return with_findings(docs, scores.checkpoint())
