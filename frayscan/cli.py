@@ -22,13 +22,17 @@ from frayscan.session import create_session
 from frayscan.sources.archives import Archive
 from frayscan.sources.endpoints import Database, Files, Sink, Topic
 from frayscan.streaming.runs import Run
+from frayscan.streaming.tables import Compacting
 
 
-def endpoint(text: str) -> Sink:
+def endpoint(text: str) -> Sink | Compacting:
     """A Parquet path, `kafka://host:port/topic?option=value`, or `@file.json` with a connector's format and options.
 
-    Databases are described in a file so that their passwords stay off the command line.
+    Databases are described in a file so that their passwords stay off the command line. A sink written as
+    `compacted:path` merges its small files as the stream runs.
     """
+    if text.startswith("compacted:"):
+        return Compacting.at(text.removeprefix("compacted:"))
     if text.startswith("@"):
         return Database(**json.loads(Path(text[1:]).read_text()))
     if text.startswith("kafka://"):

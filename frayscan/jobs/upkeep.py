@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from frayscan.functions.pictures import Decoder
 from frayscan.operators.archive import around_clips, between
-from frayscan.operators.frames import FRAME_ORDER, RECORD_ID, usable_frames
+from frayscan.operators.frames import RECORD_ID, usable_frames
 from frayscan.operators.highlights import ClipSpan, distinct_clips, join_footage
 from frayscan.operators.joins import broadcast_if_small
 from frayscan.session import cached
@@ -30,8 +30,8 @@ def compact_archive(spark: SparkSession, archive: Archive, file_bytes: int = FIL
         first = next((n for n, own in enumerate(sizes) if 2 * sum(own) < file_bytes * len(own)), len(sizes))
         small = [size for own in sizes[first:] for size in own]
         if (n_files := ceil(sum(small) / file_bytes)) < len(small):
-            records = archive.read_segments(spark, segments[first:]).repartitionByRange(n_files, *FRAME_ORDER)
-            archive.replace(segments[first:], records.sortWithinPartitions(*FRAME_ORDER))
+            records = archive.read_segments(spark, segments[first:]).repartitionByRange(n_files, *archive.order)
+            archive.replace(segments[first:], records.sortWithinPartitions(*archive.order))
     if sweep:
         archive.sweep(spark)
 

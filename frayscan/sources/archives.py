@@ -16,10 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frayscan.operators.frames import FRAME_ORDER
 from frayscan.sources import storage
 from frayscan.sources.endpoints import Files, Schema
 
-_DATE, _SEGMENT = "frame_date", "segment"
+_SEGMENT = "segment"
 
 
 class Segment(NamedTuple):
@@ -39,12 +40,14 @@ class Segment(NamedTuple):
 
 @dataclass(frozen=True)
 class Archive(Files):
-    """Also reads any plain table of frame records.
+    """Also reads any plain table of frame records. `column` and the `order` of merged files can suit other rows.
 
     It deletes only folders that this very object wrote. Replaced folders of earlier runs stay on disk, unread, and
     `obsolete_folders` lists them for whoever owns the storage.
     """
 
+    column: str = "frame_date"
+    order: Sequence[str] = FRAME_ORDER
     _written: set[Segment] = field(default_factory=set, repr=False, compare=False)
     _replaced_at: dict[Segment, float] = field(default_factory=dict, repr=False, compare=False)
 
@@ -52,18 +55,18 @@ class Archive(Files):
         rows = super().read(spark, schema)
         if _SEGMENT in rows.columns:
             unread = [f"{segment.day}/{segment.name}" for segment in self._inventory(spark)[1]]
-            rows = rows.where(~F.concat_ws("/", _DATE, _SEGMENT).isin(unread)).drop(_SEGMENT)
+            rows = rows.where(~F.concat_ws("/", self.column, _SEGMENT).isin(unread)).drop(_SEGMENT)
         return self.spread(rows) if spread else rows
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add rows with a `frame_date`. Each date's folder appears at once, and a replay writes only those missing."""
+        """Add rows that have `column`. Each date's folder appears at once, and a replay writes only those missing."""
         spark, segment = rows.sparkSession, Segment("", batch_id, batch_id, 0)
         may_be_replayed = not any(own.last < batch_id for own in self._written)
         done = [s.day for s in self._inventory(spark)[0] if s.first <= batch_id <= s.last] if may_be_replayed else []
         done += [own.day for own in self._written if own.last == batch_id]
-        missing = rows.where(~F.col(_DATE).cast("string").isin(done)).withColumn(_SEGMENT, F.lit(segment.name))
+        missing = rows.where(~F.col(self.column).cast("string").isin(done)).withColumn(_SEGMENT, F.lit(segment.name))
         writer = self.with_options(compression="zstd", partitionOverwriteMode="dynamic")._writer(missing)
-        writer.partitionBy(_DATE, _SEGMENT).mode("overwrite").save(self.path)
+        writer.partitionBy(self.column, _SEGMENT).mode("overwrite").save(self.path)
         fresh = (segment._replace(day=day) for day in self._days(spark) if day not in done)
         self._written.update(own for own in fresh if storage.exists(spark, self.folder_of(own)))
 
@@ -72,7 +75,7 @@ class Archive(Files):
         return {day: list(own) for day, own in groupby(self._inventory(spark)[0], lambda segment: segment.day)}
 
     def folder_of(self, segment: Segment) -> str:
-        return f"{self.path}/{_DATE}={segment.day}/{_SEGMENT}={segment.name}"
+        return f"{self.path}/{self.column}={segment.day}/{_SEGMENT}={segment.name}"
 
     def read_segments(self, spark: SparkSession, segments: Sequence[Segment]) -> DataFrame:
         return spark.read.parquet(*map(self.folder_of, segments))
@@ -107,10 +110,10 @@ class Archive(Files):
         return sorted(current), [segment for segment in found if segment not in current]
 
     def _days(self, spark: SparkSession) -> list[str]:
-        return _values(spark, self.path, _DATE)
+        return _values(spark, self.path, self.column)
 
     def _segments(self, spark: SparkSession, day: str) -> list[Segment]:
-        names = _values(spark, f"{self.path}/{_DATE}={day}", _SEGMENT)
+        names = _values(spark, f"{self.path}/{self.column}={day}", _SEGMENT)
         return [Segment(day, *map(int, name.removesuffix("g").split("-"))) for name in names]
 
 

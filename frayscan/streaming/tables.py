@@ -1,4 +1,4 @@
-"""Four ways to keep a plain Parquet table current from micro-batches, each safe when a batch is replayed."""
+"""Ways to keep a Parquet table current from micro-batches, each safe when a batch is replayed."""
 
 from __future__ import annotations
 
@@ -9,13 +9,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from frayscan.jobs.upkeep import compact_archive
 from frayscan.operators.ordering import last_rows
 from frayscan.session import cached
 from frayscan.sources import storage
+from frayscan.sources.archives import Archive
 from frayscan.sources.endpoints import Files, Schema, no_rows
 
 _VERSIONS_KEPT = 3
 
+# Ten minutes and a day of two-second batches, and how long a reader may take over files that have been replaced.
+BATCHES_PER_COMPACTION = 300
+_BATCHES_PER_SERIES = 43_200
+READERS_GRACE_SECONDS = 60
+
+
+class Compacting:
+    """Appends batches to an archive and merges their files every `interval` batches, so that they do not pile up."""
+
+    def __init__(
+        self, archive: Archive, interval: int = BATCHES_PER_COMPACTION, grace_seconds: float = READERS_GRACE_SECONDS
+    ) -> None:
+        self.archive, self._interval, self._grace_seconds = archive, interval, grace_seconds
+
+    @classmethod
+    def at(cls, path: str, **settings: float) -> Compacting:
+        """A sink for rows of any kind, with their `batch_id`. It is no source: a stream would reread merged files."""
+        return cls(Archive(path, column="series", order=["batch_id"]), **settings)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if self.archive.column not in rows.columns:
+            series = F.lit(batch_id // _BATCHES_PER_SERIES)
+            rows = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), self.archive.column: series})
+        self.archive.write_batch(rows, batch_id)
+        if (batch_id + 1) % self._interval == 0:
+            compact_archive(rows.sparkSession, self.archive, sweep=False)
+        self.archive.sweep(rows.sparkSession, self._grace_seconds)
+
 
 class Snapshots:
     """A table that is written anew by every batch: right for one whose rows nearly all change each time.

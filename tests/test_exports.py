@@ -11,7 +11,7 @@ from frayscan.jobs import exports
 from frayscan.kernels import mp4
 from frayscan.plans import alerts, highlights, highlights_sql
 from frayscan.plans.tables import Tables
-from frayscan.sources.folders import write_files
+from frayscan.sources.folders import write_excerpts, write_files
 from tests.support import plain
 from tests.support.player import play
 from tests.support.rows import assert_same_rows, pick, rows_of
@@ -60,6 +60,17 @@ def test_every_clip_with_footage_becomes_a_video_of_its_frames(spark, data):
             assert np.abs((shown[:height, :width] - image) @ LUMA).max() < 1
 
 
+def test_a_picture_is_not_shuffled_once_for_each_clip_that_shows_it(spark, sample, monkeypatch):
+    def counting(excerpts, parts, *others):
+        shuffled.extend(parts.groupBy("msg_partition", "msg_offset").count().toPandas()["count"])
+        return write_excerpts(excerpts, parts, *others)
+
+    shuffled = []
+    monkeypatch.setattr(exports, "write_excerpts", counting)
+    n_shown = sum(file["n_frames"] for file in rows_of(highlights.export_highlight_videos(spark, sample.dir)))
+    assert max(shuffled) <= 2 and 5 * sum(shuffled) < n_shown
+
+
 def test_incident_files_stay_in_their_folder_and_a_rerun_overwrites_them(spark, awkward_tables, tmp_path):
     incidents = alerts.merge_incidents(spark, awkward_tables.dir)
     records, folder = Tables(spark, awkward_tables.dir).read("frame_records"), tmp_path / "footage ü"

@@ -13,6 +13,7 @@ from frayscan.plans.tables import Tables, run_in
 from frayscan.sources import schemas
 from frayscan.sources.archives import Archive
 from frayscan.streaming.frames import start_archive
+from frayscan.streaming.tables import Compacting
 from tests.support.awkward import T0
 from tests.support.feeds import Feed
 from tests.support.rows import assert_same_rows, rows_of
@@ -54,6 +55,15 @@ def test_a_stream_compacts_its_own_files_and_resumes(spark, awkward_tables, out)
     assert_same_rows(records(spark, archive), awkward_tables.rows("frame_records"))
 
 
+def test_any_sink_can_merge_its_batches_and_takes_a_replay_once(spark, out):
+    sink = Compacting.at(out.path, interval=3, grace_seconds=0)
+    for batch_id in (0, 1, 1, 2, 2):
+        sink.write_batch(spark.range(2), batch_id)
+    stored = sink.archive.read_written(spark, "id bigint, batch_id bigint")
+    assert sorted(stored.collect()) == [(n, batch_id) for n in range(2) for batch_id in range(3)]
+    assert len(files(sink.archive)) == 1
+
+
 def test_an_interrupted_compaction_shows_nowhere_and_other_runs_files_are_not_deleted(spark, sample, out):
     feed, path = Feed(spark, sample, "frame_records", out), (out / "archive").path
     for _ in feed.in_parts(cuts=[0.5]):
