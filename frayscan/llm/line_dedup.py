@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frayscan.llm.suffix_array import longest_earlier_matches, suffix_array
-from frayscan.llm.tables import BROADCAST_BYTES, Scratch, covered, document_key, with_findings, without_ranges
+from frayscan.llm.tables import (
+    BROADCAST_BYTES,
+    Scratch,
+    covered,
+    document_key,
+    sized_for_join,
+    with_findings,
+    without_ranges,
+)
 from frayscan.operators.ordering import with_position
 
 _LINE_PADDING = " \t\r\v\f"
@@ -30,7 +38,7 @@ def drop_repeated_lines(
     the same id and text are one document and get the same result; other ties in the id are broken by a hash.
     """
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        stretches = scratch.store(_stretches(scratch.store(_lines(docs))))
+        stretches = scratch.store(_stretches(scratch.store(_lines(docs)), scratch))
         runs = _repeated_runs(stretches, scratch)
         first, last = F.col("lines")[F.col("start")], F.col("lines")[F.col("end") - 1]
         is_long = (F.col("end") - F.col("start") >= min_lines) & (last["chars_to"] - first["chars_from"] >= min_chars)
@@ -62,14 +70,14 @@ def _lines(docs: DataFrame) -> DataFrame:
     return exploded.select("key", "index", "line.*")
 
 
-def _stretches(lines: DataFrame) -> DataFrame:
+def _stretches(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Each unbroken series of lines that occur more than once: their ids as `symbols`, and their places as `lines`."""
-    repeated = lines.groupBy("high", "low").count().where(F.col("count") > 1).sortWithinPartitions("high", "low")
-    ids = repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol"))
+    repeated = lines.groupBy("high", "low").count().where(F.col("count") > 1)
+    ids = scratch.store(repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol")))
     in_document = Window.partitionBy("key").orderBy("index")
     chars_to = F.sum("chars").over(in_document)
     place = F.struct("number", (chars_to - F.col("chars")).alias("chars_from"), chars_to.alias("chars_to"))
-    named = lines.join(ids, ["high", "low"]).drop("high", "low")
+    named = lines.join(sized_for_join(ids), ["high", "low"]).drop("high", "low")
     members = named.distinct().select(
         "key",
         (F.col("index") - F.row_number().over(in_document)).alias("stretch"),
