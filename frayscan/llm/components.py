@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frayscan.llm.tables import Scratch
+from frayscan.llm.tables import Scratch, with_group_value
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -24,8 +24,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         if nodes.where((F.col("root") < node) & (F.col("degree") > 1)).isEmpty():
             return nodes.select("node", "root")
         lifted = edges.join(nodes, parent == node).select(child, F.col("root").alias("parent"))
-        lowest = lifted.groupBy(child).agg(F.min(parent).alias("lowest"))
-        oriented = lifted.join(lowest, "child").select(
+        oriented = with_group_value(lifted, "child", F.min(parent).alias("lowest")).select(
             F.when(parent == F.col("lowest"), child).otherwise(parent).alias("child"), F.col("lowest").alias("parent")
         )
 

@@ -26,7 +26,7 @@ from frayscan.llm.batches import group_starts, groups, whole_groups
 from frayscan.llm.components import connected_components, unite
 from frayscan.llm.count_trees import CountForest, Pairs
 from frayscan.llm.shingles import COUNT_TYPE, Similarity, count_vector, with_profiles, with_shingles
-from frayscan.llm.tables import Scratch, document_key, sized_for_join, unused_name
+from frayscan.llm.tables import Scratch, document_key, sized_for_join, unused_name, with_group_value
 from frayscan.operators.ordering import last_rows
 
 _CELL = ["block", "cell"]
@@ -86,8 +86,8 @@ def _classify(docs: DataFrame, shingle_words: int, threshold: float, tile_size:
 
         partners = verified.groupBy("node").agg(F.sum("n_partners").alias("n_partners"))
         linked = scratch.store(nodes.join(partners, "node").join(connected_components(verified, scratch), "node"))
-        firsts = linked.groupBy("root").agg(F.min("key").alias("first"))
-        outcomes = nodes.join(linked.join(firsts, "root").select("node", "first", "n_partners"), "node", "left").select(
+        named = with_group_value(linked, "root", F.min("key").alias("first")).select("node", "first", "n_partners")
+        outcomes = nodes.join(named, "node", "left").select(
             "fingerprint",
             F.coalesce("first", "key").alias("first"),
             (F.coalesce("n_partners", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
@@ -121,8 +121,8 @@ def _verify_clusters(
 ) -> DataFrame:
     """For each cell and each `node` with links there: a node `other` that they lead to, and the rows that they reach."""
     load = F.greatest(F.count("*"), F.sum("n_shingles") / _SHINGLES_PER_TILE_SLOT) / tile_size
-    tilings = clustered.groupBy("root").agg(F.least(load, F.count("*")).alias("n_tiles"))
-    wanted = clustered.join(tilings, "root").select("key", "node", "n_copies", "n_tiles", F.col("root").alias("block"))
+    tiled = with_group_value(clustered, "root", F.least(load, F.count("*")).alias("n_tiles"))
+    wanted = tiled.select("key", "node", "n_copies", "n_tiles", F.col("root").alias("block"))
     members = with_shingles(texts.join(sized_for_join(scratch.store(wanted)), "key").drop("key").distinct(), similarity)
     cells = _into_cells(members.drop("text"), F.col("n_tiles")).sortWithinPartitions(*_CELL, "tile")
     return cells.mapInArrow(partial(_link_verified, similarity), "node long, other long, n_partners long")
