@@ -119,7 +119,7 @@ def _candidate_clusters(profiles: DataFrame, similarity: Similarity, tile_size:
 def _verify_clusters(
     clustered: DataFrame, texts: DataFrame, similarity: Similarity, tile_size: int, scratch: Scratch
 ) -> DataFrame:
-    """For each cell and each `node` with links there: a node `other` that they lead to, and the rows that they reach."""
+    """For each cell and each `node` with links there: an `other` node that they lead to, and the rows they reach."""
     load = F.greatest(F.count("*"), F.sum("n_shingles") / _SHINGLES_PER_TILE_SLOT) / tile_size
     tiled = with_group_value(clustered, "root", F.least(load, F.count("*")).alias("n_tiles"))
     wanted = tiled.select("key", "node", "n_copies", "n_tiles", F.col("root").alias("block"))

@@ -66,8 +66,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_LINE_PADDING)))
     lines = F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
-    exploded = docs.select(document_key().alias("key"), "text").select("key", F.posexplode(lines).alias("index", "line"))
-    return exploded.select("key", "index", "line.*")
+    texts = docs.select(document_key().alias("key"), "text")
+    return texts.select("key", F.posexplode(lines).alias("index", "line")).select("key", "index", "line.*")
 
 
 def _stretches(lines: DataFrame, scratch: Scratch) -> DataFrame:
