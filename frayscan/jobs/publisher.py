@@ -36,6 +36,8 @@ def publish_recordings(recordings: DataFrame, sink: Source, default_rate: float
 
 def unpublished_frames(recordings: DataFrame, published: DataFrame, default_rate: float = FRAME_RATE) -> DataFrame:
     """The stamped frames whose id is not among `published`. A recording that is all there is not even opened."""
+    if published.isEmpty():
+        return stamp_frames(recordings, default_rate)
     parts = F.split("frame_id", ":")
     ids = published.select(parts[0].try_cast("bigint").alias("recording_id"), F.get(parts, 1).alias("index"))
     indexes = F.collect_set("index")

@@ -48,6 +48,8 @@ def with_horizons(feed: Feed, derive: Callable[[DataFrame], DataFrame]) -> DataF
     """
     if not isinstance(feed, Backlog):
         return derive(feed.withColumn(FILE, F.lit(None))).drop(FILE).withColumn(HORIZON, F.lit(UNKNOWN))
+    if len(feed.table.inputFiles()) == 1:  # Nothing comes after a lone file, so there is nothing to read ahead.
+        return derive(feed.stream).drop(FILE).withColumn(HORIZON, F.lit(NO_MORE))
 
     written = F.col(FILE)["written"]
     per_file = derive(feed.table).groupBy("camera_id", FILE).agg(F.min(TIME).alias("earliest"))
