@@ -47,7 +47,7 @@ def test_highlights_by_capture_time(spark, data):
         camera, ms = last["msg_key"].decode(), capture_timing(last)["ts_ms"]
         if (p := plain.linear_p(clip, model)) >= 0.6 and ms <= MAX_EPOCH_MS:
             n_frames = sum(0 <= frame_ms - max(ms - 2000, 0) < 4000 for frame_ms in footage[last["msg_key"]])
-            clip_path = f"highlights/{quote_plus(camera, safe='*')}_{ms}.mp4"
+            clip_path = f"highlights/{quote_plus(camera, safe='*')}_{ms}.mp4".replace("~", "%7E")
             document = {"camera_id": camera, "ts_ms": ms, "confidence": p, "clip_path": clip_path, "n_frames": n_frames}
             expected.append(document | pick(last, "msg_partition", "msg_offset"))
     assert_same_rows(highlights.capture_time_highlights_stream(spark, data.dir), expected, abs=CLOSE)
