@@ -27,11 +27,16 @@ def row_in_partition() -> Column:
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 0 along `order`, which must leave no ties. `rows` is read twice, right away."""
+    return sort_and_number(rows, order, name)[0]
+
+
+def sort_and_number(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, list[int]]:
+    """`with_position`, whose partitions are consecutive sorted segments, and the number at which each one starts."""
     ordered, is_split = _sort_into_segments(rows, order)
     sizes = dict(ordered.groupBy(_SEGMENT).count().collect()) if is_split else {}  # One row per partition.
-    starts = accumulate((sizes.get(segment, 0) for segment in range(max(sizes, default=0))), initial=0)
+    starts = list(accumulate((sizes.get(segment, 0) for segment in range(max(sizes, default=0))), initial=0))
     start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col(_SEGMENT)]
-    return ordered.withColumn(name, start + F.col(_ROW)).drop(_SEGMENT, _ROW)
+    return ordered.withColumn(name, start + F.col(_ROW)).drop(_SEGMENT, _ROW), starts
 
 
 def with_preceding(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from frayscan.kernels.arrays import to_lists, to_numpy
 from frayscan.models.classifiers import ClipModel
 from frayscan.operators.frames import FRAME_ORDER, RECORD_COLUMNS, decode_frames, why_unusable
 from frayscan.operators.videos import explode_frames, frame_windows
-from frayscan.operators.windows import BLOCK, POSITION, overlapping_blocks
+from frayscan.operators.windows import BLOCK, segments_and_seams
 
 PROJECTION = "projection"
 REJECTED = "rejected"
@@ -82,25 +82,48 @@ class Scorer:
     ) -> DataFrame:
         """Replace `projection` by the scores of the window that each frame ends, dropping frames that end none.
 
-        Windows exist only as views inside a task, so no frame is copied sixteen times through a shuffle.
+        Frames are shuffled once, to sort them, and windows exist only as views inside the task that holds a sorted
+        segment. Just the few frames around a cut between segments travel again.
         The columns `from_first` of a window's oldest frame are added as `first_<name>`.
         `frames` is read twice, right away.
         """
-        blocks = overlapping_blocks(frames, [key, *order], self.length).drop(POSITION)
-        return self.score_blocks(blocks, order, key, from_first)
+        segments, seams = segments_and_seams(frames, [key, *order], self.length)
+        score_sorted, schema = self._sorted_scorer(segments, key, from_first)
+        reach = self.length - 1
+
+        def score_segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tail = []
+            for batch in batches:
+                stretch = pa.Table.from_batches([*tail, batch])
+                yield from score_sorted(stretch).to_batches()
+                tail = stretch[max(len(stretch) - reach, 0) :].to_batches()
+
+        inner = segments.mapInArrow(score_segment, schema)
+        return inner if seams is None else inner.unionByName(self.score_blocks(seams, order, key, from_first))
 
     def score_blocks(
         self, blocks: DataFrame, order: Sequence[str], key: str = "camera_id", from_first: Sequence[str] = ()
     ) -> DataFrame:
         """`score_windows` for frames that are in small blocks already, with every window whole in exactly one."""
+        score_sorted, schema = self._sorted_scorer(blocks, key, from_first)
+
+        def score_block(block: pa.Table) -> pa.Table:
+            return score_sorted(block.sort_by([(column, "ascending") for column in (key, *order)]))
+
+        return blocks.groupBy(BLOCK).applyInArrow(score_block, schema)
+
+    def _sorted_scorer(
+        self, frames: DataFrame, key: str, from_first: Sequence[str]
+    ) -> tuple[Callable[[pa.Table], pa.Table], StructType]:
+        """A function that scores the windows that are whole in some consecutive `frames`, and its result's schema."""
         model, length = self.model, self.length
-        kept = blocks.drop(PROJECTION, BLOCK).schema
+        kept = frames.drop(PROJECTION, BLOCK).schema
         firsts = [StructField(f"first_{name}", kept[name].dataType) for name in from_first]
         schema = StructType([*kept.toNullable().fields, *firsts, StructField("scores", ArrayType(DoubleType()))])
         arrow_schema = to_arrow_schema(schema)
 
-        def score_block(block: pa.Table) -> pa.Table:
-            block = block.sort_by([(column, "ascending") for column in (key, *order)]).combine_chunks()
+        def score_sorted(block: pa.Table) -> pa.Table:
+            block = block.combine_chunks()
             projections = block[PROJECTION].chunk(0)
             # Row i of the block is row `filled[i]` of the projections that are not null.
             filled = np.r_[0, np.cumsum(projections.is_valid().to_numpy(zero_copy_only=False))]
@@ -119,7 +142,7 @@ class Scorer:
                 ends = ends.append_column(f"first_{name}", block[name].take(starts[whole]))
             return ends.append_column("scores", to_lists(scores)).cast(arrow_schema)
 
-        return blocks.groupBy(BLOCK).applyInArrow(score_block, schema)
+        return score_sorted, schema
 
     @property
     def p_fight(self) -> Column:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frayscan.defaults import WINDOW_FRAMES
 from frayscan.functions.vectors import is_finite
-from frayscan.operators.ordering import with_position
+from frayscan.operators.joins import broadcast_if_small
+from frayscan.operators.ordering import sort_and_number, with_position
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -31,6 +33,22 @@ def overlapping_blocks(frames: DataFrame, order: Sequence[str], length: int) ->
     return with_position(frames, order, POSITION).withColumn(BLOCK, F.explode(blocks))
 
 
+def segments_and_seams(frames: DataFrame, order: Sequence[str], length: int) -> tuple[DataFrame, DataFrame | None]:
+    """Sort the frames into even segments, one per partition, and copy those around each cut into a small block.
+
+    Every run of `length` consecutive frames is then whole in one segment, or else in exactly one of these seams.
+    The seams are None where no run can cross a cut.
+    """
+    segments, starts = sort_and_number(frames, order, POSITION)
+    cuts, reach = sorted(set(starts) - {0}), length - 1
+    if not cuts or not reach:
+        return segments.drop(POSITION), None
+    bounds = frames.sparkSession.createDataFrame(pa.table({BLOCK: cuts, "next_cut": [*cuts[1:], cuts[-1] + reach]}))
+    around = F.sequence(F.col(BLOCK) - reach, F.least(F.col(BLOCK) + reach, "next_cut") - 1)
+    places = broadcast_if_small(bounds.select(BLOCK, F.explode(around).alias(POSITION)))
+    return segments.drop(POSITION), segments.join(places, POSITION).drop(POSITION)
+
+
 def whole_camera_blocks(frames: DataFrame) -> DataFrame | None:
     """Deal whole cameras into blocks, or give None if a count shows that some block would be too large.
 
