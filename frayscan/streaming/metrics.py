@@ -13,15 +13,23 @@ from frayscan.streaming.tables import Snapshots
 AREAS = "run_name string, epoch_no int, n_positive bigint, n_negative bigint, auc double"
 
 
-def start_roc_area(scores: DataFrame, table: Snapshots, run: Run, bins: int = 1024) -> StreamingQuery:
+def start_roc_area(
+    scores: DataFrame, table: Snapshots, run: Run, bins: int = 1024, remember_for: str = "1 day"
+) -> StreamingQuery:
     """Keep each epoch's area in `table`, from a histogram: only pairs that share a bin are taken for ties.
 
-    Clip ids are remembered so that repeated rows count once, but their scores are not.
+    Clip ids are remembered so that repeated rows count once, but their scores are not. A backlog remembers them all.
+    A live run, which has no end, forgets an id `remember_for` after it arrived, and a later copy counts anew.
     """
     level = F.floor(F.least(F.greatest(F.col("scores")[1].cast("double"), F.lit(0.0)), F.lit(1.0)) * bins)
     identity = [*metrics.EPOCH, "clip_id"]
     binned = metrics.labelled(scores).select(*identity, "y_true", level.alias("level"))
-    firsts = thin_copies(binned, identity).dropDuplicates(identity)
+    thinned = thin_copies(binned, identity)
+    if run.is_live:
+        dated = thinned.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", remember_for)
+        firsts = dated.dropDuplicatesWithinWatermark(identity)
+    else:
+        firsts = thinned.dropDuplicates(identity)
     histogram = metrics.score_counts(firsts, metrics.EPOCH, F.col("level"))
 
     def refresh(counts: DataFrame, batch_id: int) -> None:

@@ -5,9 +5,10 @@ import time
 import pytest
 
 from frayscan.plans.tables import Tables
-from frayscan.streaming import alerts, dashboard, frames, highlights, matching
+from frayscan.streaming import alerts, dashboard, frames, highlights, matching, metrics
 from frayscan.streaming.detector import Detector, DetectorSinks
 from frayscan.streaming.sequences import interval_sequence_job, sequence_job
+from frayscan.streaming.tables import Snapshots
 from tests.support import plain
 from tests.support.awkward import T0, alert
 from tests.support.feeds import Feed, live_run, wait_until
@@ -184,3 +185,20 @@ def test_frame_ids_are_remembered_only_for_the_delay(spark, feed, out):
     query.processAllAvailable()
     assert column(spark, out / "kept", "msg_offset") == [0, 2]
     assert rows_in_state(query) == 1
+
+
+def test_the_roc_area_outlasts_the_clip_ids_behind_it(spark, feed, out):
+    scores, areas = feed("clip_scores"), Snapshots(out / "areas")
+    fight, calm = (1, "run", 1, 1, [0.2, 0.8]), (2, "run", 1, 0, [0.7, 0.3])
+    scores.send([fight, calm])
+    scores.send([fight])
+    query = metrics.start_roc_area(scores.stream(), areas, live_run(out), remember_for="1 millisecond")
+
+    def n_forgotten():
+        return sum(state.numRowsRemoved for progress in query.recentProgress for state in progress.stateOperators)
+
+    query.processAllAvailable()
+    scores.send([(3, "run", 1, 0, [0.1, 0.9])])
+    wait_until(lambda: n_forgotten() >= 2, query)
+    expected = {"run_name": "run", "epoch_no": 1, "n_positive": 1, "n_negative": 2, "auc": 0.5}
+    assert_same_rows(areas.read(spark, metrics.AREAS), [expected])
