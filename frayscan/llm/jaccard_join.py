@@ -8,7 +8,8 @@
 4. The verified links are closed into components.
 
 A large block or cluster is cut into tiles, and each pair of tiles, a cell, is a bounded piece of work for any task. A
-cell reports one row per node, never its pairs.
+cell reports one row per node, never its pairs. Unless links are to be counted, nodes that are known to be in one
+component do not meet again; see `tiling`.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frayscan.llm.batches import group_starts, groups, whole_groups
@@ -27,9 +28,9 @@ from frayscan.llm.components import connected_components, unite
 from frayscan.llm.count_trees import CountForest, Pairs
 from frayscan.llm.shingles import COUNT_TYPE, Similarity, count_vector, with_profiles, with_shingles
 from frayscan.llm.tables import Scratch, document_key, sized_for_join, unused_name, with_group_value
+from frayscan.llm.tiling import CELL, Search, all_links, into_cells, spanning_links
 from frayscan.operators.ordering import last_rows
 
-_CELL = ["block", "cell"]
 _SHINGLES_PER_TILE_SLOT = 256
 _BITSET_WORDS_PER_STEP = 1 << 20
 
@@ -44,7 +45,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     A text with fewer than `shingle_words` words is one shingle. A null text or one without words links with nothing.
     Repeated rows link with each other like any copies. `tile_size` bounds the sets that a task indexes in one tree.
     """
-    classes = _classify(docs, shingle_words, threshold, tile_size)
+    classes = _classify(docs, shingle_words, threshold, tile_size, all_links)
     return classes.select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
@@ -54,8 +55,9 @@ def drop_near_duplicates(
     """Keep, unchanged, the one row with the smallest id of each component of `jaccard_join`.
 
     Ties in the id, repeated rows among them, are broken by a hash. Rows without words are in no group and all stay.
+    No links are counted, so a large group of near copies costs work in proportion to its size.
     """
-    linked = _classify(docs, shingle_words, threshold, tile_size).where(F.col("n_links") > 0)
+    linked = _classify(docs, shingle_words, threshold, tile_size, spanning_links).where(F.col("n_links") > 0)
     name = unused_name(docs)
     key = F.col(name)
     repeated = linked.where(F.col("key") == F.col("first")).groupBy("key").count().where(F.col("count") > 1)
@@ -69,8 +71,8 @@ def drop_near_duplicates(
     return untouched.union(last_rows(copies, [name], [tie_break]).drop(name, tie_break))
 
 
-def _classify(docs: DataFrame, shingle_words: int, threshold: float, tile_size: int) -> DataFrame:
-    """Each row's `key`, `n_shingles` and `n_links`, and `first`: the smallest key in its component."""
+def _classify(docs: DataFrame, shingle_words: int, threshold: float, tile_size: int, search: Search) -> DataFrame:
+    """Each row's `key` and `n_shingles`, the `n_links` that `search` met, and its component's smallest key, `first`."""
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
     texts = docs.select(document_key().alias("key"), "text")
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
@@ -82,7 +84,8 @@ def _classify(docs: DataFrame, shingle_words: int, threshold: float, tile_size:
         )
         distinct_profiles = profiles.join(sized_for_join(nodes.select("node")), "node", "left_semi")
         clusters = _candidate_clusters(distinct_profiles, similarity, tile_size, scratch)
-        verified = scratch.store(_verify_clusters(nodes.join(clusters, "node"), texts, similarity, tile_size, scratch))
+        members = scratch.store(_cluster_members(nodes.join(clusters, "node"), tile_size))
+        verified = search(members, partial(_verify, texts, similarity), scratch)
 
         partners = verified.groupBy("node").agg(F.sum("n_partners").alias("n_partners"))
         linked = scratch.store(nodes.join(partners, "node").join(connected_components(verified, scratch), "node"))
@@ -105,59 +108,56 @@ def _candidate_clusters(profiles: DataFrame, similarity: Similarity, tile_size:
     entries = entries.select("node", "width", F.xxhash64("width", "shingle").alias("block"))
 
     # Near copies meet in many blocks. Of those with the same members, one is enough.
-    membership = F.count("*").alias("n_nodes"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("all")
+    membership = F.count("*").alias("n_nodes"), F.min("node").alias("pivot"), F.bit_xor(F.xxhash64("node")).alias("all")
     shared = entries.groupBy("block").agg(*membership).where(F.col("n_nodes") > 1)
-    blocks = shared.groupBy("n_nodes", "least", "all").agg(F.min("block").alias("block")).select("block", "n_nodes")
-    members = entries.join(sized_for_join(scratch.store(blocks)), "block")
-    members = members.join(points.drop("prefix").hint("merge"), ["node", "width"])
+    blocks = shared.groupBy("n_nodes", "pivot", "all").agg(F.min("block").alias("block"))
+    blocks = blocks.select("block", "pivot", F.ceil(F.col("n_nodes") / tile_size).alias("n_tiles"))
+    members = scratch.store(entries.join(sized_for_join(scratch.store(blocks)), "block"))
 
-    cells = _into_cells(members, F.col("n_nodes") / tile_size).sortWithinPartitions("width", *_CELL, "tile")
-    links = cells.mapInArrow(partial(_link_candidates, similarity), "node long, other long")
-    return connected_components(links, scratch)
+    def link(seated: DataFrame) -> DataFrame:
+        cells = into_cells(seated.join(points.drop("prefix").hint("merge"), ["node", "width"]), "width", "vector")
+        in_order = cells.sortWithinPartitions("width", *CELL, "tile", "node")
+        return in_order.mapInArrow(partial(_link_candidates, similarity), "node long, other long")
 
+    return connected_components(spanning_links(members, link, scratch), scratch)
 
-def _verify_clusters(
-    clustered: DataFrame, texts: DataFrame, similarity: Similarity, tile_size: int, scratch: Scratch
-) -> DataFrame:
-    """For each cell and each `node` with links there: an `other` node that they lead to, and the rows they reach."""
+
+def _cluster_members(clustered: DataFrame, tile_size: int) -> DataFrame:
+    """Each cluster as a block, with enough tiles to bound both the sets and the shingles in each."""
     load = F.greatest(F.count("*"), F.sum("n_shingles") / _SHINGLES_PER_TILE_SLOT) / tile_size
-    tiled = with_group_value(clustered, "root", F.least(load, F.count("*")).alias("n_tiles"))
-    wanted = tiled.select("key", "node", "n_copies", "n_tiles", F.col("root").alias("block"))
-    members = with_shingles(texts.join(sized_for_join(scratch.store(wanted)), "key").drop("key").distinct(), similarity)
-    cells = _into_cells(members.drop("text"), F.col("n_tiles")).sortWithinPartitions(*_CELL, "tile")
-    return cells.mapInArrow(partial(_link_verified, similarity), "node long, other long, n_partners long")
+    tiled = with_group_value(clustered, "root", F.least(F.ceil(load), F.count("*")).alias("n_tiles"))
+    root = F.col("root")
+    return tiled.select("key", "node", "n_copies", "n_tiles", root.alias("block"), root.alias("pivot"))
 
 
-def _into_cells(members: DataFrame, n_tiles: Column) -> DataFrame:
-    """Give each member of a block one of its tiles, and send it to the cell of that tile with every tile."""
-    n_tiles, tile, facing = F.ceil(n_tiles), F.col("tile"), F.col("facing")
-    tiled = members.withColumn("tile", F.pmod(F.xxhash64("node"), n_tiles))
-    paired = tiled.withColumn("facing", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-    return paired.withColumn("cell", F.least(tile, facing) * n_tiles + F.greatest(tile, facing)).repartition(*_CELL)
+def _verify(texts: DataFrame, similarity: Similarity, seated: DataFrame) -> DataFrame:
+    """For each cell and each `node` with links there: an `other` node that they lead to, and the rows they reach."""
+    members = with_shingles(texts.join(sized_for_join(seated), "key").drop("key").distinct(), similarity)
+    cells = into_cells(members, "n_copies", "shingles").sortWithinPartitions(*CELL, "tile")
+    return cells.mapInArrow(partial(_link_verified, similarity), "node long, other long, n_partners long")
 
 
 def _surviving_pairs(cells: pa.Table, points: np.ndarray, threshold: Fraction) -> Iterator[Pairs]:
     """Index every tile, and join it with itself or with the other tile of its cell."""
-    starts = group_starts(cells, [*_CELL, "tile"])
+    starts = group_starts(cells, [*CELL, "tile"])
     alone = np.flatnonzero((cells["tile"].to_numpy() == cells["facing"].to_numpy())[starts])
-    second = np.flatnonzero(~np.isin(starts, group_starts(cells, _CELL)))
+    second = np.flatnonzero(~np.isin(starts, group_starts(cells, CELL)))
     return CountForest(points, starts).join(np.append(alone, second - 1), np.append(alone, second), threshold)
 
 
 def _link_candidates(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, _CELL):
+    for table in whole_groups(batches, CELL):
         for cells in groups(table, ["width"]):
             points = np.frombuffer(b"".join(cells["vector"].to_pylist()), COUNT_TYPE).reshape(len(cells), -1)
-            nodes, node_of_row = np.unique(cells["node"].to_numpy(), return_inverse=True)
-            roots = np.arange(len(nodes))
+            nodes, roots = cells["node"].to_numpy(), np.arange(len(cells))
             for left, right in _surviving_pairs(cells, points, similarity.threshold):
-                unite(roots, node_of_row[left], node_of_row[right])
+                unite(roots, left, right)
             yield pa.record_batch({"node": nodes, "other": nodes[roots]}).filter(nodes != nodes[roots])
 
 
 def _link_verified(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, _CELL):
-        yield pa.concat_batches([_verify_cell(cell, similarity) for cell in groups(table, _CELL)])
+    for table in whole_groups(batches, CELL):
+        yield pa.concat_batches([_verify_cell(cell, similarity) for cell in groups(table, CELL)])
 
 
 def _verify_cell(cell: pa.Table, similarity: Similarity) -> pa.RecordBatch:

@@ -7,12 +7,15 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from frayscan.llm import queries
 from frayscan.llm.components import connected_components
 from frayscan.llm.count_trees import CountForest
 from frayscan.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from frayscan.llm.tables import Scratch
+from frayscan.llm.tiling import CELL, into_cells, spanning_links
 from tests.llm.support import ODD_ROWS, documents, id_order, own_columns_survive, prose, split_words
 from tests.support.rows import assert_same_rows, rows_of
 
@@ -81,6 +84,30 @@ def test_groups_of_near_copies(spark, n, percent, tile_size):
     assert_same_rows(jaccard_join(documents(spark, rows), n, percent / 100, tile_size), plain_join(rows, n, percent))
 
 
+def test_dropping_keeps_the_first_of_every_component_across_tiles(spark):
+    texts = variants(6, 60, 120, 2) + variants(7, 200, 60, 1)
+    rows = list(zip(Random(1).sample(range(1000), len(texts)), texts))
+    kept = drop_near_duplicates(documents(spark, rows), tile_size=8)
+    firsts = {row["component_id"] for row in plain_join(rows, 5, 80)}
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == sorted(firsts) and 2 < len(firsts) < 100
+
+
+def test_work_on_a_large_group_is_in_proportion_to_its_size(spark):
+    members = spark.range(2_000).selectExpr("0L AS block", "id AS node", "0L AS pivot", "100L AS n_tiles")
+    n_sent = []
+
+    def link(seated):
+        cells = into_cells(seated)
+        n_sent.append(cells.count())
+        alike = Window.partitionBy(*CELL, F.col("node") < 1_998)  # The last two resemble only each other.
+        return cells.select("node", F.min("node").over(alike).alias("other"))
+
+    with Scratch(spark, "test") as scratch:
+        roots = dict(connected_components(spanning_links(members, link, scratch), scratch).collect())
+    assert roots == dict.fromkeys(range(1_998), 0) | {1_998: 1_998, 1_999: 1_998}
+    assert sum(n_sent) < 3 * 2_000
+
+
 def test_query(spark, sample, sample_texts):
     assert_same_rows(queries.ngram_jaccard_join(spark, sample.dir), plain_join(list(sample_texts.items()), 3, 90))
 
