@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frayscan.llm.tables import Scratch, with_group_value
 
+# About a million links at Spark's default batch size.
+_BATCHES_PER_CONTRACTION = 100
+
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each `node` that the links (`node`, `other`) tie to another, with `root`: the smallest node that it reaches.
 
-    Large-star and small-star steps alternate until every component is a star (Kiveris et al., 2014), which takes few
-    passes even for long chains. A node's links are only ever aggregated or joined, never gathered in one row.
+    Each task first turns its own share of the links into stars. Large-star and small-star steps then alternate until
+    every component is one star (Kiveris et al., 2014), which takes few passes even for long chains. A node's links are
+    never gathered in one row or tied to one task.
     """
     node, child, parent = F.col("node"), F.col("child"), F.col("parent")
     oriented = links.select(F.greatest("node", "other").alias("child"), F.least("node", "other").alias("parent"))
+    oriented = oriented.hint("rebalance", "child").mapInArrow(_contract, oriented.schema)
     while True:
         edges = scratch.store(oriented.where(child != parent).distinct())
         ends = edges.select(F.explode(F.array(child, parent)).alias("node"), parent)
@@ -36,3 +45,13 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while (roots != (grandparents := roots[roots])).any():
             roots[:] = grandparents
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links, a bounded number at a time, by one from each of their nodes to the smallest that they lead to."""
+    while some := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+        links = pa.Table.from_batches(some)
+        nodes, ends = np.unique(np.append(links["child"].to_numpy(), links["parent"].to_numpy()), return_inverse=True)
+        roots = np.arange(len(nodes))
+        unite(roots, *np.split(ends, 2))
+        yield pa.record_batch({"child": nodes, "parent": nodes[roots]})

@@ -16,6 +16,7 @@ from frayscan.llm.count_trees import CountForest
 from frayscan.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from frayscan.llm.tables import Scratch
 from frayscan.llm.tiling import CELL, into_cells, spanning_links
+from frayscan.session import default_settings
 from tests.llm.support import ODD_ROWS, documents, id_order, own_columns_survive, prose, split_words
 from tests.support.rows import assert_same_rows, rows_of
 
@@ -67,10 +68,12 @@ def test_trees_return_exactly_the_pairs_within_the_bound():
     assert found == expected != []
 
 
-def test_components_of_a_shuffled_chain_and_a_star(spark):
+@pytest.mark.parametrize("in_one_task", ["true", "false"])
+def test_components_of_a_shuffled_chain_and_a_star(spark, in_one_task):
     chain = Random(0).sample(range(24), 24)
     links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 140)), (300, 300)]
-    with Scratch(spark, "test") as scratch:
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}
+    with default_settings(spark, settings), Scratch(spark, "test") as scratch:
         roots = dict(connected_components(spark.createDataFrame(links, "node long, other long"), scratch).collect())
     assert roots == dict.fromkeys(chain, 0) | dict.fromkeys([*range(100, 140), 200], 100)
 
