@@ -25,13 +25,13 @@ _LINE_PADDING = " \t\r\v\f"
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, min_chars: int = 40, max_broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 0, max_broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Delete from `text` every run of lines that also starts earlier, in that document or in one with a smaller id.
 
-    A run counts if it has at least `min_lines` lines and `min_chars` characters, so a short line goes only as part of
-    a longer repeat. Lines are compared without the white space around them. Blank lines neither count nor interrupt a
-    run, and go with a run that encloses them. The first occurrence of every line stays.
+    By default every later copy of a line goes, however short; a caller can spare the runs of fewer than `min_lines`
+    lines or `min_chars` characters. Lines are compared without the white space around them. Blank lines neither count
+    nor interrupt a run, and go with a run that encloses them. The first occurrence of every line stays.
 
     Adds `repeated_runs`, the maximal such runs as ranges [`start`, `end`) of the original line numbers, and
     `n_removed_lines`. Every row stays, if need be with an empty text. A null or empty text is left as it is. Rows with

@@ -13,7 +13,7 @@ from tests.llm.support import ODD_ROWS, documents, own_columns_survive, prose
 from tests.support.rows import rows_of
 
 
-def plain_dedup(texts, min_lines=1, min_chars=40):
+def plain_dedup(texts, min_lines=1, min_chars=0):
     """Walk all suffixes, in order, through a trie of the earlier ones."""
     trie, results = {}, {}
     for doc_id, text in sorted(texts.items()):
@@ -63,6 +63,12 @@ def test_random_documents(spark, min_lines, min_chars, max_broadcast_bytes):
     assert outcomes(cleaned) == plain_dedup(texts, min_lines, min_chars)
 
 
+def test_short_lines_keep_only_their_first_copy(spark):
+    texts = {1: "Home\nfirst\n-", 2: "Home\nsecond\n-", 3: "third\nok\nfourth\n ok"}
+    cleaned = drop_repeated_lines(documents(spark, texts.items()))
+    assert outcomes(cleaned) == {1: (texts[1], 0), 2: ("second", 2), 3: ("third\nok\nfourth", 1)}
+
+
 def test_query(spark, sample, sample_texts):
     expected = plain_dedup(sample_texts)
     assert outcomes(queries.line_dedup(spark, sample.dir)) == expected

@@ -55,6 +55,12 @@ def test_stage_by_stage(spark, folder_with):
     ]
 
 
+def test_a_short_footer_stays_only_in_the_first_document(spark):
+    docs = documents(spark, [(n, f"{prose(n, 20)}\nBack to top") for n in range(3)])
+    rows = rows_of(corpus_pipeline.remove_repeated_lines(spark, docs, "").orderBy("doc_id"))
+    assert [row["text"] for row in rows] == [f"{prose(0, 20)}\nBack to top", prose(1, 20), prose(2, 20)]
+
+
 def test_no_documents(spark, folder_with):
     packed = corpus_pipeline.run(spark, folder_with([]))
     assert packed.collect() == [] and "sequence_id" in packed.columns
