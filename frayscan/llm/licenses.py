@@ -2,8 +2,9 @@
 
 A block of text near a licensing word is compressed once alone and once with each template as Zstandard's raw
 dictionary. A template that the block quotes makes it much smaller, however the block is wrapped or slightly reworded.
-The templates are ranked by that reduction, and the winners are confirmed by their exact differences in wording, since
-compression cannot tell that "version 2" or "not" matters more than any other word.
+The templates are ranked by that reduction and confirmed by their exact differences in wording, since compression cannot
+tell that "version 2" or "not" matters more than any other word. The compressor can also overlook a match, so a low
+reduction rules no template out.
 """
 
 from __future__ import annotations
@@ -33,7 +34,6 @@ _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 _ARTICLES = frozenset(("a", "an", "the"))
 _MAX_TEMPLATE_CHARS = 8 << 20
 
-_MIN_REDUCTION = 0.45
 _LONGEST_INSERTION = 12
 
 
@@ -79,6 +79,7 @@ class _Reference:
         self.license, self.words = template.license, _normalise(template.text)[0]
         numbers = (word for word in self.words if any(map(str.isdigit, word)))
         self.decisive = {*_normalise(template.decisive)[0], *numbers, *TURNING_WORDS}
+        self.required = self.decisive.intersection(self.words)
         content = _as_bytes(self.words)
         self._compressor = _compressor(content)
         self._own_saving = max(len(_compressor(b"").compress(content)) - len(self._compressor.compress(content)), 1)
@@ -133,13 +134,12 @@ class _Scanner:
         for reach, references in self._by_reach.items():
             first = max(cue - reach, 0)
             block = _as_bytes(words[first : cue + reach])
-            plain_size = len(self._plain.compress(block))
-            ranking += [(ref.reduction(block, plain_size), ref, first, cue + reach) for ref in references]
+            plain_size, present = len(self._plain.compress(block)), set(words[first : cue + reach])
+            possible = (ref for ref in references if self._could_confirm(present, ref))
+            ranking += [(ref.reduction(block, plain_size), ref, first, cue + reach) for ref in possible]
 
         confirmed = []
         for reduction, reference, first, end in sorted(ranking, key=lambda entry: -entry[0]):
-            if reduction < _MIN_REDUCTION:
-                break
             if (notice := reference.compare(words[first:end], reduction)) and self._confirms(notice, reference):
                 agreement = len(reference.words) - 2 * len(notice.missing) - len(notice.added)
                 confirmed.append((agreement, notice._replace(start=first + notice.start, end=first + notice.end)))
@@ -147,6 +147,11 @@ class _Scanner:
         rivals = [entry for entry in confirmed if entry[1].start < earliest_end]
         return max(rivals, key=lambda entry: entry[0], default=(0, None))[1]
 
+    def _could_confirm(self, present: set[str], reference: _Reference) -> bool:
+        """A word that the block lacks is missing in every alignment, so this refuses only what `_confirms` would."""
+        allowed = self._max_difference * len(reference.words)
+        return reference.required <= present and sum(word not in present for word in reference.words) <= allowed
+
     def _confirms(self, notice: Notice, reference: _Reference) -> bool:
         is_close = len(notice.missing) + len(notice.added) <= self._max_difference * len(reference.words)
         return is_close and reference.decisive.isdisjoint(notice.missing) and TURNING_WORDS.isdisjoint(notice.added)

@@ -39,6 +39,17 @@ def test_statements_and_look_alikes(spark):
     assert scan(spark, cases) == list(cases.values())
 
 
+def test_a_notice_that_the_compressor_overlooks_is_found(spark):
+    # The words around the notices are made up for the test; among them the template saves few bytes.
+    texts = [
+        "Erachver ü in, tzü in ensttzzu chenü ertzen und en enßber chachgeü Licensed under CC BY-NC 4.0 enungung "
+        "chbest. In in. Die enach chach diechauchge der en geen üchteachung",
+        "einer ensch. Den enverenach enstß. Enkeitchsch für äheitheit der eneinungheit lichkeit be Released under the "
+        "MIT License eräie die eneinzuheit ßölich heit. Enunger sichschstbeach der ver ster ungber geber",
+    ]
+    assert scan(spark, texts) == [["CC-BY-NC-4.0"], ["MIT"]]
+
+
 def test_differences_and_place_are_reported(spark):
     changed = MIT_TEXT.replace("any person", "any kind individual")
     [[notice]] = scan(spark, [f"é😀 {changed} More."], "notices")
