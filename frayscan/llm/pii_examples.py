@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from frayscan.llm.pii_features import GIVEN_NAMES, TITLES, luhn_sum
+from frayscan.llm.pii_features import GIVEN_NAMES, NAME_CUES, TITLES, luhn_sum
 from frayscan.llm.specimens import Forge, ordinary_words
 from frayscan.session import prepare
 
@@ -73,6 +73,11 @@ _ENTITIES = {
     "person": (["{name} {Word}", "{name} {Word}", "{name} {upper:1}. {Word}"], ["", "", "{by|from|Dear|name is} "]),
 }
 _TITLED_PERSON = (["{Word}", "{name} {Word}", "{Word} {Word}"], ["{title}{.|} ", "{title}{.|} ", "my name is "])
+_INTRODUCED_PERSON = (
+    ["{Word} {Word}", "{Word} {Word}", "{WORD} {WORD}", "{Word} {upper:1}. {Word}", "{Word}{ |-}{Word} {Word}"],
+    ["{cue} ", "{cue} ", "{cue}: "],
+)
+_CASES = [*_ENTITIES.items(), ("person", _TITLED_PERSON), ("person", _INTRODUCED_PERSON)]
 
 # Things with digits, at signs or capitals that are nobody's data.
 _LOOK_ALIKES = [
@@ -99,6 +104,8 @@ _LOOK_ALIKES = [
     "{number:1-20} @ {number:1-99}.{digit:2}",
     "{word} dot {word}",
     "{word}{digit:1-3}",
+    "{Word} {Word}",
+    "{WORD} {WORD}{,|.|} {WORD} {WORD} {WORD}",
 ]
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
@@ -107,7 +114,7 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 def made_up_examples(docs: DataFrame, n_examples: int = 6000) -> DataFrame:
     """Rows of `text` and `spans` for `train_pii_model`, worded with a sample of `docs`."""
     spark = prepare(docs.sparkSession)
-    lists = {"word": ordinary_words(docs), "name": GIVEN_NAMES, "title": TITLES, "month": _MONTHS}
+    lists = {"word": ordinary_words(docs), "name": GIVEN_NAMES, "title": TITLES, "cue": NAME_CUES, "month": _MONTHS}
 
     def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +130,7 @@ def _example(forge: Forge) -> tuple[str, list[tuple[str, int, int]]]:
         if forge.random.random() < 0.45:
             text += forge.fill(_LOOK_ALIKES).strip()
         else:
-            kind, (forms, cues) = forge.random.choice([*_ENTITIES.items(), ("person", _TITLED_PERSON)])
+            kind, (forms, cues) = forge.random.choice(_CASES)
             text, value = text + forge.fill(cues), forge.fill(forms)
             # Half of the card numbers are valid; a mistyped one is as private.
             if kind == "card" and forge.random.random() < 0.5:

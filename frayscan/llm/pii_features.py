@@ -1,8 +1,8 @@
 """The candidate segments of a text that could be personal data, and their whole-span features.
 
-Every entity holds an anchor: a digit, an at sign in some spelling, or a given name; or it follows a title.
-Text further than the longest entity from any anchor can only be outside, so just the passages around anchors are cut
-into tokens.
+Every entity holds an anchor: a digit, an at sign in some spelling, a given name or a run of capitalised words; or it
+follows a title or a cue for a name. Text further than the longest entity from any anchor can only be outside, so just
+the passages around anchors are cut into tokens.
 """
 
 from __future__ import annotations
@@ -29,9 +29,15 @@ GIVEN_NAMES = (
     "Susan Thomas Ursula William Wolfgang"
 ).split()
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Sr Sra".split()
+NAME_CUES = ("by", "By", "from", "From", "dear", "Dear", "name is")
 
-# In a syntax that both Python and RE2 accept.
-ANCHOR = rf"[0-9@]|[\[(][aA][tT][\])]| dot |\b(?:{'|'.join(GIVEN_NAMES + TITLES)})\b|name is [A-Z]"
+# In a syntax that both Python and RE2 accept, which has no class for the capitals of all alphabets.
+_CAPITAL = f"[{''.join(filter(str.isupper, map(chr, range(0x2000))))}]"
+_REST_OF_WORD = f"[A-Za-z\u00c0-\u1fff'’-]{{0,{MAX_ENTITY_CHARS}}}"
+ANCHOR = (
+    rf"[0-9@]|[\[(][aA][tT][\])]| dot |\b(?:{'|'.join(GIVEN_NAMES + TITLES)})\b"
+    rf"|(?:\b(?:{'|'.join(NAME_CUES)}):?[ \t\r\n]+|{_CAPITAL}{_REST_OF_WORD} +)+{_CAPITAL}"
+)
 
 _ANCHOR = re.compile(ANCHOR, re.ASCII)
 _TOKEN = re.compile(r"[^\W_]+|\S")
@@ -99,6 +105,7 @@ class _Traits(NamedTuple):
     is_word: int = 0
     is_at: int = 0
     is_beyond_byte: int = 0
+    is_capitalised: int = 0
 
 
 _NO_TOKEN = _Traits()
@@ -124,7 +131,7 @@ def _describe(token: str, gap: int) -> _Traits:
         outline = shape = "a0" if token.isalnum() else token
     hashes = (zlib.crc32(string.encode()) for string in (shape if digits else token.lower(), shape, outline))
     checksums = luhn_sum(digits), luhn_sum(digits + "0")
-    flags = token.isalpha(), token.lower() in ("@", "at"), int(digits or 0) > 255
+    flags = token.isalpha(), token.lower() in ("@", "at"), int(digits or 0) > 255, token[0].isupper()
     return _Traits(*hashes, gap, len(digits), *checksums, *flags)
 
 
@@ -168,6 +175,7 @@ def _span_features(table: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
         (token.shape[last], token.shape[last - (length > 1)], token.gap[last]),
         (cue,),
         (cue, token.outline[first]),
+        (cue, total(token.is_capitalised) == length, length > 1),
         (token.shape[first - 1], token.gap[first] > 0, token.outline[first]),
         (token.outline[last], token.gap[last + 1] > 0, token.shape[last + 1]),
         (token.gap[last + 1] > 0, token.outline[last + 1], token.gap[last + 2] > 0),

@@ -13,7 +13,7 @@ from frayscan.llm import pii, queries
 from frayscan.llm.pii_examples import made_up_examples
 from frayscan.llm.semi_crf import N_BUCKETS, Lattice, SemiCrf
 from frayscan.llm.spans import redact
-from tests.llm.support import LONG_TEXT, ODD_ROWS, by_text, documents, own_columns_survive
+from tests.llm.support import LONG_TEXT, ODD_ROWS, by_text, documents, own_columns_survive, prose
 from tests.support.rows import rows_of
 
 
@@ -113,6 +113,24 @@ def test_written_sentences_are_redacted(spark, model):
     assert by_text(scanned.withColumn("redacted", redact(F.col("text"), F.col("spans"))), "redacted") == cases
 
 
+def test_unlisted_names_are_found_after_a_cue(spark, model):
+    names = ["Priya Raman", "JOHN SMITH", "Łukasz Öztürk", "Ngozi T. Exampleton"]
+    cues = ["Dear", "written by", "a letter from"]
+    cases = {f"{cue} {name}, with thanks": f"{cue} [person], with thanks" for cue in cues for name in names}
+    cases |= {text: text for text in ["see the Annual Report for more", "PLEASE READ THIS FIRST"]}
+    scanned = pii.find_personal_data(documents(spark, list(enumerate(cases))), model)
+    assert by_text(scanned.withColumn("redacted", redact(F.col("text"), F.col("spans"))), "redacted") == cases
+
+
+def test_own_labels_teach_names_without_a_known_cue(spark):
+    names = [prose(n, 2).title() for n in range(200)]
+    rows = [(f"the patient {name} is well", [("person", 12, 12 + len(name))]) for name in names]
+    labelled = spark.createDataFrame(rows, "text string, spans array<struct<kind string, start int, end int>>")
+    docs = documents(spark, [(1, "the patient Priya Raman is well")])
+    [row] = rows_of(pii.find_personal_data(docs, pii.train_pii_model(labelled)))
+    assert [(span["kind"], span["start"], span["end"]) for span in row["spans"]] == [("person", 12, 23)]
+
+
 def test_query(spark, sample, sample_texts):
     rows = rows_of(queries.personal_data(spark, sample.dir))
     assert len(rows) == len(sample_texts)
