@@ -1,12 +1,15 @@
 """What one task, one Python worker or the driver has to hold at a time does not grow with the table."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from frayscan.jobs.datasets import store_descriptor_clips
 from frayscan.session import prepare
+from frayscan.training.batches import ClipBatches
+from frayscan.training.schedules import Schedule
 from tests.support.awkward import picture, video
 
 MB = 1 << 20
@@ -34,3 +37,14 @@ def test_descriptor_clips_are_stored_in_small_row_groups(spark, out, tmp_path):
     store_descriptor_clips(files, out / "clips")
     [file] = tmp_path.rglob("*.parquet")
     assert [group["num_rows"] for group in pq.read_metadata(file).to_dict()["row_groups"]] == [64, 64, 22]
+
+
+def test_training_packs_reach_python_a_few_at_a_time(own_session):
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    wide = "array_repeat(array_repeat(float(id), 1764), 16) AS seq"
+    clips = prepare(own_session).range(150).selectExpr("id", "'train' AS split", "0 AS label_idx", wide)
+    [packs] = ClipBatches(clips, "id", Schedule(steps_per_epoch=1), tasks=1)._packs.values()
+    n_bytes = [row.n_bytes for row in packs.mapInArrow(sizes, "n_bytes bigint").collect()]
+    assert max(n_bytes) < 8 * MB and sum(n_bytes) > 16 * MB
