@@ -7,10 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from frayscan.jobs.datasets import store_descriptor_clips
+from frayscan.models.classifiers import AttentionNetwork
+from frayscan.operators.frames import FRAME_ORDER
+from frayscan.operators.scoring import PROJECTION, Scorer, set_aside
 from frayscan.session import prepare
+from frayscan.sources import schemas
 from frayscan.training.batches import ClipBatches
 from frayscan.training.schedules import Schedule
-from tests.support.awkward import picture, video
+from tests.support import plain
+from tests.support.awkward import T0, picture, video
+from tests.support.rows import at
 
 MB = 1 << 20
 
@@ -24,6 +30,12 @@ def own_session(spark):
     return session
 
 
+def records_of(spark, pictures):
+    """One camera's messages, ten a second. Frame ids repeat after fifty."""
+    rows = [(b"a", p, [("frame_id", b"%d" % (n % 50))], at(T0 + 100 * n), 0, n) for n, p in enumerate(pictures)]
+    return spark.createDataFrame(rows, schemas.FRAME_RECORDS).coalesce(1).checkpoint()
+
+
 def test_a_callers_session_scans_few_clips_at_a_time_unless_it_chose_otherwise(own_session):
     key = "spark.sql.parquet.columnarReaderBatchSize"
     assert prepare(own_session).conf.get(key) == "256"
@@ -48,3 +60,15 @@ def test_training_packs_reach_python_a_few_at_a_time(own_session):
     [packs] = ClipBatches(clips, "id", Schedule(steps_per_epoch=1), tasks=1)._packs.values()
     n_bytes = [row.n_bytes for row in packs.mapInArrow(sizes, "n_bytes bigint").collect()]
     assert max(n_bytes) < 8 * MB and sum(n_bytes) > 16 * MB
+
+
+def test_a_picture_lighter_than_its_projection_travels_instead_and_scores_the_same(spark):
+    random, model = np.random.default_rng(0), AttentionNetwork.untrained(1764)
+    pictures = [picture(random, *((48, 64) if n % 3 == 0 else (12, 16))) for n in range(24)]
+    scorer = Scorer(spark, model)
+    frames, _ = set_aside(scorer.project_records(records_of(spark, pictures)).checkpoint())
+    assert [row.msg_offset for row in frames.where(F.isnotnull(PROJECTION)).collect()] == list(range(0, 24, 3))
+    scored = scorer.score_windows(frames, FRAME_ORDER).select("msg_offset", scorer.p_fight).collect()
+    clips = plain.windows([plain.descriptor(content) for content in pictures])
+    expected = {last: plain.served_p(np.array(clip), model.tensors) for last, clip in enumerate(clips, 15)}
+    assert dict(scored) == pytest.approx(expected, abs=1e-5)
