@@ -1,5 +1,7 @@
 """What one task, one Python worker or the driver has to hold at a time does not grow with the table."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from frayscan.operators.frames import FRAME_ORDER
 from frayscan.operators.scoring import PROJECTION, Scorer, set_aside
 from frayscan.session import prepare
 from frayscan.sources import schemas
+from frayscan.sources.backlogs import replay
 from frayscan.training.batches import ClipBatches
 from frayscan.training.schedules import Schedule
 from tests.support import plain
@@ -30,6 +33,11 @@ def own_session(spark):
     return session
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr("frayscan.operators.sizes.TASK_BYTES", 100_000)
+
+
 def records_of(spark, pictures):
     """One camera's messages, ten a second. Frame ids repeat after fifty."""
     rows = [(b"a", p, [("frame_id", b"%d" % (n % 50))], at(T0 + 100 * n), 0, n) for n, p in enumerate(pictures)]
@@ -72,3 +80,11 @@ def test_a_picture_lighter_than_its_projection_travels_instead_and_scores_the_sa
     clips = plain.windows([plain.descriptor(content) for content in pictures])
     expected = {last: plain.served_p(np.array(clip), model.tensors) for last, clip in enumerate(clips, 15)}
     assert dict(scored) == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_replay_is_cut_by_the_size_of_its_rows_not_of_its_files(spark, out, tmp_path, small_tasks):
+    (out / "table").create(records_of(spark, [bytes(10_000)] * 100))
+    replay(spark, out / "table", schemas.FRAME_RECORDS, ["msg_offset"], out / "replay")
+    files = sorted((tmp_path / "replay").glob("*.parquet"), key=os.path.getmtime)
+    offsets = [pq.read_table(file)["msg_offset"].to_pylist() for file in files]
+    assert sum(offsets, []) == list(range(100)) and max(map(len, offsets)) <= 10
