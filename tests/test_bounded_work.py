@@ -12,6 +12,7 @@ from frayscan.jobs.datasets import store_descriptor_clips
 from frayscan.models.classifiers import AttentionNetwork
 from frayscan.operators.frames import FRAME_ORDER
 from frayscan.operators.scoring import PROJECTION, Scorer, set_aside
+from frayscan.plans.frames import late_frames_stream
 from frayscan.session import prepare
 from frayscan.sources import schemas
 from frayscan.sources.backlogs import replay
@@ -88,3 +89,11 @@ def test_a_replay_is_cut_by_the_size_of_its_rows_not_of_its_files(spark, out, tm
     files = sorted((tmp_path / "replay").glob("*.parquet"), key=os.path.getmtime)
     offsets = [pq.read_table(file)["msg_offset"].to_pylist() for file in files]
     assert sum(offsets, []) == list(range(100)) and max(map(len, offsets)) <= 10
+
+
+def test_lateness_is_judged_across_the_files_of_a_finely_cut_replay(spark, out, small_tasks):
+    delay = F.when(F.col("msg_offset") % 10 == 9, 6_000).otherwise(0)
+    sent = F.timestamp_millis(F.unix_millis("msg_timestamp") - delay)
+    (out / "frame_records.parquet").create(records_of(spark, [bytes(10_000)] * 100).withColumn("msg_timestamp", sent))
+    late = late_frames_stream(spark, out.path).select("msg_offset", "behind_ms").collect()
+    assert sorted(late) == [(offset, 5_900) for offset in range(9, 100, 10)]
