@@ -97,3 +97,11 @@ def test_lateness_is_judged_across_the_files_of_a_finely_cut_replay(spark, out,
     (out / "frame_records.parquet").create(records_of(spark, [bytes(10_000)] * 100).withColumn("msg_timestamp", sent))
     late = late_frames_stream(spark, out.path).select("msg_offset", "behind_ms").collect()
     assert sorted(late) == [(offset, 5_900) for offset in range(9, 100, 10)]
+
+
+def test_a_longer_replay_has_more_batches_not_larger_ones(spark, out, small_tasks):
+    cores = spark.sparkContext.defaultParallelism
+    (out / "table").create(records_of(spark, [bytes(100_000)] * 7 * cores))
+    feed = replay(spark, out / "table", schemas.FRAME_RECORDS, ["msg_offset"], out / "replay")
+    assert int(feed.options["maxFilesPerTrigger"]) == 2 * cores
+    assert len(feed.read(spark, schemas.FRAME_RECORDS).inputFiles()) == 7 * cores
