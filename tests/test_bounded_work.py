@@ -13,9 +13,11 @@ from frayscan.models.classifiers import AttentionNetwork
 from frayscan.operators.frames import FRAME_ORDER
 from frayscan.operators.scoring import PROJECTION, Scorer, set_aside
 from frayscan.plans.frames import late_frames_stream
+from frayscan.plans.tables import run_in
 from frayscan.session import prepare
 from frayscan.sources import schemas
 from frayscan.sources.backlogs import replay
+from frayscan.streaming.buffers import Buffer, BufferedJob
 from frayscan.training.batches import ClipBatches
 from frayscan.training.schedules import Schedule
 from tests.support import plain
@@ -105,3 +107,14 @@ def test_a_longer_replay_has_more_batches_not_larger_ones(spark, out, small_task
     feed = replay(spark, out / "table", schemas.FRAME_RECORDS, ["msg_offset"], out / "replay")
     assert int(feed.options["maxFilesPerTrigger"]) == 2 * cores
     assert len(feed.read(spark, schemas.FRAME_RECORDS).inputFiles()) == 7 * cores
+
+
+def test_rows_wait_in_small_packs_and_all_come_back_after_a_restart(spark, out):
+    rows = (out / "table").create(spark.range(2_000, numPartitions=1).withColumn("text", F.lpad("id", 1_000, "x")))
+    stream, run = (out / "table").read_stream(spark, rows.schema), run_in(out)
+    job = BufferedJob(stream, Buffer((), 1), run, (out / "released").write_batch)
+    job.start().awaitTermination()
+    state = spark.read.format("statestore").load(run.checkpoint)
+    assert state.agg(F.max(F.length("value.groupState.pack"))).first()[0] < 100_000
+    job.run_to_end()
+    assert sorted((out / "released").read_written(spark, rows.schema).collect()) == sorted(rows.collect())
