@@ -248,7 +248,8 @@ def expire(
 
 def dedupe(spark: SparkSession, frames: Source, sink: Sink, rejected: Sink, run: Run) -> None:
     """Remove frames that a camera sent again within the delay."""
-    frame_streams.start_deduplication(_frame_stream(spark, frames, run), sink, rejected, run).awaitTermination()
+    records = _frame_stream(spark, frames.in_small_batches(spark), run)
+    frame_streams.start_deduplication(records, sink, rejected, run).awaitTermination()
 
 
 def split_late(spark: SparkSession, frames: Source, sink: Sink, rejected: Sink, run: Run) -> None:

@@ -87,7 +87,8 @@ def expire_frame_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_frames_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove frames that a camera sent more than once; one row per camera and frame id."""
     out = workspace(spark, "dedupe")
-    records = Tables(spark, data_dir).stream("frame_records")
+    source = Tables(spark, data_dir).source("frame_records").in_small_batches(spark)
+    records = source.read_stream(spark, schemas.FRAME_RECORDS)
     frame_streams.start_deduplication(records, out / "kept", out / "unidentified", run_in(out)).awaitTermination()
     return (out / "kept").read_written(spark, f"camera_id string, frame_id string, {_POSITION}, ts_ms bigint")
 

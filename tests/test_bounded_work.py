@@ -12,12 +12,13 @@ from frayscan.jobs.datasets import store_descriptor_clips
 from frayscan.models.classifiers import AttentionNetwork
 from frayscan.operators.frames import FRAME_ORDER
 from frayscan.operators.scoring import PROJECTION, Scorer, set_aside
-from frayscan.plans.frames import late_frames_stream
+from frayscan.plans.frames import dedupe_frames_stream, late_frames_stream
 from frayscan.plans.tables import run_in
 from frayscan.session import prepare
 from frayscan.sources import schemas
 from frayscan.sources.backlogs import replay
 from frayscan.streaming.buffers import Buffer, BufferedJob
+from frayscan.streaming.runs import Run
 from frayscan.training.batches import ClipBatches
 from frayscan.training.schedules import Schedule
 from tests.support import plain
@@ -41,6 +42,14 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr("frayscan.operators.sizes.TASK_BYTES", 100_000)
 
 
+@pytest.fixture
+def batch_sizes(monkeypatch):
+    """The number of input rows of each micro-batch that had any."""
+    queries, start = [], Run.start_writer
+    monkeypatch.setattr(Run, "start_writer", lambda *arguments: queries.append(start(*arguments)) or queries[-1])
+    return lambda: [batch.numInputRows for query in queries for batch in query.recentProgress if batch.numInputRows]
+
+
 def records_of(spark, pictures):
     """One camera's messages, ten a second. Frame ids repeat after fifty."""
     rows = [(b"a", p, [("frame_id", b"%d" % (n % 50))], at(T0 + 100 * n), 0, n) for n, p in enumerate(pictures)]
@@ -118,3 +127,10 @@ def test_rows_wait_in_small_packs_and_all_come_back_after_a_restart(spark, out):
     assert state.agg(F.max(F.length("value.groupState.pack"))).first()[0] < 100_000
     job.run_to_end()
     assert sorted((out / "released").read_written(spark, rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_resent_frames_are_removed_across_small_batches(spark, out, monkeypatch, batch_sizes):
+    monkeypatch.setattr("frayscan.sources.endpoints._SHUFFLED_BYTES_PER_CORE", 1)
+    (out / "frame_records.parquet").create(records_of(spark, [bytes(10)] * 100).repartitionByRange(3, "msg_offset"))
+    assert sorted(int(row.frame_id) for row in dedupe_frames_stream(spark, out.path).collect()) == list(range(50))
+    assert len(batch_sizes()) == 3
