@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from frayscan.operators.archive import around_clips, between
 from frayscan.operators.frames import RECORD_ID, usable_frames
 from frayscan.operators.highlights import ClipSpan, distinct_clips, join_footage
 from frayscan.operators.joins import broadcast_if_small
+from frayscan.operators.sizes import tasks_to_hold
 from frayscan.session import cached
 from frayscan.sources import schemas, storage
 from frayscan.sources.archives import Archive
@@ -30,8 +32,8 @@ def compact_archive(spark: SparkSession, archive: Archive, file_bytes: int = FIL
         first = next((n for n, own in enumerate(sizes) if 2 * sum(own) < file_bytes * len(own)), len(sizes))
         small = [size for own in sizes[first:] for size in own]
         if (n_files := ceil(sum(small) / file_bytes)) < len(small):
-            records = archive.read_segments(spark, segments[first:]).repartitionByRange(n_files, *archive.order)
-            archive.replace(segments[first:], records.sortWithinPartitions(*archive.order))
+            records = archive.read_segments(spark, segments[first:])
+            archive.replace(segments[first:], _sorted_into_files(records, archive.order, n_files))
     if sweep:
         archive.sweep(spark)
 
@@ -60,6 +62,13 @@ def expire_archive(
         archive.sweep(spark)
 
 
+def _sorted_into_files(records: DataFrame, order: Sequence[str], n_files: int) -> DataFrame:
+    """A file that unpacks to more than a task should sort is put together from runs that were sorted side by side."""
+    n_runs = n_files * ceil(tasks_to_hold(records) / n_files)
+    runs = records.repartitionByRange(n_runs, *order).sortWithinPartitions(*order)
+    return runs if n_runs == n_files else runs.checkpoint().coalesce(n_files)
+
+
 def _shown_records(records: DataFrame, clips: DataFrame, span: ClipSpan, decoder: Decoder | None) -> DataFrame:
     instant = ["camera_id", "frame_ms"]
     timed = usable_frames(records, decoder).withColumnRenamed("ts_ms", "frame_ms")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frayscan.jobs.datasets import store_descriptor_clips
+from frayscan.jobs.upkeep import compact_archive
 from frayscan.models.classifiers import AttentionNetwork
 from frayscan.operators.frames import FRAME_ORDER
 from frayscan.operators.scoring import PROJECTION, Scorer, set_aside
@@ -16,6 +17,7 @@ from frayscan.plans.frames import dedupe_frames_stream, late_frames_stream
 from frayscan.plans.tables import run_in
 from frayscan.session import prepare
 from frayscan.sources import schemas
+from frayscan.sources.archives import Archive
 from frayscan.sources.backlogs import replay
 from frayscan.streaming.buffers import Buffer, BufferedJob
 from frayscan.streaming.runs import Run
@@ -134,3 +136,18 @@ def test_resent_frames_are_removed_across_small_batches(spark, out, monkeypatch,
     (out / "frame_records.parquet").create(records_of(spark, [bytes(10)] * 100).repartitionByRange(3, "msg_offset"))
     assert sorted(int(row.frame_id) for row in dedupe_frames_stream(spark, out.path).collect()) == list(range(50))
     assert len(batch_sizes()) == 3
+
+
+def test_one_compacted_file_is_sorted_by_many_tasks(spark, out, tmp_path, monkeypatch, small_tasks):
+    def counting(rows, n_tasks, *order):
+        sorters.append(n_tasks)
+        return by_range(rows, n_tasks, *order)
+
+    records = records_of(spark, [bytes(10_000)] * 100).withColumn("frame_date", F.lit("2025-03-10"))
+    archive, sorters, by_range = Archive(out.path), [], type(records).repartitionByRange
+    for batch_id in range(2):
+        archive.write_batch(records.where(F.col("msg_offset") % 2 == batch_id), batch_id)
+    monkeypatch.setattr(type(records), "repartitionByRange", counting)
+    compact_archive(spark, archive)
+    [file] = tmp_path.rglob("*.parquet")
+    assert pq.read_table(file)["msg_offset"].to_pylist() == list(range(100)) and min(sorters) >= 10
