@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from frayscan.functions import videos as raw
 from frayscan.jobs.datasets import store_descriptor_clips
 from frayscan.jobs.upkeep import compact_archive
 from frayscan.models.classifiers import AttentionNetwork
+from frayscan.operators import videos
 from frayscan.operators.frames import FRAME_ORDER
 from frayscan.operators.scoring import PROJECTION, Scorer, set_aside
 from frayscan.plans.frames import dedupe_frames_stream, late_frames_stream
@@ -84,6 +86,23 @@ def test_training_packs_reach_python_a_few_at_a_time(own_session):
     assert max(n_bytes) < 8 * MB and sum(n_bytes) > 16 * MB
 
 
+@pytest.mark.parametrize(
+    "sampler",
+    [
+        pytest.param(videos.from_random_start(), id="random start"),
+    ],
+)
+def test_videos_are_cut_a_few_megabytes_at_a_time(own_session, sampler):
+    def batch_length(pictures: pa.Array) -> pa.Array:
+        return pa.array([len(pictures)] * len(pictures))
+
+    content = video([picture(np.random.default_rng(0), 160, 200)] * 10)
+    files = prepare(own_session).range(20, numPartitions=1).select(F.lit(content).alias("content"))
+    cut = raw.pictures_at(F.col("content"), sampler(raw.frame_count(F.col("content"))))
+    lengths = files.withColumn("path", F.lit("a.avi")).select(F.arrow_udf(batch_length, "bigint")(cut)).collect()
+    assert len(lengths) == 20 and max(lengths)[0] * len(content) < 6 * MB
+
+
 def test_a_picture_lighter_than_its_projection_travels_instead_and_scores_the_same(spark):
     random, model = np.random.default_rng(0), AttentionNetwork.untrained(1764)
     pictures = [picture(random, *((48, 64) if n % 3 == 0 else (12, 16))) for n in range(24)]
