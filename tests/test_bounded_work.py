@@ -20,7 +20,7 @@ from frayscan.plans.tables import run_in
 from frayscan.session import prepare
 from frayscan.sources import schemas
 from frayscan.sources.archives import Archive
-from frayscan.sources.backlogs import replay
+from frayscan.sources.backlogs import HORIZON, TIME, UNKNOWN, Backlog, replay, with_horizons
 from frayscan.streaming.buffers import Buffer, BufferedJob
 from frayscan.streaming.runs import Run
 from frayscan.training.batches import ClipBatches
@@ -170,3 +170,12 @@ def test_one_compacted_file_is_sorted_by_many_tasks(spark, out, tmp_path, monkey
     compact_archive(spark, archive)
     [file] = tmp_path.rglob("*.parquet")
     assert pq.read_table(file)["msg_offset"].to_pylist() == list(range(100)) and min(sorters) >= 10
+
+
+def test_a_busy_camera_whose_files_overlap_in_time_does_not_wait_in_one_task(spark, out):
+    camera = F.when(F.col("id") < 10, "quiet").otherwise("busy").alias("camera_id")
+    rows = (out / "table").create(spark.range(60_000).select(camera, F.col("id").alias(TIME)).repartition(4))
+    stream = with_horizons(Backlog.of(spark, out / "table", rows.schema), lambda frames: frames)
+    run_in(out).start(stream, (out / "marked").write_batch).awaitTermination()
+    marked = spark.read.parquet((out / "marked").path).groupBy("camera_id", F.col(HORIZON) == UNKNOWN).count()
+    assert sorted(marked.collect()) == [("busy", True, 59_990), ("quiet", False, 10)]
