@@ -91,6 +91,7 @@ def test_training_packs_reach_python_a_few_at_a_time(own_session):
     [
         pytest.param(videos.from_random_start(), id="random start"),
         pytest.param(raw.all_indexes, id="all frames"),
+        pytest.param(videos.from_centre(), id="centre"),
     ],
 )
 def test_videos_are_cut_a_few_megabytes_at_a_time(own_session, sampler):
