@@ -76,7 +76,7 @@ def stale_windows(
 def _timed_windows(records: DataFrame, scorer: Scorer, decoder: Decoder | None) -> DataFrame:
     """Each window's camera and `p_fight`, with the times `first_frame_ms` of its oldest and `frame_ms` of its last."""
     frames = usable_frames(records, decoder).select(
-        "camera_id", *FRAME_ORDER, F.col("ts_ms").alias("frame_ms"), scorer.project_image(F.col("image"))
+        "camera_id", *FRAME_ORDER, F.col("ts_ms").alias("frame_ms"), *scorer.lighten(F.col("image"))
     )
     with cached(frames):
         windows = scorer.score_windows(frames, FRAME_ORDER, from_first=["frame_ms"])

@@ -1,6 +1,7 @@
 """What one task, one Python worker or the driver has to hold at a time does not grow with the table."""
 
 import os
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from frayscan.models.classifiers import AttentionNetwork
 from frayscan.operators import videos
 from frayscan.operators.frames import FRAME_ORDER
 from frayscan.operators.scoring import PROJECTION, Scorer, set_aside
+from frayscan.operators.windows import segments_and_seams
 from frayscan.plans.frames import dedupe_frames_stream, late_frames_stream
 from frayscan.plans.tables import run_in
 from frayscan.session import prepare
@@ -181,3 +183,11 @@ def test_a_busy_camera_whose_files_overlap_in_time_does_not_wait_in_one_task(spa
     run_in(out).start(stream, (out / "marked").write_batch).awaitTermination()
     marked = spark.read.parquet((out / "marked").path).groupBy("camera_id", F.col(HORIZON) == UNKNOWN).count()
     assert sorted(marked.collect()) == [("busy", True, 59_990), ("quiet", False, 10)]
+
+
+def test_wide_frames_get_more_segments_than_the_session_has_partitions(spark, small_tasks):
+    frames = spark.range(1_000).selectExpr("id", "array_repeat(float(id), 512) AS projection")
+    segments, _ = segments_and_seams(frames, ["id"], 16)
+    bounds = sorted(segments.groupBy(F.spark_partition_id()).agg(F.min("id"), F.max("id")).collect())
+    assert all(last + 1 == first for (_, _, last), (_, first, _) in pairwise(bounds))
+    assert max(last + 1 - first for _, first, last in bounds) * 4 * 512 < 110_000
