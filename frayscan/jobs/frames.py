@@ -25,7 +25,7 @@ def store_per_frame(
     columns = [derive(F.col("image")).alias(name) for name, derive in derived.items()]
     record = F.when(~F.col("readable"), F.struct(*RECORD_COLUMNS)).alias("record")
     rows = decode_frames(records, decoder).select("camera_id", *FRAME_ORDER, *columns, "error", record, "readable")
-    return table.create(rows, partition_by=["readable"])
+    return table.with_options(compression="zstd").create(rows, partition_by=["readable"])
 
 
 def store_stills(spark: SparkSession, folder: str, table: Files) -> DataFrame:

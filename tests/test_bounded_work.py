@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from frayscan.functions import videos as raw
+from frayscan.functions.images import hog_descriptor
 from frayscan.jobs.datasets import store_descriptor_clips
+from frayscan.jobs.frames import store_per_frame
 from frayscan.jobs.upkeep import compact_archive
 from frayscan.models.classifiers import AttentionNetwork
 from frayscan.operators import videos
@@ -191,3 +193,11 @@ def test_wide_frames_get_more_segments_than_the_session_has_partitions(spark, sm
     bounds = sorted(segments.groupBy(F.spark_partition_id()).agg(F.min("id"), F.max("id")).collect())
     assert all(last + 1 == first for (_, _, last), (_, first, _) in pairwise(bounds))
     assert max(last + 1 - first for _, first, last in bounds) * 4 * 512 < 110_000
+
+
+def test_descriptors_are_stored_whole_and_tightly_compressed(spark, out, tmp_path):
+    content = picture(np.random.default_rng(0))
+    [row] = store_per_frame(records_of(spark, [content]), out / "table", descriptor=hog_descriptor).collect()
+    assert row.descriptor == pytest.approx(plain.descriptor(content), abs=1e-5)
+    [file] = tmp_path.rglob("*.parquet")
+    assert {column["compression"] for column in pq.read_metadata(file).row_group(0).to_dict()["columns"]} == {"ZSTD"}
