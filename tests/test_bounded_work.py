@@ -1,6 +1,7 @@
 """What one task, one Python worker or the driver has to hold at a time does not grow with the table."""
 
 import os
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -109,6 +110,19 @@ def test_videos_are_cut_a_few_megabytes_at_a_time(own_session, sampler):
     assert len(lengths) == 20 and max(lengths)[0] * len(content) < 6 * MB
 
 
+def test_frames_of_a_repaired_video_reach_python_a_few_megabytes_at_a_time(own_session):
+    def batch_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pictures in batches:
+            yield pa.array([pictures.nbytes] * len(pictures))
+
+    # The unreadable frames are made up for the test.
+    content = video([picture(np.random.default_rng(0), 400, 400), *[b"broken"] * 39])
+    files = prepare(own_session).range(1).select(F.lit("a.avi").alias("path"), F.lit(content).alias("content"))
+    filled = videos.fill_unreadable(videos.explode_frames(files), "picture")
+    rows = filled.select("source_idx", F.arrow_udf(batch_bytes, "bigint")("picture")).collect()
+    assert [source for source, _ in rows] == [0] * 40 and max(n_bytes for _, n_bytes in rows) < 6 * MB
+
+
 def test_a_picture_lighter_than_its_projection_travels_instead_and_scores_the_same(spark):
     random, model = np.random.default_rng(0), AttentionNetwork.untrained(1764)
     pictures = [picture(random, *((48, 64) if n % 3 == 0 else (12, 16))) for n in range(24)]
