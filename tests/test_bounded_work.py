@@ -222,6 +222,7 @@ def test_descriptors_are_stored_whole_and_tightly_compressed(spark, out, tmp_pat
     "name",
     [
         pytest.param("{}.jpg", id="plain names"),
+        pytest.param("_{}.jpg", id="stand-ins"),
     ],
 )
 def test_a_batch_takes_a_limited_number_of_stills(spark, out, tmp_path, monkeypatch, batch_sizes, name):
