@@ -57,6 +57,7 @@ _OPTIONS = {
     "batch_limit": (int, "most messages of a topic, or files of a folder, in one batch"),
     "catalog": (Files, "table with file_name, camera_id and taken_at of each still"),
     "clip_frames": (endpoint, "the frames of each clip path"),
+    "codec": (str, "how frames are stored: png, compressed without loss, or h264, uncompressed, for web browsers"),
     "cutoff": (date.fromisoformat, "first UTC date that is kept whole, as YYYY-MM-DD"),
     "data": (Files, "table of feature clips or of labelled videos"),
     "data_dir": (str, "folder of the input tables"),

@@ -329,11 +329,17 @@ def match(
 
 
 def export_videos(
-    spark: SparkSession, alerts: Source, archive: Archive, out: Files, span: ClipSpan, decoder: Decoder | None = None
+    spark: SparkSession,
+    alerts: Source,
+    archive: Archive,
+    out: Files,
+    span: ClipSpan,
+    decoder: Decoder | None = None,
+    codec: str = "png",
 ) -> None:
     """Write the footage around each alert as an MP4 file."""
     stored = accepted(parse_alerts(alerts.read(spark, schemas.ALERT_RECORDS)))
-    exports.export_highlight_videos(stored, archive.read(spark, schemas.FRAME_RECORDS), out.path, span, decoder)
+    exports.export_highlight_videos(stored, archive.read(spark, schemas.FRAME_RECORDS), out.path, span, decoder, codec)
 
 
 def export_incidents(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frayscan.functions.images import video_sample
+from frayscan.functions.images import png_picture, video_sample
 from frayscan.functions.pictures import Decoder
 from frayscan.functions.times import MINUTE_MS
 from frayscan.kernels import mp4
@@ -16,6 +16,7 @@ from frayscan.sources.folders import write_excerpts, write_long_files
 
 _INCIDENT_BUCKET_MS = 10_000
 _CLIPS_PER_CELL = 8
+_CODECS = {"png": ("png", png_picture), "h264": ("macroblocks", video_sample)}
 
 # File systems allow names of 255 bytes; this leaves room for an ending.
 _LONGEST_NAME = 251
@@ -51,16 +52,26 @@ def export_incident_footage(
 
 
 def export_highlight_videos(
-    alerts: DataFrame, records: DataFrame, folder: str, span: ClipSpan = ClipSpan(), decoder: Decoder | None = None
+    alerts: DataFrame,
+    records: DataFrame,
+    folder: str,
+    span: ClipSpan = ClipSpan(),
+    decoder: Decoder | None = None,
+    codec: str = "png",
 ) -> DataFrame:
     """Write the footage around each alert as an MP4 file at its clip path under `folder`.
 
     Returns one row per file: alerts of one camera and time share theirs, and an alert without footage has none.
     `path` differs from `clip_path` only where that is too long for a file name.
+
+    The `codec` 'png' compresses frames without loss. Web browsers need 'h264', whose frames are not compressed.
     """
+    if codec not in _CODECS:
+        raise ValueError(f"codec must be one of {', '.join(_CODECS)}, not {codec!r}")
+    field, pack = _CODECS[codec]
     path = F.concat(F.lit(f"{HIGHLIGHT_FOLDER}/"), _file_name(F.col("ts_ms")), F.lit(".mp4"))
     clips = distinct_clips(alerts, span).withColumn("path", path).checkpoint()
-    sample = F.struct("ts_ms", "image.height", "image.width", video_sample(F.col("image")).alias("macroblocks"))
+    sample = F.struct("ts_ms", "image.height", "image.width", pack(F.col("image")).alias(field))
     frames = usable_frames(around_clips(records, clips), decoder).select(
         "camera_id", *FRAME_ORDER, F.col("ts_ms").alias("frame_ms"), sample.alias("part")
     )

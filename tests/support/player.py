@@ -1,6 +1,7 @@
-"""Read an MP4 of uncompressed H.264 pictures, following the syntax tables of the two standards."""
+"""Read an MP4 of PNG or uncompressed H.264 pictures, following the syntax tables of the standards."""
 
 import struct
+import zlib
 
 import numpy as np
 
@@ -55,7 +56,8 @@ def play(file):
     timescale, total = struct.unpack_from(">II", box(track, "mdia", "mdhd"), 12)
     durations = [ticks for count, ticks in struct.iter_unpack(">II", tables["stts"][8:]) for _ in range(count)]
     assert sum(durations) == total
-    formats = [_picture_format(entry) for _, entry in boxes(tables["stsd"][8:])]
+    kinds, entries = zip(*boxes(tables["stsd"][8:]))
+    formats = [{"avc1": _picture_format, "mp4v": _png_format}[kind](entry) for kind, entry in zip(kinds, entries)]
     frames, last_id = [], None
     for ticks, (_, per_chunk, entry), (position,), (length,) in zip(
         durations,
@@ -64,6 +66,10 @@ def play(file):
         struct.iter_unpack(">I", tables["stsz"][12:]),
         strict=True,
     ):
+        if kinds[entry - 1] == "mp4v":
+            assert per_chunk == 1
+            frames.append((ticks * 1000 // timescale, _decode_png(file[position:][:length], *formats[entry - 1])))
+            continue
         assert per_chunk == 1 and struct.unpack_from(">I", file, position)[0] == length - 4
         picture_id, image = _decode(file[position + 4 : position + length], *formats[entry - 1])
         assert picture_id != last_id
@@ -72,6 +78,31 @@ def play(file):
     return frames
 
 
+def _png_format(entry):
+    stream = box(entry[78:], "esds")[4:]
+    assert (stream[0], stream[1], stream[4]) == (3, len(stream) - 2, 0)
+    tag, length, object_type, stream_type = stream[5:9]
+    assert (tag, length, object_type, stream_type >> 2) == (4, 13, 0x6D, 4) and stream[20:] == bytes([6, 1, 2])
+    return struct.unpack_from(">HH", entry, 24)
+
+
+def _decode_png(unit, width, height):
+    assert unit[:8] == bytes([137, 80, 78, 71, 13, 10, 26, 10])
+    chunks, position = {}, 8
+    while position < len(unit):
+        size, kind = struct.unpack_from(">I4s", unit, position)
+        chunks[kind], checksum = struct.unpack_from(f">{size}sI", unit, position + 8)
+        assert checksum == zlib.crc32(kind + chunks[kind])
+        position += size + 12
+    assert list(chunks) == [b"IHDR", b"IDAT", b"IEND"]
+    *size, depth, colour, methods = struct.unpack(">IIBB3s", chunks[b"IHDR"])
+    assert (size, depth, methods) == ([width, height], 8, bytes(3))
+    lines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, -1)
+    assert (lines[:, 0] == 2).all()
+    values = lines[:, 1:].cumsum(axis=0, dtype=np.uint8).reshape(height, width, {0: 1, 2: 3}[colour])
+    return np.broadcast_to(values, (height, width, 3)).astype(float)
+
+
 def _picture_format(entry):
     config = box(entry[78:], "avcC")
     (length,) = struct.unpack_from(">H", config, 6)

@@ -8,7 +8,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from frayscan.jobs import exports
-from frayscan.kernels import mp4
+from frayscan.kernels import mp4, png
+from frayscan.operators.alerts import accepted
 from frayscan.plans import alerts, highlights, highlights_sql
 from frayscan.plans.tables import Tables
 from frayscan.sources.folders import write_excerpts, write_files
@@ -60,6 +61,28 @@ def test_every_clip_with_footage_becomes_a_video_of_its_frames(spark, data):
             assert np.abs((shown[:height, :width] - image) @ LUMA).max() < 1
 
 
+@pytest.mark.parametrize("shape", [(1, 1, 1), (24, 32, 1), (33, 17, 3), (5, 4, 4)])
+def test_another_decoder_gets_every_pixel_back_from_a_compressed_frame(spark, shape):
+    image, (height, width, _) = np.random.default_rng(0).integers(256, size=shape, dtype=np.uint8), shape
+    [content] = png.encode(image.transpose(2, 0, 1)[None])
+    raster = spark._jvm.javax.imageio.ImageIO.read(spark._jvm.java.io.ByteArrayInputStream(content)).getRaster()
+    assert (raster.getHeight(), raster.getWidth()) == (height, width)
+    assert raster.getDataElements(0, 0, width, height, None) == image[:, :, :3].tobytes()
+
+
+def test_videos_take_a_fraction_of_the_room_of_uncompressed_ones_and_show_the_same(spark, sample, tmp_path):
+    tables = Tables(spark, sample.dir)
+    inputs = accepted(tables.alerts()), tables.read("frame_records")
+    small = exports.export_highlight_videos(*inputs, f"{tmp_path}/small").orderBy("path").toPandas()
+    large = exports.export_highlight_videos(*inputs, f"{tmp_path}/large", codec="h264").orderBy("path").toPandas()
+    assert small[["path", "n_frames"]].equals(large[["path", "n_frames"]])
+    assert 4 * small.n_bytes.sum() < large.n_bytes.sum()
+    for path in small.path[::50]:
+        played = (play((tmp_path / folder / path).read_bytes()) for folder in ("small", "large"))
+        for (ms, image), (other_ms, other) in zip(*played, strict=True):
+            assert ms == other_ms and np.abs((other[: len(image), : image.shape[1]] - image) @ LUMA).max() < 1
+
+
 def test_a_picture_is_not_shuffled_once_for_each_clip_that_shows_it(spark, sample, monkeypatch):
     def counting(excerpts, parts, *others):
         shuffled.extend(parts.groupBy("msg_partition", "msg_offset").count().toPandas()["count"])
