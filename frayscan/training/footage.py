@@ -1,0 +1,43 @@
+"""The colour network on clips of raw images, which spares training the work of normalising them."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from frayscan.functions.images import embed_stack
+from frayscan.kernels import pixels
+from frayscan.models.classifiers import ColourNetwork
+from frayscan.models.layers import Layer, Step, Tensors
+
+
+@dataclass(frozen=True)
+class Footage:
+    """`n_clips` equally long clips as `stacks` of images, with the `places` of each stack's images among all frames."""
+
+    n_clips: int
+    places: tuple[np.ndarray, ...]
+    stacks: tuple[np.ndarray, ...]
+
+
+class FootageNetwork(ColourNetwork):
+    """The same model with `Footage` as its input. Grey images keep their one channel and take a third of the work."""
+
+    def frame_layers(self) -> list[Layer]:
+        return [_embed]
+
+
+def _embed(t: Tensors, footage: Footage) -> Step:
+    embeddings, steps = zip(*(embed_stack(t, stack) for stack in footage.stacks))
+    in_order = np.concatenate(embeddings)[np.argsort(np.concatenate(footage.places))]
+
+    def backward(dy: np.ndarray, grads: Tensors) -> None:
+        grads["w"], grads["b"] = np.zeros_like(t["w"]), np.zeros_like(t["b"])
+        for places, step in zip(footage.places, steps):
+            absorbed: Tensors = {}
+            step(dy.reshape(in_order.shape)[places], absorbed)
+            grads["w"] += pixels.filter_gradient(absorbed["w"], absorbed["b"])
+            grads["b"] += absorbed["b"]
+
+    return in_order.reshape(footage.n_clips, -1, len(t["b"])), backward
