@@ -4,7 +4,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from frayscan.functions import videos as raw
+from frayscan.models.classifiers import LinearModel
 from frayscan.operators import videos
+from frayscan.operators.scoring import Scorer, screen_videos
 from tests.support.awkward import picture, video
 
 
@@ -39,3 +41,10 @@ def test_every_frame_of_the_longest_video_is_found(spark):
     files = spark.createDataFrame([(n, video(frames[:n])) for n in counts], "n int, content binary")
     cut = files.select("n", raw.pictures_at(F.col("content"), raw.all_indexes(raw.frame_count(F.col("content")))))
     assert dict(cut.collect()) == {n: frames[:n] for n in counts}
+
+
+def test_screening_sends_python_frames_but_no_recording(spark):
+    scorer = Scorer(spark, LinearModel({"w": np.zeros((16, 1764)), "b": np.ones(1)}))
+    screened = screen_videos(files_of(spark), "path", scorer)
+    assert ["content#" in step for step in python_steps(screened)] == [False, False]
+    assert screened.select("n_readable", "n_windows", "n_alerts", "first_alert_idx").collect() == [(20, 5, 5, 15)]
