@@ -7,6 +7,7 @@ from frayscan.functions import videos as raw
 from frayscan.models.classifiers import LinearModel
 from frayscan.operators import videos
 from frayscan.operators.scoring import Scorer, screen_videos
+from frayscan.plans.detection import score_videos_motion
 from tests.support.awkward import picture, video
 
 
@@ -48,3 +49,8 @@ def test_screening_sends_python_frames_but_no_recording(spark):
     screened = screen_videos(files_of(spark), "path", scorer)
     assert ["content#" in step for step in python_steps(screened)] == [False, False]
     assert screened.select("n_readable", "n_windows", "n_alerts", "first_alert_idx").collect() == [(20, 5, 5, 15)]
+
+
+def test_the_colour_network_needs_one_worker_which_gets_only_the_clip(spark, sample):
+    [step] = python_steps(score_videos_motion(spark, sample.dir))
+    assert "content#" not in step
