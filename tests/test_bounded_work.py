@@ -15,7 +15,7 @@ from frayscan.functions.images import hog_descriptor
 from frayscan.jobs.datasets import store_descriptor_clips
 from frayscan.jobs.frames import store_per_frame
 from frayscan.jobs.upkeep import compact_archive
-from frayscan.models.classifiers import AttentionNetwork
+from frayscan.models.classifiers import AttentionNetwork, LinearModel
 from frayscan.operators import videos
 from frayscan.operators.frames import FRAME_ORDER
 from frayscan.operators.scoring import PROJECTION, Scorer, set_aside
@@ -28,6 +28,7 @@ from frayscan.sources.archives import Archive
 from frayscan.sources.backlogs import HORIZON, TIME, UNKNOWN, Backlog, replay, with_horizons
 from frayscan.sources.stills import Stills
 from frayscan.streaming.buffers import Buffer, BufferedJob
+from frayscan.streaming.detector import Detector, DetectorSinks
 from frayscan.streaming.runs import Run
 from frayscan.training.batches import ClipBatches
 from frayscan.training.schedules import Schedule
@@ -237,3 +238,20 @@ def test_a_batch_takes_a_limited_number_of_stills(spark, out, tmp_path, monkeypa
     run_in(out).start(stills.read(spark, stream=True), (out / "images").write_batch).awaitTermination()
     assert batch_sizes() == [cores, cores, 1]
     assert sorted(row.file_name for row in spark.read.parquet((out / "images").path).collect()) == names
+
+
+def test_following_a_folder_starts_no_job_that_sends_its_listing_to_the_driver(spark, out, tmp_path):
+    names = sorted(f"{number}.jpg" for number in range(50))
+    (tmp_path / "stills").mkdir()
+    for name in names:
+        (tmp_path / "stills" / name).write_bytes(b"no picture")  # Made up for the test.
+    schema = "file_name string, camera_id string, taken_at timestamp"
+    (out / "catalog").create(spark.createDataFrame([(name, "a", at(T0)) for name in names], schema))
+    scorer = Scorer(spark, LinearModel({"w": np.zeros((16, 1764)), "b": np.ones(1)}))
+    detector = Detector(scorer, DetectorSinks(out / "alerts", outcomes=out / "outcomes"), run_in(out))
+    listings = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_PARALLEL_LISTING_JOB_COUNT()
+    before = listings.getCount()
+    detector.follow_stills((out / "stills").path, (out / "catalog").read_stream(spark, schema))
+    assert listings.getCount() == before
+    outcomes = spark.read.parquet((out / "outcomes").path).select("file_name", "outcome")
+    assert sorted(outcomes.collect()) == [(name, "corrupt") for name in names]
