@@ -54,3 +54,12 @@ def test_screening_sends_python_frames_but_no_recording(spark):
 def test_the_colour_network_needs_one_worker_which_gets_only_the_clip(spark, sample):
     [step] = python_steps(score_videos_motion(spark, sample.dir))
     assert "content#" not in step
+
+
+def test_videos_are_repaired_without_python(spark):
+    # The unreadable frames are made up for the test.
+    good = picture(np.random.default_rng(0))
+    files = spark.createDataFrame([("a.avi", video([b"broken", good, b""]))], "path string, content binary")
+    filled = videos.fill_unreadable(videos.explode_frames(files), "picture").select("pos", "source_idx", "picture")
+    assert not python_steps(filled)
+    assert sorted(filled.collect()) == [(0, None, None), (1, 1, good), (2, 1, good)]
