@@ -1,10 +1,12 @@
 """Exported footage is what the frames show, and stays inside its folder."""
 
+import os
 from pathlib import Path
 
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.errors import PythonException
 
 from frayscan.jobs import exports
@@ -12,7 +14,7 @@ from frayscan.kernels import mp4, png
 from frayscan.operators.alerts import accepted
 from frayscan.plans import alerts, highlights, highlights_sql
 from frayscan.plans.tables import Tables
-from frayscan.sources.folders import write_excerpts, write_files
+from frayscan.sources.folders import _link_file, write_excerpts, write_files
 from tests.support import plain
 from tests.support.player import play
 from tests.support.rows import assert_same_rows, pick, rows_of
@@ -94,6 +96,31 @@ def test_a_picture_is_not_shuffled_once_for_each_clip_that_shows_it(spark, sampl
     assert max(shuffled) <= 2 and 5 * sum(shuffled) < n_shown
 
 
+def test_clips_of_the_same_frames_are_stored_once_and_replaced_one_by_one(spark, tmp_path):
+    def write(*wanted):
+        excerpts = spark.createDataFrame(wanted, "cell int, path string, start_ms bigint, end_ms bigint")
+        parts = spark.createDataFrame([(0, 10, b"x"), (0, 20, b"y")], "cell int, frame_ms bigint, part binary")
+        written = write_excerpts(excerpts, parts, ["cell"], ["frame_ms"], str(tmp_path), iter)
+        return sorted(written.collect()), {file.name: file.read_bytes() for file in tmp_path.iterdir()}
+
+    rows, files = write((0, "a", 0, 30), (0, "b", 5, 35), (0, "c", 15, 45), (0, "empty", 25, 55))
+    assert files == {"a": b"xy", "b": b"xy", "c": b"y"}
+    assert rows == [(name, len(own), len(own), plain.md5(own)) for name, own in sorted(files.items())]
+    assert (tmp_path / "a").samefile(tmp_path / "b")
+    assert write((0, "a", 0, 15))[1] == {"a": b"x", "b": b"xy", "c": b"y"}
+
+
+def test_a_link_that_is_repeated_or_refused_leaves_no_draft(tmp_path, monkeypatch):
+    def refuse(*_):
+        raise PermissionError
+
+    (tmp_path / "a").write_bytes(b"x")
+    assert all(_link_file(fs.LocalFileSystem(), str(tmp_path), "b", "a") for _ in range(2))
+    monkeypatch.setattr(os, "link", refuse)
+    assert not _link_file(fs.LocalFileSystem(), str(tmp_path), "c", "a")
+    assert sorted(os.listdir(tmp_path)) == ["a", "b"]
+
+
 def test_incident_files_stay_in_their_folder_and_a_rerun_overwrites_them(spark, awkward_tables, tmp_path):
     incidents = alerts.merge_incidents(spark, awkward_tables.dir)
     records, folder = Tables(spark, awkward_tables.dir).read("frame_records"), tmp_path / "footage ü"
